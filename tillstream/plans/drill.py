@@ -1,0 +1,26 @@
+"""A recovery drill: fail streams at the worst moment, to show that a retry puts all right."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from tillstream.tables import BatchTag, Table
+
+
+class DrillFailure(RuntimeError):
+    """The failure that a drill causes on purpose."""
+
+
+class FailOnce:
+    """An ``after_write`` hook that fails the next batch of each named table.
+
+    The batch is stored by then but not recorded as done, so Spark will replay it.
+    """
+
+    def __init__(self, tables: Iterable[str]):
+        self.pending = set(tables)
+
+    def __call__(self, table: Table, tag: BatchTag) -> None:
+        if table.location.name in self.pending:
+            self.pending.remove(table.location.name)
+            raise DrillFailure(f"drill: {table.name} fails after storing batch {tag.batch_id}")
