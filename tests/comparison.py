@@ -7,9 +7,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillstream.queries.recorded import CLEAN_ORDERS, ORDER_FILES, ORDER_REVISIONS, RAW_ORDERS
-
-TABLES = (ORDER_FILES, RAW_ORDERS, CLEAN_ORDERS, ORDER_REVISIONS)
+from tillstream.queries.recorded import TABLES
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -4,26 +4,30 @@ from __future__ import annotations
 
 import json
 import uuid
+from functools import cached_property
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
     """A path on a Hadoop-compatible file system; it need not exist yet."""
 
-    def __init__(self, spark: SparkSession, path: object):
+    def __init__(self, spark: SparkSession, path: object, parent: Folder | None = None):
+        """``path`` is taken as relative to ``parent`` if there is one."""
         self.spark = spark
-        hadoop_path = self._java("org.apache.hadoop.fs.Path")(str(path))
-        self._fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        self._path = self._fs.makeQualified(hadoop_path)
-        self.uri: str = self._path.toString()
+        if parent:
+            self._fs, self.uri = parent._fs, f"{parent.uri}/{path}"
+        else:
+            hadoop_path = self._java("org.apache.hadoop.fs.Path")(str(path))
+            self._fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+            self.uri = self._fs.makeQualified(hadoop_path).toString()
 
     def __str__(self) -> str:
         return self.uri
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.uri}/{name}")
+        return Folder(self.spark, name, self)
 
     @property
     def name(self) -> str:
@@ -68,6 +72,11 @@ class Folder:
         finally:
             stream.close()
 
+    def write_parquet(self, rows: DataFrame, partition_by: str | None = None) -> None:
+        """Write ``rows`` as this folder, which must not exist yet."""
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        writer.parquet(self.uri, partitionBy=partition_by)
+
     def move_to(self, target: Folder) -> None:
         """Rename the folder in one step; fail if ``target`` is taken."""
         if target.exists():
@@ -78,6 +87,10 @@ class Folder:
         if (target / self.name).exists():
             raise FileExistsError(target.uri)
 
+    @cached_property
+    def _path(self) -> Any:
+        return self._java("org.apache.hadoop.fs.Path")(self.uri)
+
     def _java(self, class_name: str) -> Any:
         return getattr(self.spark._jvm, class_name)
 
@@ -89,7 +102,7 @@ class Draft(Folder):
     """
 
     def __init__(self, parent: Folder):
-        super().__init__(parent.spark, f"{parent}/_draft-{uuid.uuid4().hex}")
+        super().__init__(parent.spark, f"_draft-{uuid.uuid4().hex}", parent)
 
     def __enter__(self) -> Draft:
         return self

@@ -2,37 +2,54 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from tillstream.operators.quality import ORDER_RULES, Rules
 from tillstream.operators.totals import LATENESS_SECONDS
 from tillstream.plans.pipeline import Layer, Pipeline, Site
 from tillstream.schemas import GOLD_SCHEMAS, QUARANTINE, SILVER
-from tillstream.streaming.bronze import start_bronze
-from tillstream.streaming.gold import create_gold, start_products, start_regions, start_revenue
-from tillstream.streaming.runner import StreamOptions, Streams
-from tillstream.streaming.silver import start_accepted, start_quarantine
+from tillstream.streaming import bronze, customers, gold, silver
+from tillstream.streaming import monitors as live
+from tillstream.streaming.runner import Streams
 
 # Pauses between the batches of standing streams.
 ROW_INTERVAL = "10 seconds"
 TOTALS_INTERVAL = "15 seconds"
 
+# Further tables that the Gold layer keeps on request.
+MONITORS = {
+    gold.CLOSED_WINDOWS: gold.start_closed_windows,
+    gold.PRODUCT_UPDATES: gold.start_product_updates,
+    live.TRAILING_ORDERS: live.start_trailing_orders,
+    live.QUARANTINE_RATE: live.start_quarantine_rate,
+    live.HOURLY_TOP_PRODUCTS: live.start_hourly_top_products,
+    live.CUSTOMER_ESTIMATES: live.start_customer_estimates,
+    live.FREQUENT_VALUES: live.start_frequent_values,
+    customers.SESSIONS: customers.start_sessions,
+    customers.DOUBLE_SUBMITS: customers.start_double_submits,
+}
+
 
 def medallion(
     site: Site,
     rules: Rules = ORDER_RULES,
     lateness_seconds: int = LATENESS_SECONDS,
     remember_seconds: int | None = None,
+    monitors: Sequence[str] = (),
     max_batch_bytes: int | None = None,
 ) -> Pipeline:
-    """The whole chain. Call ``run_once`` on a schedule, or ``start`` to leave it running."""
+    """The whole chain. Call ``run_once`` on a schedule, or ``start`` to leave it running.
+
+    ``monitors`` names tables of ``MONITORS``. The other settings go to the streams of the layers.
+    """
     load = partial(
-        start_bronze,
+        bronze.start_bronze,
         landing=site.landing,
         schema_location=site.schema_location,
         max_batch_bytes=max_batch_bytes,
     )
-    refining = from_bronze(site, rules, lateness_seconds, remember_seconds)
+    refining = from_bronze(site, rules, lateness_seconds, remember_seconds, monitors)
     return Pipeline(site, [Layer("bronze", [load], ROW_INTERVAL), *refining.layers])
 
 
@@ -41,24 +58,39 @@ def from_bronze(
     rules: Rules = ORDER_RULES,
     lateness_seconds: int = LATENESS_SECONDS,
     remember_seconds: int | None = None,
+    monitors: Sequence[str] = (),
 ) -> Pipeline:
     """The Silver and Gold layers alone, for a Bronze table that is loaded elsewhere."""
-    silver = [
-        partial(start_accepted, rules=rules, remember_seconds=remember_seconds),
-        partial(start_quarantine, rules=rules),
+    checking = [
+        partial(silver.start_accepted, rules=rules, remember_seconds=remember_seconds),
+        partial(silver.start_quarantine, rules=rules),
+    ]
+    totalling = [
+        partial(gold.start_revenue, lateness_seconds=lateness_seconds),
+        gold.start_regions,
+        gold.start_products,
+        *(MONITORS[name] for name in monitors),
+    ]
+    layers = [
+        Layer("silver", checking, ROW_INTERVAL),
+        Layer("gold", totalling, TOTALS_INTERVAL, prepare=gold.create_gold),
     ]
-    revenue = partial(start_revenue, lateness_seconds=lateness_seconds)
-    gold = Layer("gold", [revenue, start_regions, start_products], TOTALS_INTERVAL, create_gold)
-    return Pipeline(site, [Layer("silver", silver, ROW_INTERVAL), gold])
+    return Pipeline(site, layers)
 
 
-def rebuild(site: Site, rules: Rules = ORDER_RULES, remember_seconds: int | None = None) -> Streams:
+def rebuild(
+    site: Site,
+    rules: Rules = ORDER_RULES,
+    lateness_seconds: int = LATENESS_SECONDS,
+    remember_seconds: int | None = None,
+) -> Streams:
     """Replace Silver, quarantine and Gold with what the whole of Bronze gives under ``rules``.
 
     The streams run as a new edition: from new checkpoints, with all of Bronze as their first
     batch, which replaces each table in one step. Later runs carry on from those checkpoints, so
-    remembered ids and totals agree with the rebuilt tables. Stop standing streams beforehand.
+    remembered ids and totals agree with the rebuilt tables, and any other stream that reads
+    Silver starts over by itself. Stop standing streams beforehand.
     """
     edition = site.namespace.edition(SILVER, QUARANTINE, *GOLD_SCHEMAS) + 1
-    pipeline = from_bronze(site, rules, remember_seconds=remember_seconds)
-    return pipeline.run_once(options=StreamOptions(site.checkpoints, edition=edition))
+    pipeline = from_bronze(site, rules, lateness_seconds, remember_seconds)
+    return pipeline.run_once(options=site.stream_options(edition=edition))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
@@ -30,11 +30,16 @@ class Site:
     namespace: Namespace
     landing: object
     checkpoints: object
+    state_partitions: int | None = None
 
     @property
     def schema_location(self) -> str:
         return f"{self.checkpoints}/landing-schema"
 
+    def stream_options(self, **changes: object) -> StreamOptions:
+        """Options for a stream at this site, with any other field of them set by ``changes``."""
+        return StreamOptions(self.checkpoints, state_partitions=self.state_partitions, **changes)
+
     def set_up(self, declare_bronze: bool = False) -> None:
         """Create the namespace and folders that are absent. Existing data is kept.
 
@@ -81,7 +86,7 @@ class Pipeline:
         After that the error is raised and later layers do not start.
         """
         self.site.set_up()
-        options = options or StreamOptions(self.site.checkpoints)
+        options = options or self.site.stream_options()
         finished = Streams()
         for layer in self.layers:
             for retries_left in range(retries, -1, -1):
@@ -101,12 +106,11 @@ class Pipeline:
         if unknown := set(intervals) - {layer.name for layer in self.layers}:
             raise ValueError(f"no such layers: {sorted(unknown)}")
         self.site.set_up()
-        options = StreamOptions(self.site.checkpoints)
         with ExitStack() as on_error:
             streams = on_error.enter_context(Streams())
             for layer in self.layers:
                 interval = intervals.get(layer.name, layer.interval)
-                streams.queries += self._start(layer, replace(options, interval=interval))
+                streams.queries += self._start(layer, self.site.stream_options(interval=interval))
             on_error.pop_all()
         return streams
 

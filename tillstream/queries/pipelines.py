@@ -1,7 +1,5 @@
 """The whole chain: run once, on a schedule, through failures, as standing streams, or rebuilt."""
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,7 +60,7 @@ def medallion_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFram
     """Run the chain in batches while each layer fails once; return the tables' rows and revenue."""
     with sandbox(spark, data_dir) as box:
         pipeline = medallion(box.site)
-        drill = replace(box.once, after_write=FailOnce([BRONZE, SILVER, REGIONS]))
+        drill = box.site.stream_options(after_write=FailOnce([BRONZE, SILVER, REGIONS]))
         batches = box.in_batches(ORDER_FILES)
         next(batches, None)
         # The first run is spared, so that the failures have recorded progress to resume from.

@@ -11,10 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.folders import Folder
 from tillstream.plans.pipeline import Site
-from tillstream.session import scratch_folder, tuned
+from tillstream.session import SHUFFLE_PARTITIONS, scratch_folder, tuned
 from tillstream.sources import replay
 from tillstream.sources.landing import PACKED
-from tillstream.streaming.runner import StreamOptions, Streams
+from tillstream.streaming.runner import Streams
 from tillstream.tables import Namespace
 
 ORDER_FILES = "order_files"
@@ -25,11 +25,13 @@ CLEAN_ORDERS = "clean_orders"
 """Silver: typed and unique orders, with ``_ingest_ts`` and ``_source_file``."""
 ORDER_REVISIONS = "order_revisions"
 """Whole new versions of orders, numbered by ``revision_no``."""
+TABLES = (ORDER_FILES, RAW_ORDERS, CLEAN_ORDERS, ORDER_REVISIONS)
 
 # A replay has no reason to pause between batches.
 NO_PAUSE = "100 milliseconds"
 
 _SEVERAL = 3
+_MIN_BYTES_PER_PARTITION = 2 << 20
 
 
 def recorded(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -49,9 +51,9 @@ class Sandbox:
         self.data_dir = data_dir
         self.landing = root / "landing"
         self.namespace = Namespace(spark, root.name, root / "tables")
-        self.site = Site(self.namespace, self.landing, root / "checkpoints")
-        self.once = StreamOptions(self.site.checkpoints)
-        self.standing = StreamOptions(self.site.checkpoints, interval=NO_PAUSE)
+        self.site = Site(self.namespace, self.landing, root / "checkpoints", self._partitions())
+        self.once = self.site.stream_options()
+        self.standing = self.site.stream_options(interval=NO_PAUSE)
         self._inboxes = root / "inboxes"
 
     def recorded(self, name: str) -> DataFrame:
@@ -63,7 +65,7 @@ class Sandbox:
 
     def land_backlog(self) -> None:
         """Land all recorded files at once, packed."""
-        self.recorded(ORDER_FILES).write.parquet(f"{self.landing}/{PACKED}/backlog")
+        replay.pack_files(self.recorded(ORDER_FILES), self.landing)
 
     def day_by_day(self, name: str, as_table: str | None = None) -> Iterator[Column]:
         """Deliver one UTC day of arrivals per step, and yield its date."""
@@ -77,6 +79,13 @@ class Sandbox:
         spans = replay.in_spans(rows, _arrival(name), _SEVERAL)
         return replay.deliveries(rows, spans, self._inbox(rows, as_table))
 
+    def _partitions(self) -> int:
+        """A replay's size is known, so a short history need not pay for empty state files."""
+        tables = [Folder(self.spark, f"{self.data_dir}/{name}.parquet") for name in TABLES]
+        largest = max((table.size() for table in tables if table.exists()), default=0)
+        needed = largest // _MIN_BYTES_PER_PARTITION + 1
+        return min(needed, int(self.spark.conf.get(SHUFFLE_PARTITIONS)))
+
     def _inbox(self, rows: DataFrame, table: str | None) -> Folder:
         if table is None:
             return self.landing / PACKED

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstream.folders import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
-
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+_APPLICATION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # One pass through the pipeline generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 _LOCAL_CHECKPOINT_FILES = (
     "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 )
@@ -28,8 +35,7 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    base = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
-    spark = builder.config(map=base | dict(settings or {})).getOrCreate()
+    spark = builder.config(map=_APPLICATION_SETTINGS | dict(settings or {})).getOrCreate()
     for key, value in _unset(spark, recommended_settings(spark)).items():
         spark.conf.set(key, value)
     return spark
@@ -45,26 +51,38 @@ def recommended_settings(spark: SparkSession) -> dict[str, str]:
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * cores),
         # An isolated stream gets its own class loader and recompiles all generated code.
         "spark.sql.artifact.isolation.enabled": "false",
+        # Lets a small cached batch be merged into few partitions, and so into few files.
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     }
     if _is_local(spark):
         # Stream state is split this many ways for good, and adaptive execution cannot merge it.
-        settings["spark.sql.shuffle.partitions"] = str(cores)
+        settings[SHUFFLE_PARTITIONS] = str(cores)
         # On a local disk the default manager starts a process for every rename.
         settings["spark.sql.streaming.checkpointFileManagerClass"] = _LOCAL_CHECKPOINT_FILES
+        # The local file system keeps checksums of its own.
+        settings["spark.sql.streaming.checkpoint.fileChecksum.enabled"] = "false"
     return settings
 
 
 @contextmanager
-def tuned(spark: SparkSession, extra: Mapping[str, str] | None = None) -> Iterator[None]:
-    """Apply the recommended and ``extra`` settings where the session has none, for one block."""
-    applied = _unset(spark, recommended_settings(spark) | dict(extra or {}))
-    for key, value in applied.items():
+def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for one block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in applied:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def tuned(spark: SparkSession, extra: Mapping[str, str] | None = None) -> AbstractContextManager:
+    """Apply the recommended and ``extra`` settings where the session has none, for one block."""
+    return overridden(spark, _unset(spark, recommended_settings(spark) | dict(extra or {})))
 
 
 def scratch_folder(spark: SparkSession, label: str) -> Folder:
@@ -81,7 +99,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared scratch space, where they outlive any executor."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
-    rows.write.parquet(folder.uri)
+    folder.write_parquet(rows)
     return spark.read.schema(rows.schema).parquet(folder.uri)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -37,12 +38,20 @@ def deliveries(rows: DataFrame, number: Column, inbox: Folder) -> Iterator[int]:
     All parts are written by one job, without a shuffle; delivering one is a rename.
     """
     with Draft(inbox) as waiting:
-        rows.withColumn("delivery", number).write.parquet(waiting.uri, partitionBy="delivery")
+        waiting.write_parquet(rows.withColumn("delivery", number), partition_by="delivery")
         for part in sorted(int(name.partition("=")[2]) for name in waiting.children()):
             (waiting / f"delivery={part}").move_to(inbox / f"delivery-{part}")
             yield part
 
 
+def pack_files(files: DataFrame, landing: Folder) -> None:
+    """Land recorded files in packed form, all at one moment."""
+    packed = landing / PACKED
+    with Draft(packed) as bundle:
+        bundle.write_parquet(files.select("file_name", "landed_at", "body"))
+        bundle.move_to(packed / uuid.uuid4().hex)
+
+
 def unpack_files(files: DataFrame, landing: Folder) -> None:
     """Write recorded files into a new landing folder, as the order system once did.
 
@@ -62,6 +71,6 @@ def unpack_files(files: DataFrame, landing: Folder) -> None:
             yield batch.select(["file_name"])
 
     portable = F.col("file_name").rlike(_PORTABLE_FILE_NAME)
-    files.where(~portable).write.parquet(f"{landing}/{PACKED}/unportable-names")
+    pack_files(files.where(~portable), landing)
     loose = files.where(portable).select("file_name", "body")
     loose.mapInArrow(write_files, "file_name string").write.format("noop").mode("append").save()

@@ -12,7 +12,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.session import tuned
+from tillstream.folders import Folder
+from tillstream.session import SHUFFLE_PARTITIONS, overridden, tuned
 from tillstream.tables import BatchTag, Namespace, Table
 
 # For state that grows with the data: keep it on disk, and checkpoint only what a batch changed.
@@ -43,6 +44,8 @@ class StreamOptions:
     """The folder below which each target table gets its checkpoint."""
     interval: str | None = None
     """Time between batches, such as ``"10 seconds"``. None handles what is there and exits."""
+    state_partitions: int | None = None
+    """How many ways state is split, for good. By default, ``spark.sql.shuffle.partitions``."""
     edition: int = 0
     """An edition above the target's starts from a new checkpoint and replaces its content."""
     after_write: Callable[[Table, BatchTag], None] | None = None
@@ -69,20 +72,21 @@ def start_stream(
     spark = rows.sparkSession
     head = target.head()
     edition = max(options.edition, head.edition if head else 0)
+    checkpoint = Folder(spark, f"{options.checkpoints}/{target.location.name}/{edition}")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        tag = BatchTag(stream_id, batch_id, edition)
+        # The id lives as long as the checkpoint, and so as long as batch ids keep rising.
+        tag = BatchTag(checkpoint.read_json("metadata")["id"], batch_id, edition)
         (store or target.write)(batch, tag)
         if options.after_write:
             options.after_write(target, tag)
 
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(handle).outputMode(mode).trigger(**trigger)
-    checkpoint = f"{options.checkpoints}/{target.location.name}/{edition}"
     watermark = _PROMPT_WATERMARK if mode == "update" else {}
-    with _starting, tuned(spark, {**watermark, **(settings or {})}):
-        return writer.start(queryName=target.name, checkpointLocation=checkpoint)
+    partitions = {SHUFFLE_PARTITIONS: options.state_partitions} if options.state_partitions else {}
+    with _starting, overridden(spark, partitions), tuned(spark, {**watermark, **(settings or {})}):
+        return writer.start(queryName=target.name, checkpointLocation=checkpoint.uri)
 
 
 class Streams:

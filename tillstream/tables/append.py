@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
+from tillstream.folders import Folder
 from tillstream.functions.names import sql_text
 from tillstream.tables.versioned import COMPACTED, NEW_ROWS, BatchTag, Table, Version
 
@@ -55,6 +56,18 @@ class AppendTable(Table):
             paths[:1] = [wanted.uri] if wanted.exists() else []
         return self._scan(paths, version.schema)
 
+    def superseded_folders(self) -> list[str]:
+        """As for any table, except that streams need all rows appended to the current edition."""
+        edition = f"{self.location}/{self.version().edition:04d}-"
+        folders = []
+        for generation in super().superseded_folders():
+            if generation.startswith(edition):
+                names = Folder(self.spark, generation).children()
+                folders += [f"{generation}/{name}" for name in names if name.endswith(COMPACTED)]
+            else:
+                folders.append(generation)
+        return folders
+
     def _widened(self, stored: StructType, offered: StructType) -> StructType:
         types = {field.name: field.dataType for field in stored}
         for field in offered.toNullable():

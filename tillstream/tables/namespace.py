@@ -76,7 +76,10 @@ class Namespace:
 
     def read(self, name: str) -> DataFrame:
         """The current content of a table, through the catalog."""
-        self.spark.catalog.refreshTable(self.qualified(name))
+        head = find_version(self.location / name)
+        if not (head and head.keys):
+            # Spark caches a table's list of files. The view of a keyed table lists them anew.
+            self.spark.catalog.refreshTable(self.qualified(name))
         return self.spark.table(self.qualified(name))
 
     def stream(self, name: str) -> DataFrame:
