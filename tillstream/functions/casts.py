@@ -8,14 +8,15 @@ times without an offset in the session's zone.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+_NUMBER = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
 
-_DATE = r"(\d{4}-\d\d-\d\d)"
-_MINUTES = r"(\d\d:\d\d)"
-_SECONDS = r"(:\d\d(?:\.\d+)?)"
-_OFFSET = r"(Z|[+-]\d\d(?::?\d\d)?)"
-_FULL_INSTANT = rf"\A{_DATE}T{_MINUTES}{_SECONDS}{_OFFSET}\z"
-_ANY_INSTANT = rf"\A{_DATE}(?:[T ]{_MINUTES}{_SECONDS}?{_OFFSET}?)?\z"
+_DATE = r"\d\d\d\d-\d\d-\d\d"
+_MINUTES = r"[T ]\d\d:\d\d"
+_SECONDS = r"(?::\d\d(?:\.\d++)?+)"
+_OFFSET = r"(?:Z|[+-]\d\d(?::?+\d\d)?+)"
+_FULL_INSTANT = rf"\A{_DATE}{_MINUTES}{_SECONDS}{_OFFSET}\z"
+_ANY_INSTANT = rf"\A *+{_DATE}(?:{_MINUTES}{_SECONDS}?+{_OFFSET}?+)?+ *+\z"
+_UP_TO_MINUTES = len("2000-01-01T00:00")
 
 
 def is_finite(number: Column) -> Column:
@@ -25,28 +26,28 @@ def is_finite(number: Column) -> Column:
 
 def read_amount(raw: Column) -> Column:
     """A finite double from a decimal number with optional sign and exponent."""
-    number = _read_number(raw)
-    return F.when(is_finite(number), number)
+    text = raw.cast("string")
+    number = text.try_cast("double")
+    return F.when(is_finite(number) & text.rlike(_NUMBER), number)
 
 
 def read_quantity(raw: Column) -> Column:
     """A 32-bit integer from a decimal number, with any fraction cut off."""
-    return _read_number(raw).try_cast("int")
+    text = raw.cast("string")
+    return F.when(text.rlike(_NUMBER), text.try_cast("double").try_cast("int"))
 
 
 def read_instant(raw: Column) -> Column:
     """A timestamp from ISO-8601 text, taken as UTC where it names no offset."""
-    text = F.trim(raw.cast("string"))
-
-    def part(group: int, default: str) -> Column:
-        found = F.regexp_extract(text, _ANY_INSTANT, group)
-        return F.when(found == "", default).otherwise(found)
-
-    completed = F.concat(part(1, ""), F.lit("T"), part(2, "00:00"), part(3, ":00"), part(4, "Z"))
-    full = F.when(text.rlike(_FULL_INSTANT), text).when(text.rlike(_ANY_INSTANT), completed)
+    text = raw.cast("string")
+    full = F.when(text.rlike(_FULL_INSTANT), text).when(text.rlike(_ANY_INSTANT), _completed(text))
     return full.try_cast("timestamp")
 
 
-def _read_number(raw: Column) -> Column:
-    text = F.trim(raw.cast("string"))
-    return F.when(text.rlike(_NUMBER), text).try_cast("double")
+def _completed(text: Column) -> Column:
+    """A date or time with the parts that it leaves out: midnight, zero seconds and UTC."""
+    rest = F.substr(F.trim(text), F.lit(_UP_TO_MINUTES + 1))
+    return F.concat(
+        F.rpad(F.trim(text), _UP_TO_MINUTES, "T00:00"),
+        F.regexp_replace(F.regexp_replace(rest, r"\A(?!:)", ":00"), r"\A[^Z+-]++\z", "$0Z"),
+    )

@@ -1,13 +1,11 @@
 """Schema-free, lossless reading of one JSON object per line.
 
 ``from_json`` into a map of strings yields every top-level field without naming any, but it
-respells numbers (``10.50`` becomes ``10.5``) and forgets whether ``2`` was sent as a number or as
-a string. A line is therefore read twice: ``decoded`` has the content of its strings and nested
-values, and ``tokens`` has the spelling of its numbers and the kind of every value.
+respells some numbers (``10.50`` becomes ``10.5``) and forgets whether ``2`` was sent as a number
+or as a string. Where that matters a line is read twice: ``decoded`` has the content of its strings
+and nested values, and ``tokens`` has the spelling of its numbers and the kind of every value.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +16,10 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _UP_TO_SCALAR = rf'\G((?:[^":]++|{_STRING}|:(?!\s*+["\d-]))*+:\s*+)'
 _SCALAR_MEMBER = rf"{_UP_TO_SCALAR}(?:{_STRING}|([-+.\deE]++))"
 
+# Whole numbers and everyday prices, which from_json spells as they were sent.
+_PLAIN_NUMBER = r"(?:0|-?[1-9]\d*+|-?\d{1,7}\.\d[1-9]?)[\s,}]"
+_OTHER_NUMBER_MEMBER = rf'"\s*+:\s*+(?=[\d-])(?!{_PLAIN_NUMBER})'
+
 
 def decoded(line: Column) -> Column:
     """The line's fields as a map of text; null unless it is exactly one standard JSON object."""
@@ -35,46 +37,52 @@ def tokens(line: Column) -> Column:
     return F.from_json(F.regexp_replace(line, _SCALAR_MEMBER, '$1"$2"'), "map<string,string>")
 
 
-@dataclass(frozen=True)
-class JsonValue:
-    """One field of a line: its entries in ``decoded`` and in ``tokens``."""
-
-    content: Column
-    token: Column
-
-    @property
-    def is_number(self) -> Column:
-        return F.ascii(self.token).between(ord("-"), ord("9"))
-
-    @property
-    def text(self) -> Column:
-        """A string's content, a number's or boolean's spelling, or a nested value's JSON."""
-        return F.when(self.is_number, self.token).otherwise(self.content)
-
-    @property
-    def kind(self) -> Column:
-        """bigint, double, boolean, struct, array or string; null for null."""
-        return (
-            F.when(self.token == "", "string")
-            .when(self.token.startswith("{"), "struct")
-            .when(self.token.startswith("["), "array")
-            .when(~self.is_number, "boolean")
-            .when(self.as_type("bigint").isNotNull(), "bigint")
-            .when(self.is_number, "double")
-        )
-
-    def as_type(self, column_type: str) -> Column:
-        """The value for a column of that type; null if its JSON kind or size does not fit."""
-        match column_type:
-            case "string":
-                return self.text
-            case "int" | "bigint":
-                return F.when(self.token.rlike(r"\A-?\d+\z"), self.token).try_cast(column_type)
-            case "double":
-                return F.when(self.is_number, self.token).try_cast("double")
-            case "boolean":
-                return F.when(self.token.isin("true", "false"), self.token == "true")
-            case "variant":
-                nested = F.substring(self.token, 1, 1).isin("{", "[")
-                return F.try_parse_json(F.when(nested, self.content))
-        raise ValueError(f"a JSON field cannot be loaded into a column of type {column_type}")
+def may_be_respelled(line: Column) -> Column:
+    """False if ``decoded`` is sure to spell the line's numbers as they were sent."""
+    return line.rlike(_OTHER_NUMBER_MEMBER)
+
+
+def as_sent(decoded_fields: Column, token_fields: Column) -> Column:
+    """``decoded`` with its numbers spelled as in ``tokens``, if the latter is given."""
+
+    def text(name: Column, content: Column) -> Column:
+        return F.when(_is_number(token_fields[name]), token_fields[name]).otherwise(content)
+
+    respelled = F.transform_values(decoded_fields, text)
+    return F.when(token_fields.isNull(), decoded_fields).otherwise(respelled)
+
+
+def kind(token: Column) -> Column:
+    """bigint, double, boolean, struct, array or string; null for null."""
+    return (
+        F.when(token == "", "string")
+        .when(token.startswith("{"), "struct")
+        .when(token.startswith("["), "array")
+        .when(~_is_number(token), "boolean")
+        .when(_whole_number(token).try_cast("bigint").isNotNull(), "bigint")
+        .when(_is_number(token), "double")
+    )
+
+
+def as_type(text: Column, token: Column, column_type: str) -> Column:
+    """A value for a column of that type; null if its JSON kind or size does not fit."""
+    match column_type:
+        case "string":
+            return text
+        case "int" | "bigint":
+            return _whole_number(token).try_cast(column_type)
+        case "double":
+            return F.when(_is_number(token), token).try_cast("double")
+        case "boolean":
+            return F.when(token.isin("true", "false"), token == "true")
+        case "variant":
+            return F.try_parse_json(F.when(F.substring(token, 1, 1).isin("{", "["), text))
+    raise ValueError(f"a JSON field cannot be loaded into a column of type {column_type}")
+
+
+def _is_number(token: Column) -> Column:
+    return F.ascii(token).between(ord("-"), ord("9"))
+
+
+def _whole_number(token: Column) -> Column:
+    return F.when(token.rlike(r"\A-?\d++\z"), token)

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import MINUTE, period_number, seconds_between
-from tillstream.operators.joins import join_on_keys
 
 ALIKE = ("customer_name", "product_name", "quantity", "total_amount")
+DOUBLE_SUBMIT_INPUT = ("order_id", "order_timestamp", *ALIKE)
 REPEAT_SECONDS = 10 * MINUTE
 
 
@@ -20,7 +20,7 @@ def double_submits(orders: DataFrame, within_seconds: int = REPEAT_SECONDS) -> D
     second = Window.partitionBy(*ALIKE, "second").orderBy("order_timestamp", "order_id")
     whole_second = second.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     chained = orders.select(
-        "order_id", "order_timestamp", *ALIKE, F.unix_seconds("order_timestamp").alias("second")
+        *DOUBLE_SUBMIT_INPUT, F.unix_seconds("order_timestamp").alias("second")
     ).withColumns({"previous": F.lag(order).over(second), "tail": F.last(order).over(whole_second)})
 
     # Rows that have their predecessor get a partition each; the heads of alike orders share one.
@@ -38,8 +38,21 @@ def double_submits(orders: DataFrame, within_seconds: int = REPEAT_SECONDS) -> D
 def alike_and_near(
     history: DataFrame, arrivals: DataFrame, within_seconds: int = REPEAT_SECONDS
 ) -> DataFrame:
-    """The part of ``history`` that holds every order that one of ``arrivals`` can pair with."""
-    slot = period_number("order_timestamp", within_seconds)
-    slots = arrivals.select(*ALIKE, slot.alias("slot")).distinct()
-    nearby = slots.withColumn("slot", F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)))
-    return join_on_keys(history.withColumn("slot", slot), nearby, nearby.columns, "left_semi")
+    """The part of ``history``, which includes ``arrivals``, that holds every pair they are in.
+
+    Alike orders are put into slots of ``within_seconds``, so a pair lies within two neighbouring
+    slots. Only slot numbers are shuffled to find those. A hash collision keeps a few more orders.
+    """
+    slot = F.shiftright(F.xxhash64(*ALIKE), 1) + period_number("order_timestamp", within_seconds)
+    span = F.col("span")
+    marks = history.select(slot.alias("slot"), F.lit(False).alias("is_arrival")).union(
+        arrivals.select(slot, F.lit(True))
+    )
+    crowded = (
+        marks.withColumn("span", F.explode(F.array("slot", F.col("slot") + 1)))
+        .groupBy("span")
+        .agg((F.bool_or("is_arrival") & (F.count_if(~F.col("is_arrival")) > 1)).alias("has_pair"))
+        .where("has_pair")
+        .select(F.explode(F.array(span - 1, span)).alias("slot"))
+    )
+    return history.withColumn("slot", slot).join(crowded, "slot", "left_semi").drop("slot")

@@ -1,14 +1,15 @@
 """Joins in which null is a key like any other, and in which no key is too large."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.names import column
 
-_SALT = "_salt"
-_SALTS = 1024
+# A group counts as large above this many rows, if it is among the largest _MAX_LARGE_GROUPS.
+LARGE_GROUP_ROWS = 10_000
+_MAX_LARGE_GROUPS = 100_000
 
 
 def join_on_keys(
@@ -21,15 +22,34 @@ def join_on_keys(
 
 
 def with_group_totals(
-    rows: DataFrame, keys: Sequence[str], totals: Sequence[Column], spread_by: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    totals: Mapping[str, Column],
+    spread_by: str,
+    large_group_rows: int = LARGE_GROUP_ROWS,
 ) -> DataFrame:
-    """Add aggregates over each group of ``keys`` to every row of the group.
+    """Add the named aggregates over each group of ``keys`` to every row of the group.
 
-    A window would pull a whole group through one task. Here the totals are aggregated partially
-    before their shuffle, and joined back on the keys plus a salt drawn from ``spread_by``, which
-    should vary within a group. A total is only repeated for the salts that its group uses.
+    A plain window would pull a whole group through one task. Here only small groups use one. The
+    totals of large groups are aggregated beforehand and broadcast, and their rows are salted by
+    ``spread_by``, which should vary within a group. The limit on large groups bounds the
+    broadcast; any group beyond it holds under 1/100,000 of the rows and is safe in the window.
     """
-    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), _SALTS))
-    grouped = salted.groupBy(*keys).agg(*totals, F.collect_set(_SALT).alias(_SALT))
-    repeated = grouped.withColumn(_SALT, F.explode(_SALT))
-    return join_on_keys(salted, repeated, [*keys, _SALT]).drop(_SALT)
+    large = (
+        rows.groupBy(*keys)
+        .agg(
+            F.count("*").alias("_rows"),
+            F.struct(*(total.alias(name) for name, total in totals.items())).alias("_totals"),
+        )
+        .where(F.col("_rows") > large_group_rows)
+        .orderBy(F.desc("_rows"), *keys)
+        .limit(_MAX_LARGE_GROUPS)
+    )
+    is_large = F.col("_rows").isNotNull()
+    group = Window.partitionBy(*keys, F.when(is_large, F.xxhash64(spread_by)))
+    either = {
+        name: F.when(is_large, F.col("_totals")[name]).otherwise(total.over(group))
+        for name, total in totals.items()
+    }
+    marked = join_on_keys(rows, F.broadcast(large), keys, "left")
+    return marked.withColumns(either).drop("_rows", "_totals")

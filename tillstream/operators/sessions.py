@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.times import MINUTE, period_number, seconds_between
 
+SESSION_INPUT = ("customer_name", "order_timestamp", "total_amount")
 SESSION_GAP_SECONDS = 30 * MINUTE
 
 

@@ -11,6 +11,11 @@ from tillstream.schemas import PRODUCT_KEYS
 WINDOW_SECONDS = 5 * MINUTE
 LATENESS_SECONDS = 10 * MINUTE
 
+# The order columns that each aggregate reads.
+REVENUE_INPUT = ("order_timestamp", "category", "total_amount")
+REGION_INPUT = ("region", "total_amount")
+PRODUCT_INPUT = (*PRODUCT_KEYS, "quantity", "total_amount")
+
 
 def revenue_by_category(orders: DataFrame, lateness_seconds: int = LATENESS_SECONDS) -> DataFrame:
     """Revenue and order count per category and five-minute window of order time.

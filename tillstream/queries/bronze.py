@@ -11,7 +11,7 @@ from tillstream.session import materialize
 from tillstream.sources.landing import field_types, parse_lines, split_lines
 from tillstream.sources.replay import unpack_files
 from tillstream.sources.schema_store import SchemaStore
-from tillstream.streaming.bronze import corrupt_lines_table, create_bronze, start_bronze
+from tillstream.streaming.bronze import corrupt_lines, create_bronze, start_bronze
 from tillstream.streaming.runner import finish
 
 
@@ -39,7 +39,7 @@ def bronze_corrupt_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     with sandbox(spark, data_dir) as box:
         box.land_backlog()
         _load(box)
-        return box.namespace.read(corrupt_lines_table())
+        return corrupt_lines(box.namespace.read(BRONZE))
 
 
 def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,8 @@ def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each field's type from every landed line, and remember the schema for later loads."""
     with sandbox(spark, data_dir) as box:
-        inferred = materialize(field_types(parse_lines(split_lines(box.recorded(ORDER_FILES)))))
+        lines = split_lines(box.recorded(ORDER_FILES))
+        inferred = materialize(field_types(parse_lines(lines, with_tokens=True)))
         _schemas(box).extend(inferred)
         return inferred
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.operators.totals import PRODUCT_INPUT, REGION_INPUT, REVENUE_INPUT
 from tillstream.plans.repairs import backfill_revenue, reconcile_gold
 from tillstream.queries.recorded import CLEAN_ORDERS, Sandbox, feed, recorded, sandbox
 from tillstream.reports import lateness
@@ -21,7 +22,7 @@ def gold_revenue_by_category_5min(spark: SparkSession, data_dir: str) -> DataFra
 def gold_orders_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running orders and revenue per region, upserted over several batches."""
     with sandbox(spark, data_dir) as box:
-        batches = box.in_batches(CLEAN_ORDERS, SILVER)
+        batches = box.in_batches(CLEAN_ORDERS, SILVER, REGION_INPUT)
         feed(batches, gold.start_regions(box.namespace, box.standing))
         return gold.read_gold(box.namespace, REGIONS)
 
@@ -29,7 +30,7 @@ def gold_orders_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running revenue and units of every product, upserted over several batches."""
     with sandbox(spark, data_dir) as box:
-        batches = box.in_batches(CLEAN_ORDERS, SILVER)
+        batches = box.in_batches(CLEAN_ORDERS, SILVER, PRODUCT_INPUT)
         feed(batches, gold.start_products(box.namespace, box.standing))
         return gold.read_gold(box.namespace, PRODUCTS)
 
@@ -52,7 +53,7 @@ def gold_revenue_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame
 def gold_product_update_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full new totals of the products touched on each load day."""
     with sandbox(spark, data_dir) as box:
-        days = box.day_by_day(CLEAN_ORDERS, SILVER)
+        days = box.day_by_day(CLEAN_ORDERS, SILVER, [*PRODUCT_INPUT, "_ingest_ts"])
         feed(days, gold.start_product_updates(box.namespace, box.standing))
         log = box.namespace.read(gold.PRODUCT_UPDATES)
         return log.select("batch_day", *PRODUCT_KEYS, "total_revenue", "total_units_sold")
@@ -68,7 +69,8 @@ def gold_late_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """After daily runs, compare each Gold table's totals with Silver's."""
     with sandbox(spark, data_dir) as box:
-        for _ in box.day_by_day(CLEAN_ORDERS, SILVER):
+        columns = [*PRODUCT_INPUT, "region", "order_timestamp"]
+        for _ in box.day_by_day(CLEAN_ORDERS, SILVER, columns):
             finish(*gold.start_gold(box.namespace, box.once))
         gold.create_gold(box.namespace)
         return reconcile_gold(box.namespace)
@@ -85,5 +87,5 @@ def approx_ingest_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _run_revenue_daily(box: Sandbox) -> None:
-    for _ in box.day_by_day(CLEAN_ORDERS, SILVER):
+    for _ in box.day_by_day(CLEAN_ORDERS, SILVER, REVENUE_INPUT):
         finish(gold.start_revenue(box.namespace, box.once))

@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.operators.double_submits import DOUBLE_SUBMIT_INPUT
+from tillstream.operators.sessions import SESSION_INPUT
 from tillstream.operators.sketches import frequent_values
+from tillstream.operators.totals import PRODUCT_INPUT
 from tillstream.plans.pipeline import Starter
-from tillstream.queries.recorded import CLEAN_ORDERS, RAW_ORDERS, feed, sandbox
+from tillstream.queries.recorded import CLEAN_ORDERS, RAW_ORDERS, Sandbox, feed, sandbox
 from tillstream.schemas import BRONZE, SILVER
 from tillstream.streaming import customers, monitors
 from tillstream.streaming.runner import finish
@@ -28,33 +31,40 @@ def stream_quarantine_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's ten best products, re-ranked after every batch."""
-    return _kept(spark, data_dir, monitors.start_hourly_top_products, monitors.HOURLY_TOP_PRODUCTS)
+    with sandbox(spark, data_dir) as box:
+        _feed_silver(box, monitors.start_hourly_top_products, "order_timestamp", *PRODUCT_INPUT)
+        return box.namespace.read(monitors.HOURLY_TOP_PRODUCTS)
 
 
 def stream_double_submits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders that follow an alike order within ten minutes, under another id."""
-    return _kept(spark, data_dir, customers.start_double_submits, customers.DOUBLE_SUBMITS)
+    with sandbox(spark, data_dir) as box:
+        _feed_silver(box, customers.start_double_submits, *DOUBLE_SUBMIT_INPUT)
+        return box.namespace.read(customers.DOUBLE_SUBMITS)
 
 
 def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's shopping sessions, which a pause of over thirty minutes ends."""
-    return _kept(spark, data_dir, customers.start_sessions, customers.SESSIONS)
+    with sandbox(spark, data_dir) as box:
+        _feed_silver(box, customers.start_sessions, *SESSION_INPUT)
+        return box.namespace.read(customers.SESSIONS)
 
 
 def approx_customers_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct customers per region and overall, without remembering their names."""
-    return _kept(spark, data_dir, monitors.start_customer_estimates, monitors.CUSTOMER_ESTIMATES)
+    with sandbox(spark, data_dir) as box:
+        _feed_silver(box, monitors.start_customer_estimates, "region", "customer_name")
+        return box.namespace.read(monitors.CUSTOMER_ESTIMATES)
 
 
 def approx_frequent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products and customers with one percent of all orders or more, found in fixed memory."""
-    summary = _kept(spark, data_dir, monitors.start_frequent_values, monitors.FREQUENT_VALUES)
-    return frequent_values(summary)
+    with sandbox(spark, data_dir) as box:
+        _feed_silver(box, monitors.start_frequent_values, *monitors.WATCHED_COLUMNS)
+        return frequent_values(box.namespace.read(monitors.FREQUENT_VALUES))
 
 
-def _kept(spark: SparkSession, data_dir: str, start: Starter, table: str) -> DataFrame:
-    """The ``table`` that a job keeps, after Silver has reached it in several batches."""
-    with sandbox(spark, data_dir) as box:
-        batches = box.in_batches(CLEAN_ORDERS, SILVER)
-        feed(batches, start(box.namespace, box.standing))
-        return box.namespace.read(table)
+def _feed_silver(box: Sandbox, start: Starter, *columns: str) -> None:
+    """Run a job while these ``columns`` of Silver reach it in several batches."""
+    batches = box.in_batches(CLEAN_ORDERS, SILVER, columns)
+    feed(batches, start(box.namespace, box.standing))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,7 +42,8 @@ class Sandbox:
     """A new namespace with its landing and checkpoint folders, fed from recorded tables.
 
     ``day_by_day`` and ``in_batches`` return an iterator that delivers one more part per step: to
-    the table called ``as_table``, or without one to the landing folder.
+    the table called ``as_table``, or without one to the landing folder. Delivering copies the
+    rows, so name the ``columns`` that the job reads.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
@@ -67,17 +68,20 @@ class Sandbox:
         """Land all recorded files at once, packed."""
         replay.pack_files(self.recorded(ORDER_FILES), self.landing)
 
-    def day_by_day(self, name: str, as_table: str | None = None) -> Iterator[Column]:
+    def day_by_day(
+        self, name: str, as_table: str | None = None, columns: Sequence[str] = ("*",)
+    ) -> Iterator[Column]:
         """Deliver one UTC day of arrivals per step, and yield its date."""
-        rows = self.recorded(name)
-        days = replay.deliveries(rows, replay.daily(_arrival(name)), self._inbox(rows, as_table))
+        days = self._deliver(self.recorded(name), replay.daily(_arrival(name)), as_table, columns)
         return (F.date_from_unix_date(F.lit(day)) for day in days)
 
-    def in_batches(self, name: str, as_table: str | None = None) -> Iterator[int]:
+    def in_batches(
+        self, name: str, as_table: str | None = None, columns: Sequence[str] = ("*",)
+    ) -> Iterator[int]:
         """Deliver the rows in a few parts, in order of arrival."""
         rows = self.recorded(name)
         spans = replay.in_spans(rows, _arrival(name), _SEVERAL)
-        return replay.deliveries(rows, spans, self._inbox(rows, as_table))
+        return self._deliver(rows, spans, as_table, columns)
 
     def _partitions(self) -> int:
         """A replay's size is known, so a short history need not pay for empty state files."""
@@ -86,12 +90,14 @@ class Sandbox:
         needed = largest // _MIN_BYTES_PER_PARTITION + 1
         return min(needed, int(self.spark.conf.get(SHUFFLE_PARTITIONS)))
 
-    def _inbox(self, rows: DataFrame, table: str | None) -> Folder:
-        if table is None:
-            return self.landing / PACKED
-        inbox = (self._inboxes / table).create()
-        self.namespace.attach(table, inbox, rows.schema)
-        return inbox
+    def _deliver(
+        self, rows: DataFrame, number: Column, table: str | None, columns: Sequence[str]
+    ) -> Iterator[int]:
+        inbox = self.landing / PACKED
+        if table:
+            inbox = (self._inboxes / table).create()
+            self.namespace.attach(table, inbox, rows.select(*columns).schema)
+        return replay.deliveries(rows.select(*columns, number.alias("delivery")), inbox)
 
 
 @contextmanager

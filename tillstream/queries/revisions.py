@@ -65,7 +65,7 @@ def stream_gold_with_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Region totals of every order's newest version, adjusted as the revisions stream in."""
     with sandbox(spark, data_dir) as box:
         box.attach(CLEAN_ORDERS, SILVER)
-        batches = box.in_batches(ORDER_REVISIONS, REVISIONS)
+        batches = box.in_batches(ORDER_REVISIONS, REVISIONS, revisions.VERSION_COLUMNS)
         feed(batches, revisions.start_revised_regions(box.namespace, box.standing))
         return revisions.revised_regions(box.namespace)
 

@@ -110,9 +110,9 @@ def linked_file_groups(bronze: DataFrame) -> DataFrame:
     same files as linking all pairs would, with one edge per copy.
     """
     copies = bronze.select("order_id", "_source_file").dropna().distinct()
-    anchor = F.min("_source_file").alias("anchor")
+    anchor = {"anchor": F.min("_source_file")}
     links = materialize(
-        with_group_totals(copies, ["order_id"], [anchor], spread_by="_source_file")
+        with_group_totals(copies, ["order_id"], anchor, spread_by="_source_file")
         .groupBy("_source_file", "anchor")
         .agg(F.count("*").alias("orders"))
     )
@@ -122,7 +122,6 @@ def linked_file_groups(bronze: DataFrame) -> DataFrame:
     ).distinct()
     # An order has exactly one anchor, so counting it there counts it once.
     anchored = links.where(F.col("_source_file") == F.col("anchor")).drop("anchor")
-    sizes = [F.count("*").alias("group_files"), F.sum("orders").alias("group_orders")]
-    return with_group_totals(
-        members.join(anchored, "_source_file", "left"), ["group_file"], sizes, "_source_file"
-    ).drop("orders")
+    sizes = {"group_files": F.count("*"), "group_orders": F.sum("orders")}
+    counted = materialize(members.join(anchored, "_source_file", "left"))
+    return with_group_totals(counted, ["group_file"], sizes, "_source_file").drop("orders")

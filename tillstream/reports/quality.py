@@ -22,7 +22,7 @@ from tillstream.operators.quality import (
     valid_rows,
 )
 from tillstream.operators.ranking import top_per_group
-from tillstream.operators.unions import with_blank_rows
+from tillstream.operators.unions import stacked, with_blank_rows
 from tillstream.schemas import ORDER_FIELDS
 
 # Half of the smallest coin.
@@ -156,19 +156,19 @@ def repeat_audit(bronze: DataFrame, silver: DataFrame, remember_seconds: int) ->
 
     It shows what forgetting ids after ``remember_seconds`` lets through: only far copies can.
     """
-    copies = valid_rows(type_orders(bronze)).groupBy("order_id", "_ingest_ts").count()
-    first_load = F.min("_ingest_ts").alias("first_load")
+    copies = valid_rows(type_orders(_numbered(bronze)))
+    first_load = {"first_load": F.min("_ingest_ts")}
     is_far = seconds_between("first_load", "_ingest_ts") >= remember_seconds
-    offered = (
-        with_group_totals(copies, ["order_id"], [first_load], spread_by="_ingest_ts")
+    offered = with_group_totals(copies, ["order_id"], first_load, spread_by="ingest_no")
+    return (
+        stacked([offered.select("order_id", is_far.alias("is_far")), silver.select("order_id")])
         .groupBy("order_id")
         .agg(
-            F.sum("count").alias("valid_rows"),
-            F.sum(F.when(is_far, F.col("count")).otherwise(0)).alias("far_copies"),
+            F.count("is_far").alias("valid_rows"),
+            F.count_if("is_far").alias("far_copies"),
+            F.count_if(F.col("is_far").isNull()).alias("written_rows"),
         )
     )
-    written = silver.groupBy("order_id").agg(F.count("*").alias("written_rows"))
-    return offered.join(written, "order_id", "left").fillna({"written_rows": 0})
 
 
 def variant_differences(bronze: DataFrame) -> DataFrame:

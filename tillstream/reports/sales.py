@@ -118,7 +118,7 @@ def category_conflicts(orders: DataFrame) -> DataFrame:
     )
     category = F.col("category")
     most_orders = F.when(category.isNotNull(), F.struct(-F.col("order_count"), category))
-    per_name = [F.count("*").alias("kinds"), F.min_by(category, most_orders).alias("main_category")]
+    per_name = {"kinds": F.count("*"), "main_category": F.min_by(category, most_orders)}
     return (
         with_group_totals(pairs, ["product_name"], per_name, spread_by="category")
         .where(F.col("kinds") > 1)

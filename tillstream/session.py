@@ -53,6 +53,10 @@ def recommended_settings(spark: SparkSession) -> dict[str, str]:
         "spark.sql.artifact.isolation.enabled": "false",
         # Lets a small cached batch be merged into few partitions, and so into few files.
         "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+        # A batch is cached for seconds and read twice, which does not repay compressing it.
+        "spark.sql.inMemoryColumnarStorage.compressed": "false",
+        # The JVM never compiles a longer method, so Spark had better split a wide stage up.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
     }
     if _is_local(spark):
         # Stream state is split this many ways for good, and adaptive execution cannot merge it.
@@ -85,6 +89,15 @@ def tuned(spark: SparkSession, extra: Mapping[str, str] | None = None) -> Abstra
     return overridden(spark, _unset(spark, recommended_settings(spark) | dict(extra or {})))
 
 
+def tuned_copy(spark: SparkSession, extra: Mapping[str, str]) -> SparkSession:
+    """A new session that keeps for good the settings which ``tuned`` lends for one block."""
+    copy = spark.newSession()
+    wanted = recommended_settings(spark) | dict(extra) | spark.conf.getAll
+    for key, value in wanted.items() - copy.conf.getAll.items():
+        copy.conf.set(key, value)
+    return copy
+
+
 def scratch_folder(spark: SparkSession, label: str) -> Folder:
     """A new folder that every executor can reach, below ``spark.checkpoint.dir``."""
     root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()

@@ -5,74 +5,111 @@ Parquet file below ``_packed/``. Both read alike. A file holds a handful of orde
 backlog is best landed packed: listing and opening loose files costs far more than parsing them.
 """
 
-from pyspark.sql import Column, DataFrame
+import re
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.folders import Folder
 from tillstream.functions import json_lines
-from tillstream.functions.json_lines import JsonValue
+from tillstream.session import cached, tuned_copy
 from tillstream.tables.append import ANY_FILE_AGE
 
 PACKED = "_packed"
 FILE_SCHEMA = "file_name string, landed_at timestamp, body string"
 
+# A loose file up to this size is read as one row; a larger one is split over tasks.
+WHOLE_FILE_BYTES = 16 << 20
+
+# By default Spark counts 4 MB for opening a file, and so gives a task no more than 32 of them.
+_SMALL_FILES = {"spark.sql.files.openCostInBytes": "16k"}
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
-def stream_files(landing: Folder, max_batch_bytes: int | None = None) -> DataFrame:
-    """The landed files as a stream that yields each of them once, oldest first."""
+def stream_files(
+    landing: Folder, max_batch_bytes: int | None = None, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """The landed files as a stream that yields each of them once, oldest first.
+
+    A loose file of more than ``whole_file_bytes`` comes with a null ``body``.
+    """
     options = {"recursiveFileLookup": True, **ANY_FILE_AGE}
     if max_batch_bytes:
         options["maxBytesPerTrigger"] = max_batch_bytes
     spark, packed = landing.spark, (landing / PACKED).create()
-    loose = spark.readStream.load(landing.uri, "binaryFile", _BINARY_FILE_SCHEMA, **options)
+    # A file source goes on reading its settings from the session that defined it.
+    reader = tuned_copy(spark, _SMALL_FILES).readStream
+    loose = reader.load(landing.uri, "binaryFile", _BINARY_FILE_SCHEMA, **options)
     bundled = spark.readStream.load(f"{packed}/[^_.]*", "parquet", FILE_SCHEMA, **options)
-    return _as_files(loose, landing).unionByName(bundled)
 
+    is_small = F.col("_metadata.file_size") <= whole_file_bytes
+    described = _name_within(landing, F.col("path")), F.col("modificationTime").alias("landed_at")
+    small = loose.where(is_small).select(*described, F.col("content").cast("string").alias("body"))
+    large = loose.where(~is_small).select(*described)
+    return bundled.unionByName(small).unionByName(large, allowMissingColumns=True)
 
-def read_files(landing: Folder) -> DataFrame:
-    """All files that have landed so far."""
-    spark, packed = landing.spark, landing / PACKED
-    loose = spark.read.load(landing.uri, "binaryFile", recursiveFileLookup=True)
-    bundles = [f"{packed}/{name}" for name in packed.children()]
-    bundled = spark.read.load(bundles, "parquet", FILE_SCHEMA, recursiveFileLookup=True)
-    return _as_files(loose, landing).unionByName(bundled)
+
+@contextmanager
+def parsed_batch(landing: Folder, files: DataFrame, with_tokens: bool) -> Iterator[DataFrame]:
+    """The lines of a batch of ``stream_files``, parsed once and cached for the block."""
+    with cached(parse_lines(split_lines(files), with_tokens)) as parsed:
+        # Few enough to list: each of them holds more than WHOLE_FILE_BYTES of the batch.
+        large = parsed.where("line_no IS NULL").select("file_name").collect()
+        if not large:
+            yield parsed
+            return
+        lines = _lines_of_large_files(landing, [file.file_name for file in large])
+        with cached(parse_lines(lines, with_tokens)) as rest:
+            yield parsed.where("line_no IS NOT NULL").unionByName(rest)
 
 
 def split_lines(files: DataFrame) -> DataFrame:
-    """The non-blank lines of ``files``. ``line_no`` counts from 1, blank lines included."""
-    numbered = F.posexplode(F.split("body", r"\r?\n")).alias("offset", "line")
+    """The non-blank lines of ``files``. ``line_no`` counts from 1, blank lines included.
+
+    A file without a body gives one row, with a null ``line_no``.
+    """
+    parts = F.split(F.replace("body", F.lit("\r\n"), F.lit("\n")), "\n")
     lines = (
-        files.select("file_name", "landed_at", numbered)
-        .where(F.col("line").rlike(r"\S"))
+        files.select("file_name", "landed_at", F.posexplode_outer(parts).alias("offset", "line"))
+        .where(F.col("line").isNull() | _has_content())
         .select("file_name", "landed_at", (F.col("offset") + 1).alias("line_no"), "line")
     )
-    # With few tasks, one large file would hold up the parsing. With many, the shuffle is a waste.
+    # With few tasks, one long file would hold up the parsing. With many, the shuffle is a waste.
     cores = files.sparkSession.sparkContext.defaultParallelism
     if files.rdd.getNumPartitions() < 4 * cores:
         return lines.repartition(cores, "file_name", "line_no")
     return lines
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the ``decoded`` and ``tokens`` maps; both are null for a line that is no JSON object."""
-    line = F.col("line")
-    return lines.withColumn("decoded", json_lines.decoded(line)).withColumn(
-        "tokens", F.when(F.col("decoded").isNotNull(), json_lines.tokens(line))
+def parse_lines(lines: DataFrame, with_tokens: bool = False) -> DataFrame:
+    """Replace each ``line`` with ``fields``, a map of the text of its values as they were sent.
+
+    A line that is no JSON object has no fields and is kept as ``corrupt_line`` instead.
+    ``with_tokens`` adds the map ``tokens``, which tells the values' kinds but doubles the work.
+    """
+    line, decoded = F.col("line"), F.col("decoded")
+    read_twice = decoded.isNotNull() & (with_tokens or json_lines.may_be_respelled(line))
+    parsed = (
+        lines.withColumn("decoded", json_lines.decoded(line))
+        .withColumn("tokens", F.when(read_twice, json_lines.tokens(line)))
+        .withColumn("fields", json_lines.as_sent(decoded, F.col("tokens")))
+        .withColumn("corrupt_line", F.when(decoded.isNull(), line))
+        .drop("line", "decoded")
     )
-
-
-def field_value(name: Column | str) -> JsonValue:
-    """The top-level field with exactly this name, in a row of ``parse_lines``."""
-    return JsonValue(F.col("decoded")[name], F.col("tokens")[name])
+    return parsed if with_tokens else parsed.drop("tokens")
 
 
 def field_types(parsed: DataFrame) -> DataFrame:
     """Per field: the narrowest type for all its values, its filled lines and first appearance."""
     named = F.explode_outer(F.array_distinct(F.map_keys("tokens"))).alias("field_name")
+    token = F.col("tokens")[F.col("field_name")]
     kinds = (
-        parsed.select("landed_at", "decoded", "tokens", named)
-        .groupBy("field_name", field_value(F.col("field_name")).kind.alias("kind"))
+        parsed.select("landed_at", "tokens", named)
+        .withColumn("token", token)
+        .groupBy("field_name", json_lines.kind(F.col("token")).alias("kind"))
         .agg(F.count("*").alias("lines"), F.min("landed_at").alias("first_seen"))
         .where(F.col("field_name").isNotNull())
     )
@@ -89,9 +126,39 @@ def field_types(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _as_files(loose: DataFrame, landing: Folder) -> DataFrame:
-    return loose.select(
-        F.substr("path", F.lit(len(landing.uri) + 2)).alias("file_name"),
-        F.col("modificationTime").alias("landed_at"),
-        F.col("content").cast("string").alias("body"),
+def text_fields(parsed: DataFrame) -> DataFrame:
+    """The fields that occur, all typed as text, without looking at their values."""
+    names = parsed.select("landed_at", F.explode(F.map_keys("fields")).alias("field_name"))
+    return names.groupBy("field_name").agg(
+        F.lit("string").alias("inferred_type"), F.min("landed_at").alias("first_seen")
     )
+
+
+def _lines_of_large_files(landing: Folder, names: Sequence[str]) -> DataFrame:
+    """As ``split_lines``, with each block of a file read and numbered by a task of its own."""
+    paths = [f"{landing}/" + re.sub(r"[{}\[\]*?\\]", r"\\\g<0>", name) for name in names]
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    lines = landing.spark.read.text(paths, lineSep="\n").select(
+        _name_within(landing, path),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("position"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
+    )
+    so_far = F.sum("count").over(Window.partitionBy("file_name").orderBy("block"))
+    blocks = lines.groupBy("file_name", "block").count()
+    in_block = F.row_number().over(Window.partitionBy("file_name", "block").orderBy("position"))
+    return (
+        lines.join(blocks.withColumn("before", so_far - F.col("count")), ["file_name", "block"])
+        .withColumn("line_no", (F.col("before") + in_block).cast("int"))
+        .where(_has_content())
+        .select("file_name", "landed_at", "line_no", "line")
+    )
+
+
+def _name_within(landing: Folder, path: Column) -> Column:
+    return F.substr(path, F.lit(len(landing.uri) + 2)).alias("file_name")
+
+
+def _has_content() -> Column:
+    return F.col("line").rlike(r"\S")

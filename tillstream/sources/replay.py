@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillstream.folders import Draft, Folder
 from tillstream.functions.times import DAY, period_number
+from tillstream.session import tuned
 from tillstream.sources.landing import PACKED
 
 _PORTABLE_FILE_NAME = r"\A[A-Za-z0-9][\w.-]{0,200}\.json\z"
@@ -32,13 +33,14 @@ def in_spans(rows: DataFrame, instant: str, spans: int) -> Column:
     return F.floor((micros - first) / ((last - first) // spans + 1))
 
 
-def deliveries(rows: DataFrame, number: Column, inbox: Folder) -> Iterator[int]:
-    """Split ``rows`` by ``number`` and move one part into ``inbox`` per step, in ascending order.
+def deliveries(rows: DataFrame, inbox: Folder) -> Iterator[int]:
+    """Split ``rows`` by their ``delivery`` number and move the next part into ``inbox`` per step.
 
-    All parts are written by one job, without a shuffle; delivering one is a rename.
+    All parts are written by one job, without a shuffle or a sort; delivering one is a rename.
     """
     with Draft(inbox) as waiting:
-        waiting.write_parquet(rows.withColumn("delivery", number), partition_by="delivery")
+        with tuned(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "12"}):
+            waiting.write_parquet(rows, partition_by="delivery")
         for part in sorted(int(name.partition("=")[2]) for name in waiting.children()):
             (waiting / f"delivery={part}").move_to(inbox / f"delivery-{part}")
             yield part

@@ -18,6 +18,7 @@ RESERVED_COLUMNS = (
     "_landed_at",
     "_line_no",
     "_rescued",
+    "_corrupt_line",
     "_reject_reasons",
     "_order_date",
     "_metadata",

@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.folders import Folder
+from tillstream.functions import json_lines
 from tillstream.functions.names import quoted
 from tillstream.schemas import BRONZE, TABLE_COMMENTS, TEXT_TYPES
-from tillstream.session import cached
 from tillstream.sources.landing import (
+    WHOLE_FILE_BYTES,
     field_types,
-    field_value,
-    parse_lines,
-    split_lines,
+    parsed_batch,
     stream_files,
+    text_fields,
 )
 from tillstream.sources.schema_store import RESERVED_COLUMNS, Field, SchemaStore
 from tillstream.streaming.runner import StreamOptions, start_stream
@@ -25,13 +25,8 @@ from tillstream.tables import AppendTable, BatchTag, Namespace
 
 _LINEAGE_SCHEMA = (
     "_ingest_ts timestamp, _source_file string, _landed_at timestamp, _line_no int, "
-    "_rescued map<string,string>"
+    "_rescued map<string,string>, _corrupt_line string"
 )
-_CORRUPT_LINE_SCHEMA = "file_name string, line_no int, raw_line string"
-
-
-def corrupt_lines_table(bronze: str = BRONZE) -> str:
-    return f"{bronze}_corrupt_lines"
 
 
 def create_bronze(
@@ -56,6 +51,7 @@ def start_bronze(
     declared: Mapping[str, str] = TEXT_TYPES,
     infer_types: bool = False,
     max_batch_bytes: int | None = None,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> StreamingQuery:
     """Load the files of the ``landing`` folder into ``target``, each exactly once.
 
@@ -64,67 +60,65 @@ def start_bronze(
     it: a text column or, with ``infer_types``, one of the type its values have in that batch.
     Column types never change; a value that does not fit is kept as text in ``_rescued``.
 
-    A line that is no JSON object gives a row of nulls and is kept in ``<target>_corrupt_lines``.
+    A line that is no JSON object gives a row of nulls, with the line in ``_corrupt_line``.
     """
     spark = namespace.spark
-    schemas = SchemaStore(Folder(spark, schema_location))
+    folder, schemas = Folder(spark, landing), SchemaStore(Folder(spark, schema_location))
     if head := namespace.append_table(target).head():
         own = (field for field in head.schema if field.name not in RESERVED_COLUMNS)
         declared = {field.name: field.dataType.simpleString() for field in own}
     known = schemas.declare(declared)
     bronze = create_bronze(namespace, {field.column: field.type for field in known}, target)
-    corrupt = namespace.append_table(
-        corrupt_lines_table(target), "Landed lines that are no JSON object, with their place."
-    )
-    corrupt.create(_CORRUPT_LINE_SCHEMA)
+    is_typed = infer_types or any(field.type != "string" for field in known)
 
     def store(files: DataFrame, tag: BatchTag) -> None:
-        raw_line = F.when(F.col("decoded").isNull(), F.col("line"))
-        parsed = parse_lines(split_lines(files)).withColumn("raw_line", raw_line).drop("line")
-        with cached(parsed):
-            seen = field_types(parsed) if infer_types else _text_fields(parsed)
-            fields = schemas.extend(seen)
-            unreadable = parsed.where(F.col("raw_line").isNotNull())
-            corrupt.write(unreadable.select("file_name", "line_no", "raw_line"), tag)
+        with parsed_batch(folder, files, with_tokens=is_typed) as parsed:
+            fields = schemas.extend(field_types(parsed) if infer_types else text_fields(parsed))
             schema_is_full = len(fields) >= schemas.max_fields
-            bronze.write(bronze_rows(parsed, fields, schema_is_full), tag)
+            bronze.write(_bronze_rows(parsed, fields, schema_is_full), tag)
 
-    files = stream_files(Folder(spark, landing), max_batch_bytes)
+    files = stream_files(folder, max_batch_bytes, whole_file_bytes)
     return start_stream(files, bronze, options, store, mode="append")
 
 
-def bronze_rows(parsed: DataFrame, fields: Sequence[Field], rescue_unknown: bool) -> DataFrame:
+def corrupt_lines(bronze: DataFrame) -> DataFrame:
+    """The landed lines that were no JSON object, with their place."""
+    return bronze.where(F.col("_corrupt_line").isNotNull()).select(
+        F.col("_source_file").alias("file_name"),
+        F.col("_line_no").alias("line_no"),
+        F.col("_corrupt_line").alias("raw_line"),
+    )
+
+
+def _bronze_rows(parsed: DataFrame, fields: Sequence[Field], rescue_unknown: bool) -> DataFrame:
     """Spread parsed lines over the columns of ``fields`` and stamp them with their lineage."""
     return parsed.select(
-        *(field_value(field.name).as_type(field.type).alias(field.column) for field in fields),
+        *(_value(field).alias(field.column) for field in fields),
         F.current_timestamp().alias("_ingest_ts"),
         F.col("file_name").alias("_source_file"),
         F.col("landed_at").alias("_landed_at"),
         F.col("line_no").alias("_line_no"),
         _rescued(fields, rescue_unknown).alias("_rescued"),
+        F.col("corrupt_line").alias("_corrupt_line"),
     )
 
 
-def _text_fields(parsed: DataFrame) -> DataFrame:
-    """The fields that occur, all typed as text, without looking at their values."""
-    names = parsed.select("landed_at", F.explode(F.map_keys("tokens")).alias("field_name"))
-    return names.groupBy("field_name").agg(
-        F.lit("string").alias("inferred_type"), F.min("landed_at").alias("first_seen")
-    )
+def _value(field: Field) -> Column:
+    return json_lines.as_type(F.col("fields")[field.name], F.col("tokens")[field.name], field.type)
 
 
 def _rescued(fields: Sequence[Field], rescue_unknown: bool) -> Column:
     """The text of the values that no column holds, by field name; null if there are none."""
-    lost = []
-    for field in fields:
-        if field.type != "string":
-            value = field_value(field.name)
-            misfit = value.token.isNotNull() & value.as_type(field.type).isNull()
-            lost.append(F.array(F.when(misfit, field.name)))
+    sent = F.col("fields")
+    lost = [
+        F.array(F.when(sent[field.name].isNotNull() & _value(field).isNull(), field.name))
+        for field in fields
+        if field.type != "string"
+    ]
     if rescue_unknown:
-        lost.append(F.array_except(F.map_keys("tokens"), F.lit([field.name for field in fields])))
+        lost.append(F.array_except(F.map_keys(sent), F.lit([field.name for field in fields])))
     if not lost:
         return F.lit(None).cast("map<string,string>")
     names = F.array_compact(F.concat(*lost))
-    texts = F.transform(names, lambda name: field_value(name).text)
+    texts = F.transform(names, lambda name: sent[name])
     return F.when(F.size(names) > 0, F.map_from_arrays(names, texts))

@@ -11,12 +11,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.operators.double_submits import (
-    ALIKE,
+    DOUBLE_SUBMIT_INPUT,
     REPEAT_SECONDS,
     alike_and_near,
     double_submits,
 )
-from tillstream.operators.sessions import SESSION_GAP_SECONDS, merge_sessions, session_fragments
+from tillstream.operators.sessions import (
+    SESSION_GAP_SECONDS,
+    SESSION_INPUT,
+    merge_sessions,
+    session_fragments,
+)
 from tillstream.operators.spans import time_span
 from tillstream.schemas import SILVER
 from tillstream.session import cached
@@ -35,7 +40,7 @@ def start_sessions(
     gap_seconds: int = SESSION_GAP_SECONDS,
 ) -> StreamingQuery:
     """Keep one row per shopping session, open ones included. A late order may join two."""
-    orders = namespace.stream(source).select("customer_name", "order_timestamp", "total_amount")
+    orders = namespace.stream(source).select(*SESSION_INPUT)
     # Time leads the key, so that merged files are arranged by time and old ones are skipped.
     table = namespace.keyed_table(target, ["first_order", "customer_name"], "Shopping sessions.")
     table.create(session_fragments(orders).schema)
@@ -64,7 +69,7 @@ def start_double_submits(
 
     A late order can only bring a predecessor closer, so flags are updated but never withdrawn.
     """
-    orders = namespace.stream(source).select("order_id", "order_timestamp", *ALIKE)
+    orders = namespace.stream(source).select(*DOUBLE_SUBMIT_INPUT)
     table = namespace.keyed_table(target, ["order_id"], "Orders that look submitted twice.")
     table.create(double_submits(orders).schema)
 

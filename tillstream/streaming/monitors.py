@@ -32,6 +32,8 @@ HOURLY_TOP_PRODUCTS = "hourly_top_products"
 CUSTOMER_ESTIMATES = "customers_by_region"
 FREQUENT_VALUES = "frequent_values"
 
+WATCHED_COLUMNS = ("product_name", "customer_name")
+
 _FAILURE_COLUMNS = {
     "order_id": "bad_order_id",
     "customer_name": "bad_customer",
@@ -137,7 +139,7 @@ def start_frequent_values(
     options: StreamOptions,
     source: str = SILVER,
     target: str = FREQUENT_VALUES,
-    columns: Sequence[str] = ("product_name", "customer_name"),
+    columns: Sequence[str] = WATCHED_COLUMNS,
 ) -> StreamingQuery:
     """Keep a fixed-size summary of each column's most frequent values.
 

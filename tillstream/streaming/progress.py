@@ -26,7 +26,7 @@ _SCHEMA = pa.schema(
         "started_at": pa.timestamp("us", "UTC"),
         "input_rows": pa.int64(),
         "seconds": pa.float64(),
-        "state_rows": pa.int64(),
+        "updated_groups": pa.int64(),
         "late_groups": pa.int64(),
     }
 )
@@ -48,7 +48,7 @@ def record_progress(
     rows = [row for query in queries for row in _batches(query)]
     frame = namespace.spark.createDataFrame(pa.Table.from_pylist(rows, _SCHEMA)).coalesce(1)
     progress = namespace.keyed_table(
-        table, ("stream_id", "batch_id"), "Input, duration and state size of each micro-batch."
+        table, ("stream_id", "batch_id"), "Input, duration and state changes of each micro-batch."
     )
     progress.create(frame.schema)
     progress.write(frame)
@@ -85,7 +85,7 @@ def _batches(query: StreamingQuery) -> list[dict]:
                 else report.numInputRows
             ),
             "seconds": report.durationMs["triggerExecution"] / 1000,
-            "state_rows": sum(state.numRowsTotal for state in report.stateOperators),
+            "updated_groups": sum(state.numRowsUpdated for state in report.stateOperators),
             "late_groups": sum(state.numRowsDroppedByWatermark for state in report.stateOperators),
         }
         for report in query.recentProgress

@@ -22,12 +22,13 @@ CURRENT_ORDERS = "orders_current"
 REVISED_REGIONS = "revised_orders_by_region"
 
 ORDER_KEYS = ("order_id",)
+# What the region totals need to know of an order's version.
+VERSION_COLUMNS = ("order_id", "revision_no", "region", "order_status", "total_amount")
 
 _MERGE_LOG_SCHEMA = (
     "batch_day date, source_rows bigint, inserted_rows bigint, updated_rows bigint, "
     "stored_rows bigint, stored_revenue double, batch_id bigint"
 )
-_VERSION_COLUMNS = ("order_id", "revision_no", "region", "order_status", "total_amount")
 _MEASURES = ("order_count", "cancelled_orders", *retractable.PART_TYPES)
 
 
@@ -92,14 +93,14 @@ def start_revised_regions(
     versions = namespace.keyed_table(
         f"{target}_versions", ORDER_KEYS, "What each order currently adds to the region totals."
     )
-    versions.create_from(_unrevised(namespace.read(orders)).select(*_VERSION_COLUMNS))
+    versions.create_from(_unrevised(namespace.read(orders)).select(*VERSION_COLUMNS))
     totals.create_from(_summed(_contributions(versions.read().withColumn("sign", F.lit(1)))))
 
     def store(batch: DataFrame, tag: BatchTag) -> None:
         offered = last_per_key(batch, ORDER_KEYS, ["revision_no"])
         current = versions.lookup(batch.select(*ORDER_KEYS))
-        pairs = offered.select(*ORDER_KEYS, F.struct(*_VERSION_COLUMNS).alias("new")).join(
-            current.select(*ORDER_KEYS, F.struct(*_VERSION_COLUMNS).alias("old")),
+        pairs = offered.select(*ORDER_KEYS, F.struct(*VERSION_COLUMNS).alias("new")).join(
+            current.select(*ORDER_KEYS, F.struct(*VERSION_COLUMNS).alias("old")),
             list(ORDER_KEYS),
             "left",
         )
@@ -116,7 +117,7 @@ def start_revised_regions(
             totals.write(_moved(totals.read(), moves), tag)
             versions.write(newer.select("new.*"), tag)
 
-    revisions = namespace.stream(source).dropna(subset=list(ORDER_KEYS)).select(*_VERSION_COLUMNS)
+    revisions = namespace.stream(source).dropna(subset=list(ORDER_KEYS)).select(*VERSION_COLUMNS)
     return start_stream(revisions, totals, options, store)
 
 

@@ -22,6 +22,8 @@ LARGE_STATE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Keeping count of all keys would cost a second lookup for each one written.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # By default Spark judges lateness by a watermark that lags one batch, and catches up in an extra,

@@ -75,11 +75,11 @@ class Namespace:
         )
 
     def read(self, name: str) -> DataFrame:
-        """The current content of a table, through the catalog."""
-        head = find_version(self.location / name)
-        if not (head and head.keys):
-            # Spark caches a table's list of files. The view of a keyed table lists them anew.
-            self.spark.catalog.refreshTable(self.qualified(name))
+        """The content of a stored or attached table as it is now, whatever is written later."""
+        if head := find_version(self.location / name):
+            return self._table(name, tuple(head.keys), "").read(head.number)
+        # Spark caches a table's list of files.
+        self.spark.catalog.refreshTable(self.qualified(name))
         return self.spark.table(self.qualified(name))
 
     def stream(self, name: str) -> DataFrame:
