@@ -5,7 +5,6 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from tillstream.queries.recorded import TABLES
 
@@ -19,9 +18,14 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def ask(sql: str, data_dir: str, result: pa.Table) -> list[tuple]:
+    """The rows of a statement over the recorded tables and one more, called ``result``."""
+    return connect(data_dir).register("result", result).sql(sql).fetchall()
+
+
+def assert_matches_sql(actual: pa.Table, sql: str, data_dir: str) -> None:
     """Same column names and types, and the same rows in any order, up to rounding of sums."""
-    actual, expected = result.toArrow(), connect(data_dir).sql(sql).to_arrow_table()
+    expected = connect(data_dir).sql(sql).to_arrow_table()
     assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
@@ -37,7 +41,8 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
 
     def exact_values_first(row: tuple) -> tuple[str, str]:
         exact = [value for value in row if not isinstance(value, float)]
-        return repr(exact), repr([f"{value + 0.0:.6g}" for value in row if isinstance(value, float)])
+        rounded = [f"{value + 0.0:.6g}" for value in row if isinstance(value, float)]
+        return repr(exact), repr(rounded)
 
     return sorted(zip(*(column.to_pylist() for column in columns)), key=exact_values_first)
 

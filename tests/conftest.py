@@ -1,14 +1,17 @@
 import os
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
 from tests import made_up
 from tillstream.plans.pipeline import Site
-from tillstream.session import build_session
+from tillstream.queries.index import Query
+from tillstream.session import build_session, tuned_copy
 from tillstream.streaming.runner import StreamOptions
 from tillstream.tables import Namespace
 
@@ -18,13 +21,15 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.driver.memory": "3g",
+        "spark.driver.memory": "4g",
+        # Thousands of tiny jobs never repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "2",
         "spark.ui.showConsoleProgress": "false",
         # An unusual zone, so that any result which depends on the session's zone comes out wrong.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }
-    session = build_session("tillstream-tests", "local[4]", settings)
+    session = build_session("tillstream-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -51,6 +56,30 @@ def data_dir(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(scope="module")
+def started_queries(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dict]:
+    """Runs the queries of the module's selected tests, several at once, since they mostly wait."""
+
+    def run(query: Query, folder: str) -> pa.Table:
+        return query(tuned_copy(spark, {}), folder).toArrow()
+
+    pool, started = ThreadPoolExecutor(max_workers=5), {}
+    for test in request.session.items:
+        if test.module is request.module and "result" in test.fixturenames:
+            params = test.callspec.params
+            case = params["query"], request.getfixturevalue(f"{params['data_dir']}_dir")
+            if case not in started:
+                started[case] = pool.submit(run, *case)
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(started_queries: dict[tuple, Future], query: Query, data_dir: str) -> pa.Table:
+    """What the test's ``query`` parameter returns for ``data_dir``."""
+    return started_queries[query, data_dir].result()
+
+
 @pytest.fixture
 def site(spark: SparkSession, tmp_path: Path) -> Iterator[Site]:
     namespace = Namespace(spark, f"test_{uuid.uuid4().hex}", tmp_path / "tables")

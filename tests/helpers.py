@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from tests import made_up
 from tillstream.plans.drill import FailOnce
 from tillstream.plans.pipeline import Site
+from tillstream.queries.index import Query
 from tillstream.schemas import BRONZE, SILVER
 from tillstream.streaming.runner import StreamOptions, finish
 from tillstream.tables import Namespace
@@ -24,6 +25,11 @@ def rows(frame: DataFrame, *columns: str) -> list:
     return [row[0] for row in found] if table.num_columns == 1 else found
 
 
+def of_query(query: Query) -> pytest.MarkDecorator:
+    """Give a test the ``result`` of this query."""
+    return pytest.mark.parametrize("query", [query])
+
+
 def land(site: Site, name: str, body: str, minute: float | None = None) -> None:
     path = Path(site.landing, name)
     path.parent.mkdir(exist_ok=True)

@@ -86,5 +86,5 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_query_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+def test_query_matches_its_sql(result, data_dir, query):
+    assert_matches_sql(result, STATEMENTS[query], data_dir)

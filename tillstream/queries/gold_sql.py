@@ -97,3 +97,9 @@ FROM (SELECT unnest([0, 5, 10, 30, 60, 1440]) AS allowance_minutes)
 LEFT JOIN timed ON overdue >= allowance_minutes::BIGINT * 60000000
 GROUP BY allowance_minutes
 """
+
+SORTED_LAGS = """
+SELECT _ingest_ts::DATE AS ingest_day,
+       list_sort(list((epoch_us(_ingest_ts) - epoch_us(order_timestamp)) / 1e6)) AS lags
+FROM clean_orders GROUP BY ROLLUP (ingest_day)
+"""

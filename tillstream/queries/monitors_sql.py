@@ -63,3 +63,15 @@ SELECT customer_name, min(order_timestamp) AS first_order, max(order_timestamp)
        count(*) AS order_count, sum(total_amount) AS revenue
 FROM numbered GROUP BY customer_name, session_no
 """
+
+EXACT_CUSTOMERS = """
+SELECT if(grouping(region) = 1, 'all', 'region') AS scope, region, count(*) AS order_count,
+       count(DISTINCT customer_name) AS customers
+FROM clean_orders GROUP BY ROLLUP (region)
+"""
+
+VALUE_COUNTS = """
+SELECT column_name, key_value, count(*) AS orders
+FROM (UNPIVOT clean_orders ON product_name, customer_name INTO NAME column_name VALUE key_value)
+GROUP BY ALL
+"""

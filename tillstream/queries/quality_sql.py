@@ -96,3 +96,10 @@ SELECT order_id, quantity, unit_price, total_amount, quantity * unit_price AS ex
        _source_file
 FROM clean_orders WHERE problem IS NOT NULL
 """
+
+REVIEW_CANDIDATES = f"""
+WITH {TYPED_RAW_ORDERS}
+SELECT ingest_no, reasons, count(*) OVER (PARTITION BY reasons) AS group_rows, order_id,
+       _source_file
+FROM (SELECT *, array_to_string({BROKEN_RULES}, ',') AS reasons FROM typed WHERE NOT {VALID})
+"""

@@ -59,3 +59,9 @@ SELECT region, count(*) AS order_count,
        sum(total_amount) AS total_revenue
 FROM newest GROUP BY region
 """
+
+TOTALS_BY_ORDER_DATE = """
+SELECT order_timestamp::DATE AS order_date, count(*) AS order_count, sum(total_amount) AS revenue,
+       min(order_timestamp) AS first_order, max(order_timestamp) AS last_order
+FROM clean_orders GROUP BY order_date
+"""

@@ -65,3 +65,41 @@ SELECT *, first(category) OVER (
 ) AS main_category
 FROM pairs QUALIFY count(*) OVER (PARTITION BY product_name) > 1
 """
+
+_LAST_LOAD_DAY = "(SELECT date_trunc('day', max(_ingest_ts)) FROM clean_orders)"
+
+LAST_DAY_HOURS = f"""
+WITH hourly AS (
+    SELECT date_trunc('hour', order_timestamp) AS hour_start, category, sum(total_amount) AS revenue
+    FROM clean_orders GROUP BY ALL
+),
+hours AS (
+    SELECT {_LAST_LOAD_DAY} + to_hours(unnest(range(24))) AS hour_start, category
+    FROM (SELECT DISTINCT category FROM hourly WHERE hour_start < {_LAST_LOAD_DAY})
+)
+SELECT hours.*, coalesce(actual.revenue, 0) AS actual_revenue,
+       coalesce(earlier.revenue, 0) AS previous_day_revenue
+FROM hours
+LEFT JOIN hourly actual
+  ON actual.category IS NOT DISTINCT FROM hours.category AND actual.hour_start = hours.hour_start
+LEFT JOIN hourly earlier
+  ON earlier.category IS NOT DISTINCT FROM hours.category
+ AND earlier.hour_start = hours.hour_start - INTERVAL 24 HOUR
+"""
+
+BASELINE_RISKS = f"""
+WITH labelled AS (SELECT *, order_status = 'CANCELLED' AS cancelled FROM clean_orders),
+training AS (SELECT * FROM labelled WHERE _ingest_ts < {_LAST_LOAD_DAY}),
+rates AS (SELECT payment_method AS method, avg(cancelled::INT) AS rate FROM training GROUP BY ALL)
+SELECT order_id, cancelled,
+       coalesce(rate, (SELECT avg(cancelled::INT) FROM training), 0) AS baseline_risk
+FROM labelled LEFT JOIN rates ON method IS NOT DISTINCT FROM payment_method
+WHERE _ingest_ts >= {_LAST_LOAD_DAY}
+"""
+
+CUSTOMER_HABITS = """
+SELECT customer_name, count(*) AS order_count, coalesce(sum(total_amount), 0) AS spend,
+       (max(max(epoch_us(order_timestamp))) OVER () - max(epoch_us(order_timestamp))) / 86400e6
+           AS recency_days
+FROM clean_orders GROUP BY customer_name
+"""

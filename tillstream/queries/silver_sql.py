@@ -47,3 +47,11 @@ repaired AS (
 SELECT ingest_no, {FIELDS}, raw_quantity
 FROM repaired JOIN (SELECT ingest_no, quantity AS raw_quantity FROM raw_orders) USING (ingest_no)
 """
+
+FAR_COPIES = f"""
+WITH {TYPED_RAW_ORDERS}
+SELECT order_id, count(*) AS valid_rows,
+       count(*) FILTER (_ingest_ts >= first_load + INTERVAL 10 MINUTE) AS far_copies
+FROM (SELECT *, min(_ingest_ts) OVER (PARTITION BY order_id) AS first_load FROM typed WHERE {VALID})
+GROUP BY order_id
+"""

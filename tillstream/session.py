@@ -18,6 +18,8 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _APPLICATION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Spark caches a table's list of files, so SQL would not see later appends without a refresh.
+    "spark.sql.metadataCacheTTLSeconds": "10",
     # One pass through the pipeline generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

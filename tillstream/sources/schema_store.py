@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tillstream.folders import Draft, Folder
 
+MAX_FIELDS = 2000
+
 # Columns that the pipeline itself adds to a row. No JSON field may take their place.
 RESERVED_COLUMNS = (
     "_ingest_ts",
@@ -46,7 +48,7 @@ class SchemaStore:
     without end gets ``max_fields`` columns; the loader rescues the other fields into a map.
     """
 
-    def __init__(self, location: Folder, max_fields: int = 2000):
+    def __init__(self, location: Folder, max_fields: int = MAX_FIELDS):
         self.location = location
         self.max_fields = max_fields
 

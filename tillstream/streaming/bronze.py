@@ -19,7 +19,7 @@ from tillstream.sources.landing import (
     stream_files,
     text_fields,
 )
-from tillstream.sources.schema_store import RESERVED_COLUMNS, Field, SchemaStore
+from tillstream.sources.schema_store import MAX_FIELDS, RESERVED_COLUMNS, Field, SchemaStore
 from tillstream.streaming.runner import StreamOptions, start_stream
 from tillstream.tables import AppendTable, BatchTag, Namespace
 
@@ -50,6 +50,7 @@ def start_bronze(
     target: str = BRONZE,
     declared: Mapping[str, str] = TEXT_TYPES,
     infer_types: bool = False,
+    max_fields: int = MAX_FIELDS,
     max_batch_bytes: int | None = None,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> StreamingQuery:
@@ -63,7 +64,8 @@ def start_bronze(
     A line that is no JSON object gives a row of nulls, with the line in ``_corrupt_line``.
     """
     spark = namespace.spark
-    folder, schemas = Folder(spark, landing), SchemaStore(Folder(spark, schema_location))
+    folder = Folder(spark, landing)
+    schemas = SchemaStore(Folder(spark, schema_location), max_fields)
     if head := namespace.append_table(target).head():
         own = (field for field in head.schema if field.name not in RESERVED_COLUMNS)
         declared = {field.name: field.dataType.simpleString() for field in own}

@@ -21,10 +21,11 @@ from tillstream.operators.sketches import (
 )
 from tillstream.operators.spans import time_span
 from tillstream.operators.totals import WINDOW_SECONDS, product_totals
+from tillstream.operators.unions import with_blank_rows
 from tillstream.schemas import BRONZE, PRODUCT_KEYS, SILVER
 from tillstream.session import cached
 from tillstream.streaming.runner import LARGE_STATE, StreamOptions, start_stream
-from tillstream.tables import BatchTag, Namespace
+from tillstream.tables import BatchTag, Namespace, empty_frame
 
 TRAILING_ORDERS = "orders_trailing_5min"
 QUARANTINE_RATE = "quarantine_rate_5min"
@@ -130,7 +131,8 @@ def start_customer_estimates(
     """Upsert estimates of distinct customers. The state is one fixed-size sketch per region."""
     estimates = customers_by_region(namespace.stream(source))
     table = namespace.keyed_table(target, ["scope", "region"], "Estimated distinct customers.")
-    table.create(estimates.schema)
+    overall = with_blank_rows(empty_frame(namespace.spark, estimates.schema), "scope", ["all"])
+    table.create_from(overall.fillna(0))
     return start_stream(estimates, table, options.following(namespace, source))
 
 

@@ -101,8 +101,6 @@ class KeyedTable(Table):
         return ranked.where(F.col("_age") == 1).drop("_age")
 
     def _check_fit(self, head: Version, offered: StructType) -> None:
-        if tuple(head.keys) != self.keys:
-            raise ValueError(f"{self.name} is keyed by {head.keys}, not {list(self.keys)}")
         if {f.simpleString() for f in offered} != {f.simpleString() for f in head.schema}:
             raise TypeError(
                 f"{self.name} holds {head.schema.simpleString()}, not {offered.simpleString()}"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -24,6 +25,8 @@ class Namespace:
         self.spark = spark
         self.name = _checked(name)
         self.location = Folder(spark, location)
+        # The database gets an empty folder of its own, so that dropping it deletes no table files.
+        self._home = self.location / "_catalog"
         self._tables: dict[tuple[str, tuple[str, ...]], Table] = {}
 
     def create(self, comment: str = DEFAULT_COMMENT) -> Namespace:
@@ -31,10 +34,9 @@ class Namespace:
 
         That also brings the tables back in a new session whose catalog is only kept in memory.
         """
-        # The database gets an empty folder of its own, so that dropping it deletes no table files.
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {self.name} COMMENT {sql_text(comment)} "
-            f"LOCATION {sql_text(f'{self.location}/_catalog')}"
+            f"LOCATION {sql_text(self._home.uri)}"
         )
         for table in self.tables():
             table.register()
@@ -42,7 +44,12 @@ class Namespace:
 
     def drop(self) -> None:
         """Drop the database with all its tables. Their files stay for the owner to dispose of."""
-        self.spark.sql(f"DROP DATABASE IF EXISTS {self.name} CASCADE")
+        catalog = self.spark.catalog
+        if catalog.databaseExists(self.name):
+            home = unquote(catalog.getDatabase(self.name).locationUri)
+            if Folder(self.spark, home).uri != self._home.uri:
+                raise ValueError(f"{self.name} is a database at {home}, not this namespace")
+            self.spark.sql(f"DROP DATABASE {self.name} CASCADE")
         self._tables.clear()
 
     def qualified(self, table: str) -> str:
