@@ -13,7 +13,7 @@ from tillstream.operators.components import least_connected
 from tillstream.operators.dedup import arrival_order, first_per_key, last_per_key
 from tillstream.operators.joins import with_group_totals
 from tillstream.operators.quality import rejected_rows, type_orders, valid_rows
-from tillstream.operators.ranking import followers
+from tillstream.operators.ranking import numbered
 from tillstream.operators.sketches import FREQUENT_VALUES_SCHEMA, add_to_frequent_values
 from tillstream.session import SHUFFLE_PARTITIONS, materialize, overridden
 from tillstream.tables import empty_frame
@@ -45,7 +45,7 @@ def test_rows_without_lineage_have_no_arrival_order(skewed):
 
 
 @pytest.mark.parametrize("large_group_rows", [0, 3, 1000])
-def test_group_totals_are_the_same_for_large_and_small_groups(skewed, skewed_keys, large_group_rows):
+def test_large_and_small_groups_get_their_totals(skewed, skewed_keys, large_group_rows):
     totals = {"size": F.count("*"), "first": F.min("id")}
     found = with_group_totals(skewed, ["key"], totals, "id", large_group_rows)
     assert rows(found, "id", "key", "size", "first") == [
@@ -54,13 +54,12 @@ def test_group_totals_are_the_same_for_large_and_small_groups(skewed, skewed_key
     ]
 
 
-def test_followers_are_numbered_across_the_tasks_that_share_a_group(spark, skewed, skewed_keys):
+def test_rows_are_numbered_across_the_tasks_that_share_a_group(spark, skewed, skewed_keys):
     with overridden(spark, MANY_TASKS):
-        found = rows(followers(skewed, "key", ["id"]), "id", "place", "leader.id")
+        found = rows(numbered(skewed, ["key"], ["id"]), "id", "place", "leader.id")
     assert found == [
         (position, skewed_keys[:position].count(key), skewed_keys.index(key))
         for position, key in enumerate(skewed_keys)
-        if key in skewed_keys[:position]
     ]
 
 

@@ -1,0 +1,56 @@
+"""Orders written out as landing files come back as they were."""
+
+from pathlib import Path
+
+import pytest
+
+from tests import made_up
+from tests.comparison import ask
+from tests.helpers import land, of_query, rows
+from tillstream.folders import Folder
+from tillstream.plans.medallion import medallion
+from tillstream.queries.bronze import order_feed_files
+from tillstream.queries.recorded import CLEAN_ORDERS, recorded
+from tillstream.schemas import ORDER_FIELDS, QUARANTINE, SILVER
+from tillstream.session import SHUFFLE_PARTITIONS, overridden
+from tillstream.sources.order_feed import as_landing_files
+from tillstream.sources.replay import land_files
+
+
+@of_query(order_feed_files)
+def test_every_order_is_in_one_file_of_up_to_five_lines(result, data_dir):
+    sent = "SELECT unnest(split(trim(body, chr(10)), chr(10))) ->> 'order_id' FROM result ORDER BY 1"
+    recorded_ids = "SELECT order_id FROM clean_orders ORDER BY 1"
+    assert ask(sent, data_dir, result) == ask(recorded_ids, data_dir, result)
+    assert {body.count("\n") for body in result["body"].to_pylist()} <= {1, 2, 3, 4, 5}
+    assert len(result["file_name"].unique()) == result.num_rows
+
+
+def test_the_pipeline_restores_all_orders_but_the_spoiled_ones(spark, site, recorded_dir):
+    orders = recorded(spark, recorded_dir, CLEAN_ORDERS)
+    land_files(as_landing_files(orders), Folder(spark, site.landing))
+    medallion(site).run_once()
+    quarantine = site.namespace.read(QUARANTINE)
+    assert quarantine.count() / orders.count() == pytest.approx(0.05, abs=0.01)
+    unspoiled = orders.join(quarantine, "order_id", "left_anti")
+    assert rows(site.namespace.read(SILVER), *ORDER_FIELDS) == rows(unspoiled, *ORDER_FIELDS)
+
+
+def test_the_files_do_not_depend_on_partitioning(spark, awkward_dir):
+    orders = recorded(spark, awkward_dir, CLEAN_ORDERS)
+    with overridden(spark, {SHUFFLE_PARTITIONS: 7, "spark.sql.adaptive.enabled": "false"}):
+        split = rows(as_landing_files(orders.repartition(3)))
+    assert split == rows(as_landing_files(orders))
+
+
+def test_landing_spares_existing_files_and_packs_a_long_backlog(spark, site):
+    def files(*names):
+        content = [{"file_name": name, "landed_at": made_up.at(0), "body": "{}"} for name in names]
+        return made_up.frame(spark, content, made_up.FILES)
+
+    land(site, "a.json", "there first")
+    land_files(files("a.json", "b.json"), Folder(spark, site.landing))
+    land_files(files("c.json", "d.json"), Folder(spark, site.landing), max_loose_files=1)
+    loose = {path.name: path.read_text() for path in Path(site.landing).iterdir() if path.is_file()}
+    assert loose == {"a.json": "there first", "b.json": "{}"}
+    assert rows(spark.read.parquet(f"{site.landing}/_packed/*"), "file_name") == ["c.json", "d.json"]

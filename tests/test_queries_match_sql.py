@@ -26,6 +26,7 @@ from tillstream.queries import (
 
 STATEMENTS = {
     bronze.bronze_ingest: bronze_sql.BRONZE_AS_TEXT,
+    bronze.bronze_inferred_load: bronze_sql.INFERRED_COLUMNS,
     bronze.setup_declared_bronze: bronze_sql.BRONZE_WITH_DECLARED_TYPES,
     bronze.bronze_corrupt_lines: bronze_sql.CORRUPT_LINES,
     bronze.bronze_schema_evolution: bronze_sql.COLUMN_HISTORY,
@@ -35,6 +36,7 @@ STATEMENTS = {
     bronze.redelivered_files: bronze_sql.REPEATED_FILES,
     bronze.source_file_lineage: bronze_sql.FILE_LINEAGE,
     bronze.redelivery_file_groups: bronze_sql.LINKED_FILE_GROUPS,
+    silver.silver_typed: silver_sql.TYPED_ROWS,
     silver.silver_orders: silver_sql.ACCEPTED_ORDERS,
     silver.silver_quarantine: silver_sql.QUARANTINED_ROWS,
     silver.declarative_silver_orders: silver_sql.EXPECTED_ORDERS,

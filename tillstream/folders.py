@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from functools import cached_property
+from functools import cache, cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,9 +72,16 @@ class Folder:
         finally:
             stream.close()
 
-    def write_parquet(self, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Write ``rows`` as this folder, which must not exist yet."""
+    def write_parquet(
+        self, rows: DataFrame, partition_by: str | None = None, short_lived: bool = False
+    ) -> None:
+        """Write ``rows`` as this folder, which must not exist yet.
+
+        ``short_lived`` files go without dictionaries, which take a third of the time to write.
+        """
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        if short_lived:
+            writer = writer.option("parquet.enable.dictionary", "false")
         writer.parquet(self.uri, partitionBy=partition_by)
 
     def move_to(self, target: Folder) -> None:
@@ -92,7 +99,7 @@ class Folder:
         return self._java("org.apache.hadoop.fs.Path")(self.uri)
 
     def _java(self, class_name: str) -> Any:
-        return getattr(self.spark._jvm, class_name)
+        return _java_class(self.spark._jvm, class_name)
 
 
 class Draft(Folder):
@@ -109,3 +116,8 @@ class Draft(Folder):
 
     def __exit__(self, *error: object) -> None:
         self._fs.delete(self._path, True)
+
+
+@cache
+def _java_class(jvm: Any, name: str) -> Any:
+    return getattr(jvm, name)

@@ -67,8 +67,6 @@ def kind(token: Column) -> Column:
 def as_type(text: Column, token: Column, column_type: str) -> Column:
     """A value for a column of that type; null if its JSON kind or size does not fit."""
     match column_type:
-        case "string":
-            return text
         case "int" | "bigint":
             return _whole_number(token).try_cast(column_type)
         case "double":

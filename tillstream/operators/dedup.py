@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.names import column
+from tillstream.session import materialize
 
 _LANDING_ORDER = ("_landed_at", "_source_file", "_line_no")
 
@@ -33,6 +34,13 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _one_per_key(rows, keys, order, F.max_by)
 
 
+def with_repeated_key(rows: DataFrame, key: str) -> DataFrame:
+    """The rows that share their non-null ``key`` with another row."""
+    # Stored, so that Spark broadcasts the keys if they are few and splits hot ones if they are not.
+    repeated = materialize(rows.groupBy(key).count().where("count > 1").select(key))
+    return rows.join(repeated, key)
+
+
 @dataclass(frozen=True)
 class FirstArrivals:
     """Lets the first copy of each key through a stream, and no later one.

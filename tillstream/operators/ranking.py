@@ -30,8 +30,8 @@ def top_per_group(
     return rows.withColumn("place", place).where(F.col("place") <= size)
 
 
-def followers(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Every row but the first of its group, with its ``place`` after that ``leader``.
+def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add each row's ``place`` in its group, from 0, and the group's ``leader``.
 
     ``leader`` is a struct of the first row's ``order`` columns. Rows are cut into sorted slices
     of equal size, so a huge group spans many tasks; each slice numbers its own rows, starting
@@ -39,12 +39,12 @@ def followers(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """
     # Range bounds are sampled, so the slices are stored: both uses below must see the same ones.
     with cached(rows):
-        ranged = rows.repartitionByRange(key, *order)
+        ranged = rows.repartitionByRange(*keys, *order)
         sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
 
-    so_far = Window.partitionBy(key).orderBy("_slice")
+    so_far = Window.partitionBy(*keys).orderBy("_slice")
     slices = (
-        sliced.groupBy(key, "_slice")
+        sliced.groupBy(*keys, "_slice")
         .agg(F.count("*").alias("_rows"), F.min(F.struct(*order)).alias("leader"))
         .withColumns(
             {
@@ -52,13 +52,11 @@ def followers(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
                 "leader": F.first("leader").over(so_far),
             }
         )
-        .where(F.col("_before") + F.col("_rows") > 1)
     )
-    in_slice = F.row_number().over(Window.partitionBy(key, "_slice").orderBy(*order))
+    in_slice = F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy(*order))
     return (
-        join_on_keys(sliced, slices, [key, "_slice"])
+        join_on_keys(sliced, slices, [*keys, "_slice"])
         .withColumn("place", F.col("_before") + in_slice - 1)
-        .where(F.col("place") > 0)
         .drop("_slice", "_rows", "_before")
     )
 

@@ -4,21 +4,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.folders import Folder
-from tillstream.queries.recorded import ORDER_FILES, RAW_ORDERS, Sandbox, recorded, sandbox
+from tillstream.queries.recorded import (
+    CLEAN_ORDERS,
+    ORDER_FILES,
+    RAW_ORDERS,
+    Sandbox,
+    recorded,
+    sandbox,
+)
 from tillstream.reports import feed
 from tillstream.schemas import BRONZE, ORDER_FIELDS
 from tillstream.session import materialize
 from tillstream.sources.landing import field_types, parse_lines, split_lines
-from tillstream.sources.replay import unpack_files
+from tillstream.sources.order_feed import as_landing_files
+from tillstream.sources.replay import land_files
 from tillstream.sources.schema_store import SchemaStore
 from tillstream.streaming.bronze import corrupt_lines, create_bronze, start_bronze
 from tillstream.streaming.runner import finish
 
 
+def order_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recorded orders as landing files of one to five lines, one order in twenty invalid."""
+    return as_landing_files(recorded(spark, data_dir, CLEAN_ORDERS))
+
+
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop every recorded file into a landing folder, load it, and return Bronze as text."""
     with sandbox(spark, data_dir) as box:
-        unpack_files(box.recorded(ORDER_FILES), box.landing)
+        land_files(box.recorded(ORDER_FILES), box.landing)
         _load(box)
         return box.namespace.read(BRONZE).select(*ORDER_FIELDS, "_source_file")
 
@@ -48,7 +61,15 @@ def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
         create_bronze(box.namespace, types={})
         for _ in box.day_by_day(ORDER_FILES):
             _load(box)
-        return feed.column_history(box.namespace.read(BRONZE), _schemas(box).fields())
+        return _columns(box).drop("column_type")
+
+
+def bronze_inferred_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load with column types inferred from the files; tell each column's type and use."""
+    with sandbox(spark, data_dir) as box:
+        box.land_backlog()
+        _load(box, declared={}, infer_types=True)
+        return _columns(box).select("column_name", "column_type", "filled_rows")
 
 
 def landing_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,8 +106,12 @@ def redelivery_file_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.linked_file_groups(recorded(spark, data_dir, RAW_ORDERS))
 
 
-def _load(box: Sandbox) -> None:
-    finish(start_bronze(box.namespace, box.once, box.landing, box.site.schema_location))
+def _load(box: Sandbox, **settings: object) -> None:
+    finish(start_bronze(box.namespace, box.once, box.landing, box.site.schema_location, **settings))
+
+
+def _columns(box: Sandbox) -> DataFrame:
+    return feed.column_history(box.namespace.read(BRONZE), _schemas(box).fields())
 
 
 def _schemas(box: Sandbox) -> SchemaStore:

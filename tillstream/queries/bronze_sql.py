@@ -119,3 +119,10 @@ sizes AS (
 )
 SELECT _source_file, group_file, group_files, group_orders FROM members JOIN sizes USING (group_file)
 """
+
+INFERRED_COLUMNS = f"""
+SELECT field_name AS column_name,
+       if(inferred_type IN ('struct', 'array'), 'variant', inferred_type) AS column_type,
+       filled_lines AS filled_rows
+FROM ({INFERRED_FIELD_TYPES})
+"""

@@ -9,7 +9,6 @@ from tillstream.plans.drill import FailOnce
 from tillstream.plans.medallion import from_bronze, medallion, rebuild
 from tillstream.queries.recorded import NO_PAUSE, ORDER_FILES, RAW_ORDERS, sandbox
 from tillstream.schemas import BRONZE, GOLD_SCHEMAS, PRODUCTS, QUARANTINE, REGIONS, REVENUE, SILVER
-from tillstream.streaming.gold import GOLD_KEYS
 from tillstream.streaming.progress import PROGRESS, record_progress, throughput
 from tillstream.tables import Namespace, empty_frame
 
@@ -116,11 +115,11 @@ def _all_gold(namespace: Namespace) -> DataFrame:
 def _run_summary(namespace: Namespace, day: Column) -> DataFrame:
     """One row on the tables' present versions, which later runs leave as they are."""
     counted = {
-        "bronze_rows": namespace.append_table(BRONZE).read().select(),
-        "quarantine_rows": namespace.append_table(QUARANTINE).read().select(),
-        "silver_rows": namespace.append_table(SILVER).read().select(),
-        "region_rows": namespace.keyed_table(REGIONS, GOLD_KEYS[REGIONS]).read(),
-        "product_rows": namespace.keyed_table(PRODUCTS, GOLD_KEYS[PRODUCTS]).read().select(),
+        "bronze_rows": namespace.read(BRONZE).select(),
+        "quarantine_rows": namespace.read(QUARANTINE).select(),
+        "silver_rows": namespace.read(SILVER).select(),
+        "region_rows": namespace.read(REGIONS).select("total_revenue"),
+        "product_rows": namespace.read(PRODUCTS).select(),
     }
     rows = stacked(table.withColumn("counts_as", F.lit(name)) for name, table in counted.items())
     return rows.agg(

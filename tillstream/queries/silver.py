@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstream.functions.times import MINUTE
 from tillstream.operators.quality import ORDER_EXPECTATIONS, type_orders
 from tillstream.plans.repairs import queue_quantity_repairs
-from tillstream.queries.recorded import RAW_ORDERS, Sandbox, feed, sandbox
+from tillstream.queries.recorded import RAW_ORDERS, Sandbox, feed, recorded, sandbox
 from tillstream.reports.quality import repeat_audit
 from tillstream.schemas import BRONZE, ORDER_FIELDS, QUARANTINE, SILVER
 from tillstream.streaming.expectations import expectation_totals, expectations_table, start_checked
@@ -15,6 +15,11 @@ from tillstream.streaming.silver import start_accepted, start_quarantine, start_
 _REMEMBER_SECONDS = 10 * MINUTE
 
 
+def silver_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every Bronze row as the quality rules see it: typed, but not yet checked or de-duplicated."""
+    return type_orders(recorded(spark, data_dir, RAW_ORDERS))
+
+
 def silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream Bronze into Silver and the quarantine; return the first valid copy of each order."""
     with sandbox(spark, data_dir) as box:

@@ -11,6 +11,8 @@ from tillstream.queries.common_sql import (
     VALID,
 )
 
+TYPED_ROWS = f"WITH {TYPED_RAW_ORDERS} SELECT * FROM typed"
+
 ACCEPTED_ORDERS = f"WITH {TYPED_RAW_ORDERS}, {FIRST_VALID_COPIES} SELECT * FROM kept"
 
 QUARANTINED_ROWS = f"""

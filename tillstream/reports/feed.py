@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from tillstream.functions.names import column
 from tillstream.functions.times import MINUTE, period_start, seconds_between, utc_day
 from tillstream.operators.components import least_connected
-from tillstream.operators.dedup import arrival_order, first_per_key
+from tillstream.operators.dedup import arrival_order, first_per_key, with_repeated_key
 from tillstream.operators.joins import with_group_totals
 from tillstream.operators.quality import meets, type_orders, valid_rows
-from tillstream.operators.ranking import followers, max_of_earlier_slots
+from tillstream.operators.ranking import max_of_earlier_slots, numbered
 from tillstream.session import materialize
 from tillstream.sources.schema_store import Field
 
@@ -23,11 +23,12 @@ def latest_rows(bronze: DataFrame, count: int = 20) -> DataFrame:
 
 
 def column_history(bronze: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """When each of the remembered ``fields`` became a column of Bronze, and how many rows use it."""
+    """When each of the remembered ``fields`` became a column of Bronze, its type and its use."""
     history = pa.table(
         {
             "position": pa.array(range(len(fields)), pa.int32()),
             "column_name": pa.array([field.name for field in fields], pa.string()),
+            "column_type": pa.array([field.type for field in fields], pa.string()),
             "first_seen": pa.array([field.first_seen_micros for field in fields], pa.int64()),
             "schema_version": pa.array([field.schema_version for field in fields], pa.int32()),
         }
@@ -38,6 +39,7 @@ def column_history(bronze: DataFrame, fields: Sequence[Field]) -> DataFrame:
     )
     return usage.join(bronze.sparkSession.createDataFrame(history), "position").select(
         "column_name",
+        "column_type",
         utc_day(F.timestamp_micros("first_seen")).alias("added_on"),
         "schema_version",
         "filled_rows",
@@ -62,10 +64,10 @@ def feed_gaps(files: DataFrame, longer_than_seconds: int = 5 * MINUTE) -> DataFr
 def repeated_files(files: DataFrame) -> DataFrame:
     """The non-empty files that repeat an earlier file's content, each with that original."""
     # Bodies are compared by their SHA-256, so that 32 bytes are shuffled instead of each body.
-    digests = files.where(F.col("body") != "").select(
-        F.unhex(F.sha2("body", 256)).alias("digest"), "landed_at", "file_name"
-    )
-    return followers(digests, "digest", ["landed_at", "file_name"]).select(
+    digest = F.unhex(F.sha2("body", 256)).alias("digest")
+    digests = materialize(files.where(F.col("body") != "").select(digest, "landed_at", "file_name"))
+    copies = numbered(with_repeated_key(digests, "digest"), ["digest"], ["landed_at", "file_name"])
+    return copies.where(F.col("place") > 0).select(
         "file_name",
         F.col("leader.file_name").alias("original_file"),
         F.col("place").cast("int").alias("copy_no"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.casts import is_finite
 from tillstream.functions.times import seconds_between, utc_day
-from tillstream.operators.dedup import arrival_order
+from tillstream.operators.dedup import arrival_order, with_repeated_key
 from tillstream.operators.joins import with_group_totals
 from tillstream.operators.quality import (
     FIELD_READERS,
@@ -130,7 +130,7 @@ def copy_conflicts(bronze: DataFrame) -> DataFrame:
     """The orders whose valid copies differ after typing, with the fields in which they do."""
     fields = sorted(set(ORDER_FIELDS) - {"order_id"})
     versions = (
-        valid_rows(type_orders(_numbered(bronze)))
+        valid_rows(type_orders(with_repeated_key(_numbered(bronze), "order_id")))
         .groupBy("order_id", *fields)
         .agg(F.count("*").alias("rows"), F.min("ingest_no").alias("ingest_no"))
     )

@@ -22,6 +22,8 @@ _APPLICATION_SETTINGS = {
     "spark.sql.metadataCacheTTLSeconds": "10",
     # One pass through the pipeline generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line behind each column costs more than a small batch's own work.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 _LOCAL_CHECKPOINT_FILES = (
     "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
@@ -114,7 +116,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared scratch space, where they outlive any executor."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
-    folder.write_parquet(rows)
+    folder.write_parquet(rows, short_lived=True)
     return spark.read.schema(rows.schema).parquet(folder.uri)
 
 

@@ -1,0 +1,51 @@
+"""Turning typed orders back into landing files, to feed a second site or to load-test one."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillstream.operators.ranking import numbered
+from tillstream.schemas import ORDER_FIELDS
+
+# The shop's own feed: how many orders a file holds, the share of bad orders, and what those carry.
+FILE_SIZES = (1, 2, 3, 4, 5)
+SPOILED_SHARE = 0.05
+SPOILED_VALUES = {"customer_name": None, "quantity": -1}
+
+_JSON_OPTIONS = {
+    "ignoreNullFields": "false",
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx",
+}
+_LOTS = 1 << 32
+
+
+def as_landing_files(
+    orders: DataFrame, spoiled_share: float = SPOILED_SHARE, seed: int = 0
+) -> DataFrame:
+    """All ``orders`` in time order, as ``(file_name, landed_at, body)`` files of JSON lines.
+
+    About ``spoiled_share`` of them, drawn by ``seed``, are made invalid so that the quarantine has
+    work too. The files depend on the orders alone, not on how those are partitioned.
+    """
+    lot = F.pmod(F.xxhash64(F.lit(seed).cast("long"), "order_id"), _LOTS)
+    spoiled = {
+        name: F.when(lot < spoiled_share * _LOTS, value).otherwise(F.col(name))
+        for name, value in SPOILED_VALUES.items()
+    }
+    # Files take the sizes in turn, so a place within that cycle tells a line's offset in its file.
+    offsets = [offset for size in FILE_SIZES for offset in range(size)]
+    place = F.col("place")
+    first_place = place - F.lit(offsets)[(place % len(offsets)).cast("int")]
+    line = F.to_json(F.struct(*ORDER_FIELDS), _JSON_OPTIONS).alias("line")
+    files = (
+        numbered(orders.select(*ORDER_FIELDS), [], ["order_timestamp", "order_id"])
+        .withColumns(spoiled)
+        .groupBy(first_place)
+        .agg(
+            F.max("order_timestamp").alias("landed_at"),
+            F.sort_array(F.collect_list(F.struct(place, line)))["line"].alias("lines"),
+        )
+        .withColumn("body", F.concat_ws("\n", "lines", F.lit("")))
+    )
+    name = F.format_string("orders_%d_%s.json", F.unix_micros("landed_at"), F.md5("body"))
+    return files.select(name.alias("file_name"), "landed_at", "body")

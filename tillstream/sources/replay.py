@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from tillstream.folders import Draft, Folder
 from tillstream.functions.times import DAY, period_number
-from tillstream.session import tuned
 from tillstream.sources.landing import PACKED
 
+# Spark lists a folder in a single thread and keeps each name in memory, at about 0.3 ms a file.
+MAX_LOOSE_FILES = 50_000
+
 _PORTABLE_FILE_NAME = r"\A[A-Za-z0-9][\w.-]{0,200}\.json\z"
 
 
@@ -36,11 +38,10 @@ def in_spans(rows: DataFrame, instant: str, spans: int) -> Column:
 def deliveries(rows: DataFrame, inbox: Folder) -> Iterator[int]:
     """Split ``rows`` by their ``delivery`` number and move the next part into ``inbox`` per step.
 
-    All parts are written by one job, without a shuffle or a sort; delivering one is a rename.
+    All parts are written by one job, without a shuffle; delivering one is a rename.
     """
     with Draft(inbox) as waiting:
-        with tuned(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "12"}):
-            waiting.write_parquet(rows, partition_by="delivery")
+        waiting.write_parquet(rows, partition_by="delivery", short_lived=True)
         for part in sorted(int(name.partition("=")[2]) for name in waiting.children()):
             (waiting / f"delivery={part}").move_to(inbox / f"delivery-{part}")
             yield part
@@ -54,25 +55,35 @@ def pack_files(files: DataFrame, landing: Folder) -> None:
         bundle.move_to(packed / uuid.uuid4().hex)
 
 
-def unpack_files(files: DataFrame, landing: Folder) -> None:
-    """Write recorded files into a new landing folder, as the order system once did.
+def land_files(files: DataFrame, landing: Folder, max_loose_files: int = MAX_LOOSE_FILES) -> None:
+    """Write files into a landing folder one by one, as the order system does.
 
-    Executors write the files. Those whose names not every file system takes are landed packed.
-    Start loading once this returns: a file is visible while it is being written.
+    Executors write them, each under a hidden name first, and leave alone any that exists. Files
+    whose names not every file system takes are landed packed, and so are all files if there are
+    more than ``max_loose_files``.
     """
+    if files.count() > max_loose_files:
+        pack_files(files, landing)
+        return
+    portable = F.col("file_name").rlike(_PORTABLE_FILE_NAME)
+    pack_files(files.where(~portable), landing)
+    _write_loose(files.where(portable).select("file_name", "body"), landing)
+
+
+def _write_loose(files: DataFrame, landing: Folder) -> None:
     scheme, authority, directory = re.fullmatch(r"(\w+):(?://([^/]*))?(/.*)", landing.uri).groups()
     root = f"{'s3' if scheme == 's3a' else scheme}://{authority or ''}/"
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = FileSystem.from_uri(root)
+        folder = base.rstrip("/") + directory
+        hidden = f"{folder}/.{uuid.uuid4().hex}"
         for batch in batches:
             for name, body in zip(batch["file_name"].to_pylist(), batch["body"]):
-                path = f"{base.rstrip('/')}{directory}/{name}"
-                with file_system.open_output_stream(path, compression=None) as file:
-                    file.write(body.as_buffer())
+                if not file_system.get_file_info(f"{folder}/{name}").is_file:
+                    with file_system.open_output_stream(hidden) as file:
+                        file.write(body.as_buffer())
+                    file_system.move(hidden, f"{folder}/{name}")
             yield batch.select(["file_name"])
 
-    portable = F.col("file_name").rlike(_PORTABLE_FILE_NAME)
-    pack_files(files.where(~portable), landing)
-    loose = files.where(portable).select("file_name", "body")
-    loose.mapInArrow(write_files, "file_name string").write.format("noop").mode("append").save()
+    files.mapInArrow(write_files, "file_name string").write.format("noop").mode("append").save()

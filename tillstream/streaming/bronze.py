@@ -106,7 +106,10 @@ def _bronze_rows(parsed: DataFrame, fields: Sequence[Field], rescue_unknown: boo
 
 
 def _value(field: Field) -> Column:
-    return json_lines.as_type(F.col("fields")[field.name], F.col("tokens")[field.name], field.type)
+    text = F.try_element_at("fields", F.lit(field.name))
+    if field.type == "string":
+        return text
+    return json_lines.as_type(text, F.try_element_at("tokens", F.lit(field.name)), field.type)
 
 
 def _rescued(fields: Sequence[Field], rescue_unknown: bool) -> Column:

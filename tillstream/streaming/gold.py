@@ -28,7 +28,7 @@ from tillstream.schemas import (
     SILVER,
     TABLE_COMMENTS,
 )
-from tillstream.streaming.runner import StreamOptions, start_stream
+from tillstream.streaming.runner import LARGE_STATE, StreamOptions, start_stream
 from tillstream.tables import BatchTag, Namespace, empty_frame
 
 CLOSED_WINDOWS = "revenue_closed_windows"
@@ -99,7 +99,7 @@ def start_products(
     """Upsert running revenue and units. A name sold under two categories has a row for each."""
     totals = product_totals(namespace.stream(source))
     table = namespace.keyed_table(target, PRODUCT_KEYS, TABLE_COMMENTS[PRODUCTS])
-    return start_stream(totals, table, options.following(namespace, source))
+    return start_stream(totals, table, options.following(namespace, source), settings=LARGE_STATE)
 
 
 def start_closed_windows(
@@ -134,4 +134,5 @@ def start_product_updates(
     def store(batch: DataFrame, tag: BatchTag) -> None:
         log.write(batch.withColumn("batch_id", F.lit(tag.batch_id).cast("long")), tag)
 
-    return start_stream(totals, log, options.following(namespace, source), store)
+    options = options.following(namespace, source)
+    return start_stream(totals, log, options, store, settings=LARGE_STATE)

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructField, StructType
 
 from tillstream.folders import Folder
 from tillstream.functions.names import sql_text
+from tillstream.session import overridden
 from tillstream.tables.versioned import COMPACTED, NEW_ROWS, BatchTag, Table, Version
 
 # Spark's file source silently skips files a week older than the newest one it has seen.
@@ -85,7 +86,9 @@ class AppendTable(Table):
             listed = self.spark.table(self.name).schema
             if listed.simpleString() == schema[: len(listed)].simpleString():
                 if added := schema[len(listed) :]:
-                    self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({added.toDDL()})")
+                    # Senders choose these names, and Spark would expand a ${...} in one.
+                    with overridden(self.spark, {"spark.sql.variable.substitute": "false"}):
+                        self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({added.toDDL()})")
                 self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(path)}")
                 return
             if catalog.getTable(self.name).tableType != "EXTERNAL":

@@ -66,13 +66,15 @@ class KeyedTable(Table):
 
     def read(self, number: int | None = None) -> DataFrame:
         version = self.version(number)
-        first, *later = self._paths(version)
-        rows = self._scan([first], _stored_schema(version))
-        if later:
-            changes = self._scan(later, _stored_schema(version))
-            untouched = join_on_keys(rows, changes, self.keys, "left_anti")
-            rows = untouched.unionByName(self._newest(changes))
-        return _live(rows)
+        (first, *later), schema = self._paths(version), _stored_schema(version)
+        if not later:
+            return _live(self._scan([first], schema))
+        if _changes_rival_base(version):
+            return _live(self._newest(self._scan([first, *later], schema)))
+        # With changes small enough to broadcast, the bulk of the table is not shuffled at all.
+        changes = self._scan(later, schema)
+        untouched = join_on_keys(self._scan([first], schema), changes, self.keys, "left_anti")
+        return _live(untouched.unionByName(self._newest(changes)))
 
     def lookup(self, wanted: DataFrame, where: Column | None = None) -> DataFrame:
         """The current rows that match ``wanted``, whose columns are some or all of the keys.
@@ -136,6 +138,10 @@ def _live(rows: DataFrame) -> DataFrame:
     return rows.where(f"{DELETED} IS NOT TRUE").drop(DELETED, _VERSION)
 
 
+def _changes_rival_base(version: Version) -> bool:
+    return 2 * version.later_bytes >= version.first_bytes
+
+
 def _merge_is_due(version: Version) -> bool:
-    worthwhile = version.first_bytes <= max(_SMALL_TABLE_BYTES, 2 * version.later_bytes)
+    worthwhile = version.first_bytes <= _SMALL_TABLE_BYTES or _changes_rival_base(version)
     return worthwhile and version.number - version.first >= _MERGE_AFTER_UPSERTS
