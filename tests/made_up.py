@@ -89,7 +89,7 @@ _TIME_TEXTS = [
     "2024-02-28T23:58-04:00",
     "1969-12-31T23:52:30Z",
 ]
-_DAMAGED_LINES = ["", "  ", "\t", "42", "null", "[{}]", "{a: 1}", '{"order_id": "cut', "{} {}", "{}"]
+_DAMAGED_LINES = ["", "  ", "\t", "42", "null", "[{}]", "{a: 1}", '{"region": "cut', "{} {}", "{}"]
 _ODD_FILE_NAMES = ["_hidden", ".hidden", "a b%20c", "in/side", "12:30", "é*[x]", "old.json.gz"]
 _LATER_VALUES = {
     "points": [1, None, -7],

@@ -25,7 +25,8 @@ def load(site, once):
 
 
 def test_each_file_is_loaded_once_with_its_lineage(site, load):
-    land(site, "a.json", '\r\n{"order_id": "1", "unit_price": 10.50}\r\n{"order_id": "1"}', minute=5)
+    repeated = '\r\n{"order_id": "1", "unit_price": 10.50}\r\n{"order_id": "1"}'
+    land(site, "a.json", repeated, minute=5)
     load()
     land(site, "sub folder/b%20.json", json_lines(sent("2")), minute=-100_000)
     load()
@@ -86,6 +87,15 @@ def test_new_fields_become_columns_and_versions_of_the_schema(spark, site, load)
     assert [len(schemas.fields(version)) for version in schemas.versions()] == [11, 14]
 
 
+def test_any_field_name_can_be_a_column_in_the_catalog(spark, site, load):
+    land(site, "a.json", json_lines(sent("1")))
+    load()
+    names = ["a.b", "c` d", "e,f;g", "${java.home}", "'", "\\"]
+    land(site, "b.json", json_lines(dict.fromkeys(names, "x")))
+    assert set(names) < set(load().columns)
+    assert rows(spark.table(site.namespace.qualified(BRONZE))) == rows(load())
+
+
 def test_inferred_types_are_kept_and_misfits_rescued(site, load):
     land(site, "a.json", '{"n": 1, "x": 1.5, "flag": true, "tags": [1], "text": "1"}')
     types = {"n": "bigint", "x": "double", "flag": "boolean", "tags": "variant", "text": "string"}

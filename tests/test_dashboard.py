@@ -22,8 +22,8 @@ def test_panels_come_in_display_order_and_refresh_at_their_pace(site, namespace)
     ]
     add_bronze(namespace, *orders)
     from_bronze(site).run_once()
-    shown = {name: rows.toArrow()[0].to_pylist() for name, rows in dashboard.panels(namespace).items()}
-    assert shown == {
+    panels = dashboard.panels(namespace)
+    assert {name: panel.toArrow()[0].to_pylist() for name, panel in panels.items()} == {
         "revenue_over_time": [at(15), at(10), at(5), at(0)],
         "top_products": ["d", "b", "c", "a"],
         "orders_by_region": ["d", "c", "b", "a"],

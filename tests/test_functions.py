@@ -1,18 +1,15 @@
-"""Column expressions: strict casts, lossless JSON, time arithmetic and retractable sums."""
+"""Column expressions: strict casts, time arithmetic and retractable sums."""
 
-import json
 import math
-import random
 from datetime import UTC, date, datetime
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tillstream.functions import json_lines, retractable
+from tillstream.functions import retractable
 from tillstream.functions.casts import read_amount, read_instant, read_quantity
 from tillstream.functions.times import DAY, HOUR, period_start, utc_day
-from tillstream.sources.landing import parse_lines
 
 
 def utc(*parts):
@@ -67,51 +64,6 @@ def test_periods_round_down_before_the_epoch_and_in_other_zones(spark):
     assert value_of(lambda at: period_start(at, DAY, 19_800)) == utc(1969, 12, 31, 18, 30)
 
 
-def fields_by_python(line):
-    def refuse(constant):
-        raise ValueError(constant)
-
-    try:
-        parsed = json.loads(line, parse_int=str, parse_float=str, parse_constant=refuse)
-    except ValueError:
-        return None
-    if not isinstance(parsed, dict):
-        return None
-    return {name: json.dumps(v) if isinstance(v, bool) else v for name, v in parsed.items()}
-
-
-def test_lines_are_read_as_a_standard_json_parser_reads_them(spark):
-    draw = random.Random(3)
-    values = ["0", "-0", "-0.0", "10.50", "1e3", "0.0001", "12345678.5", "9" * 25, "true", "null"]
-    values += ['""', '"2"', r'"a\": 1.10,"', r'"é\\"', '": 1.10}"', '"10:15:30.120"']
-
-    def value():
-        price = f"{draw.randrange(10 ** draw.randrange(1, 9))}.{draw.randrange(100):02d}"
-        return draw.choice([price, draw.choice(values)])
-
-    def line():
-        colon = draw.choice([":", ": ", " :\t"])
-        text = "{" + ", ".join(f'"{name}"{colon}{value()}' for name in ["ab", "c d", "ef:"]) + "}"
-        # Half of the lines are damaged on purpose.
-        cut, stray = draw.randrange(len(text) + 1), draw.choice(["", '"', "'", ",", "}", "]", "0"])
-        return draw.choice([text, text[:cut] + stray + text[cut + 1 :]])
-
-    lines = [line() for _ in range(5000)]
-    lines += ["{}", "{} {}", "{},{}", "{}]", "[{}]", "null", "{'a': 1}", '{"a": NaN}', '{"a": 01}']
-    parsed = parse_lines(spark.createDataFrame(pa.table({"line": lines})))
-    for text, row in zip(lines, parsed.collect(), strict=True):
-        assert row.fields == fields_by_python(text), text
-        assert row.corrupt_line == (text if row.fields is None else None)
-
-
-def test_values_have_their_json_kind(spark):
-    kinds = {"1": "bigint", "1.0": "double", "1e2": "double", str(2**63): "double", '"1"': "string"}
-    kinds |= {"false": "boolean", '"{}"': "string", '{"x": 1}': "struct", "[]": "array"}
-    expected = {f'{{"a": {value}}}': kind for value, kind in (kinds | {"null": None}).items()}
-    found = applied(spark, lambda line: json_lines.kind(json_lines.tokens(line)["a"]), expected)
-    assert found == expected
-
-
 @pytest.mark.parametrize("withdrawn", [0.3, 1e200, math.inf, math.nan, None])
 def test_a_withdrawn_amount_leaves_no_trace_in_the_sum(spark, withdrawn):
     moves = [(0.1, 1), (withdrawn, 1), (0.2, 1), (withdrawn, -1)]

@@ -61,7 +61,11 @@ def test_trailing_windows_take_orders_however_late(after):
 def test_a_customer_counts_once_over_regions_and_batches(after):
     batches = [clean("1"), clean("2", customer_name="")], [clean("3"), clean("4", region=None)]
     estimates = after(monitors.start_customer_estimates, monitors.CUSTOMER_ESTIMATES, *batches)
-    assert rows(estimates) == [("all", None, 4, 2), ("region", None, 1, 1), ("region", "Coast", 3, 2)]
+    assert rows(estimates) == [
+        ("all", None, 4, 2),
+        ("region", None, 1, 1),
+        ("region", "Coast", 3, 2),
+    ]
 
 
 def test_frequent_values_count_a_replayed_batch_once(after):

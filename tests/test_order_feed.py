@@ -19,7 +19,8 @@ from tillstream.sources.replay import land_files
 
 @of_query(order_feed_files)
 def test_every_order_is_in_one_file_of_up_to_five_lines(result, data_dir):
-    sent = "SELECT unnest(split(trim(body, chr(10)), chr(10))) ->> 'order_id' FROM result ORDER BY 1"
+    line = "unnest(split(trim(body, chr(10)), chr(10)))"
+    sent = f"SELECT {line} ->> 'order_id' FROM result ORDER BY 1"
     recorded_ids = "SELECT order_id FROM clean_orders ORDER BY 1"
     assert ask(sent, data_dir, result) == ask(recorded_ids, data_dir, result)
     assert {body.count("\n") for body in result["body"].to_pylist()} <= {1, 2, 3, 4, 5}
@@ -53,4 +54,5 @@ def test_landing_spares_existing_files_and_packs_a_long_backlog(spark, site):
     land_files(files("c.json", "d.json"), Folder(spark, site.landing), max_loose_files=1)
     loose = {path.name: path.read_text() for path in Path(site.landing).iterdir() if path.is_file()}
     assert loose == {"a.json": "there first", "b.json": "{}"}
-    assert rows(spark.read.parquet(f"{site.landing}/_packed/*"), "file_name") == ["c.json", "d.json"]
+    packed = spark.read.parquet(f"{site.landing}/_packed/*")
+    assert rows(packed, "file_name") == ["c.json", "d.json"]

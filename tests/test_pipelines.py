@@ -7,12 +7,15 @@ from graphlib import CycleError
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.helpers import add_bronze, land, rows
+from tests.comparison import assert_matches_sql
+from tests.helpers import add_bronze, land, of_query, rows
 from tests.made_up import json_lines, raw, sent
 from tillstream.operators.quality import ORDER_RULES
 from tillstream.plans.declarative import ORDER_DATASETS, Dataset, declarative
 from tillstream.plans.drill import FailOnce
 from tillstream.plans.medallion import MONITORS, from_bronze, medallion, rebuild
+from tillstream.queries.pipelines import stream_progress_metrics
+from tillstream.queries.pipelines_sql import STREAM_INPUTS
 from tillstream.schemas import BRONZE, PRODUCTS, QUARANTINE, REGIONS, REVENUE, SILVER
 from tillstream.streaming.customers import DOUBLE_SUBMITS, SESSIONS
 from tillstream.streaming.gold import CLOSED_WINDOWS
@@ -42,6 +45,22 @@ def test_runs_take_new_files_and_fields_and_otherwise_change_nothing(site, names
     assert heads(namespace) == before
 
 
+def test_a_typed_bronze_feeds_the_later_layers(site, namespace):
+    land(site, "a.json", json_lines(sent("1", tags=["x"], points=3), sent("2", quantity="2")))
+    medallion(site, infer_types=True).run_once()
+    silver = namespace.read(SILVER).selectExpr("order_id", "points", "to_json(tags)")
+    assert rows(silver) == [("1", 3, '["x"]')]
+    assert rows(namespace.read(QUARANTINE), "_rescued") == [[("quantity", "2")]]
+
+
+@of_query(stream_progress_metrics)
+def test_progress_counts_each_input_row_once(result, data_dir):
+    assert_matches_sql(result.select(["target", "input_rows"]), STREAM_INPUTS, data_dir)
+    for stream in result.to_pylist():
+        assert stream["rows_per_second"] * stream["seconds"] == pytest.approx(stream["input_rows"])
+        assert stream["batches"] > 0 or stream["input_rows"] == 0
+
+
 def test_later_layers_do_not_start_when_the_retries_run_out(site, namespace):
     attempts = []
 

@@ -9,20 +9,27 @@ import time
 from collections.abc import Callable, Sequence
 from contextlib import suppress
 from datetime import UTC, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.folders import Folder
+from tillstream.operators.quality import ORDER_RULES, Rules
 from tillstream.plans import dashboard, repairs
 from tillstream.plans.compaction import TARGET_FILE_BYTES, compact_by_day
 from tillstream.plans.declarative import declarative
+from tillstream.plans.drill import FailOnce
 from tillstream.plans.medallion import MONITORS, medallion, rebuild
 from tillstream.plans.pipeline import RETRIES, Pipeline, Site
 from tillstream.queries.index import all_queries
 from tillstream.session import build_session
+from tillstream.sources.order_feed import as_landing_files
+from tillstream.sources.replay import land_files
 from tillstream.streaming.progress import record_progress
 from tillstream.tables import Namespace
 
 _STATUS_SECONDS = 60
+_REFINING = ("rules", "lateness_seconds", "remember_seconds")
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -35,17 +42,24 @@ def _set_up(spark: SparkSession, args: argparse.Namespace) -> None:
     _site(spark, args).set_up(declare_bronze=args.declare_bronze)
 
 
+def _send(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write typed orders from Parquet into the landing folder, as the order system would."""
+    files = as_landing_files(spark.read.parquet(args.orders), args.spoiled_share)
+    land_files(files, Folder(spark, _site(spark, args).landing))
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take the newly landed files through all layers, then exit. Meant for a scheduler."""
     pipeline = _pipeline(spark, args)
-    streams = pipeline.run_once(args.retries, args.timeout)
+    options = pipeline.site.stream_options(after_write=FailOnce(args.drill))
+    streams = pipeline.run_once(args.retries, args.timeout, options)
     record_progress(pipeline.site.namespace, streams.queries)
 
 
 def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep all layers running until interrupted, printing each stream's status every minute."""
     pipeline = _pipeline(spark, args)
-    with pipeline.start(dict(args.interval)) as streams, suppress(KeyboardInterrupt):
+    with pipeline.start(dict(args.pause)) as streams, suppress(KeyboardInterrupt):
         while True:
             streams.raise_failure()
             print(json.dumps(streams.status()), flush=True)
@@ -60,9 +74,26 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
         _show(rows)
 
 
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the rows of all panels at a steady pace until interrupted, for a front end to poll."""
+    with suppress(KeyboardInterrupt):
+        for shown in dashboard.refreshes(_namespace(spark, args), args.every):
+            print(f"refreshed {shown.count()} rows", flush=True)
+
+
+def _table(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show a table as it is, or as an earlier write left it."""
+    namespace = _namespace(spark, args)
+    if not (table := namespace.stored_table(args.name)):
+        raise SystemExit(f"no such table; there are: {', '.join(namespace.location.children())}")
+    version = table.version(args.version)
+    print(f"{table.name}, version {version.number}: {version.comment}")
+    _show(table.read(version.number))
+
+
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace Silver, the quarantine and Gold from the whole of Bronze."""
-    rebuild(_site(spark, args), remember_seconds=args.remember_seconds)
+    rebuild(_site(spark, args), **_given(args, *_REFINING))
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -119,23 +150,26 @@ def _namespace(spark: SparkSession, args: argparse.Namespace) -> Namespace:
 
 
 def _pipeline(spark: SparkSession, args: argparse.Namespace) -> Pipeline:
-    site = _site(spark, args)
+    settings = _given(args, *_REFINING, "monitors", "max_batch_bytes", "infer_types")
     if not args.declarative:
-        return medallion(
-            site,
-            remember_seconds=args.remember_seconds,
-            max_batch_bytes=args.max_batch_bytes,
-            monitors=args.monitor,
-        )
-    if args.remember_seconds or args.max_batch_bytes or args.monitor:
-        raise SystemExit("--declarative takes no --remember-seconds, --max-batch-bytes or --monitor")
-    return declarative(site)
+        return medallion(_site(spark, args), **settings)
+    if settings:
+        raise SystemExit(f"--declarative does not go with: {', '.join(settings)}")
+    return declarative(_site(spark, args))
+
+
+def _given(args: argparse.Namespace, *names: str) -> dict[str, object]:
+    return {name: vars(args)[name] for name in names if vars(args)[name] is not None}
 
 
 def _show(rows: DataFrame) -> None:
     rows.show(truncate=40)
 
 
+def _rules(path: str) -> Rules:
+    return ORDER_RULES | json.loads(Path(path).read_text())
+
+
 def _instant(text: str) -> datetime:
     instant = datetime.fromisoformat(text)
     return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
@@ -149,13 +183,16 @@ def _parser() -> argparse.ArgumentParser:
     site.add_argument("--checkpoints", help="folder for stream checkpoints")
     site.add_argument("--state-partitions", type=int, help="fixed at a stream's first run")
 
-    memory = argparse.ArgumentParser(add_help=False)
-    memory.add_argument("--remember-seconds", type=int, help="forget order ids after this long")
+    refining = argparse.ArgumentParser(add_help=False)
+    refining.add_argument("--rules", type=_rules, help="JSON file of more SQL conditions, by name")
+    refining.add_argument("--lateness-seconds", type=int, help="keep revenue windows open so long")
+    refining.add_argument("--remember-seconds", type=int, help="forget order ids after this long")
 
-    chain = argparse.ArgumentParser(add_help=False, parents=[site, memory])
+    chain = argparse.ArgumentParser(add_help=False, parents=[site, refining])
     chain.add_argument("--declarative", action="store_true", help="expectations, no quarantine")
     chain.add_argument("--max-batch-bytes", type=int, help="load a backlog in batches of this size")
-    chain.add_argument("--monitor", action="append", default=[], choices=MONITORS, help="also keep")
+    chain.add_argument("--infer-types", action="store_true", default=None, help="a typed Bronze")
+    chain.add_argument("--monitors", nargs="+", choices=MONITORS, help="further tables to keep")
 
     parser = argparse.ArgumentParser(prog="tillstream", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -170,13 +207,22 @@ def _parser() -> argparse.ArgumentParser:
 
     set_up = command("set-up", _set_up, site)
     set_up.add_argument("--declare-bronze", action="store_true", help="with numeric columns")
+    send = command("send", _send, site)
+    send.add_argument("orders", help="Parquet file or folder with the order fields")
+    send.add_argument("--spoiled-share", type=float, default=0, help="make this share invalid")
     run = command("run", _run, chain)
     run.add_argument("--retries", type=int, default=RETRIES, help="per layer")
     run.add_argument("--timeout", type=float, help="seconds for one attempt at a layer")
+    run.add_argument("--drill", nargs="+", default=[], metavar="TABLE", help="fail once on purpose")
     serve = command("serve", _serve, chain)
-    serve.add_argument("--interval", nargs=2, action="append", default=[], metavar=("LAYER", "TIME"))
+    serve.add_argument("--pause", nargs=2, action="append", default=[], metavar=("LAYER", "TIME"))
     command("dashboard", _dashboard, site)
-    command("rebuild", _rebuild, site, memory)
+    refresh = command("refresh", _refresh, site)
+    refresh.add_argument("--every", type=float, default=dashboard.REFRESH_SECONDS, help="seconds")
+    table = command("table", _table, site)
+    table.add_argument("name")
+    table.add_argument("--version", type=int, help="by default the newest")
+    command("rebuild", _rebuild, site, refining)
     compact = command("compact", _compact, site)
     compact.add_argument("--target-file-bytes", type=int, default=TARGET_FILE_BYTES)
     command("reconcile", _reconcile, site)
@@ -186,7 +232,11 @@ def _parser() -> argparse.ArgumentParser:
     command("superseded", _superseded, site)
     command("tear-down", _tear_down, site)
     query = command("query", _query)
-    query.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(
+        f"{name}\n    {job.__doc__.splitlines()[0]}" for name, job in all_queries().items()
+    )
+    query.add_argument("name", choices=all_queries(), metavar="name", help="one of those below")
     query.add_argument("data_dir", help="folder of recorded Parquet tables")
     query.add_argument("--output", help="write the result to this new Parquet folder")
     return parser

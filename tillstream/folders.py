@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from contextlib import closing
 from functools import cache, cached_property
 from typing import Any
 
@@ -59,18 +60,12 @@ class Folder:
         return self._fs.getContentSummary(self._path).getLength()
 
     def read_json(self, name: str) -> Any:
-        stream = self._fs.open((self / name)._path)
-        try:
+        with closing(self._fs.open((self / name)._path)) as stream:
             return json.loads(self._java("org.apache.commons.io.IOUtils").toByteArray(stream))
-        finally:
-            stream.close()
 
     def write_json(self, name: str, value: Any) -> None:
-        stream = self._fs.create((self / name)._path, False)
-        try:
+        with closing(self._fs.create((self / name)._path, False)) as stream:
             stream.write(json.dumps(value, indent=1).encode())
-        finally:
-            stream.close()
 
     def write_parquet(
         self, rows: DataFrame, partition_by: str | None = None, short_lived: bool = False
@@ -84,6 +79,16 @@ class Folder:
             writer = writer.option("parquet.enable.dictionary", "false")
         writer.parquet(self.uri, partitionBy=partition_by)
 
+    def has_rows(self) -> bool:
+        """Whether ``write_parquet`` had any rows to write, told without running a job."""
+        # Only a job's first task writes a file without having rows for it.
+        names = self.children()
+        if len(names) != 1:
+            return bool(names)
+        reader = self._java("org.apache.parquet.hadoop.ParquetFileReader")
+        with closing(reader.open(self._fs.getConf(), (self / names[0])._path)) as file:
+            return file.getRecordCount() > 0
+
     def move_to(self, target: Folder) -> None:
         """Rename the folder in one step; fail if ``target`` is taken."""
         if target.exists():

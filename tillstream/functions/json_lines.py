@@ -1,15 +1,24 @@
-"""Schema-free, lossless reading of one JSON object per line.
+"""Strict, lossless reading of one JSON object per line.
 
-``from_json`` into a map of strings yields every top-level field without naming any, but it
-respells some numbers (``10.50`` becomes ``10.5``) and forgets whether ``2`` was sent as a number
-or as a string. Where that matters a line is read twice: ``decoded`` has the content of its strings
-and nested values, and ``tokens`` has the spelling of its numbers and the kind of every value.
+``from_json`` respells some numbers (``10.50`` becomes ``10.5``) and forgets whether ``2`` was sent
+as a number or as a string. Where that matters a line is read twice: ``decoded`` has the content of
+its strings and nested values, and ``tokens`` has the spelling of its numbers and each value's kind.
+
+Both are structs with a ``slot`` per field name, since Spark cannot tell ``tax`` from ``TAX``.
 """
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "error",
+}
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 # From the end of the previous match to the next member whose value is a string or a number.
@@ -21,20 +30,43 @@ _PLAIN_NUMBER = r"(?:0|-?[1-9]\d*+|-?\d{1,7}\.\d[1-9]?)[\s,}]"
 _OTHER_NUMBER_MEMBER = rf'"\s*+:\s*+(?=[\d-])(?!{_PLAIN_NUMBER})'
 
 
-def decoded(line: Column) -> Column:
-    """The line's fields as a map of text; null unless it is exactly one standard JSON object."""
+def slot(position: int) -> str:
+    """What ``decoded`` and ``tokens`` call the field at this position of their ``names``."""
+    return f"field_{position}"
+
+
+def decoded(line: Column, names: Sequence[str]) -> Column:
+    """The text of the named fields; null unless the line is exactly one standard JSON object."""
     # from_json stops after the first value. Parsing the line inside an array, followed by a
     # marker that the line cannot contain (its own hash), exposes anything trailing the object.
+    sent, slots = _schemas(names)
     marker = F.xxhash64(line).cast("string")
-    wrapped = F.concat(F.lit("["), line, F.lit(',{"end":"'), marker, F.lit('"}]'))
-    parsed = F.from_json(wrapped, "array<map<string,string>>", _STANDARD_JSON)
-    whole = F.filter(F.array(parsed), lambda values: F.get(values, 1)["end"] == marker)
-    return F.get(F.get(whole, 0), 0)
+    before_marker = f',{{{json.dumps(sent.names[0])}:"'
+    wrapped = F.concat(F.lit('{"items":['), line, F.lit(before_marker), marker, F.lit('"}]}'))
+    parsed = F.from_json(wrapped, _envelope(sent), _STRICT).cast(_envelope(slots))
+
+    def content(envelope: Column) -> Column:
+        is_whole = F.get(envelope["items"], 1)[slot(0)] == marker
+        return F.when(is_whole & envelope["error"].isNull(), F.get(envelope["items"], 0))
+
+    # Passing it through a lambda keeps Spark from parsing once per use.
+    return F.get(F.transform(F.array(parsed), content), 0)
+
+
+def is_object(line: Column) -> Column:
+    return decoded(line, []).isNotNull()
+
 
+def tokens(line: Column, names: Sequence[str]) -> Column:
+    """The named fields of a valid line with numbers as they were spelled and strings emptied."""
+    sent, slots = _schemas(names)
+    # Read as an array of one, in which no field name means anything special to from_json.
+    return F.get(F.from_json(_with_scalars_as_tokens(line), ArrayType(sent)), 0).cast(slots)
 
-def tokens(line: Column) -> Column:
-    """The fields of a valid line with numbers as they were spelled and strings emptied."""
-    return F.from_json(F.regexp_replace(line, _SCALAR_MEMBER, '$1"$2"'), "map<string,string>")
+
+def token_map(line: Column) -> Column:
+    """The tokens of all fields of a valid line, by name."""
+    return F.from_json(_with_scalars_as_tokens(line), "map<string,string>")
 
 
 def may_be_respelled(line: Column) -> Column:
@@ -42,14 +74,9 @@ def may_be_respelled(line: Column) -> Column:
     return line.rlike(_OTHER_NUMBER_MEMBER)
 
 
-def as_sent(decoded_fields: Column, token_fields: Column) -> Column:
-    """``decoded`` with its numbers spelled as in ``tokens``, if the latter is given."""
-
-    def text(name: Column, content: Column) -> Column:
-        return F.when(_is_number(token_fields[name]), token_fields[name]).otherwise(content)
-
-    respelled = F.transform_values(decoded_fields, text)
-    return F.when(token_fields.isNull(), decoded_fields).otherwise(respelled)
+def as_sent(content: Column | str, token: Column | str) -> Column:
+    """A string's content, a number's or boolean's spelling, or a nested value's JSON."""
+    return F.coalesce(F.regexp_substr(token, F.lit(r"\A[\d-].*")), content)
 
 
 def kind(token: Column) -> Column:
@@ -64,7 +91,7 @@ def kind(token: Column) -> Column:
     )
 
 
-def as_type(text: Column, token: Column, column_type: str) -> Column:
+def as_type(content: Column, token: Column, column_type: str) -> Column:
     """A value for a column of that type; null if its JSON kind or size does not fit."""
     match column_type:
         case "int" | "bigint":
@@ -74,10 +101,25 @@ def as_type(text: Column, token: Column, column_type: str) -> Column:
         case "boolean":
             return F.when(token.isin("true", "false"), token == "true")
         case "variant":
-            return F.try_parse_json(F.when(F.substring(token, 1, 1).isin("{", "["), text))
+            return F.try_parse_json(F.when(F.substring(token, 1, 1).isin("{", "["), content))
     raise ValueError(f"a JSON field cannot be loaded into a column of type {column_type}")
 
 
+def _schemas(names: Sequence[str]) -> tuple[StructType, StructType]:
+    """Text fields under their names, and under their slots. Spark needs at least one."""
+    sent = [StructField(name, StringType()) for name in names or ["any"]]
+    slots = [StructField(slot(position), StringType()) for position in range(len(sent))]
+    return StructType(sent), StructType(slots)
+
+
+def _envelope(item: StructType) -> StructType:
+    return StructType().add("items", ArrayType(item)).add("error", StringType())
+
+
+def _with_scalars_as_tokens(line: Column) -> Column:
+    return F.regexp_replace(line, _SCALAR_MEMBER, '$1"$2"')
+
+
 def _is_number(token: Column) -> Column:
     return F.ascii(token).between(ord("-"), ord("9"))
 

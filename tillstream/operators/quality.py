@@ -56,8 +56,8 @@ def meets(rules: Rules = ORDER_RULES) -> Column:
 
 def broken_rules(rules: Rules = ORDER_RULES) -> Column:
     """The names of the rules that a row breaks, in rule order."""
-    names = [F.when(~holds(condition), name) for name, condition in rules.items()]
-    return F.array_compact(F.array(*names).cast("array<string>"))
+    names = [F.when(holds(condition), "").otherwise(name) for name, condition in rules.items()]
+    return F.array_remove(F.array(*names).cast("array<string>"), "")
 
 
 def valid_rows(typed: DataFrame, rules: Rules = ORDER_RULES) -> DataFrame:

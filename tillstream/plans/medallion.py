@@ -8,7 +8,7 @@ from functools import partial
 from tillstream.operators.quality import ORDER_RULES, Rules
 from tillstream.operators.totals import LATENESS_SECONDS
 from tillstream.plans.pipeline import Layer, Pipeline, Site
-from tillstream.schemas import GOLD_SCHEMAS, QUARANTINE, SILVER
+from tillstream.schemas import DECLARED_TYPES, GOLD_SCHEMAS, QUARANTINE, SILVER, TEXT_TYPES
 from tillstream.streaming import bronze, customers, gold, silver
 from tillstream.streaming import monitors as live
 from tillstream.streaming.runner import Streams
@@ -38,15 +38,20 @@ def medallion(
     remember_seconds: int | None = None,
     monitors: Sequence[str] = (),
     max_batch_bytes: int | None = None,
+    infer_types: bool = False,
 ) -> Pipeline:
     """The whole chain. Call ``run_once`` on a schedule, or ``start`` to leave it running.
 
-    ``monitors`` names tables of ``MONITORS``. The other settings go to the streams of the layers.
+    ``monitors`` names tables of ``MONITORS``. ``infer_types`` gives Bronze typed columns instead
+    of text, so that a quantity sent as a string is quarantined. The other settings go to the
+    streams of the layers.
     """
     load = partial(
         bronze.start_bronze,
         landing=site.landing,
         schema_location=site.schema_location,
+        declared=DECLARED_TYPES if infer_types else TEXT_TYPES,
+        infer_types=infer_types,
         max_batch_bytes=max_batch_bytes,
     )
     refining = from_bronze(site, rules, lateness_seconds, remember_seconds, monitors)

@@ -15,8 +15,9 @@ from tillstream.queries.recorded import (
 from tillstream.reports import feed
 from tillstream.schemas import BRONZE, ORDER_FIELDS
 from tillstream.session import materialize
-from tillstream.sources.landing import field_types, parse_lines, split_lines
+from tillstream.sources.landing import split_lines
 from tillstream.sources.order_feed import as_landing_files
+from tillstream.sources.parsing import field_types
 from tillstream.sources.replay import land_files
 from tillstream.sources.schema_store import SchemaStore
 from tillstream.streaming.bronze import corrupt_lines, create_bronze, start_bronze
@@ -75,8 +76,7 @@ def bronze_inferred_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each field's type from every landed line, and remember the schema for later loads."""
     with sandbox(spark, data_dir) as box:
-        lines = split_lines(box.recorded(ORDER_FILES))
-        inferred = materialize(field_types(parse_lines(lines, with_tokens=True)))
+        inferred = materialize(field_types(split_lines(box.recorded(ORDER_FILES))))
         _schemas(box).extend(inferred)
         return inferred
 

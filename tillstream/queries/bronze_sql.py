@@ -11,7 +11,8 @@ _FIELD_OCCURRENCES = """
 named AS (SELECT landed_at, doc, unnest(list_distinct(json_keys(doc))) AS name FROM lines),
 occurrences AS (
     SELECT landed_at, name,
-           nullif(json_type(doc, '/' || replace(replace(name, '~', '~0'), '/', '~1')), 'NULL') AS kind
+           nullif(json_type(doc, '/' || replace(replace(name, '~', '~0'), '/', '~1')), 'NULL')
+               AS kind
     FROM named
 )
 """
@@ -117,7 +118,8 @@ sizes AS (
            count(DISTINCT order_id) AS group_orders
     FROM members JOIN copies USING (_source_file) GROUP BY group_file
 )
-SELECT _source_file, group_file, group_files, group_orders FROM members JOIN sizes USING (group_file)
+SELECT _source_file, group_file, group_files, group_orders
+FROM members JOIN sizes USING (group_file)
 """
 
 INFERRED_COLUMNS = f"""

@@ -63,3 +63,11 @@ REGIONS_FROM_FILES = f"""
 WITH {_SILVER_FROM_FILES}
 SELECT region, count(*) AS order_count, sum(total_amount) AS total_revenue FROM kept GROUP BY region
 """
+
+STREAM_INPUTS = f"""
+WITH {TYPED_RAW_ORDERS}, {FIRST_VALID_COPIES}
+SELECT unnest(['orders_silver', 'orders_silver_quarantine']) AS target, count(*) AS input_rows
+FROM typed
+UNION ALL
+SELECT unnest(['revenue_by_category_5min', 'orders_by_region', 'top_products']), count(*) FROM kept
+"""

@@ -26,7 +26,8 @@ WITH {TYPED_RAW_ORDERS},
 checked AS (SELECT * FROM typed QUALIFY {IS_FIRST_COPY}),
 counts AS (
     SELECT unnest(['valid_order_id', 'valid_customer', 'valid_quantity']) AS expectation,
-           unnest([count(order_id), count(customer_name), count(*) FILTER (quantity > 0)]) AS passed,
+           unnest([count(order_id), count(customer_name), count(*) FILTER (quantity > 0)])
+               AS passed,
            count(*) AS checked_rows, count(*) FILTER (NOT {EXPECTED}) AS dropped_rows
     FROM checked
 )

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.folders import Folder
-from tillstream.functions import json_lines
 from tillstream.session import cached, tuned_copy
 from tillstream.tables.append import ANY_FILE_AGE
 
@@ -53,17 +52,16 @@ def stream_files(
 
 
 @contextmanager
-def parsed_batch(landing: Folder, files: DataFrame, with_tokens: bool) -> Iterator[DataFrame]:
-    """The lines of a batch of ``stream_files``, parsed once and cached for the block."""
-    with cached(parse_lines(split_lines(files), with_tokens)) as parsed:
+def lines_of_batch(landing: Folder, files: DataFrame) -> Iterator[DataFrame]:
+    """The lines of a batch of ``stream_files``, cached for the block so that no file is reread."""
+    with cached(split_lines(files)) as lines:
         # Few enough to list: each of them holds more than WHOLE_FILE_BYTES of the batch.
-        large = parsed.where("line_no IS NULL").select("file_name").collect()
+        large = lines.where("line_no IS NULL").select("file_name").collect()
         if not large:
-            yield parsed
+            yield lines
             return
-        lines = _lines_of_large_files(landing, [file.file_name for file in large])
-        with cached(parse_lines(lines, with_tokens)) as rest:
-            yield parsed.where("line_no IS NOT NULL").unionByName(rest)
+        with cached(_lines_of_large_files(landing, [file.file_name for file in large])) as rest:
+            yield lines.where("line_no IS NOT NULL").unionByName(rest)
 
 
 def split_lines(files: DataFrame) -> DataFrame:
@@ -80,60 +78,10 @@ def split_lines(files: DataFrame) -> DataFrame:
     # With few tasks, one long file would hold up the parsing. With many, the shuffle is a waste.
     cores = files.sparkSession.sparkContext.defaultParallelism
     if files.rdd.getNumPartitions() < 4 * cores:
-        return lines.repartition(cores, "file_name", "line_no")
+        return lines.repartition("file_name", "line_no")
     return lines
 
 
-def parse_lines(lines: DataFrame, with_tokens: bool = False) -> DataFrame:
-    """Replace each ``line`` with ``fields``, a map of the text of its values as they were sent.
-
-    A line that is no JSON object has no fields and is kept as ``corrupt_line`` instead.
-    ``with_tokens`` adds the map ``tokens``, which tells the values' kinds but doubles the work.
-    """
-    line, decoded = F.col("line"), F.col("decoded")
-    read_twice = decoded.isNotNull() & (with_tokens or json_lines.may_be_respelled(line))
-    parsed = (
-        lines.withColumn("decoded", json_lines.decoded(line))
-        .withColumn("tokens", F.when(read_twice, json_lines.tokens(line)))
-        .withColumn("fields", json_lines.as_sent(decoded, F.col("tokens")))
-        .withColumn("corrupt_line", F.when(decoded.isNull(), line))
-        .drop("line", "decoded")
-    )
-    return parsed if with_tokens else parsed.drop("tokens")
-
-
-def field_types(parsed: DataFrame) -> DataFrame:
-    """Per field: the narrowest type for all its values, its filled lines and first appearance."""
-    named = F.explode_outer(F.array_distinct(F.map_keys("tokens"))).alias("field_name")
-    token = F.col("tokens")[F.col("field_name")]
-    kinds = (
-        parsed.select("landed_at", "tokens", named)
-        .withColumn("token", token)
-        .groupBy("field_name", json_lines.kind(F.col("token")).alias("kind"))
-        .agg(F.count("*").alias("lines"), F.min("landed_at").alias("first_seen"))
-        .where(F.col("field_name").isNotNull())
-    )
-    kind = F.col("kind")
-    inferred = (
-        F.when(F.count(kind) == 1, F.max(kind))
-        .when(F.bool_and(kind.isin("bigint", "double")), "double")
-        .otherwise("string")
-    )
-    return kinds.groupBy("field_name").agg(
-        inferred.alias("inferred_type"),
-        F.sum(F.when(kind.isNotNull(), F.col("lines")).otherwise(0)).alias("filled_lines"),
-        F.min("first_seen").alias("first_seen"),
-    )
-
-
-def text_fields(parsed: DataFrame) -> DataFrame:
-    """The fields that occur, all typed as text, without looking at their values."""
-    names = parsed.select("landed_at", F.explode(F.map_keys("fields")).alias("field_name"))
-    return names.groupBy("field_name").agg(
-        F.lit("string").alias("inferred_type"), F.min("landed_at").alias("first_seen")
-    )
-
-
 def _lines_of_large_files(landing: Folder, names: Sequence[str]) -> DataFrame:
     """As ``split_lines``, with each block of a file read and numbered by a task of its own."""
     paths = [f"{landing}/" + re.sub(r"[{}\[\]*?\\]", r"\\\g<0>", name) for name in names]

@@ -2,32 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.folders import Folder
-from tillstream.functions import json_lines
 from tillstream.functions.names import quoted
 from tillstream.schemas import BRONZE, TABLE_COMMENTS, TEXT_TYPES
-from tillstream.sources.landing import (
-    WHOLE_FILE_BYTES,
-    field_types,
-    parsed_batch,
-    stream_files,
-    text_fields,
-)
-from tillstream.sources.schema_store import MAX_FIELDS, RESERVED_COLUMNS, Field, SchemaStore
+from tillstream.sources.landing import WHOLE_FILE_BYTES, lines_of_batch, stream_files
+from tillstream.sources.parsing import LINEAGE_SCHEMA, bronze_rows, new_fields
+from tillstream.sources.schema_store import MAX_FIELDS, RESERVED_COLUMNS, SchemaStore
 from tillstream.streaming.runner import StreamOptions, start_stream
 from tillstream.tables import AppendTable, BatchTag, Namespace
 
-_LINEAGE_SCHEMA = (
-    "_ingest_ts timestamp, _source_file string, _landed_at timestamp, _line_no int, "
-    "_rescued map<string,string>, _corrupt_line string"
-)
-
 
 def create_bronze(
     namespace: Namespace,
@@ -38,7 +27,7 @@ def create_bronze(
     """Create an empty Bronze table with these column types, unless it exists."""
     table = namespace.append_table(name, comment)
     declared = [f"{quoted(column)} {column_type}" for column, column_type in types.items()]
-    table.create(", ".join([*declared, _LINEAGE_SCHEMA]))
+    table.create(", ".join([*declared, LINEAGE_SCHEMA]))
     return table
 
 
@@ -71,13 +60,12 @@ def start_bronze(
         declared = {field.name: field.dataType.simpleString() for field in own}
     known = schemas.declare(declared)
     bronze = create_bronze(namespace, {field.column: field.type for field in known}, target)
-    is_typed = infer_types or any(field.type != "string" for field in known)
 
     def store(files: DataFrame, tag: BatchTag) -> None:
-        with parsed_batch(folder, files, with_tokens=is_typed) as parsed:
-            fields = schemas.extend(field_types(parsed) if infer_types else text_fields(parsed))
-            schema_is_full = len(fields) >= schemas.max_fields
-            bronze.write(_bronze_rows(parsed, fields, schema_is_full), tag)
+        with lines_of_batch(folder, files) as lines:
+            names = [field.name for field in schemas.fields()]
+            fields = schemas.extend(new_fields(lines, names, infer_types))
+            bronze.write(bronze_rows(lines, fields, rescue_unknown=len(fields) >= max_fields), tag)
 
     files = stream_files(folder, max_batch_bytes, whole_file_bytes)
     return start_stream(files, bronze, options, store, mode="append")
@@ -90,40 +78,3 @@ def corrupt_lines(bronze: DataFrame) -> DataFrame:
         F.col("_line_no").alias("line_no"),
         F.col("_corrupt_line").alias("raw_line"),
     )
-
-
-def _bronze_rows(parsed: DataFrame, fields: Sequence[Field], rescue_unknown: bool) -> DataFrame:
-    """Spread parsed lines over the columns of ``fields`` and stamp them with their lineage."""
-    return parsed.select(
-        *(_value(field).alias(field.column) for field in fields),
-        F.current_timestamp().alias("_ingest_ts"),
-        F.col("file_name").alias("_source_file"),
-        F.col("landed_at").alias("_landed_at"),
-        F.col("line_no").alias("_line_no"),
-        _rescued(fields, rescue_unknown).alias("_rescued"),
-        F.col("corrupt_line").alias("_corrupt_line"),
-    )
-
-
-def _value(field: Field) -> Column:
-    text = F.try_element_at("fields", F.lit(field.name))
-    if field.type == "string":
-        return text
-    return json_lines.as_type(text, F.try_element_at("tokens", F.lit(field.name)), field.type)
-
-
-def _rescued(fields: Sequence[Field], rescue_unknown: bool) -> Column:
-    """The text of the values that no column holds, by field name; null if there are none."""
-    sent = F.col("fields")
-    lost = [
-        F.array(F.when(sent[field.name].isNotNull() & _value(field).isNull(), field.name))
-        for field in fields
-        if field.type != "string"
-    ]
-    if rescue_unknown:
-        lost.append(F.array_except(F.map_keys(sent), F.lit([field.name for field in fields])))
-    if not lost:
-        return F.lit(None).cast("map<string,string>")
-    names = F.array_compact(F.concat(*lost))
-    texts = F.transform(names, lambda name: sent[name])
-    return F.when(F.size(names) > 0, F.map_from_arrays(names, texts))

@@ -34,6 +34,9 @@ _PROMPT_WATERMARK = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+# A stateful stream turns this off, but what is done with its finished batches holds no state.
+_ADAPTIVE = {"spark.sql.adaptive.enabled": "true"}
+
 # A stream copies the session's settings as it starts, so two must not start at the same moment.
 _starting = threading.Lock()
 
@@ -79,7 +82,12 @@ def start_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         # The id lives as long as the checkpoint, and so as long as batch ids keep rising.
         tag = BatchTag(checkpoint.read_json("metadata")["id"], batch_id, edition)
-        (store or target.write)(batch, tag)
+        with overridden(batch.sparkSession, _ADAPTIVE):
+            if store:
+                store(batch, tag)
+            else:
+                # Files are then as many as the batch's size calls for, not one per state partition.
+                target.write(batch.hint("rebalance"), tag)
         if options.after_write:
             options.after_write(target, tag)
 

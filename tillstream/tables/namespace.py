@@ -66,10 +66,14 @@ class Namespace:
             raise ValueError(f"{name} needs at least one key column")
         return self._table(name, tuple(keys), comment)
 
+    def stored_table(self, name: str) -> Table | None:
+        """The table of that name at this location, whichever kind it is, if there is one."""
+        head = find_version(self.location / name)
+        return self._table(name, tuple(head.keys), "") if head else None
+
     def tables(self) -> list[Table]:
         """The tables stored at this location."""
-        heads = {name: find_version(self.location / name) for name in self.location.children()}
-        return [self._table(name, tuple(head.keys), "") for name, head in heads.items() if head]
+        return list(filter(None, map(self.stored_table, self.location.children())))
 
     def attach(self, name: str, path: object, schema: StructType | None = None) -> None:
         """Give a name to a Parquet file or folder that something else writes."""
@@ -83,20 +87,20 @@ class Namespace:
 
     def read(self, name: str) -> DataFrame:
         """The content of a stored or attached table as it is now, whatever is written later."""
-        if head := find_version(self.location / name):
-            return self._table(name, tuple(head.keys), "").read(head.number)
+        if table := self.stored_table(name):
+            return table.read()
         # Spark caches a table's list of files.
         self.spark.catalog.refreshTable(self.qualified(name))
         return self.spark.table(self.qualified(name))
 
     def stream(self, name: str) -> DataFrame:
         """An append-only or attached table as a stream."""
-        head = find_version(self.location / name)
-        if head is None:
+        table = self.stored_table(name)
+        if table is None:
             return self.spark.readStream.options(**ANY_FILE_AGE).table(self.qualified(name))
-        if head.keys:
+        if table.keys:
             raise ValueError(f"{name} is upserted, so it cannot be read as a stream")
-        return self.append_table(name).stream()
+        return table.stream()
 
     def edition(self, *names: str) -> int:
         """The highest edition among these tables; every rebuild raises it."""
