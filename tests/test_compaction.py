@@ -3,12 +3,12 @@
 from datetime import date
 
 from tests.comparison import ask, assert_matches_sql
-from tests.helpers import add_silver, of_query, rows
-from tests.made_up import clean
-from tillstream.plans.compaction import compact_by_day, day_summary, read_day
+from tests.helpers import add_bronze, add_silver, of_query, rows
+from tests.made_up import at, clean, raw
+from tillstream.plans.compaction import compact_by_day, files_per_day, read_day
 from tillstream.queries.revisions import silver_compaction
 from tillstream.queries.revisions_sql import TOTALS_BY_ORDER_DATE
-from tillstream.schemas import SILVER
+from tillstream.schemas import BRONZE, SILVER
 
 
 @of_query(silver_compaction)
@@ -29,7 +29,7 @@ def test_a_day_can_be_read_alone_and_a_busy_day_is_split_by_size(spark, namespac
 
     compact_by_day(namespace, target_file_bytes=silver.version().size // 2)
     assert rows(silver.read()) == rows(spark.table(silver.name)) == before
-    assert rows(day_summary(silver.read()), "order_date", "files") == [
+    assert rows(files_per_day(silver.read()), "day", "files") == [
         (None, 1),
         (date(2024, 2, 28), 2),
         (date(2024, 2, 29), 1),
@@ -39,3 +39,18 @@ def test_a_day_can_be_read_alone_and_a_busy_day_is_split_by_size(spark, namespac
     add_silver(namespace, clean("appended since", 1441), clean("the day after", 2880))
     assert read_day(namespace, date(2024, 2, 29)).count() == 4
     assert rows(read_day(namespace, date(2024, 3, 1)), "order_id") == ["the day after"]
+
+
+def test_bronze_is_arranged_by_load_day_even_if_one_order_fills_it(namespace):
+    for batch in range(3):
+        add_bronze(namespace, *(raw(50 * batch + number, "hot") for number in range(50)))
+    size = namespace.append_table(BRONZE).version().size
+    compact_by_day(namespace, BRONZE, "_ingest_ts", target_file_bytes=size - 1)
+    day = read_day(namespace, date(2024, 2, 28), BRONZE, "_ingest_ts")
+    assert (day.count(), len(day.inputFiles())) == (150, 2)
+
+
+def test_a_day_is_found_in_a_table_arranged_by_another_time(namespace):
+    add_silver(namespace, clean("late", 0, _ingest_ts=at(5000)))
+    compact_by_day(namespace, by="_ingest_ts")
+    assert rows(read_day(namespace, date(2024, 2, 28)), "order_id") == ["late"]

@@ -35,6 +35,8 @@ def test_panels_come_in_display_order_and_refresh_at_their_pace(site, namespace)
     assert rows(next(refreshes), "refresh_no") == [0] * 14
     assert rows(next(refreshes), "refresh_no") == [1] * 14
     assert time.monotonic() - started >= 3
+    assert rows(namespace.read(dashboard.PANELS), "refresh_no") == [1] * 14
+    assert len(namespace.stored_table(dashboard.PANELS).superseded_folders()) == 1
 
 
 def test_the_liveness_counter_goes_by_the_clock_unless_told_otherwise(namespace):

@@ -1,11 +1,14 @@
 """Whole pipelines: scheduled runs, retries, standing streams, rebuilds and declared datasets."""
 
 import time
+from contextlib import closing
 from dataclasses import replace
 from graphlib import CycleError
+from itertools import islice
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql
 from tests.helpers import add_bronze, land, of_query, rows
@@ -100,6 +103,42 @@ def test_standing_streams_follow_the_files_and_can_be_resumed(spark, site, names
     assert rows(namespace.read(REGIONS), "order_count") == [2]
 
 
+def test_serving_takes_up_new_columns_and_outlasts_a_failure(spark, site, namespace, monkeypatch):
+    pipeline = from_bronze(site)
+    add_bronze(namespace, raw(1, "a"))
+    pipeline.run_once()
+    bronze, silver = namespace.append_table(BRONZE), namespace.append_table(SILVER)
+    with_coupon = bronze.read().withColumn("coupon", F.lit("x"))
+
+    def fail_once(*batch):
+        monkeypatch.undo()
+        raise OSError("storage is down")
+
+    with closing(pipeline.serve(without_pauses(pipeline), check_seconds=0)) as checks:
+        streams = next(checks)
+        assert next(checks) is streams
+        bronze.write(with_coupon)
+        streams = next(checks)
+        bronze.write(with_coupon.withColumn("order_id", F.lit("b")))
+        streams.catch_up()
+
+        monkeypatch.setattr(silver, "write", fail_once)
+        add_bronze(namespace, raw(3, "c"))
+        with pytest.raises(StreamingQueryException):
+            streams.catch_up()
+        next(checks).catch_up()
+    assert rows(silver.read(), "order_id", "coupon") == [("a", None), ("b", "x"), ("c", None)]
+    assert spark.streams.active == []
+
+
+def test_serving_gives_up_on_a_stream_that_keeps_failing(spark, site, namespace):
+    add_bronze(namespace, raw(1, "a"))
+    pipeline = from_bronze(site, {"faulty": "raise_error('cannot judge') IS NULL"})
+    with pytest.raises(StreamingQueryException, match="cannot judge"):
+        list(islice(pipeline.serve(retries=1, check_seconds=0.5), 240))
+    assert spark.streams.active == []
+
+
 def test_a_rebuild_applies_new_rules_and_later_runs_carry_on_from_it(site, namespace):
     add_bronze(namespace, raw(1, "a", region=None), raw(2, "b", region=None), raw(3, "c", 60))
     from_bronze(site, monitors=MONITORS).run_once()

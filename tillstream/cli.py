@@ -5,7 +5,6 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
-import time
 from collections.abc import Callable, Sequence
 from contextlib import suppress
 from datetime import UTC, datetime
@@ -16,19 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstream.folders import Folder
 from tillstream.operators.quality import ORDER_RULES, Rules
 from tillstream.plans import dashboard, repairs
-from tillstream.plans.compaction import TARGET_FILE_BYTES, compact_by_day
+from tillstream.plans.compaction import ORDER_TIME, TARGET_FILE_BYTES, compact_by_day
 from tillstream.plans.declarative import declarative
 from tillstream.plans.drill import FailOnce
 from tillstream.plans.medallion import MONITORS, medallion, rebuild
 from tillstream.plans.pipeline import RETRIES, Pipeline, Site
 from tillstream.queries.index import all_queries
+from tillstream.schemas import SILVER
 from tillstream.session import build_session
 from tillstream.sources.order_feed import as_landing_files
 from tillstream.sources.replay import land_files
 from tillstream.streaming.progress import record_progress
 from tillstream.tables import Namespace
 
-_STATUS_SECONDS = 60
 _REFINING = ("rules", "lateness_seconds", "remember_seconds")
 
 
@@ -59,11 +58,9 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep all layers running until interrupted, printing each stream's status every minute."""
     pipeline = _pipeline(spark, args)
-    with pipeline.start(dict(args.pause)) as streams, suppress(KeyboardInterrupt):
-        while True:
-            streams.raise_failure()
+    with suppress(KeyboardInterrupt):
+        for streams in pipeline.serve(dict(args.pause), args.retries):
             print(json.dumps(streams.status()), flush=True)
-            time.sleep(_STATUS_SECONDS)
             record_progress(pipeline.site.namespace, streams.queries)
 
 
@@ -97,8 +94,8 @@ def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rewrite Silver into few files, arranged by order date."""
-    compact_by_day(_namespace(spark, args), target_file_bytes=args.target_file_bytes)
+    """Rewrite an appended table into few files, arranged by date."""
+    compact_by_day(_namespace(spark, args), args.table, args.by, args.target_file_bytes)
 
 
 def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -190,6 +187,7 @@ def _parser() -> argparse.ArgumentParser:
 
     chain = argparse.ArgumentParser(add_help=False, parents=[site, refining])
     chain.add_argument("--declarative", action="store_true", help="expectations, no quarantine")
+    chain.add_argument("--retries", type=int, default=RETRIES, help="before giving up")
     chain.add_argument("--max-batch-bytes", type=int, help="load a backlog in batches of this size")
     chain.add_argument("--infer-types", action="store_true", default=None, help="a typed Bronze")
     chain.add_argument("--monitors", nargs="+", choices=MONITORS, help="further tables to keep")
@@ -211,7 +209,6 @@ def _parser() -> argparse.ArgumentParser:
     send.add_argument("orders", help="Parquet file or folder with the order fields")
     send.add_argument("--spoiled-share", type=float, default=0, help="make this share invalid")
     run = command("run", _run, chain)
-    run.add_argument("--retries", type=int, default=RETRIES, help="per layer")
     run.add_argument("--timeout", type=float, help="seconds for one attempt at a layer")
     run.add_argument("--drill", nargs="+", default=[], metavar="TABLE", help="fail once on purpose")
     serve = command("serve", _serve, chain)
@@ -224,6 +221,8 @@ def _parser() -> argparse.ArgumentParser:
     table.add_argument("--version", type=int, help="by default the newest")
     command("rebuild", _rebuild, site, refining)
     compact = command("compact", _compact, site)
+    compact.add_argument("--table", default=SILVER)
+    compact.add_argument("--by", default=ORDER_TIME, help="a timestamp; for Bronze, _ingest_ts")
     compact.add_argument("--target-file-bytes", type=int, default=TARGET_FILE_BYTES)
     command("reconcile", _reconcile, site)
     backfill = command("backfill", _backfill, site)

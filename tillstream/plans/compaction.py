@@ -1,4 +1,4 @@
-"""Rewriting the many small files of an appended table into few, one folder per order date."""
+"""Rewriting the many small files of an appended table into few, one folder per day."""
 
 from __future__ import annotations
 
@@ -11,18 +11,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import DAY, utc_day
+from tillstream.operators.dedup import arrival_order
 from tillstream.schemas import SILVER
 from tillstream.tables import Namespace, Version
 
+ORDER_TIME = "order_timestamp"
 TARGET_FILE_BYTES = 256 << 20
 
-_DAY_FOLDER = "_order_date"
-
 
 def compact_by_day(
-    namespace: Namespace, name: str = SILVER, target_file_bytes: int = TARGET_FILE_BYTES
+    namespace: Namespace,
+    name: str = SILVER,
+    by: str = ORDER_TIME,
+    target_file_bytes: int = TARGET_FILE_BYTES,
 ) -> Version:
-    """Rewrite a table so that no file holds two days, and return the version that results.
+    """Rewrite a table so that no file holds two UTC days of ``by``; return the new version.
 
     A day gets as many files as its share of the table calls for, each written by its own task,
     but never more than held it before. Streams that read the table do not see the rows again.
@@ -31,52 +34,53 @@ def compact_by_day(
     before = table.version()
     rows = table.read(before.number)
     # One row per calendar day, which bounds both this list and the broadcast below.
-    days = day_summary(rows).select(F.unix_date("order_date"), "order_count", "files").collect()
+    days = files_per_day(rows, by).select(F.unix_date("day"), "rows", "files").collect()
     if not days:
         return before
 
-    day_numbers, orders, files_before = zip(*days)
-    files_per_order = before.size / sum(orders) / target_file_bytes
-    files = [min(math.ceil(n * files_per_order), most) for n, most in zip(orders, files_before)]
+    day_numbers, counts, files_before = zip(*days)
+    files_per_row = before.size / sum(counts) / target_file_bytes
+    files = [min(math.ceil(n * files_per_row), most) for n, most in zip(counts, files_before)]
     layout = pa.table(
         {
-            "_day": pa.array(day_numbers, pa.int32()),
+            "_day_number": pa.array(day_numbers, pa.int32()),
             "_files": files,
             "_first_file": list(accumulate(files[:-1], initial=0)),
         }
     )
-    same_day = F.unix_date(_DAY_FOLDER).eqNullSafe(F.col("_day"))
-    file_number = F.col("_first_file") + F.pmod(F.xxhash64("order_id"), F.col("_files"))
+    day = _day_folder(by)
+    same_day = F.unix_date(day).eqNullSafe(F.col("_day_number"))
+    lot = F.xxhash64("order_id", *arrival_order(rows))
+    file_number = F.col("_first_file") + F.pmod(lot, F.col("_files"))
     arranged = (
-        rows.withColumn(_DAY_FOLDER, utc_day("order_timestamp"))
+        rows.withColumn(day, utc_day(by))
         .join(F.broadcast(namespace.spark.createDataFrame(layout)), same_day)
         .repartitionById(sum(files), file_number.cast("int"))
         .drop(*layout.column_names)
+        .sortWithinPartitions(day, by)
     )
-    return table.rewrite(before, arranged, partition_by=_DAY_FOLDER)
+    return table.rewrite(before, arranged, partition_by=day)
 
 
-def read_day(namespace: Namespace, day: date, name: str = SILVER) -> DataFrame:
-    """The orders of one UTC day, without opening the compacted files of any other."""
+def read_day(
+    namespace: Namespace, day: date, name: str = SILVER, by: str = ORDER_TIME
+) -> DataFrame:
+    """The rows of one day of a table compacted ``by`` that column; other days' files stay shut."""
     midnight = (day - date(1970, 1, 1)).days * DAY
     start, end = (F.timestamp_seconds(F.lit(second)) for second in (midnight, midnight + DAY))
-    rows = namespace.append_table(name).read_partition(f"{_DAY_FOLDER}={day.isoformat()}")
-    return rows.where((F.col("order_timestamp") >= start) & (F.col("order_timestamp") < end))
+    rows = namespace.append_table(name).read_partition(f"{_day_folder(by)}={day.isoformat()}")
+    return rows.where((F.col(by) >= start) & (F.col(by) < end))
 
 
-def day_summary(stored: DataFrame) -> DataFrame:
-    """Per order date of rows read straight from files: totals, and how many files hold them."""
-    day = utc_day("order_timestamp").alias("order_date")
-    per_file = stored.groupBy(day, "_metadata.file_path").agg(
-        F.count("*").alias("order_count"),
-        F.sum("total_amount").alias("revenue"),
-        F.min("order_timestamp").alias("first_order"),
-        F.max("order_timestamp").alias("last_order"),
-    )
-    return per_file.groupBy("order_date").agg(
-        F.sum("order_count").alias("order_count"),
-        F.sum("revenue").alias("revenue"),
-        F.min("first_order").alias("first_order"),
-        F.max("last_order").alias("last_order"),
-        F.count("*").alias("files"),
+def files_per_day(stored: DataFrame, by: str = ORDER_TIME) -> DataFrame:
+    """For each ``day`` of rows read straight from files: its ``rows``, and how many ``files``."""
+    return (
+        stored.groupBy(utc_day(by).alias("day"), "_metadata.file_path")
+        .count()
+        .groupBy("day")
+        .agg(F.sum("count").alias("rows"), F.count("*").alias("files"))
     )
+
+
+def _day_folder(by: str) -> str:
+    return f"day_of_{by}"

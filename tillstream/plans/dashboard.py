@@ -15,7 +15,7 @@ from tillstream.operators.unions import stacked
 from tillstream.schemas import PRODUCTS, QUARANTINE, REGIONS, REVENUE, SILVER
 from tillstream.tables import Namespace
 
-REFRESHES = "dashboard_refreshes"
+PANELS = "dashboard_panels"
 REFRESH_SECONDS = MINUTE
 
 Instant = datetime | Column
@@ -65,17 +65,17 @@ def refreshes(
     namespace: Namespace,
     every_seconds: float = REFRESH_SECONDS,
     now: Instant | None = None,
-    table: str = REFRESHES,
+    table: str = PANELS,
 ) -> Iterator[DataFrame]:
     """Refresh the dashboard without end, once per step and at most every ``every_seconds``.
 
-    The rows of all panels are appended to ``table`` in one write, so a front end that shows the
-    highest ``refresh_no`` never mixes two refreshes. Each step yields the rows it stored.
+    The rows of all panels replace those in ``table`` in one write, so a front end that polls it
+    never mixes two refreshes. Each step yields the rows it stored.
     """
-    history = namespace.append_table(table, "What the dashboard showed at each refresh.")
+    stored = namespace.append_table(table, "What the dashboard shows since its last refresh.")
     while True:
         due = time.monotonic() + every_seconds
-        head = history.head()
+        head = stored.head()
         stamp = (
             F.lit(head.number + 1 if head else 0).cast("long").alias("refresh_no"),
             F.current_timestamp().alias("refreshed_at"),
@@ -84,5 +84,5 @@ def refreshes(
             rows.select(*stamp, F.lit(name).alias("panel"), "*")
             for name, rows in panels(namespace, now).items()
         )
-        yield history.rows_added_by(history.write(shown))
+        yield stored.read(stored.overwrite(shown).number)
         time.sleep(max(due - time.monotonic(), 0))

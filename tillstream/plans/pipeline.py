@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+import time
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 
@@ -11,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.folders import Folder
+from tillstream.functions.times import MINUTE
 from tillstream.schemas import DECLARED_TYPES
 from tillstream.streaming.bronze import create_bronze
 from tillstream.streaming.runner import StreamOptions, Streams, finish
@@ -112,8 +114,44 @@ class Pipeline:
                 interval = intervals.get(layer.name, layer.interval)
                 streams.queries += self._start(layer, self.site.stream_options(interval=interval))
             on_error.pop_all()
+        _log.info("started: %s", streams.status())
         return streams
 
+    def serve(
+        self,
+        intervals: Mapping[str, str] | None = None,
+        retries: int = RETRIES,
+        check_seconds: float = MINUTE,
+    ) -> Iterator[Streams]:
+        """Keep all layers running, and yield their streams after every check that they pass.
+
+        They are restarted when a table has gained columns, which a running stream would leave
+        out, and when one has failed, unless that has happened ``retries`` times in a row.
+        """
+        retries_left = retries
+        while True:
+            columns = self._columns()
+            try:
+                with self.start(intervals) as streams:
+                    while True:
+                        time.sleep(check_seconds)
+                        streams.raise_failure()
+                        if all(query.lastProgress for query in streams.queries):
+                            retries_left = retries
+                        yield streams
+                        if self._columns() != columns:
+                            break
+            except StreamingQueryException:
+                if not retries_left:
+                    raise
+                _log.warning("a stream failed; retries left: %d", retries_left)
+                retries_left -= 1
+
+    def _columns(self) -> dict[str, list[str]]:
+        """The columns of the tables that streams can read."""
+        tables = self.site.namespace.tables()
+        return {table.name: table.version().schema.names for table in tables if not table.keys}
+
     def _start(self, layer: Layer, options: StreamOptions) -> list[StreamingQuery]:
         """Start all streams of a layer, or none."""
         if layer.prepare:

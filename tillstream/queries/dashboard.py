@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstream.operators.quality import rejected_rows, type_orders
 from tillstream.operators.spans import time_span
 from tillstream.operators.totals import product_totals, region_totals, revenue_by_category
+from tillstream.operators.unions import stacked
 from tillstream.plans import dashboard
 from tillstream.plans.medallion import medallion
 from tillstream.queries.pipelines import WITHOUT_PAUSES
@@ -70,10 +71,11 @@ def dashboard_live_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     with sandbox(spark, data_dir) as box:
         _, last_landing = time_span(box.recorded(ORDER_FILES), "landed_at")
         refreshes = dashboard.refreshes(box.namespace, every_seconds=0, now=last_landing)
+        shown = []
         with medallion(box.site).start(WITHOUT_PAUSES) as streams:
             for _ in box.in_batches(ORDER_FILES):
                 streams.queries[0].processAllAvailable()
-                next(refreshes)
+                shown.append(next(refreshes))
             streams.catch_up()
-            next(refreshes)
-        return box.namespace.read(dashboard.REFRESHES).drop("refreshed_at")
+            shown.append(next(refreshes))
+        return stacked(shown).drop("refreshed_at")

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.operators.unions import stacked
-from tillstream.plans.compaction import compact_by_day, day_summary
+from tillstream.plans.compaction import compact_by_day, files_per_day
 from tillstream.queries.recorded import CLEAN_ORDERS, ORDER_REVISIONS, feed, sandbox
+from tillstream.reports.sales import daily_totals
 from tillstream.schemas import SILVER
 from tillstream.streaming import revisions
 from tillstream.streaming.revisions import REVISIONS
@@ -77,11 +78,13 @@ def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
         arrivals = box.namespace.stream(CLEAN_ORDERS)
         silver = box.namespace.append_table(SILVER)
         silver.create(arrivals.schema)
-        feed(days, start_stream(arrivals, silver, box.standing))
+        feed(days, start_stream(arrivals, silver, box.standing, silver.write))
 
-        before = day_summary(silver.read()).select("order_date", "files")
+        before = files_per_day(silver.read()).select("day", "files")
         compact_by_day(box.namespace)
-        after = day_summary(silver.read())
-        return after.join(before.withColumnRenamed("files", "files_before"), "order_date").select(
-            *after.drop("files").columns, "files_before", F.col("files").alias("files_after")
+        after = files_per_day(silver.read()).select("day", "files")
+        return (
+            daily_totals(silver.read())
+            .join(before.toDF("order_date", "files_before"), "order_date")
+            .join(after.toDF("order_date", "files_after"), "order_date")
         )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.times import DAY, HOUR, MINUTE, period_start, plus_seconds
+from tillstream.functions.times import DAY, HOUR, MINUTE, period_start, plus_seconds, utc_day
 from tillstream.operators.joins import join_on_keys, with_group_totals
 from tillstream.operators.ranking import best_sellers_first, top_per_group
 from tillstream.operators.totals import WINDOW_SECONDS, product_totals
@@ -74,6 +74,16 @@ def rate_spikes(windows: DataFrame, factor: int = 3, min_orders: int = 3) -> Dat
     )
 
 
+def daily_totals(orders: DataFrame) -> DataFrame:
+    """Orders and revenue of each UTC day, with the times of its first and last order."""
+    return orders.groupBy(utc_day("order_timestamp").alias("order_date")).agg(
+        F.count("*").alias("order_count"),
+        F.sum("total_amount").alias("revenue"),
+        F.min("order_timestamp").alias("first_order"),
+        F.max("order_timestamp").alias("last_order"),
+    )
+
+
 def regional_best_sellers(orders: DataFrame, places: int = 10) -> DataFrame:
     """Each region's best products, with their share of the region's revenue."""
     products = product_totals(orders, within=["region"])

@@ -59,21 +59,28 @@ def land_files(files: DataFrame, landing: Folder, max_loose_files: int = MAX_LOO
     """Write files into a landing folder one by one, as the order system does.
 
     Executors write them, each under a hidden name first, and leave alone any that exists. Files
-    whose names not every file system takes are landed packed, and so are all files if there are
-    more than ``max_loose_files``.
+    whose names not every file system takes are landed packed. So are all files if there are more
+    than ``max_loose_files``, or if the folder is on a file system that Arrow does not know.
     """
-    if files.count() > max_loose_files:
+    scheme, authority, directory = re.fullmatch(r"(\w+):(?://([^/]*))?(/.*)", landing.uri).groups()
+    root = f"{'s3' if scheme == 's3a' else scheme}://{authority or ''}/"
+    if not _arrow_can_open(root) or files.count() > max_loose_files:
         pack_files(files, landing)
         return
     portable = F.col("file_name").rlike(_PORTABLE_FILE_NAME)
     pack_files(files.where(~portable), landing)
-    _write_loose(files.where(portable).select("file_name", "body"), landing)
+    _write_loose(files.where(portable).select("file_name", "body"), root, directory)
 
 
-def _write_loose(files: DataFrame, landing: Folder) -> None:
-    scheme, authority, directory = re.fullmatch(r"(\w+):(?://([^/]*))?(/.*)", landing.uri).groups()
-    root = f"{'s3' if scheme == 's3a' else scheme}://{authority or ''}/"
+def _arrow_can_open(root: str) -> bool:
+    try:
+        FileSystem.from_uri(root)
+    except (pa.ArrowException, OSError):
+        return False
+    return True
+
 
+def _write_loose(files: DataFrame, root: str, directory: str) -> None:
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = FileSystem.from_uri(root)
         folder = base.rstrip("/") + directory

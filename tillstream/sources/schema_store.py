@@ -22,7 +22,8 @@ RESERVED_COLUMNS = (
     "_rescued",
     "_corrupt_line",
     "_reject_reasons",
-    "_order_date",
+    "day_of_order_timestamp",
+    "day_of__ingest_ts",
     "_metadata",
 )
 

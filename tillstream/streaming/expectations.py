@@ -12,7 +12,7 @@ from tillstream.operators.dedup import FirstArrivals, arrival_order
 from tillstream.operators.quality import Rules, expectation_counts, valid_rows
 from tillstream.operators.unions import with_blank_rows
 from tillstream.session import cached
-from tillstream.streaming.runner import LARGE_STATE, StreamOptions, start_stream
+from tillstream.streaming.runner import LARGE_STATE, StreamOptions, start_stream, with_batch_id
 from tillstream.tables import BatchTag, Namespace, Table
 
 _COUNTS = ("passed_rows", "failed_rows", "dropped_rows")
@@ -53,12 +53,12 @@ def start_checked(
         # Counted by a query, not by observed metrics, which count a retried stage twice.
         with cached(checked):
             counts = expectation_counts(checked, expectations)
-            log.write(counts.withColumn("batch_id", F.lit(tag.batch_id).cast("long")), tag)
+            log.write(with_batch_id(counts, tag.batch_id), tag)
             target.write(valid_rows(checked, expectations), tag)
 
     if arrivals:
         return start_stream(arrivals.track(rows), target, options, store, settings=LARGE_STATE)
-    return start_stream(rows, target, options, store)
+    return start_stream(rows, target, options, store if expectations else None)
 
 
 def expectation_totals(log: DataFrame, names: Iterable[str]) -> DataFrame:

@@ -28,7 +28,13 @@ from tillstream.schemas import (
     SILVER,
     TABLE_COMMENTS,
 )
-from tillstream.streaming.runner import LARGE_STATE, StreamOptions, start_stream
+from tillstream.streaming.runner import (
+    LARGE_STATE,
+    StreamOptions,
+    in_even_files,
+    start_stream,
+    with_batch_id,
+)
 from tillstream.tables import BatchTag, Namespace, empty_frame
 
 CLOSED_WINDOWS = "revenue_closed_windows"
@@ -129,10 +135,10 @@ def start_product_updates(
     loaded_on = utc_day(F.max("_ingest_ts")).alias("batch_day")
     totals = product_totals(namespace.stream(source), also=[loaded_on])
     log = namespace.append_table(target, "New product totals after each batch that changed them.")
-    log.create(totals.withColumn("batch_id", F.lit(0).cast("long")).schema)
+    log.create(with_batch_id(totals, 0).schema)
 
     def store(batch: DataFrame, tag: BatchTag) -> None:
-        log.write(batch.withColumn("batch_id", F.lit(tag.batch_id).cast("long")), tag)
+        log.write(with_batch_id(in_even_files(batch), tag.batch_id), tag)
 
     options = options.following(namespace, source)
     return start_stream(totals, log, options, store, settings=LARGE_STATE)

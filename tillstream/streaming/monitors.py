@@ -24,7 +24,7 @@ from tillstream.operators.totals import WINDOW_SECONDS, product_totals
 from tillstream.operators.unions import with_blank_rows
 from tillstream.schemas import BRONZE, PRODUCT_KEYS, SILVER
 from tillstream.session import cached
-from tillstream.streaming.runner import LARGE_STATE, StreamOptions, start_stream
+from tillstream.streaming.runner import LARGE_STATE, StreamOptions, in_even_files, start_stream
 from tillstream.tables import BatchTag, Namespace, empty_frame
 
 TRAILING_ORDERS = "orders_trailing_5min"
@@ -112,10 +112,10 @@ def start_hourly_top_products(
         return best.select("hour_start", "place", *updates.columns[1:])
 
     def store(batch: DataFrame, tag: BatchTag) -> None:
-        with cached(batch):
-            totals.write(batch, tag)
-            touched = F.col("hour_start").between(*time_span(batch, "hour_start"))
-            ranking.write(ranked(totals.lookup(batch.select("hour_start"), touched)), tag)
+        with cached(in_even_files(batch)) as changed:
+            totals.write(changed, tag)
+            touched = F.col("hour_start").between(*time_span(changed, "hour_start"))
+            ranking.write(ranked(totals.lookup(changed.select("hour_start"), touched)), tag)
 
     ranking.create(ranked(totals.read()).schema)
     options = options.following(namespace, source)

@@ -14,7 +14,7 @@ from tillstream.operators.dedup import last_per_key
 from tillstream.operators.joins import join_on_keys
 from tillstream.schemas import REGION_KEYS, SILVER
 from tillstream.session import cached
-from tillstream.streaming.runner import StreamOptions, start_stream
+from tillstream.streaming.runner import StreamOptions, start_stream, with_batch_id
 from tillstream.tables import DELETED, BatchTag, KeyedTable, Namespace
 
 REVISIONS = "order_revisions"
@@ -68,7 +68,7 @@ def start_upsert(
         if log:
             stored = table.read() if table.head() else changes.limit(0)
             report = _merge_report(stored, batch, keys, newest_by)
-            log.write(report.withColumn("batch_id", F.lit(tag.batch_id).cast("long")), tag)
+            log.write(with_batch_id(report, tag.batch_id), tag)
         table.write(changes, tag)
 
     rows = namespace.stream(source)

@@ -10,9 +10,11 @@ from dataclasses import dataclass, replace
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.folders import Folder
+from tillstream.functions.names import quoted
 from tillstream.session import SHUFFLE_PARTITIONS, overridden, tuned
 from tillstream.tables import BatchTag, Namespace, Table
 
@@ -37,6 +39,8 @@ _PROMPT_WATERMARK = {
 # A stateful stream turns this off, but what is done with its finished batches holds no state.
 _ADAPTIVE = {"spark.sql.adaptive.enabled": "true"}
 
+_EXACT_TYPES = ("string", "int", "bigint", "date", "timestamp")
+
 # A stream copies the session's settings as it starts, so two must not start at the same moment.
 _starting = threading.Lock()
 
@@ -86,8 +90,7 @@ def start_stream(
             if store:
                 store(batch, tag)
             else:
-                # Files are then as many as the batch's size calls for, not one per state partition.
-                target.write(batch.hint("rebalance"), tag)
+                target.write(in_even_files(batch), tag)
         if options.after_write:
             options.after_write(target, tag)
 
@@ -152,6 +155,18 @@ def finish(*queries: StreamingQuery, timeout_seconds: float | None = None) -> St
     return streams
 
 
+def in_even_files(batch: DataFrame) -> DataFrame:
+    """``batch`` in as many partitions as its size calls for, not one per state partition."""
+    # A sum that is recomputed after a lost executor may differ in its last bit. Its row must not
+    # change partition because of that, as it could if rows were dealt out in turn.
+    exact = [name for name, kind in batch.dtypes if kind in _EXACT_TYPES]
+    return batch.hint("rebalance", *map(quoted, exact))
+
+
+def with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+
+
 def _is_working(query: StreamingQuery) -> bool:
     status = query.status
     return query.isActive and status["isTriggerActive"] and status["isDataAvailable"]

@@ -47,14 +47,18 @@ class AppendTable(Table):
         """Store the ``rows`` of the newest ``version`` anew, in a folder per ``partition_by``."""
         return self._commit(rows, version, version.schema, None, COMPACTED, partition_by)
 
+    def overwrite(self, rows: DataFrame) -> Version:
+        """Replace all rows of a table that no stream reads."""
+        return self._commit(rows, self.head(), rows.schema, kind=COMPACTED)
+
     def read_partition(self, partition: str) -> DataFrame:
-        """One ``column=value`` folder of the last rewrite, plus all rows appended since."""
+        """The table without the other ``column=value`` folders, if it was rewritten into such."""
         version = self.version()
         paths = self._paths(version)
         rewritten = self.location / f"{version.generation}/{version.first:010d}.{COMPACTED}"
-        if rewritten.exists():
-            wanted = rewritten / partition
-            paths[:1] = [wanted.uri] if wanted.exists() else []
+        folders = rewritten.children()
+        if {name.partition("=")[0] for name in folders} == {partition.partition("=")[0]}:
+            paths[:1] = [f"{rewritten}/{partition}"] if partition in folders else []
         return self._scan(paths, version.schema)
 
     def superseded_folders(self) -> list[str]:

@@ -116,7 +116,8 @@ class KeyedTable(Table):
                     SELECT *, row_number() OVER (
                         PARTITION BY {", ".join(map(quoted, self.keys))} ORDER BY {_VERSION} DESC
                     ) AS _age
-                    FROM parquet.{quoted(f"{self.location}/{version.generation}/*")}
+                    FROM parquet.{quoted(f"{self.location}/{version.generation}")}
+                    WITH (recursiveFileLookup = true)
                 )
                 WHERE _age = 1 AND {DELETED} IS NOT TRUE
             """

@@ -28,6 +28,7 @@ class Namespace:
         # The database gets an empty folder of its own, so that dropping it deletes no table files.
         self._home = self.location / "_catalog"
         self._tables: dict[tuple[str, tuple[str, ...]], Table] = {}
+        self._file_patterns: dict[str, str] = {}
 
     def create(self, comment: str = DEFAULT_COMMENT) -> Namespace:
         """Create the database if absent, and list in it the tables already stored at its location.
@@ -78,12 +79,12 @@ class Namespace:
     def attach(self, name: str, path: object, schema: StructType | None = None) -> None:
         """Give a name to a Parquet file or folder that something else writes."""
         data = Folder(self.spark, path)
-        # A stream cannot follow a lone file, but it can follow a pattern that matches one.
-        parent = data.uri.rpartition("/")[0]
-        uri = f"{parent}/{{{data.name}}}" if data.is_file() else data.uri
         self.spark.catalog.createTable(
-            self.qualified(name), uri, "parquet", schema, recursiveFileLookup="true"
+            self.qualified(name), data.uri, "parquet", schema, recursiveFileLookup="true"
         )
+        if data.is_file():
+            # A stream cannot follow a lone file, but it can follow a pattern that matches one.
+            self._file_patterns[name] = f"{data.uri.removesuffix(data.name)}{{{data.name}}}"
 
     def read(self, name: str) -> DataFrame:
         """The content of a stored or attached table as it is now, whatever is written later."""
@@ -96,11 +97,14 @@ class Namespace:
     def stream(self, name: str) -> DataFrame:
         """An append-only or attached table as a stream."""
         table = self.stored_table(name)
-        if table is None:
-            return self.spark.readStream.options(**ANY_FILE_AGE).table(self.qualified(name))
-        if table.keys:
+        if table and table.keys:
             raise ValueError(f"{name} is upserted, so it cannot be read as a stream")
-        return table.stream()
+        if table:
+            return table.stream()
+        reader = self.spark.readStream.options(**ANY_FILE_AGE)
+        if pattern := self._file_patterns.get(name):
+            return reader.schema(self.spark.table(self.qualified(name)).schema).parquet(pattern)
+        return reader.table(self.qualified(name))
 
     def edition(self, *names: str) -> int:
         """The highest edition among these tables; every rebuild raises it."""
