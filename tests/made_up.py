@@ -105,9 +105,9 @@ _LATER_VALUES = {
 class _History:
     """Draws rows from tiny domains, so that ties, boundaries and hot keys are common."""
 
-    def __init__(self, rows: int):
+    def __init__(self, rows: int, seed: int):
         self.rows = rows
-        self.random = random.Random(7)
+        self.random = random.Random(seed)
 
     def pick(self, usual: object, others: list, share: float = 0.3) -> object:
         return self.random.choice(others) if self.random.random() < share else usual
@@ -190,9 +190,9 @@ class _History:
         return files
 
 
-def write_history(folder: Path, rows: int) -> str:
+def write_history(folder: Path, rows: int, seed: int = 7) -> str:
     """Write the four recorded tables, of about ``rows`` awkward rows each."""
-    history = _History(rows)
+    history = _History(rows, seed)
     tables = {
         "order_files": (history.order_files(), FILES),
         "raw_orders": (history.raw_orders(), RAW),

@@ -39,6 +39,8 @@ def test_a_site_is_fed_run_mended_and_rebuilt(spark, tmp_path, tillstream):
     assert "false" not in tillstream("reconcile")
 
     (tmp_path / "rules.json").write_text(json.dumps({"region": "region IS NOT NULL"}))
+    preview = tillstream("rebuild", "--preview", "--rules", tmp_path / "rules.json")
+    assert "|lost|region|1|10.0|NULL|" in preview
     tillstream("rebuild", "--rules", tmp_path / "rules.json")
     assert "[region]" in tillstream("table", QUARANTINE)
     assert f"{SILVER}/0000-" in tillstream("superseded")

@@ -13,7 +13,7 @@ from tillstream.operators.components import least_connected
 from tillstream.operators.dedup import arrival_order, first_per_key, last_per_key
 from tillstream.operators.joins import with_group_totals
 from tillstream.operators.quality import rejected_rows, type_orders, valid_rows
-from tillstream.operators.ranking import numbered
+from tillstream.operators.ranking import numbered, with_previous
 from tillstream.operators.sketches import FREQUENT_VALUES_SCHEMA, add_to_frequent_values
 from tillstream.session import SHUFFLE_PARTITIONS, materialize, overridden
 from tillstream.tables import empty_frame
@@ -63,6 +63,15 @@ def test_rows_are_numbered_across_the_tasks_that_share_a_group(spark, skewed, sk
     ]
 
 
+def test_rows_find_their_predecessor_in_another_task(spark, skewed, skewed_keys):
+    with overridden(spark, MANY_TASKS):
+        found = rows(with_previous(skewed, ["key"], ["id"]), "id", "previous.id")
+    assert found == [
+        (position, max((n for n in range(position) if skewed_keys[n] == key), default=None))
+        for position, key in enumerate(skewed_keys)
+    ]
+
+
 def roots_by_relabelling(edges):
     root = {node: node for edge in edges for node in edge}
     for edge in edges:

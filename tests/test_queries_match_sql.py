@@ -48,6 +48,7 @@ STATEMENTS = {
     quality.quarantine_resolution: quality_sql.RESOLUTIONS,
     quality.conflicting_copies: quality_sql.COPY_CONFLICTS,
     quality.variant_disagreements: quality_sql.VARIANT_DIFFERENCES,
+    quality.rule_change_impact: quality_sql.STRICTER_RULE_EFFECTS,
     quality.amount_mismatch_check: quality_sql.AMOUNT_PROBLEMS,
     gold.gold_revenue_by_category_5min: gold_sql.REVENUE_WINDOWS,
     gold.gold_orders_by_region: gold_sql.REGION_TOTALS,
@@ -70,6 +71,7 @@ STATEMENTS = {
     dashboard.dashboard_orders_last_5_min: dashboard_sql.RECENT_ORDER_COUNT,
     dashboard.dashboard_quarantined_records: dashboard_sql.QUARANTINED_ROW_COUNT,
     revisions.orders_keyed_upsert: revisions_sql.UPSERTED_ORDERS,
+    revisions.orders_set_back: revisions_sql.OUTDATED_ORDERS,
     revisions.orders_time_travel: revisions_sql.STATUS_TOTALS_BY_DAY,
     revisions.upsert_into_new_table: revisions_sql.MERGE_LOG,
     revisions.stream_gold_with_revisions: revisions_sql.REVISED_REGION_TOTALS,

@@ -21,7 +21,8 @@ from tillstream.plans.drill import FailOnce
 from tillstream.plans.medallion import MONITORS, medallion, rebuild
 from tillstream.plans.pipeline import RETRIES, Pipeline, Site
 from tillstream.queries.index import all_queries
-from tillstream.schemas import SILVER
+from tillstream.reports.quality import rule_change_effects
+from tillstream.schemas import BRONZE, SILVER
 from tillstream.session import build_session
 from tillstream.sources.order_feed import as_landing_files
 from tillstream.sources.replay import land_files
@@ -90,7 +91,10 @@ def _table(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace Silver, the quarantine and Gold from the whole of Bronze."""
-    rebuild(_site(spark, args), **_given(args, *_REFINING))
+    if args.preview:
+        _show(rule_change_effects(_namespace(spark, args).read(BRONZE), args.rules or ORDER_RULES))
+    else:
+        rebuild(_site(spark, args), **_given(args, *_REFINING))
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -219,7 +223,8 @@ def _parser() -> argparse.ArgumentParser:
     table = command("table", _table, site)
     table.add_argument("name")
     table.add_argument("--version", type=int, help="by default the newest")
-    command("rebuild", _rebuild, site, refining)
+    anew = command("rebuild", _rebuild, site, refining)
+    anew.add_argument("--preview", action="store_true", help="only compare with the default rules")
     compact = command("compact", _compact, site)
     compact.add_argument("--table", default=SILVER)
     compact.add_argument("--by", default=ORDER_TIME, help="a timestamp; for Bronze, _ingest_ts")

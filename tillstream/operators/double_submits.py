@@ -1,32 +1,24 @@
 """Orders that repeat another order under a new id, as after a second click on "buy"."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import MINUTE, period_number, seconds_between
+from tillstream.operators.ranking import with_previous
 
 ALIKE = ("customer_name", "product_name", "quantity", "total_amount")
 DOUBLE_SUBMIT_INPUT = ("order_id", "order_timestamp", *ALIKE)
+DOUBLE_SUBMIT_SCHEMA = (
+    "order_id string, previous_order_id string, customer_name string, gap_seconds double"
+)
 REPEAT_SECONDS = 10 * MINUTE
 
 
 def double_submits(orders: DataFrame, within_seconds: int = REPEAT_SECONDS) -> DataFrame:
-    """Each order whose direct predecessor among alike orders is at most ``within_seconds`` older.
-
-    Alike orders are first chained within each second. Only the head of every second then looks
-    further back, so a best seller bought by the guest account is never sorted in one task.
-    """
-    order = F.struct("order_timestamp", "order_id")
-    second = Window.partitionBy(*ALIKE, "second").orderBy("order_timestamp", "order_id")
-    whole_second = second.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    chained = orders.select(
-        *DOUBLE_SUBMIT_INPUT, F.unix_seconds("order_timestamp").alias("second")
-    ).withColumns({"previous": F.lag(order).over(second), "tail": F.last(order).over(whole_second)})
-
-    # Rows that have their predecessor get a partition each; the heads of alike orders share one.
-    settled = F.when(F.col("previous").isNotNull(), F.col("order_id"))
-    heads = Window.partitionBy(*ALIKE, settled).orderBy("second")
-    linked = chained.withColumn("previous", F.coalesce("previous", F.lag("tail").over(heads)))
+    """Each order whose direct predecessor among alike ones is at most ``within_seconds`` older."""
+    linked = with_previous(
+        orders.select(*DOUBLE_SUBMIT_INPUT), ALIKE, ["order_timestamp", "order_id"]
+    )
     return linked.select(
         "order_id",
         F.col("previous.order_id").alias("previous_order_id"),

@@ -30,18 +30,24 @@ def top_per_group(
     return rows.withColumn("place", place).where(F.col("place") <= size)
 
 
-def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add each row's ``place`` in its group, from 0, and the group's ``leader``.
+def in_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``_slice``, which cuts the sorted rows into stretches of about equal length.
 
-    ``leader`` is a struct of the first row's ``order`` columns. Rows are cut into sorted slices
-    of equal size, so a huge group spans many tasks; each slice numbers its own rows, starting
-    from the count of the group's rows in the slices before it.
+    A window over a group and its slice never holds more than a task's share of the rows.
     """
-    # Range bounds are sampled, so the slices are stored: both uses below must see the same ones.
+    # Range bounds are sampled, so the slices are stored: every use must see the same ones.
     with cached(rows):
-        ranged = rows.repartitionByRange(*keys, *order)
-        sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+        ranged = rows.repartitionByRange(*order)
+        return materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+
+
+def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add each row's ``place`` in its group, from 0, and the group's ``leader``.
 
+    ``leader`` is a struct of the first row's ``order`` columns. Each slice numbers its own rows,
+    starting from the count of the group's rows in the slices before it.
+    """
+    sliced = in_slices(rows, [*keys, *order])
     so_far = Window.partitionBy(*keys).orderBy("_slice")
     slices = (
         sliced.groupBy(*keys, "_slice")
@@ -61,6 +67,25 @@ def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
     )
 
 
+def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``previous``: the ``order`` columns, which must be unique, of the group's row before.
+
+    Rows are chained within each slice. Only the head of a slice then looks further back.
+    """
+    position = F.struct(*order)
+    in_slice = Window.partitionBy(*keys, "_slice")
+    chained = in_slices(rows, [*keys, *order]).withColumns(
+        {
+            "previous": F.lag(position).over(in_slice.orderBy(*order)),
+            "_tail": F.max(position).over(in_slice),
+        }
+    )
+    # Rows that have their predecessor get a partition each; the heads of a group share one.
+    heads = Window.partitionBy(*keys, "previous").orderBy("_slice")
+    linked = chained.withColumn("previous", F.coalesce("previous", F.lag("_tail").over(heads)))
+    return linked.drop("_slice", "_tail")
+
+
 def max_of_earlier_slots(slots: DataFrame, slot: str, value: str, name: str) -> DataFrame:
     """Add as ``name`` the greatest ``value`` of all earlier rows; ``slot`` is a unique timestamp.
 

@@ -29,7 +29,7 @@ def medallion_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def declarative_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same through the declared datasets, whose Silver has expectations and no quarantine."""
+    """Take all landed files through the declared datasets; return the three Gold tables as one."""
     with sandbox(spark, data_dir) as box:
         box.land_backlog()
         declarative(box.site).run_once()

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.operators.quality import ORDER_RULES
 from tillstream.queries.recorded import CLEAN_ORDERS, RAW_ORDERS, recorded
 from tillstream.reports import quality
 
@@ -41,6 +42,16 @@ def variant_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.variant_differences(recorded(spark, data_dir, RAW_ORDERS))
 
 
+def rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What Silver would lose if it also demanded the amount, category and region that Gold uses."""
+    proposed = ORDER_RULES | {
+        "total_amount": "total_amount > 0",
+        "category": "category IS NOT NULL",
+        "region": "region IS NOT NULL",
+    }
+    return quality.rule_change_effects(recorded(spark, data_dir, RAW_ORDERS), proposed)
+
+
 def amount_mismatch_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted orders whose missing or wrong amounts distort Gold revenue."""
     return quality.amount_problems(recorded(spark, data_dir, CLEAN_ORDERS))

@@ -4,6 +4,7 @@ from tillstream.queries.common_sql import (
     BROKEN_RULES,
     EXPECTED,
     FIELDS,
+    IS_FIRST_COPY,
     TYPED_RAW_ORDERS,
     TYPED_VALUES,
     VALID,
@@ -103,3 +104,20 @@ SELECT ingest_no, reasons, count(*) OVER (PARTITION BY reasons) AS group_rows, o
        _source_file
 FROM (SELECT *, array_to_string({BROKEN_RULES}, ',') AS reasons FROM typed WHERE NOT {VALID})
 """
+
+STRICTER_RULE_EFFECTS = f"""
+WITH {TYPED_RAW_ORDERS},
+judged AS (
+    SELECT *, concat_ws(
+        ',', if(total_amount > 0, NULL, 'total_amount'), if(category IS NULL, 'category', NULL),
+        if(region IS NULL, 'region', NULL)
+    ) AS reasons
+    FROM typed WHERE {VALID}
+),
+present AS (SELECT * FROM judged QUALIFY {IS_FIRST_COPY}),
+rebuilt AS (SELECT * FROM judged WHERE reasons = '' QUALIFY {IS_FIRST_COPY})
+SELECT if(rebuilt.ingest_no IS NULL, 'lost', 'other_copy') AS change, present.reasons,
+       count(*) AS orders, sum(present.total_amount) AS revenue_now,
+       sum(rebuilt.total_amount) AS revenue_after
+FROM present LEFT JOIN rebuilt USING (order_id) WHERE present.reasons <> '' GROUP BY ALL
+"""

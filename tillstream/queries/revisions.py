@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tillstream.operators.unions import stacked
 from tillstream.plans.compaction import compact_by_day, files_per_day
-from tillstream.queries.recorded import CLEAN_ORDERS, ORDER_REVISIONS, feed, sandbox
+from tillstream.queries.recorded import CLEAN_ORDERS, ORDER_REVISIONS, feed, recorded, sandbox
+from tillstream.reports.quality import outdated_orders
 from tillstream.reports.sales import daily_totals
 from tillstream.schemas import SILVER
 from tillstream.streaming import revisions
@@ -26,8 +27,14 @@ def orders_keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         return orders.read()
 
 
+def orders_set_back(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that daily upserts leave on an older revision, because that one arrived last."""
+    current = orders_keyed_upsert(spark, data_dir)
+    return outdated_orders(current, recorded(spark, data_dir, ORDER_REVISIONS))
+
+
 def orders_time_travel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """After those upserts, look back: orders and revenue by status as each day left them."""
+    """After daily upserts, look back: orders and revenue by status as each day left them."""
     with sandbox(spark, data_dir) as box:
         box.attach(CLEAN_ORDERS, SILVER)
         orders = revisions.seed_orders(box.namespace)

@@ -65,3 +65,10 @@ SELECT order_timestamp::DATE AS order_date, count(*) AS order_count, sum(total_a
        min(order_timestamp) AS first_order, max(order_timestamp) AS last_order
 FROM clean_orders GROUP BY order_date
 """
+
+OUTDATED_ORDERS = f"""
+WITH {_ALL_VERSIONS}
+SELECT order_id, first(revision_no ORDER BY {_LAST_MERGED_FIRST}) AS stored_revision_no,
+       max(revision_no) AS newest_revision_no
+FROM versions GROUP BY order_id HAVING stored_revision_no < newest_revision_no
+"""

@@ -53,7 +53,7 @@ def declarative_silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def declarative_expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows passed and failed each expectation while that Silver was built."""
+    """How many rows passed and failed each expectation while declarative Silver was built."""
     with sandbox(spark, data_dir) as box:
         _check_first_copies(box)
         log = box.namespace.read(expectations_table(SILVER))

@@ -16,6 +16,8 @@ from tillstream.operators.joins import with_group_totals
 from tillstream.operators.quality import (
     FIELD_READERS,
     ORDER_EXPECTATIONS,
+    ORDER_RULES,
+    Rules,
     broken_rules,
     meets,
     type_orders,
@@ -188,6 +190,47 @@ def variant_differences(bronze: DataFrame) -> DataFrame:
     return kept.where(~checked.eqNullSafe(declared)).withColumn("kind", kind)
 
 
+def rule_change_effects(
+    bronze: DataFrame, proposed: Rules, current: Rules = ORDER_RULES
+) -> DataFrame:
+    """What a rebuild under the ``proposed`` rules would do to Silver's orders and revenue.
+
+    An order is ``lost``, ``gained``, or kept in an ``other_copy``. ``reasons`` names the proposed
+    rules that its present copy breaks.
+    """
+    rows = type_orders(_numbered(bronze)).withColumns(
+        {
+            "now": F.when(meets(current), F.col("ingest_no")),
+            "after": F.when(meets(proposed), F.col("ingest_no")),
+        }
+    )
+    orders = rows.groupBy("order_id").agg(
+        F.min("now").alias("now"),
+        F.min("after").alias("after"),
+        F.min_by(_reasons(proposed), "now").alias("reasons"),
+        F.min_by("total_amount", "now").alias("amount_now"),
+        F.min_by("total_amount", "after").alias("amount_after"),
+    )
+    now, after = F.col("now"), F.col("after")
+    change = F.when(after.isNull(), "lost").when(now.isNull(), "gained").otherwise("other_copy")
+    return (
+        orders.where(~now.eqNullSafe(after))
+        .groupBy(change.alias("change"), "reasons")
+        .agg(
+            F.count("*").alias("orders"),
+            F.sum("amount_now").alias("revenue_now"),
+            F.sum("amount_after").alias("revenue_after"),
+        )
+    )
+
+
+def outdated_orders(current: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The upserted orders that a late revision has set back from their newest version."""
+    newest = revisions.groupBy("order_id").agg(F.max("revision_no").alias("newest_revision_no"))
+    stored = current.select("order_id", F.col("revision_no").alias("stored_revision_no"))
+    return stored.join(newest, "order_id").where("stored_revision_no < newest_revision_no")
+
+
 def amount_problems(orders: DataFrame) -> DataFrame:
     """The accepted orders whose amounts are missing, or do not follow from their quantity."""
     total, expected = F.col("total_amount"), F.col("quantity") * F.col("unit_price")
@@ -213,5 +256,5 @@ def _numbered(bronze: DataFrame) -> DataFrame:
     return bronze if order == ("ingest_no",) else bronze.withColumn("ingest_no", F.struct(*order))
 
 
-def _reasons() -> Column:
-    return F.concat_ws(",", broken_rules()).alias("reasons")
+def _reasons(rules: Rules = ORDER_RULES) -> Column:
+    return F.concat_ws(",", broken_rules(rules)).alias("reasons")

@@ -51,6 +51,9 @@ def recommended_settings(spark: SparkSession) -> dict[str, str]:
     settings = {
         # Unlike the legacy INT96 encoding, this has min/max statistics, so time filters skip files.
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        # As fast as the default, snappy, for files that are a third smaller.
+        "spark.sql.parquet.compression.codec": "zstd",
+        "parquet.compression.codec.zstd.level": "1",
         # Spark otherwise starts one listing task per landed file.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * cores),
         # An isolated stream gets its own class loader and recompiles all generated code.

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.operators.double_submits import (
     DOUBLE_SUBMIT_INPUT,
+    DOUBLE_SUBMIT_SCHEMA,
     REPEAT_SECONDS,
     alike_and_near,
     double_submits,
@@ -71,7 +72,7 @@ def start_double_submits(
     """
     orders = namespace.stream(source).select(*DOUBLE_SUBMIT_INPUT)
     table = namespace.keyed_table(target, ["order_id"], "Orders that look submitted twice.")
-    table.create(double_submits(orders).schema)
+    table.create(DOUBLE_SUBMIT_SCHEMA)
 
     def store(batch: DataFrame, tag: BatchTag) -> None:
         reach = time_span(batch, "order_timestamp", within_seconds)

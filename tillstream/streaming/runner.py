@@ -28,12 +28,16 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# By default Spark judges lateness by a watermark that lags one batch, and catches up in an extra,
-# empty batch if there is time for one. With these settings the cutoff always follows from all
-# earlier batches, whatever the timing.
-_PROMPT_WATERMARK = {
-    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+# Results depend on these, so they hold for each output mode whatever the session says.
+_WATERMARK_SETTINGS = {
+    # By default Spark judges lateness by a watermark that lags one batch, and catches up in an
+    # extra, empty batch if there is time. This way the cutoff follows from all earlier batches.
+    "update": {
+        "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    },
+    # Here that extra batch is what emits the windows which the last one has closed.
+    "append": {"spark.sql.streaming.noDataMicroBatches.enabled": "true"},
 }
 
 # A stateful stream turns this off, but what is done with its finished batches holds no state.
@@ -96,9 +100,10 @@ def start_stream(
 
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(handle).outputMode(mode).trigger(**trigger)
-    watermark = _PROMPT_WATERMARK if mode == "update" else {}
-    partitions = {SHUFFLE_PARTITIONS: options.state_partitions} if options.state_partitions else {}
-    with _starting, overridden(spark, partitions), tuned(spark, {**watermark, **(settings or {})}):
+    fixed = dict(_WATERMARK_SETTINGS[mode])
+    if options.state_partitions:
+        fixed[SHUFFLE_PARTITIONS] = options.state_partitions
+    with _starting, overridden(spark, fixed), tuned(spark, settings):
         return writer.start(queryName=target.name, checkpointLocation=checkpoint.uri)
 
 
