@@ -21,7 +21,7 @@ def test_a_query_leaves_no_setting_stream_or_database_behind(spark, awkward_dir)
     session = spark.newSession()
     before = session.conf.getAll, session.catalog.listDatabases()
     result = gold_revenue_by_category_5min(session, awkward_dir)
-    with pytest.raises(Exception, match="missing"):
+    with pytest.raises(FileNotFoundError, match="missing"):
         gold_revenue_by_category_5min(session, f"{awkward_dir}/missing")
     assert (session.conf.getAll, session.catalog.listDatabases()) == before
     assert session.streams.active == []

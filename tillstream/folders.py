@@ -6,6 +6,7 @@ import json
 import uuid
 from contextlib import closing
 from functools import cache, cached_property
+from pathlib import PurePath
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 class Folder:
     """A path on a Hadoop-compatible file system; it need not exist yet."""
 
-    def __init__(self, spark: SparkSession, path: object, parent: Folder | None = None):
+    def __init__(self, spark: SparkSession, path: Location, parent: Folder | None = None):
         """``path`` is taken as relative to ``parent`` if there is one."""
         self.spark = spark
         if parent:
@@ -107,6 +108,10 @@ class Folder:
         return _java_class(self.spark._jvm, class_name)
 
 
+Location = str | PurePath | Folder
+"""A path or URI, as jobs accept it from their callers."""
+
+
 class Draft(Folder):
     """A new, hidden folder that is filled and then published with ``move_to``.
 

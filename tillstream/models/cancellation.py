@@ -5,12 +5,12 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.casts import is_finite
 from tillstream.functions.times import DAY, period_start
+from tillstream.models.points import on_grid, weighted_points
 from tillstream.operators.joins import join_on_keys
 from tillstream.operators.spans import time_span
 from tillstream.session import materialize
@@ -24,6 +24,8 @@ _MIN_SHARE = 0.005
 # A value's cancellation rate is pulled towards the overall one as if by this many more orders.
 _PRIOR_ORDERS = 100
 _RIDGE_PENALTY = 10.0
+# Sizes within about a fifth of each other count as the same.
+_SIZE_STEP = 0.2
 
 
 def score_last_day(orders: DataFrame) -> DataFrame:
@@ -59,8 +61,10 @@ def learn_risk(training: DataFrame) -> tuple[float, Column]:
     sizes = [_log_size(name) - (mean or 0.0) for name, mean in zip(_SIZES, means)]
     # Zero stands for an average order, which is the best guess for anything null or unseen.
     features = [F.coalesce(f, F.lit(0.0)) for f in (*_trait_effects(training, count, rate), *sizes)]
-    examples = training.select("label", array_to_vector(F.array(*features)).alias("features"))
-    model = LogisticRegression(regParam=_RIDGE_PENALTY / count, maxIter=50, tol=1e-5).fit(examples)
+    regression = LogisticRegression(
+        weightCol="count", regParam=_RIDGE_PENALTY / count, maxIter=50, tol=1e-5
+    )
+    model = regression.fit(weighted_points(training, features, also=["label"]))
     weights = model.coefficients.toArray().tolist()
     log_odds = sum(feature * weight for feature, weight in zip(features, weights)) + model.intercept
     return rate, 1 / (1 + F.exp(-log_odds))
@@ -89,4 +93,4 @@ def _log_odds(chance: float) -> float:
 
 def _log_size(name: str) -> Column:
     size = F.col(name).cast("double")
-    return F.when(is_finite(size) & (size > 0), F.log(size))
+    return F.when(is_finite(size) & (size > 0), on_grid(F.log(size), _SIZE_STEP))

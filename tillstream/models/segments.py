@@ -5,12 +5,12 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.casts import is_finite
 from tillstream.functions.times import DAY, seconds_between
+from tillstream.models.points import on_grid, weighted_points
 from tillstream.operators.spans import time_span
 from tillstream.session import materialize
 
@@ -20,6 +20,7 @@ _AXES = ("spend_axis", "frequency_axis", "recency_axis")
 _MAX_ITERATIONS = 100
 # Centres count as settled once none moves further than this many standard deviations.
 _TOLERANCE = 5e-3
+_GRID_STEP = 0.05
 
 Point = tuple[float, ...]
 
@@ -64,8 +65,11 @@ def _standardised(customers: DataFrame) -> DataFrame:
 def _centres(points: DataFrame, segments: int, seed: int) -> list[Point]:
     if points.isEmpty():
         return [(0.0,) * len(_AXES)]
-    vectors = points.select(array_to_vector(F.array(*_AXES)).alias("features"))
-    model = KMeans(k=segments, seed=seed, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE / 2).fit(vectors)
+    # The many early passes run on grid cells, and only the last few on the customers themselves.
+    cells = weighted_points(points, [on_grid(F.col(axis), _GRID_STEP) for axis in _AXES])
+    model = KMeans(
+        weightCol="count", k=segments, seed=seed, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE / 2
+    ).fit(cells)
     centres = _settled(points, [tuple(centre.tolist()) for centre in model.clusterCenters()])
     # On few distinct points k-means can come back short of centres; the worst fit gets its own.
     while len(centres) < segments:

@@ -46,8 +46,7 @@ def score_orders(orders: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFra
     products = materialize(
         measured.dropna(subset=["product_name", "price"])
         .groupBy("product_name")
-        .agg(_norm("price").alias("product_price"))
-        .where(F.col("product_price.orders") >= _MIN_PRODUCT_ORDERS)
+        .agg(F.when(F.count("*") >= _MIN_PRODUCT_ORDERS, _norm("price")).alias("product_price"))
     )
     categories = materialize(
         measured.groupBy("category").agg(
@@ -58,15 +57,9 @@ def score_orders(orders: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFra
 
     usual_price = F.coalesce("product_price", "category_price")
     aspects = {
-        "price": F.greatest(
-            _deviations("price", usual_price, _MIN_DEVIATION["price"]),
-            _deviations("paid", usual_price, _MIN_DEVIATION["price"]),
-        ),
-        "quantity": _deviations("units", F.col("category_units"), _MIN_DEVIATION["units"]),
-        "timing": F.greatest(
-            _deviations("delay", F.col("category_delay"), _MIN_DEVIATION["delay"]),
-            _hour_rarity(measured),
-        ),
+        "price": F.greatest(_deviations("price", usual_price), _deviations("paid", usual_price)),
+        "quantity": _deviations("units", F.col("category_units")),
+        "timing": F.greatest(_deviations("delay", F.col("category_delay")), _hour_rarity(measured)),
     }
     scores = {f"{name}_score": score for name, score in aspects.items()}
     highest = F.greatest(*scores)
@@ -92,16 +85,22 @@ def _signed_log(value: Column) -> Column:
 
 
 def _norm(name: str) -> Column:
+    """An aggregate: the column's ``median``, and one standard deviation ``below`` and ``above``."""
     quantiles = F.percentile_approx(name, [0.05, 0.25, 0.5, 0.75, 0.95], 1000)
-    return F.struct(F.count(name).alias("orders"), quantiles.alias("quantiles"))
+    low, lower_quartile, median, upper_quartile, high = (quantiles[i] for i in range(5))
+    by_quartiles = (upper_quartile - lower_quartile) / _BETWEEN_QUARTILES
 
+    def deviation(to_range_end: Column) -> Column:
+        by_range = F.when(F.count(name) >= _MIN_RANGE_ORDERS, to_range_end / _TO_RANGE_END)
+        return F.greatest(by_range.otherwise(by_quartiles), F.lit(_MIN_DEVIATION[name]))
 
-def _deviations(name: str, norm: Column, least: float) -> Column:
-    low, lower_quartile, median, upper_quartile, high = (norm["quantiles"][i] for i in range(5))
-    by_range = F.when(F.col(name) > median, high - median).otherwise(median - low) / _TO_RANGE_END
-    by_quartiles = (upper_quartile - lower_quartile) / _BETWEEN_QUARTILES
-    deviation = F.when(norm["orders"] >= _MIN_RANGE_ORDERS, by_range).otherwise(by_quartiles)
-    return F.coalesce(F.abs(F.col(name) - median) / F.greatest(deviation, F.lit(least)), F.lit(0.0))
+    below, above = deviation(median - low).alias("below"), deviation(high - median).alias("above")
+    return F.struct(median.alias("median"), below, above)
+
+
+def _deviations(name: str, norm: Column) -> Column:
+    offset = F.col(name) - norm["median"]
+    return F.greatest(offset / norm["above"], -offset / norm["below"], F.lit(0.0))
 
 
 def _hour_rarity(measured: DataFrame) -> Column:

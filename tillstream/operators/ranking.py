@@ -60,9 +60,10 @@ def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
         )
     )
     in_slice = F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy(*order))
+    placed = _task_per_slice(sliced).withColumn("place", in_slice - 1)
     return (
-        join_on_keys(sliced, slices, [*keys, "_slice"])
-        .withColumn("place", F.col("_before") + in_slice - 1)
+        join_on_keys(placed, slices, [*keys, "_slice"])
+        .withColumn("place", F.col("_before") + F.col("place"))
         .drop("_slice", "_rows", "_before")
     )
 
@@ -74,7 +75,7 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     """
     position = F.struct(*order)
     in_slice = Window.partitionBy(*keys, "_slice")
-    chained = in_slices(rows, [*keys, *order]).withColumns(
+    chained = _task_per_slice(in_slices(rows, [*keys, *order])).withColumns(
         {
             "previous": F.lag(position).over(in_slice.orderBy(*order)),
             "_tail": F.max(position).over(in_slice),
@@ -105,3 +106,8 @@ def max_of_earlier_slots(slots: DataFrame, slot: str, value: str, name: str) ->
         .withColumn(name, F.greatest("_carried", F.max(value).over(same_day)))
         .drop("_day", "_carried")
     )
+
+
+def _task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Hashing would give some tasks several slices and others none. Each slice is one file."""
+    return sliced.repartitionById(len(sliced.inputFiles()), "_slice")

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.folders import Folder
+from tillstream.folders import Folder, Location
 from tillstream.functions.times import MINUTE
 from tillstream.schemas import DECLARED_TYPES
 from tillstream.streaming.bronze import create_bronze
@@ -30,8 +30,8 @@ class Site:
     """Where one pipeline keeps its tables, finds its files and records its progress."""
 
     namespace: Namespace
-    landing: object
-    checkpoints: object
+    landing: Location
+    checkpoints: Location
     state_partitions: int | None = None
 
     @property

@@ -1,4 +1,4 @@
-"""Replaying recorded history, so that a stream sees it arrive the way it once did."""
+"""Delivering recorded rows and files, so that a stream sees them arrive as they once did."""
 
 from __future__ import annotations
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.folders import Folder
+from tillstream.folders import Folder, Location
 from tillstream.functions.names import quoted
 from tillstream.schemas import BRONZE, TABLE_COMMENTS, TEXT_TYPES
 from tillstream.sources.landing import WHOLE_FILE_BYTES, lines_of_batch, stream_files
@@ -34,8 +34,8 @@ def create_bronze(
 def start_bronze(
     namespace: Namespace,
     options: StreamOptions,
-    landing: object,
-    schema_location: object,
+    landing: Location,
+    schema_location: Location,
     target: str = BRONZE,
     declared: Mapping[str, str] = TEXT_TYPES,
     infer_types: bool = False,
@@ -48,7 +48,8 @@ def start_bronze(
     The first columns are those remembered at ``schema_location``, else those of an existing
     table, else the ``declared`` ones. Any other field becomes a column in the batch that brings
     it: a text column or, with ``infer_types``, one of the type its values have in that batch.
-    Column types never change; a value that does not fit is kept as text in ``_rescued``.
+    Column types never change; a value that does not fit is kept as text in ``_rescued``, as are
+    the values of fields beyond the first ``max_fields``.
 
     A line that is no JSON object gives a row of nulls, with the line in ``_corrupt_line``.
     """

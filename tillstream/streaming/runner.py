@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.folders import Folder
+from tillstream.folders import Folder, Location
 from tillstream.functions.names import quoted
 from tillstream.session import SHUFFLE_PARTITIONS, overridden, tuned
 from tillstream.tables import BatchTag, Namespace, Table
@@ -53,7 +53,7 @@ _starting = threading.Lock()
 class StreamOptions:
     """How a streaming job runs."""
 
-    checkpoints: object
+    checkpoints: Location
     """The folder below which each target table gets its checkpoint."""
     interval: str | None = None
     """Time between batches, such as ``"10 seconds"``. None handles what is there and exits."""

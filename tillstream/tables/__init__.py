@@ -1,4 +1,9 @@
-"""Parquet tables that ``foreachBatch`` can write exactly once and readers never see half done."""
+"""Parquet tables that ``foreachBatch`` can write exactly once and readers never see half done.
+
+Spark's own Parquet tables have no ``MERGE``, show a write file by file, and take a replayed batch
+twice. This package adds a folder convention that fixes those three. Spark still does all reading,
+writing and merging, and every table is in its catalog for plain SQL.
+"""
 
 from tillstream.tables.append import AppendTable
 from tillstream.tables.keyed import DELETED, KeyedTable

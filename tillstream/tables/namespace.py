@@ -9,7 +9,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillstream.folders import Folder
+from tillstream.folders import Folder, Location
 from tillstream.functions.names import sql_text
 from tillstream.tables.append import ANY_FILE_AGE, AppendTable
 from tillstream.tables.keyed import KeyedTable
@@ -21,7 +21,7 @@ DEFAULT_COMMENT = "Orders from the shop's landing folder, refined into live busi
 class Namespace:
     """Resolves table names. Jobs take a namespace and the names of the tables they use."""
 
-    def __init__(self, spark: SparkSession, name: str, location: object):
+    def __init__(self, spark: SparkSession, name: str, location: Location):
         self.spark = spark
         self.name = _checked(name)
         self.location = Folder(spark, location)
@@ -76,15 +76,17 @@ class Namespace:
         """The tables stored at this location."""
         return list(filter(None, map(self.stored_table, self.location.children())))
 
-    def attach(self, name: str, path: object, schema: StructType | None = None) -> None:
+    def attach(self, name: str, path: Location, schema: StructType | None = None) -> None:
         """Give a name to a Parquet file or folder that something else writes."""
         data = Folder(self.spark, path)
-        self.spark.catalog.createTable(
-            self.qualified(name), data.uri, "parquet", schema, recursiveFileLookup="true"
-        )
+        if not data.exists():
+            raise FileNotFoundError(data.uri)
         if data.is_file():
             # A stream cannot follow a lone file, but it can follow a pattern that matches one.
             self._file_patterns[name] = f"{data.uri.removesuffix(data.name)}{{{data.name}}}"
+        self.spark.catalog.createTable(
+            self.qualified(name), data.uri, "parquet", schema, recursiveFileLookup="true"
+        )
 
     def read(self, name: str) -> DataFrame:
         """The content of a stored or attached table as it is now, whatever is written later."""
