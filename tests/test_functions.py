@@ -1,4 +1,4 @@
-"""Column expressions: strict casts, time arithmetic and retractable sums."""
+"""Column expressions: strict casts, time arithmetic and retractable sums, on made-up values."""
 
 import math
 from datetime import UTC, date, datetime

@@ -62,6 +62,21 @@ def test_damaged_lines_are_set_aside_and_the_others_keep_their_spelling(spark):
                 assert found == wanted, text
 
 
+def test_a_very_long_line_is_read_whole(spark):
+    note = '": 1.10,\\\n' * 100_000
+    line = json.dumps({"note": note, "list": [{"a": "b"}] * 20_000})[:-1] + ', "price": 1.10}'
+    fields = [Field(name, name, "string", 0) for name in ("note", "price")]
+    loaded = bronze_rows(as_lines(spark, [line]), fields)
+    assert rows(loaded, "note", "price") == [(note, "1.10")]
+
+
+def test_a_repeated_key_counts_once_with_its_last_value(spark):
+    lines = as_lines(spark, ['{"a": "x", "b": 1, "a": 2.50, "b": 2}'])
+    loaded = bronze_rows(lines, [Field("a", "a", "string", 0)], rescue_unknown=True)
+    assert rows(loaded, "a", "_rescued") == [("2.50", [("b", "2")])]
+    assert rows(field_types(lines).drop("first_seen")) == [("a", "double", 1), ("b", "bigint", 1)]
+
+
 def test_a_field_gets_the_narrowest_type_of_all_its_values(spark):
     types = {
         ("1", "null"): "bigint",

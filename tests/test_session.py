@@ -1,9 +1,17 @@
 """Jobs are good guests in a session that someone else has set up."""
 
+from types import SimpleNamespace
+
 import pytest
 
 from tillstream.queries.gold import gold_revenue_by_category_5min
-from tillstream.session import CHECKPOINT_DIR, SHUFFLE_PARTITIONS, materialize, tuned
+from tillstream.session import (
+    CHECKPOINT_DIR,
+    SHUFFLE_PARTITIONS,
+    materialize,
+    scratch_folder,
+    tuned,
+)
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
@@ -11,6 +19,12 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get(CHECKPOINT_DIR) in file for file in files)
 
 
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match=CHECKPOINT_DIR):
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "step")
+
+
 def test_tuning_leaves_the_users_settings_alone(spark):
     chosen = spark.conf.get(SHUFFLE_PARTITIONS)
     with tuned(spark, {SHUFFLE_PARTITIONS: "999"}):

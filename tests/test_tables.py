@@ -82,6 +82,15 @@ def test_readers_and_earlier_versions_outlast_later_writes(namespace, table, pai
         table.read(99)
 
 
+def test_a_table_notices_what_another_process_has_written(spark, namespace, table, pairs):
+    table.write(pairs(("a", 1)))
+    elsewhere = Namespace(spark, namespace.name, namespace.location).stored_table("things")
+    elsewhere.write(pairs(("b", 2)))
+    assert rows(namespace.read("things"), "key") == ["a", "b"]
+    elsewhere.write(pairs(("c", 3)), BatchTag("stream", 0, edition=1))
+    assert rows(namespace.read("things"), "key") == ["c"]
+
+
 def test_a_new_edition_replaces_the_table_and_locks_out_the_old_stream(spark, table, pairs):
     table.write(pairs(("a", 1)), BatchTag("old", 0))
     table.write(pairs(("b", 2)).withColumnRenamed("n", "m"), BatchTag("new", 0, edition=1))

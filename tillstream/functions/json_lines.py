@@ -8,7 +8,7 @@ Both are structs with a ``slot`` per field name, since Spark cannot tell ``tax``
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -49,8 +49,7 @@ def decoded(line: Column, names: Sequence[str]) -> Column:
         is_whole = F.get(envelope["items"], 1)[slot(0)] == marker
         return F.when(is_whole & envelope["error"].isNull(), F.get(envelope["items"], 0))
 
-    # Passing it through a lambda keeps Spark from parsing once per use.
-    return F.get(F.transform(F.array(parsed), content), 0)
+    return _using(parsed, content)
 
 
 def is_object(line: Column) -> Column:
@@ -64,9 +63,21 @@ def tokens(line: Column, names: Sequence[str]) -> Column:
     return F.get(F.from_json(_with_scalars_as_tokens(line), ArrayType(sent)), 0).cast(slots)
 
 
-def token_map(line: Column) -> Column:
-    """The tokens of all fields of a valid line, by name."""
-    return F.from_json(_with_scalars_as_tokens(line), "map<string,string>")
+def all_fields(line: Column) -> Column:
+    """Every field of a valid line as a ``(key, value)`` entry; of a repeated key, the last."""
+
+    def last_of_each(fields: Column) -> Column:
+        names = F.map_keys(fields)
+        backwards = F.reverse(F.map_entries(fields))
+        once = F.filter(backwards, lambda e, n: F.array_position(F.reverse(names), e["key"]) > n)
+        return F.when(F.size(F.array_distinct(names)) == F.size(names), backwards).otherwise(once)
+
+    return _using(F.from_json(line, "map<string,string>"), last_of_each)
+
+
+def all_tokens(line: Column) -> Column:
+    """As ``all_fields``, in the same order, with tokens for values."""
+    return all_fields(_with_scalars_as_tokens(line))
 
 
 def may_be_respelled(line: Column) -> Column:
@@ -105,6 +116,11 @@ def as_type(content: Column, token: Column, column_type: str) -> Column:
     raise ValueError(f"a JSON field cannot be loaded into a column of type {column_type}")
 
 
+def _using(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once instead of once per use."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def _schemas(names: Sequence[str]) -> tuple[StructType, StructType]:
     """Text fields under their names, and under their slots. Spark needs at least one."""
     sent = [StructField(name, StringType()) for name in names or ["any"]]

@@ -18,10 +18,9 @@ LINEAGE_SCHEMA = (
 def field_types(lines: DataFrame) -> DataFrame:
     """Per field: the narrowest type for all its values, its filled lines and first appearance."""
     line = F.col("line")
+    tokens = F.when(json_lines.is_object(line), json_lines.all_tokens(line))
     kinds = (
-        lines.withColumn("tokens", F.when(json_lines.is_object(line), json_lines.token_map(line)))
-        .withColumn("field_name", F.explode_outer(F.array_distinct(F.map_keys("tokens"))))
-        .withColumn("token", F.try_element_at("tokens", "field_name"))
+        lines.select("landed_at", F.inline_outer(tokens).alias("field_name", "token"))
         .groupBy("field_name", json_lines.kind(F.col("token")).alias("kind"))
         .agg(F.count("*").alias("lines"), F.min("landed_at").alias("first_seen"))
         .where(F.col("field_name").isNotNull())
@@ -97,12 +96,12 @@ def _entry(name: Column, text: Column) -> Column:
 
 def _other_entries(line: Column, names: Sequence[str]) -> Column:
     """The name and text of every field of a valid line that is not among ``names``."""
-    entries = F.map_zip_with(
-        F.from_json(line, "map<string,string>"),
-        json_lines.token_map(line),
-        lambda name, content, token: _entry(name, json_lines.as_sent(content, token)),
+    entries = F.zip_with(
+        json_lines.all_fields(line),
+        json_lines.all_tokens(line),
+        lambda read, token: _entry(read["key"], json_lines.as_sent(read["value"], token["value"])),
     )
-    return F.filter(F.map_values(entries), lambda entry: ~entry["key"].isin(list(names)))
+    return F.filter(entries, lambda entry: ~entry["key"].isin(list(names)))
 
 
 def _map_or_null(entry_arrays: Sequence[Column]) -> Column:

@@ -69,7 +69,8 @@ class Namespace:
 
     def stored_table(self, name: str) -> Table | None:
         """The table of that name at this location, whichever kind it is, if there is one."""
-        head = find_version(self.location / name)
+        opened = [table for (known, _), table in self._tables.copy().items() if known == name]
+        head = opened[0].head() if opened else find_version(self.location / name)
         return self._table(name, tuple(head.keys), "") if head else None
 
     def tables(self) -> list[Table]:
@@ -110,8 +111,8 @@ class Namespace:
 
     def edition(self, *names: str) -> int:
         """The highest edition among these tables; every rebuild raises it."""
-        heads = (find_version(self.location / name) for name in names)
-        return max((head.edition for head in heads if head), default=0)
+        tables = filter(None, map(self.stored_table, names))
+        return max((table.version().edition for table in tables), default=0)
 
     def _table(self, name: str, keys: tuple[str, ...], comment: str) -> Table:
         if (name, keys) not in self._tables:
