@@ -65,8 +65,11 @@ class Folder:
             return json.loads(self._java("org.apache.commons.io.IOUtils").toByteArray(stream))
 
     def write_json(self, name: str, value: Any) -> None:
+        self.write_bytes(name, json.dumps(value, indent=1).encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         with closing(self._fs.create((self / name)._path, False)) as stream:
-            stream.write(json.dumps(value, indent=1).encode())
+            stream.write(content)
 
     def write_parquet(
         self, rows: DataFrame, partition_by: str | None = None, short_lived: bool = False
