@@ -60,10 +60,10 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     return differs
 
 
-def eight_bytes(data: np.ndarray, byte_order: str = "<", overhang: int = 0) -> np.ndarray:
+def eight_bytes(data: np.ndarray, overhang: int = 0) -> np.ndarray:
     """The 64-bit integer that starts at each byte, and at ``overhang`` more; zeros fill the end."""
     padded = np.concatenate([data, np.zeros(overhang + 8, np.uint8)])
-    return np.ndarray(len(data) + overhang, f"{byte_order}u8", padded, strides=(1,))
+    return np.ndarray(len(data) + overhang, "<u8", padded, strides=(1,))
 
 
 def flat_values(blobs: pa.Array, dtype: type | str = np.uint8) -> tuple[np.ndarray, np.ndarray]:
@@ -88,9 +88,14 @@ def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
 
 def stretches(blobs: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut rows into stretches of about ``max_bytes``, so that working memory stays bounded."""
-    weights = np.maximum(pc.binary_length(blobs).to_numpy(), SLICE_BYTES // SLICE_ROWS)
-    firsts = np.flatnonzero(changes(offsets_of(weights)[:-1] // max_bytes)).tolist()
-    return map(slice, firsts, [*firsts[1:], len(blobs)])
+    sizes = pc.binary_length(blobs).to_numpy()
+    return stretches_by(np.maximum(sizes, SLICE_BYTES // SLICE_ROWS), max_bytes)
+
+
+def stretches_by(weights: np.ndarray, max_weight: int) -> Iterator[slice]:
+    """Stretches of rows that weigh less than ``max_weight`` without their last row."""
+    firsts = np.flatnonzero(changes(offsets_of(weights)[:-1] // max_weight)).tolist()
+    return map(slice, firsts, [*firsts[1:], len(weights)])
 
 
 def small_batches(

@@ -5,6 +5,8 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.session import materialize
+
 # Rows of 64 bits in a key filter. This bounds its broadcast at 16 MB, however many keys it holds.
 FILTER_SLOTS = 1 << 20
 
@@ -38,6 +40,17 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
+def join_groups(
+    rows: DataFrame, groups: DataFrame, keys: list[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` with an aggregate of their groups, of which one may hold most of the rows.
+
+    Spark splits a skewed join only if it shuffles both sides for it, and an aggregate is already
+    partitioned by its keys. So the aggregate is stored first.
+    """
+    return rows.join(materialize(groups), keys, how)
+
+
 def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Without a shuffle, part ``rows`` into those that may have one of the ``keys`` and the rest.
 

@@ -11,11 +11,17 @@ from tillstream.llm import (
     chat_template,
     decontamination,
     exact_dedup,
+    lm_scoring,
+    near_dedup,
+    packing,
     quality,
     reply_trees,
     secrets,
+    substring_dedup,
+    tokenizing,
     url_filter,
 )
+from tillstream.llm.shingles import Similarity
 from tillstream.llm.url_filter import ALLOW, BLOCK, Rule
 
 SITE_RULES = (
@@ -31,6 +37,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the first of its group, in which 80% of four-word shingles make a link."""
+    docs = read_table(spark, data_dir, "documents")
+    return near_dedup.near_duplicates(docs, Similarity(shingle_words=4, min_percent=80))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its log10 probability as a unigram and as a neural model learned from 90%."""
+    held_out = _fold(10) == 0
+    scores = lm_scoring.score_texts(read_table(spark, data_dir, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the words that lie in ten-word runs of benchmark items, and those items."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -51,6 +70,19 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.copy_groups(docs).join(digests, "doc_id", "left")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, what is left without the 50-byte strings that an earlier one has too."""
+    zero = F.lit(0).cast("long")
+    removed = F.aggregate("spans", zero, lambda total, span: total + span["end"] - span["start"])
+    return substring_dedup.remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, where patterns find credentials, and where anything else looks like a key."""
     docs = read_table(spark, data_dir, "documents")
@@ -72,6 +104,13 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per piece of a document, its place in the training sequences of 1,024 tokens."""
+    pieces = tokenizing.token_pieces(read_table(spark, data_dir, "documents"))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return packing.pack(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+
+
 def chat_audit(turns: DataFrame) -> DataFrame:
     """Format rows of (conv_id, turn, role, text), and report what reading the output back gives."""
     branches = reply_trees.best_branches(reply_trees.chain_turns(turns))

@@ -26,7 +26,9 @@ MAX_SAMPLED_DOCUMENTS = 2000
 _CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/", "_-")
 _ALPHABET = "".join(_CLASSES)
 _CLASS_WEIGHT = 0.3
-_TOKEN = r"[A-Za-z0-9+/_-]{16,}+"
+_TOKEN = r"[\w+/-]{16,}+"
+# The look-ahead spares most characters the trial of each name.
+_SECRET_NAME = r"(?i)(?=[apst])(password|passwd|secret|token|api_?key)"
 
 _EXCERPT_CHARS = 600
 _WORDS_PER_IDENTIFIER = 4
@@ -44,12 +46,7 @@ class Pattern:
 
 
 PATTERNS = (
-    Pattern(
-        "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
-        group=2,
-        min_chars=12,
-    ),
+    Pattern("assign", rf"""{_SECRET_NAME}["']? *[:=] *["']?([\w+/.=-]+)""", group=2, min_chars=12),
     Pattern("access", r"AKIA[A-Z0-9]{14,}+"),
     Pattern("hex", r"[0-9a-f]{16,}+"),
 )
