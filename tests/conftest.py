@@ -1,12 +1,12 @@
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tests import made_up
 from tillstream.plans.pipeline import Site
@@ -37,6 +37,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def recorded_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -80,6 +82,15 @@ def result(started_queries: dict[tuple, Future], query: Query, data_dir: str) ->
     return started_queries[query, data_dir].result()
 
 
+@pytest.fixture
+def plan_of(capsys: pytest.CaptureFixture) -> Callable[[DataFrame], str]:
+    def explain(frame: DataFrame) -> str:
+        frame.explain("formatted")
+        return capsys.readouterr().out
+
+    return explain
+
+
 @pytest.fixture
 def site(spark: SparkSession, tmp_path: Path) -> Iterator[Site]:
     namespace = Namespace(spark, f"test_{uuid.uuid4().hex}", tmp_path / "tables")

@@ -8,15 +8,6 @@ from tillstream.plans import dashboard
 from tillstream.queries import bronze, gold, quality, sales
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(frame):
-        frame.explain("formatted")
-        return capsys.readouterr().out
-
-    return explain
-
-
 @pytest.mark.parametrize(
     "report",
     [
