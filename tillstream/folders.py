@@ -61,8 +61,11 @@ class Folder:
         return self._fs.getContentSummary(self._path).getLength()
 
     def read_json(self, name: str) -> Any:
+        return json.loads(self.read_bytes(name))
+
+    def read_bytes(self, name: str) -> bytes:
         with closing(self._fs.open((self / name)._path)) as stream:
-            return json.loads(self._java("org.apache.commons.io.IOUtils").toByteArray(stream))
+            return self._java("org.apache.commons.io.IOUtils").toByteArray(stream)
 
     def write_json(self, name: str, value: Any) -> None:
         self.write_bytes(name, json.dumps(value, indent=1).encode())

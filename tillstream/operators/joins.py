@@ -5,12 +5,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.names import column
+from tillstream.functions.names import column, private_name
 
 # A group counts as large above this many rows, if it is among the largest _MAX_LARGE_GROUPS.
 LARGE_GROUP_ROWS = 10_000
 _MAX_LARGE_GROUPS = 100_000
 
+# Rows of 64 bits in a key filter. This bounds its broadcast, however many keys it holds.
+FILTER_SLOTS = 1 << 20
+
 
 def join_on_keys(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -21,6 +24,27 @@ def join_on_keys(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle, part ``rows`` into those that may have one of the ``keys`` and the rest.
+
+    The columns of ``keys`` have the same names and types as in ``rows``. They are folded into a
+    bitmap of bounded size, so the first part also holds some other rows, and more as it fills up.
+    """
+    slot, bits = private_name("slot"), private_name("bits")
+    hashed = F.xxhash64(*map(column, keys.columns))
+    place = F.pmod(F.shiftright(hashed, 6), F.lit(FILTER_SLOTS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, F.lit(64)).cast("int"))
+    bitmap = keys.groupBy(place.alias(slot)).agg(F.bit_or(bit).alias(bits))
+    marked = rows.join(F.broadcast(bitmap), place == F.col(slot), "left")
+    is_set = F.coalesce(bits, F.lit(0)).bitwiseAND(bit) != 0
+    return marked.where(is_set).drop(slot, bits), marked.where(~is_set).drop(slot, bits)
+
+
+def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``rows`` less most of those that a join with ``keys`` would discard after shuffling them."""
+    return split_by_keys(rows, keys)[0]
+
+
 def with_group_totals(
     rows: DataFrame,
     keys: Sequence[str],
