@@ -100,7 +100,9 @@ def _components(
     tried = materialize(likeliest.select(*_SIDES))
     roots = least_connected(materialize(_verified(tried, texts, similarity)))
 
-    unsettled = materialize(_unsettled(_with_component(members, roots)))
+    unsettled = materialize(_unsettled(_with_component(members.drop("leader"), roots)))
+    if unsettled.isEmpty():
+        return roots
     is_small = F.col("size") <= small_bucket
     untried = _pairs_across_components(unsettled.where(is_small)).exceptAll(tried)
     pairs = materialize(_plausible(untried, sets, similarity).select(*_SIDES))
