@@ -1,6 +1,6 @@
 """Choosing conversations from trees of replies, in DataFrame functions only.
 
-Self-joins double each message's reach towards its root, so a tree of depth d takes log2(d) of
+Self-joins double each message's reach towards its root, so one at depth d takes part in log2(d) of
 them. That gives every leaf the score of its path. Only the chosen leaves are then unfolded into
 their paths, along the same jumps, and only then do the texts join in.
 """
@@ -8,7 +8,7 @@ their paths, along the same jumps, and only then do the texts join in.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.llm.frames import text_or_empty
+from tillstream.llm.frames import narrowed, text_or_empty
 from tillstream.operators.ranking import top_per_group
 from tillstream.session import materialize
 
@@ -46,17 +46,13 @@ def best_branches(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
     id, and those that lead into a cycle instead of to a root, lie on no path.
     """
     nodes = materialize(_one_row_per_message(messages))
-    levels = _jump_levels(nodes)
+    rooted, jumps = _climb(nodes)
     parents = nodes.select("tree_id", F.col("parent_id").alias("message_id")).distinct()
-    leaves = (
-        levels[-1]
-        .where(F.col("above").isNull())
-        .join(parents, _MESSAGE, "left_anti")
-        .select(*_MESSAGE, "length", (F.col("total") / F.col("length")).alias("score"))
-    )
+    mean = (F.col("total") / F.col("length")).alias("score")
+    leaves = rooted.join(parents, _MESSAGE, "left_anti").select(*_MESSAGE, "length", mean)
     order = [F.desc("score"), F.desc("length"), "message_id"]
     chosen = top_per_group(leaves, ["tree_id"], order, 2**31 - 1 if per_tree is None else per_tree)
-    steps = _unfold(chosen, levels[:-1]).join(nodes.select(*_MESSAGE, "role", "text"), _MESSAGE)
+    steps = _unfold(materialize(chosen), jumps).join(nodes.drop("score"), _MESSAGE)
     path = F.sort_array(F.collect_list(F.struct("height", "role", "text")), asc=False)
     return steps.groupBy("tree_id", "leaf_id", "place", "score").agg(
         F.transform(path, lambda turn: turn.dropFields("height")).alias("turns")
@@ -80,44 +76,57 @@ def _one_row_per_message(messages: DataFrame) -> DataFrame:
     )
 
 
-def _jump_levels(nodes: DataFrame) -> list[DataFrame]:
-    """Level k: ``length`` and ``total`` score of up to 2**k messages upwards, and the next ``above``.
+def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """The ``length`` and ``total`` score of each message's path from its root, and the jumps.
 
-    The levels end when every message has reached a root, or when no further one does.
+    Jump table k has the message 2**k steps ``above`` each one that lies deep enough.
     """
-    first = nodes.select(
+    reach = nodes.select(
         *_MESSAGE,
         F.col("parent_id").alias("above"),
         F.lit(1).cast("long").alias("length"),
         F.col("score").alias("total"),
     )
-    levels, climbing = [first], None
-    while True:
-        before, climbing = climbing, levels[-1].where(F.col("above").isNotNull()).count()
-        if climbing in (0, before):
-            return levels
-        upper = levels[-1].toDF("tree_id", "above", "beyond", "upper_length", "upper_total")
-        doubled = levels[-1].join(upper, ["tree_id", "above"], "left").select(
-            *_MESSAGE,
-            F.col("beyond").alias("above"),
-            (F.col("length") + F.zeroifnull("upper_length")).alias("length"),
-            (F.col("total") + F.zeroifnull("upper_total")).alias("total"),
+    has_arrived = F.col("above").isNull()
+    rooted, climbing = reach.where(has_arrived), reach.where(~has_arrived)
+    jumps, before = [], None
+    # If a round brings no message to a root, those that are left go round in cycles.
+    while (count := climbing.count()) not in (0, before):
+        upper = narrowed(rooted, climbing.select("tree_id")).union(climbing)
+        upper = upper.toDF("tree_id", "above", "beyond", "upper_length", "upper_total")
+        reach = materialize(
+            climbing.join(upper, ["tree_id", "above"], "left").select(
+                *_MESSAGE,
+                F.col("beyond").alias("above"),
+                (F.col("length") + F.zeroifnull("upper_length")).alias("length"),
+                (F.col("total") + F.zeroifnull("upper_total")).alias("total"),
+            )
         )
-        levels.append(materialize(doubled))
+        jumps.append(climbing.select(*_MESSAGE, "above"))
+        rooted = rooted.union(reach.where(has_arrived))
+        climbing, before = reach.where(~has_arrived), count
+    return rooted, jumps
+
 
+def _unfold(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
+    """A row for each message on the path of each leaf, with its ``height`` above the leaf.
 
-def _unfold(leaves: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """A row for each message on the path of each leaf, with its ``height`` above the leaf."""
-    branch = ["tree_id", "leaf_id", "place", "score"]
-    steps = leaves.withColumns({"leaf_id": F.col("message_id"), "height": F.lit(0).cast("long")})
-    for power, level in enumerate(levels):
+    A path starts with the longest jump that it has room for, so its rows double with each join.
+    """
+    branch = ["tree_id", "leaf_id", "place", "score", "length"]
+    tips = leaves.withColumn("leaf_id", F.col("message_id")).select(
+        *branch, "message_id", F.lit(0).cast("long").alias("height")
+    )
+    steps = tips.limit(0)
+    for power, jump in reversed(list(enumerate(jumps))):
         here = F.struct("message_id", "height")
         there = F.struct(
             F.col("above").alias("message_id"), (F.col("height") + 2**power).alias("height")
         )
         steps = (
-            steps.join(level.select(*_MESSAGE, "above"), _MESSAGE)
+            steps.union(tips.where(F.col("length").between(2**power + 1, 2 ** (power + 1))))
+            .join(jump, _MESSAGE, "left")
             .select(*branch, F.inline(F.array(here, there)))
-            .where(F.col("message_id").isNotNull())
+            .where(F.col("height") < F.col("length"))
         )
-    return steps.select(*branch, "message_id", "height")
+    return steps.union(tips.where(F.col("length") == 1))
