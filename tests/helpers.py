@@ -10,8 +10,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from tests import made_up
-from tillstream.plans.drill import FailOnce
 from tillstream.plans.pipeline import Site
+from tillstream.queries.drill import FailOnce
 from tillstream.queries.index import Query
 from tillstream.schemas import BRONZE, SILVER
 from tillstream.streaming.runner import StreamOptions, finish

@@ -100,6 +100,17 @@ _LATER_VALUES = {
     "mixed": ["1", 1, True],
     "never": [None],
 }
+# What a sender that changes its mind puts into each field from the second day on.
+_DRIFTED_VALUES = {
+    "quantity": ["3", 2.0, "two", None],
+    "unit_price": [5, "5.0"],
+    "total_amount": ["12.5", {"net": 10}, 7],
+    "points": [1.5, 2**63 - 1, 2**63],
+    "wrap": ["true", 1],
+    "ship.to": [[], "home", {"days": 2}],
+    "never": [3],
+    "new": [1, 2.5],
+}
 
 
 class _History:
@@ -189,12 +200,27 @@ class _History:
             files.append({"file_name": name, "landed_at": arrival, "body": body})
         return files
 
+    def drifting_files(self) -> list[dict]:
+        files = [{"file_name": "empty.json", "landed_at": at(-1), "body": ""}][: self.rows]
+        for number in range(self.rows // 4):
+            arrival = self.arrival()
+            order = {"REGION": 1, "points": 1, "wrap": True, "ship.to": {}, "never": None}
+            order |= sent(self.repeated_id(), product_name=self.pick("Kettle", [None, *_NAMES]))
+            if arrival >= at(1440):
+                order |= {n: self.pick(order.get(n), some) for n, some in _DRIFTED_VALUES.items()}
+            line = json.dumps(order)
+            odd = [line.replace('"quantity"', '"Quantity"'), '{"quantity": "first",' + line[1:]]
+            body = self.pick(line, [*odd, line[:-1]], 0.15)
+            files.append({"file_name": f"{number}.json", "landed_at": arrival, "body": body})
+        return files
+
 
 def write_history(folder: Path, rows: int, seed: int = 7) -> str:
-    """Write the four recorded tables, of about ``rows`` awkward rows each."""
+    """Write the recorded tables, of about ``rows`` awkward rows each."""
     history = _History(rows, seed)
     tables = {
         "order_files": (history.order_files(), FILES),
+        "drifting_files": (_History(rows, seed).drifting_files(), FILES),
         "raw_orders": (history.raw_orders(), RAW),
         "clean_orders": (history.clean_orders(), CLEAN),
         "order_revisions": (history.order_revisions(), REVISIONS),

@@ -1,5 +1,8 @@
 """Loading the landing folder. The damaged lines in here are made up."""
 
+import gzip
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,12 +10,13 @@ from tests import made_up
 from tests.helpers import land, rows, run_with_replay
 from tests.made_up import json_lines, sent
 from tillstream.folders import Folder
-from tillstream.schemas import BRONZE
+from tillstream.schemas import BRONZE, SILVER
 from tillstream.session import overridden
-from tillstream.sources.replay import pack_files
+from tillstream.sources.replay import land_files
 from tillstream.sources.schema_store import SchemaStore
 from tillstream.streaming.bronze import corrupt_lines, start_bronze
 from tillstream.streaming.runner import finish
+from tillstream.streaming.silver import start_accepted
 
 
 @pytest.fixture
@@ -55,16 +59,19 @@ def test_a_backlog_can_be_taken_in_batches_oldest_first(site, namespace, load):
     assert [order_id for _, order_id in loaded] == ["c", "a", "b"]
 
 
-def test_loose_large_and_packed_files_read_alike(spark, site, load):
+def test_whole_split_zipped_and_packed_files_read_alike(spark, site, load):
     body = "".join(f'{{"order_id": "{number}"}}\r\n\n{{"cut": {number}\n' for number in range(90))
+    body = f"\ufeff{body}"
     land(site, "whole.json", body)
+    Path(site.landing, "zipped.json.gz").write_bytes(gzip.compress(body.encode()))
+    load()
     land(site, "split [1+1] é.json", body + " " * 50)
     packed = [{"file_name": "packed.json", "landed_at": made_up.at(0), "body": body}]
-    pack_files(made_up.frame(spark, packed, made_up.FILES), Folder(spark, site.landing))
+    land_files(made_up.frame(spark, packed, made_up.FILES), Folder(spark, site.landing), True)
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": 500}):
-        bronze = load(whole_file_bytes=len(body))
+        bronze = load()
 
-    for name in ("whole.json", "split [1+1] é.json", "packed.json"):
+    for name in ("whole.json", "zipped.json.gz", "split [1+1] é.json", "packed.json"):
         file = bronze.where(F.col("_source_file") == name)
         assert file.count() == 180
         assert rows(file.dropna(subset="order_id"), "_line_no", "order_id") == [
@@ -75,13 +82,36 @@ def test_loose_large_and_packed_files_read_alike(spark, site, load):
         ]
 
 
+@pytest.mark.parametrize("forms", [(False, False), (True, True), (False, True), (True, False)])
+def test_either_form_keeps_the_landing_order_and_takes_a_name_once(spark, site, once, load, forms):
+    files = [
+        {"file_name": name, "landed_at": made_up.at(n), "body": json_lines(sent("1", quantity=n))}
+        for n, name in enumerate(["z.json.gz", "_odd name", "a.json"], 1)
+    ]
+    for packed in forms:
+        land_files(made_up.frame(spark, files, made_up.FILES), Folder(spark, site.landing), packed)
+    assert Path(site.landing, "a.json").exists() != forms[0]
+    assert rows(load(), "quantity", "_landed_at", "_source_file") == [
+        (str(n), made_up.at(n), file["file_name"]) for n, file in enumerate(files, 1)
+    ]
+    finish(start_accepted(site.namespace, once))
+    assert rows(site.namespace.read(SILVER), "quantity") == [1]
+
+
+def test_only_the_named_dated_folders_are_listed(site, load):
+    for day in "123":
+        land(site, f"2024-03-0{day}/a.json", json_lines(sent(day)))
+    assert rows(load(subfolders="2024-03-0[12]"), "order_id") == ["1", "2"]
+    assert rows(load(subfolders="2024-03-0[23]"), "order_id") == ["1", "2", "3"]
+
+
 def test_new_fields_become_columns_and_versions_of_the_schema(spark, site, load):
     land(site, "a.json", json_lines(sent("1")))
     load()
     land(site, "b.json", json_lines(sent("2", gift={"wrap": True}, REGION="x", _line_no="y")))
     assert rows(load(), "order_id", "gift", "region", "REGION_2", "_line_no", "_line_no_2") == [
         ("1", None, "Coast", None, 1, None),
-        ("2", '{"wrap":true}', "Coast", "x", 1, "y"),
+        ("2", '{"wrap": true}', "Coast", "x", 1, "y"),
     ]
     schemas = SchemaStore(Folder(spark, site.schema_location))
     assert [len(schemas.fields(version)) for version in schemas.versions()] == [11, 14]
@@ -109,13 +139,37 @@ def test_inferred_types_are_kept_and_misfits_rescued(site, load):
     ]
 
 
-def test_fields_beyond_the_column_limit_are_rescued(site, load):
-    land(site, "a.json", '{"a": 1, "b": 2, "c": 3.10}')
-    assert rows(load(declared={}, max_fields=2), "a", "b", "_rescued") == [
-        ("1", "2", [("c", "3.10")])
+def test_any_object_fits_a_field_of_objects_and_no_array_does(site, load):
+    land(site, "a.json", '{"n": 1, "to": {}}')
+    load(declared={}, infer_types=True)
+    land(site, "b.json", '{"n": 2, "to": {"a": 1, "a": 1e400}}\n{"n": 3, "to": [1.10]}')
+    bronze = load(infer_types=True).withColumn("to", F.isnotnull("to"))
+    assert rows(bronze, "n", "to", "_rescued") == [
+        (1, True, None),
+        (2, True, None),
+        (3, False, [("to", "[1.10]")]),
     ]
 
 
+def test_every_field_becomes_a_column_however_many_there_are(spark, site, load):
+    fields = {f"f{number}": number for number in range(2000)} | {"order_id": "last"}
+    land(site, "a.json", json_lines(fields))
+    bronze = load(declared={})
+    assert fields.keys() < set(bronze.columns)
+    assert rows(bronze, "f1999", "order_id", "_rescued") == [("1999", "last", None)]
+    assert len(SchemaStore(Folder(spark, site.schema_location)).fields()) == 2001
+
+
+def test_a_set_up_after_a_teardown_starts_afresh(site, load):
+    land(site, "a.json", json_lines(sent("1")))
+    load()
+    site.tear_down()
+    site.set_up(declare_bronze=True)
+    bronze = site.namespace.read(BRONZE)
+    assert bronze.isEmpty() and ("quantity", "int") in bronze.dtypes
+    assert rows(load(), "order_id", "quantity") == [("1", 2)]
+
+
 def test_declared_types_survive_loading_and_a_second_set_up(site, load):
     site.set_up(declare_bronze=True)
     land(site, "a.json", json_lines(sent("1"), sent("2", quantity="2", unit_price=3)))

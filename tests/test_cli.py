@@ -5,7 +5,7 @@ import json
 import pytest
 
 from tests import made_up
-from tests.made_up import clean, json_lines, sent
+from tests.made_up import json_lines, sent
 from tillstream.cli import main
 from tillstream.schemas import QUARANTINE, REGIONS, SILVER
 
@@ -21,12 +21,13 @@ def tillstream(spark, tmp_path, capsys):
 
 
 def test_a_site_is_fed_run_mended_and_rebuilt(spark, tmp_path, tillstream):
-    orders = [clean("1", 60), clean("2", 60, region=None)]
-    made_up.frame(spark, orders, made_up.CLEAN).write.parquet(str(tmp_path / "orders"))
+    orders = json_lines(sent("1", 60), sent("2", 60, region=None))
+    archive = [{"file_name": "a.json", "landed_at": made_up.at(60), "body": orders}]
+    made_up.frame(spark, archive, made_up.FILES).write.parquet(str(tmp_path / "archive"))
     tillstream("set-up")
-    tillstream("send", tmp_path / "orders")
+    tillstream("land", tmp_path / "archive")
     (tmp_path / "landing/bad.json").write_text(json_lines(sent("3", 0, quantity="two")))
-    tillstream("run", "--drill", SILVER)
+    tillstream("run")
     assert "|Coast|1|10.0|" in tillstream("dashboard")
 
     assert "|3|two|2|" in tillstream("repair")
@@ -47,6 +48,29 @@ def test_a_site_is_fed_run_mended_and_rebuilt(spark, tmp_path, tillstream):
     assert f"{SILVER}/0001-" not in tillstream("superseded")
 
 
+def test_each_layer_runs_alone_under_given_names(tmp_path, tillstream):
+    def tables():
+        return {path.name for path in (tmp_path / "tables").glob("my_*")}
+
+    tillstream("set-up")
+    (tmp_path / "landing/a.json").write_text(json_lines(sent("1"), sent(None)))
+    bronze, silver = ("--bronze-table", "my_lines"), ("--silver-table", "my_orders")
+    tillstream("run", "--layers", "bronze", *bronze, "--schemas", tmp_path / "schemas")
+    assert tables() == {"my_lines"} and (tmp_path / "schemas").exists()
+    tillstream("run", "--layers", "silver", *bronze, *silver, "--quarantine-table", "my_rejects")
+    assert tables() == {"my_lines", "my_orders", "my_rejects"}
+    tillstream("run", "--layers", "gold", *silver, "--regions-table", "my_regions")
+    assert "|Coast|1|10.0|" in tillstream("table", "my_regions")
+
+
+def test_drifted_types_are_recovered(tmp_path, tillstream):
+    tillstream("set-up", "--declare-bronze")
+    (tmp_path / "landing/a.json").write_text(json_lines(sent("1", quantity="2")))
+    tillstream("run", "--layers", "bronze")
+    assert tillstream("recover-types").startswith("quantity")
+    assert "|Coast|1|10.0|" in tillstream("table", REGIONS)
+
+
 def test_settings_that_would_be_ignored_are_refused(tillstream):
     with pytest.raises(SystemExit, match="remember_seconds"):
         tillstream("run", "--declarative", "--remember-seconds", 60)

@@ -9,9 +9,11 @@ from tests.comparison import ask
 from tests.helpers import add_bronze, add_silver, of_query, rows
 from tests.made_up import at, clean, raw
 from tillstream.plans import dashboard
+from tillstream.plans.compaction import compact_by_day
 from tillstream.plans.medallion import from_bronze
 from tillstream.queries.dashboard import dashboard_live_refresh
 from tillstream.queries.pipelines_sql import REGIONS_FROM_FILES
+from tillstream.tables import Namespace
 
 
 def test_panels_come_in_display_order_and_refresh_at_their_pace(site, namespace):
@@ -32,13 +34,31 @@ def test_panels_come_in_display_order_and_refresh_at_their_pace(site, namespace)
     }
 
     started, refreshes = time.monotonic(), dashboard.refreshes(namespace, every_seconds=3)
-    assert rows(next(refreshes), "refresh_no") == [0] * 14
-    assert rows(next(refreshes), "refresh_no") == [1] * 14
+    assert rows(dashboard.shown(namespace, next(refreshes)), "refresh_no") == [0] * 14
+    assert rows(dashboard.shown(namespace, next(refreshes)), "refresh_no") == [1] * 14
     assert time.monotonic() - started >= 3
-    assert rows(namespace.read(dashboard.PANELS), "refresh_no") == [1] * 14
+    assert rows(dashboard.shown(namespace), "refresh_no") == [1] * 14
+    assert "revenue_over_time" not in rows(namespace.read(dashboard.PANELS), "panel")
     assert len(namespace.stored_table(dashboard.PANELS).superseded_folders()) == 1
 
 
+def test_sql_from_another_catalog_is_current_after_many_upserts(spark, site, namespace):
+    add_bronze(namespace, raw(1, "a"), raw(2, None))
+    from_bronze(site).run_once()
+    reader = Namespace(spark, f"{namespace.name}_reader", namespace.root).create()
+    for table in map(namespace.stored_table, site.tables.gold):
+        unchanged = table.read()
+        for _ in range(40 if table.keys == ("region",) else 16):
+            table.write(unchanged)
+    compact_by_day(namespace)
+    add_bronze(namespace, raw(3, "b"), raw(4, None))
+    from_bronze(site).run_once()
+
+    for name in site.tables[1:]:
+        assert rows(spark.sql(f"FROM {reader.qualified(name)}")) == rows(namespace.read(name))
+    assert rows(spark.table(reader.qualified(site.tables.regions))) == [("Coast", 2, 20.0)]
+
+
 def test_the_liveness_counter_goes_by_the_clock_unless_told_otherwise(namespace):
     just_now = clean("3", order_timestamp=datetime.now(UTC))
     add_silver(namespace, clean("1", 4.99), clean("2", 5), just_now)

@@ -5,7 +5,7 @@ from tests.made_up import at, clean
 from tillstream.plans.repairs import backfill_revenue, reconcile_gold
 from tillstream.schemas import PRODUCTS, REGIONS, REVENUE
 from tillstream.streaming import gold
-from tillstream.streaming.progress import PROGRESS, record_progress
+from tillstream.streaming.progress import PROGRESS, recording_progress
 from tillstream.streaming.runner import finish
 
 
@@ -32,7 +32,8 @@ def test_a_window_closes_exactly_at_the_cutoff_and_a_backfill_mends_it(namespace
     add_silver(namespace, clean("1", 9), clean("2", 20))
     finish(*gold.start_gold(namespace, once))
     add_silver(namespace, clean("missed", 0), clean("closed", 9.99), clean("in time", 10))
-    record_progress(namespace, finish(*gold.start_gold(namespace, once)).queries)
+    with recording_progress(namespace):
+        finish(*gold.start_gold(namespace, once))
     assert counts() == [(at(5), 1), (at(10), 1), (at(20), 1)]
     assert disagreeing() == [REVENUE]
     assert dict(rows(namespace.read(PROGRESS), "target", "late_groups"))[REVENUE] == 2

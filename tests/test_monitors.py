@@ -1,12 +1,17 @@
 """The live tables beside Gold, when orders come out of order and batches are replayed."""
 
 from functools import partial
+from pathlib import Path
 
 import pytest
 
+from tests import made_up
 from tests.helpers import add_bronze, add_silver, rows, run_with_replay
 from tests.made_up import at, clean, raw
 from tillstream.operators.sketches import frequent_values
+from tillstream.operators.spans import near_any
+from tillstream.schemas import SILVER
+from tillstream.session import CHECKPOINT_DIR
 from tillstream.streaming import customers, monitors
 
 
@@ -42,6 +47,22 @@ def test_a_late_order_becomes_the_direct_predecessor(after):
     ]
 
 
+def test_a_batch_leaves_no_scratch_folder_behind(spark, after):
+    scratch = Path(spark.conf.get(CHECKPOINT_DIR))
+    before = set(scratch.iterdir())
+    flagged = after(customers.start_double_submits, customers.DOUBLE_SUBMITS, map(clean, "ab"))
+    assert rows(flagged, "order_id") == ["b"]
+    assert set(scratch.iterdir()) == before
+
+
+def test_one_old_order_does_not_widen_what_a_batch_reads(spark, namespace, plan_of):
+    add_silver(namespace, *(clean(str(minute), minute) for minute in range(0, 3000, 10)))
+    batch = made_up.frame(spark, [clean("old", 15), clean("new", 2990)], made_up.CLEAN)
+    history = namespace.read(SILVER).where(near_any(batch, *["order_timestamp"] * 3, 600))
+    assert rows(history, "order_id") == ["10", "20", "2980", "2990"]
+    assert "Or(And(GreaterThanOrEqual(order_timestamp" in plan_of(history)
+
+
 def test_a_product_outside_the_ranking_can_rise_into_it(after):
     def sales(**amounts):
         return [clean(name, product_name=name, total_amount=n) for name, n in amounts.items()]

@@ -62,6 +62,20 @@ def test_damaged_lines_are_set_aside_and_the_others_keep_their_spelling(spark):
                 assert found == wanted, text
 
 
+def test_objects_and_arrays_keep_their_own_text(spark):
+    values = [
+        '{"p": 10.50, "big": 0.12345678901234567890123, "e":1e400}',
+        '[ -0.0,\t[{"]": "}"}], "a\\"\\\\\\u00e9 é" ]',
+        "{}",
+    ]
+    texts = [f'{{"before": "[", "nested" : {value}, "after": 1.10}}' for value in values]
+    fields = [Field(name, name, "string", 0) for name in ("before", "nested", "after")]
+    loaded = bronze_rows(as_lines(spark, texts), fields)
+    assert rows(loaded, "_line_no", "before", "nested", "after") == [
+        (number, "[", value, "1.10") for number, value in enumerate(values)
+    ]
+
+
 def test_a_very_long_line_is_read_whole(spark):
     note = '": 1.10,\\\n' * 100_000
     line = json.dumps({"note": note, "list": [{"a": "b"}] * 20_000})[:-1] + ', "price": 1.10}'
@@ -72,7 +86,7 @@ def test_a_very_long_line_is_read_whole(spark):
 
 def test_a_repeated_key_counts_once_with_its_last_value(spark):
     lines = as_lines(spark, ['{"a": "x", "b": 1, "a": 2.50, "b": 2}'])
-    loaded = bronze_rows(lines, [Field("a", "a", "string", 0)], rescue_unknown=True)
+    loaded = bronze_rows(lines, [Field("a", "a", "string", 0), Field("b", "b", "boolean", 0)])
     assert rows(loaded, "a", "_rescued") == [("2.50", [("b", "2")])]
     assert rows(field_types(lines).drop("first_seen")) == [("a", "double", 1), ("b", "bigint", 1)]
 

@@ -14,15 +14,19 @@ from tests.comparison import assert_matches_sql
 from tests.helpers import add_bronze, land, of_query, rows
 from tests.made_up import json_lines, raw, sent
 from tillstream.operators.quality import ORDER_RULES
-from tillstream.plans.declarative import ORDER_DATASETS, Dataset, declarative
-from tillstream.plans.drill import FailOnce
+from tillstream.plans.declarative import Dataset, declarative, order_datasets
 from tillstream.plans.medallion import MONITORS, from_bronze, medallion, rebuild
+from tillstream.plans.repairs import queue_quantity_repairs
+from tillstream.plans.type_drift import recover_drifted_values
+from tillstream.queries.drill import FailOnce
 from tillstream.queries.pipelines import stream_progress_metrics
 from tillstream.queries.pipelines_sql import STREAM_INPUTS
 from tillstream.schemas import BRONZE, PRODUCTS, QUARANTINE, REGIONS, REVENUE, SILVER
+from tillstream.session import overridden
 from tillstream.streaming.customers import DOUBLE_SUBMITS, SESSIONS
 from tillstream.streaming.gold import CLOSED_WINDOWS
 from tillstream.streaming.monitors import FREQUENT_VALUES, HOURLY_TOP_PRODUCTS
+from tillstream.streaming.progress import PROGRESS, recording_progress
 
 
 def heads(namespace):
@@ -49,6 +53,7 @@ def test_runs_take_new_files_and_fields_and_otherwise_change_nothing(site, names
 
 
 def test_a_typed_bronze_feeds_the_later_layers(site, namespace):
+    site.set_up(declare_bronze=True)
     land(site, "a.json", json_lines(sent("1", tags=["x"], points=3), sent("2", quantity="2")))
     medallion(site, infer_types=True).run_once()
     silver = namespace.read(SILVER).selectExpr("order_id", "points", "to_json(tags)")
@@ -56,6 +61,50 @@ def test_a_typed_bronze_feeds_the_later_layers(site, namespace):
     assert rows(namespace.read(QUARANTINE), "_rescued") == [[("quantity", "2")]]
 
 
+def test_declared_datasets_remember_inferred_types_between_runs(site, namespace):
+    pipeline = declarative(site, infer_types=True)
+    land(site, "a.json", json_lines(sent(7)))
+    pipeline.run_once()
+    land(site, "b.json", json_lines(sent(8, total_amount="4"), sent(9, quantity=2.0)))
+    pipeline.run_once()
+    assert {("order_id", "bigint"), ("quantity", "bigint")} < set(namespace.read(BRONZE).dtypes)
+    assert rows(namespace.read(SILVER), "order_id", "_rescued") == [
+        ("7", None),
+        ("8", [("total_amount", "4")]),
+    ]
+    assert rows(namespace.read(PRODUCTS)) == [("Kettle", "Kitchen", 10.0, 4)]
+
+
+def test_recovery_restores_drifted_values_once_and_later_runs_carry_on(site, namespace):
+    pipeline = medallion(site, infer_types=True)
+    land(site, "a.json", json_lines(sent("1", 600)), minute=0)
+    pipeline.run_once()
+    land(site, "b.json", json_lines(sent("2", quantity="3"), sent("3", total_amount="4")), minute=1)
+    pipeline.run_once()
+    assert rows(namespace.read(REGIONS)) == [("Coast", 2, 10.0)]
+
+    assert recover_drifted_values(site) == ["quantity", "total_amount"]
+    assert namespace.read(QUARANTINE).isEmpty()
+    assert rows(namespace.read(REVENUE), "order_count", "revenue") == [(1, 10.0), (2, 14.0)]
+    recovered = heads(namespace)
+    assert recover_drifted_values(site) == []
+    assert heads(namespace) == recovered
+
+    land(site, "c.json", json_lines(sent("2"), sent("4", quantity="1")), minute=2)
+    pipeline.run_once()
+    assert rows(namespace.read(BRONZE), "order_id") == ["1", "2", "2", "3", "4"]
+    assert rows(namespace.read(PRODUCTS)) == [("Kettle", "Kitchen", 34.0, 8)]
+
+
+def test_every_batch_is_recorded_however_few_reports_spark_keeps(spark, site, namespace):
+    for minute in range(5):
+        land(site, f"{minute}.json", json_lines(sent("1")), minute)
+    short_memory = overridden(spark, {"spark.sql.streaming.numRecentProgressUpdates": 2})
+    with short_memory, recording_progress(namespace):
+        medallion(site, max_batch_bytes=1).only("bronze").run_once()
+    assert rows(namespace.read(PROGRESS), "batch_id", "input_rows") == [(n, 1) for n in range(5)]
+
+
 @of_query(stream_progress_metrics)
 def test_progress_counts_each_input_row_once(result, data_dir):
     assert_matches_sql(result.select(["target", "input_rows"]), STREAM_INPUTS, data_dir)
@@ -88,19 +137,22 @@ def test_a_layer_that_takes_too_long_is_stopped(spark, site):
 
 
 @pytest.mark.parametrize("variant", [medallion, declarative])
-def test_standing_streams_follow_the_files_and_can_be_resumed(spark, site, namespace, variant):
+def test_standing_streams_follow_files_and_fields_and_resume(spark, site, namespace, variant):
     pipeline = variant(site)
     with pipeline.start(without_pauses(pipeline)) as streams:
         land(site, "a.json", json_lines(sent("1")))
         streams.catch_up()
         assert rows(namespace.read(REGIONS), "order_count") == [1]
+        land(site, "later.json", json_lines(sent("3", coupon="x", region="Hills")))
+        streams.catch_up()
+        assert rows(namespace.read(SILVER), "order_id", "coupon") == [("1", None), ("3", "x")]
         assert all(stream["active"] for stream in streams.status())
     assert spark.streams.active == []
 
     land(site, "b.json", json_lines(sent("1"), sent("2")))
     resumed = pipeline.run_once()
     assert [stream["id"] for stream in resumed.status()] == [query.id for query in streams.queries]
-    assert rows(namespace.read(REGIONS), "order_count") == [2]
+    assert rows(namespace.read(REGIONS), "order_count") == [1, 2]
 
 
 def test_serving_takes_up_new_columns_and_outlasts_a_failure(spark, site, namespace, monkeypatch):
@@ -166,14 +218,24 @@ def test_a_rebuild_applies_new_rules_and_later_runs_carry_on_from_it(site, names
     assert namespace.read(CLOSED_WINDOWS).isEmpty()
 
 
+def test_a_rebuild_goes_by_bronze_alone_whatever_was_repaired(site, namespace):
+    add_bronze(namespace, raw(1, "a", quantity="three", total_amount=15))
+    from_bronze(site).run_once()
+    queue_quantity_repairs(namespace)
+    add_bronze(namespace, raw(2, "a"))
+    rebuild(site)
+    assert rows(namespace.read(SILVER), "ingest_no") == [2]
+    assert rows(namespace.read(REGIONS)) == [("Coast", 1, 10.0)]
+
+
 def test_declared_datasets_run_in_the_order_of_their_inputs(spark, site, namespace):
     land(site, "a.json", json_lines(sent("1", order_timestamp=None), sent("2"), sent(None)))
     drill = site.stream_options(after_write=FailOnce([SILVER, PRODUCTS]))
-    declarative(site, ORDER_DATASETS[::-1]).run_once(options=drill)
+    declarative(site, order_datasets()[::-1]).run_once(options=drill)
     assert rows(namespace.read(PRODUCTS), "total_revenue") == [20.0]
     assert rows(namespace.read(REVENUE), "revenue") == [10.0]
     assert not namespace.exists(QUARANTINE)
-    for dataset in ORDER_DATASETS:
+    for dataset in order_datasets():
         table = spark.catalog.getTable(namespace.qualified(dataset.name))
         assert table.description == dataset.comment
 

@@ -30,6 +30,7 @@ STATEMENTS = {
     bronze.setup_declared_bronze: bronze_sql.BRONZE_WITH_DECLARED_TYPES,
     bronze.bronze_corrupt_lines: bronze_sql.CORRUPT_LINES,
     bronze.bronze_schema_evolution: bronze_sql.COLUMN_HISTORY,
+    bronze.bronze_type_drift: bronze_sql.MISFITS_BY_DAY,
     bronze.landing_schema_inference: bronze_sql.INFERRED_FIELD_TYPES,
     bronze.bronze_latest_ingested: bronze_sql.LATEST_ROWS,
     bronze.landing_feed_gaps: bronze_sql.FEED_GAPS,
@@ -61,6 +62,10 @@ STATEMENTS = {
     gold.lateness_allowance_study: gold_sql.ALLOWANCE_LOSSES,
     pipelines.medallion_end_to_end: pipelines_sql.GOLD_FROM_FILES,
     pipelines.declarative_end_to_end: pipelines_sql.DECLARED_GOLD_FROM_FILES,
+    pipelines.declarative_inferred_types: pipelines_sql.PRODUCTS_WITHOUT_MISFITS,
+    pipelines.type_drift_recovery: pipelines_sql.RECOVERED_ORDERS,
+    pipelines.medallion_separate_jobs: pipelines_sql.TABLE_SIZES_BY_JOB,
+    pipelines.silver_schema_evolution: pipelines_sql.LATER_FIELD_USE,
     pipelines.bronze_replay_rebuild: pipelines_sql.GOLD_FROM_BRONZE,
     pipelines.medallion_scheduled_runs: pipelines_sql.TABLE_SIZES_BY_DAY,
     pipelines.medallion_restart_after_stop: pipelines_sql.FINAL_TABLE_SIZES,

@@ -1,11 +1,14 @@
 """Properties of physical plans that small data cannot show, but large data depends on."""
 
+from itertools import pairwise
+
 import pytest
 
 from tests.helpers import add_silver
 from tests.made_up import clean
 from tillstream.plans import dashboard
 from tillstream.queries import bronze, gold, quality, sales
+from tillstream.session import overridden
 
 
 @pytest.mark.parametrize(
@@ -38,6 +41,15 @@ def test_rankings_are_cut_down_before_their_shuffle(spark, awkward_dir, plan_of,
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+def test_copies_of_a_hot_id_are_reduced_before_every_shuffle(spark, awkward_dir, capsys):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        quality.conflicting_copies(spark, awkward_dir).explain()
+    steps = capsys.readouterr().out.splitlines()
+    feeding_a_shuffle = [below for step, below in pairwise(steps) if "Exchange" in step]
+    assert feeding_a_shuffle and all("partial_" in step for step in feeding_a_shuffle)
+    assert not any("Join" in step for step in steps)
+
+
 def test_the_latest_rows_are_found_without_a_shuffle(spark, awkward_dir, plan_of):
     assert "Exchange" not in plan_of(bronze.bronze_latest_ingested(spark, awkward_dir))
 

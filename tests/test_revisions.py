@@ -53,7 +53,7 @@ def test_a_later_batch_wins_and_each_merge_is_logged_once(
 
     current = namespace.read(CURRENT_ORDERS)
     assert rows(current, "order_id", "revision_no") == [(None, 3), ("a", 1), ("b", 2)]
-    assert rows(namespace.read("merges").drop("batch_day")) == [
+    assert rows(namespace.read("merges").drop("batch_day", "revenue_parts")) == [
         (3, 1, 2, 3, 20.0, 1),
         (3, 2, 0, 2, 20.0, 0),
     ]

@@ -84,7 +84,7 @@ def test_readers_and_earlier_versions_outlast_later_writes(namespace, table, pai
 
 def test_a_table_notices_what_another_process_has_written(spark, namespace, table, pairs):
     table.write(pairs(("a", 1)))
-    elsewhere = Namespace(spark, namespace.name, namespace.location).stored_table("things")
+    elsewhere = Namespace(spark, namespace.name, namespace.root).stored_table("things")
     elsewhere.write(pairs(("b", 2)))
     assert rows(namespace.read("things"), "key") == ["a", "b"]
     elsewhere.write(pairs(("c", 3)), BatchTag("stream", 0, edition=1))
@@ -147,6 +147,38 @@ def test_piled_up_upserts_are_merged_without_being_asked(keyed, pairs):
     assert rows(keyed.read(3)) == [("a", 3)]
 
 
+def test_small_merges_and_lookups_leave_the_bulk_of_a_table_unread(
+    spark, namespace, monkeypatch, plan_of
+):
+    monkeypatch.setattr("tillstream.tables.keyed.SMALL_BYTES", 10_000)
+    monkeypatch.setattr("tillstream.tables.keyed.MERGE_AFTER_UPSERTS", 2)
+    table = namespace.keyed_table("numbers", ["id"])
+    table.write(spark.range(0, 100_000, 1, 1).withColumn("n", F.xxhash64("id")))
+    reader = Namespace(spark, f"{namespace.name}_reader", namespace.root).create()
+    (bulk,) = (Path(uri.removeprefix("file:")) for uri in table.read().inputFiles())
+    content = bulk.read_bytes()
+
+    # Damaged on purpose, but for its footer: a merge that read its rows would fail.
+    bulk.write_bytes(content[-20_000:].rjust(len(content)))
+    for number in range(7):
+        change = spark.range(number, number + 1, 1, 1).withColumn("n", -F.col("id"))
+        table.write(change.withColumn(DELETED, F.col("id") == 1))
+        assert len(table.read().inputFiles()) <= 3
+    bulk.write_bytes(content)
+
+    views = (spark.table(place.qualified("numbers")) for place in (namespace, reader))
+    for current in (table.read(), *views):
+        assert current.count() == 99_999
+        assert rows(current.where("id < 7")) == [(n, -n) for n in range(7) if n != 1]
+    assert "BroadcastHashJoin LeftAnti" in plan_of(spark.table(table.name))
+    assert table.read(1).count() == 100_000
+    assert not any(str(bulk).startswith(f[len("file:") :]) for f in table.superseded_folders())
+
+    found = table.lookup(spark.range(1, 3))
+    assert rows(found) == [(2, -2)]
+    assert "In(id, [" in plan_of(found)
+
+
 def test_an_upsert_must_fit_the_table(namespace, keyed, pairs):
     keyed.write(pairs(("a", 1)))
     with pytest.raises(TypeError):
@@ -159,15 +191,39 @@ def test_an_upsert_must_fit_the_table(namespace, keyed, pairs):
         namespace.stream("things")
 
 
-def test_a_dropped_namespace_comes_back_from_its_files(spark, namespace, table, pairs):
+def test_a_new_catalog_finds_the_tables_unless_they_were_dropped(spark, namespace, table, pairs):
     table.write(pairs(("a", 1)))
-    namespace.drop()
-    assert not spark.catalog.databaseExists(namespace.name)
-
-    Namespace(spark, namespace.name, namespace.location).create("Back again.")
+    spark.sql(f"DROP DATABASE {namespace.name} CASCADE")
+    Namespace(spark, namespace.name, namespace.root).create("Back again.")
     assert spark.catalog.getDatabase(namespace.name).description == "Back again."
     assert rows(spark.table(table.name)) == [("a", 1)]
 
+    spark.sql(f"DROP DATABASE {namespace.name} CASCADE")
+    Namespace(spark, namespace.name, namespace.root).drop()
+    assert namespace.create().tables() == []
+    assert not namespace.exists("things")
+
+
+def test_a_name_stays_current_in_a_catalog_that_the_writer_never_sees(
+    spark, namespace, table, pairs
+):
+    table.create("key string, n int")
+    reader = Namespace(spark, f"{namespace.name}_reader", namespace.root).create()
+
+    def seen():
+        return rows(spark.sql(f"SELECT * FROM {reader.qualified('things')}"))
+
+    table.write(pairs(("a", 1)))
+    assert seen() == [("a", 1)]
+    if table.keys:
+        table.compact()
+    else:
+        table.overwrite(table.read())
+    table.write(pairs(("b", 2)))
+    assert seen() == [("a", 1), ("b", 2)]
+    table.write(pairs(), BatchTag("rebuild", 0, edition=1))
+    assert seen() == []
+
 
 def test_a_database_that_lies_elsewhere_is_not_dropped(spark, namespace, tmp_path):
     with pytest.raises(ValueError, match="not this namespace"):

@@ -6,7 +6,7 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
-from contextlib import suppress
+from contextlib import closing, suppress
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -17,16 +17,15 @@ from tillstream.operators.quality import ORDER_RULES, Rules
 from tillstream.plans import dashboard, repairs
 from tillstream.plans.compaction import ORDER_TIME, TARGET_FILE_BYTES, compact_by_day
 from tillstream.plans.declarative import declarative
-from tillstream.plans.drill import FailOnce
 from tillstream.plans.medallion import MONITORS, medallion, rebuild
 from tillstream.plans.pipeline import RETRIES, Pipeline, Site
+from tillstream.plans.type_drift import recover_drifted_values
 from tillstream.queries.index import all_queries
 from tillstream.reports.quality import rule_change_effects
-from tillstream.schemas import BRONZE, SILVER
+from tillstream.schemas import TableNames
 from tillstream.session import build_session
-from tillstream.sources.order_feed import as_landing_files
 from tillstream.sources.replay import land_files
-from tillstream.streaming.progress import record_progress
+from tillstream.streaming.progress import PROGRESS, recording_progress
 from tillstream.tables import Namespace
 
 _REFINING = ("rules", "lateness_seconds", "remember_seconds")
@@ -42,41 +41,41 @@ def _set_up(spark: SparkSession, args: argparse.Namespace) -> None:
     _site(spark, args).set_up(declare_bronze=args.declare_bronze)
 
 
-def _send(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write typed orders from Parquet into the landing folder, as the order system would."""
-    files = as_landing_files(spark.read.parquet(args.orders), args.spoiled_share)
-    land_files(files, Folder(spark, _site(spark, args).landing))
+def _land(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Put an archive of order files into the landing folder, except those that lie there."""
+    landing = Folder(spark, _site(spark, args).landing)
+    land_files(spark.read.parquet(args.archive), landing, args.packed)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Take the newly landed files through all layers, then exit. Meant for a scheduler."""
+    """Take the new input through all layers, or the named ones, then exit. For a scheduler."""
     pipeline = _pipeline(spark, args)
-    options = pipeline.site.stream_options(after_write=FailOnce(args.drill))
-    streams = pipeline.run_once(args.retries, args.timeout, options)
-    record_progress(pipeline.site.namespace, streams.queries)
+    with recording_progress(pipeline.site.namespace.create(), _progress_table(args)):
+        pipeline.run_once(args.retries, args.timeout)
 
 
 def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Keep all layers running until interrupted, printing each stream's status every minute."""
+    """Keep the layers running until interrupted, printing each stream's status every minute."""
     pipeline = _pipeline(spark, args)
-    with suppress(KeyboardInterrupt):
-        for streams in pipeline.serve(dict(args.pause), args.retries):
+    recording = recording_progress(pipeline.site.namespace.create(), _progress_table(args))
+    checks = pipeline.serve(dict(args.pause), args.retries)
+    with recording, suppress(KeyboardInterrupt), closing(checks):
+        for streams in checks:
             print(json.dumps(streams.status()), flush=True)
-            record_progress(pipeline.site.namespace, streams.queries)
 
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the five dashboard panels."""
-    for name, rows in dashboard.panels(_namespace(spark, args)).items():
+    for name, rows in dashboard.panels(_namespace(spark, args), names=_names(args)).items():
         print(name)
         _show(rows)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Store the rows of all panels at a steady pace until interrupted, for a front end to poll."""
+    """Store the panels at a steady pace until interrupted, for a front end to poll."""
     with suppress(KeyboardInterrupt):
-        for shown in dashboard.refreshes(_namespace(spark, args), args.every):
-            print(f"refreshed {shown.count()} rows", flush=True)
+        for number in dashboard.refreshes(_namespace(spark, args), args.every, names=_names(args)):
+            print(f"stored refresh {number}", flush=True)
 
 
 def _table(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -92,29 +91,41 @@ def _table(spark: SparkSession, args: argparse.Namespace) -> None:
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace Silver, the quarantine and Gold from the whole of Bronze."""
     if args.preview:
-        _show(rule_change_effects(_namespace(spark, args).read(BRONZE), args.rules or ORDER_RULES))
+        bronze = _namespace(spark, args).read(args.bronze_table)
+        _show(rule_change_effects(bronze, args.rules or ORDER_RULES))
     else:
         rebuild(_site(spark, args), **_given(args, *_REFINING))
 
 
+def _recover_types(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Restore the values that did not fit Bronze's inferred types, and correct the later tables."""
+    site = _site(spark, args)
+    site.set_up()
+    for name in recover_drifted_values(site, **_given(args, *_REFINING)):
+        print(f"{name} is text from now on")
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite an appended table into few files, arranged by date."""
-    compact_by_day(_namespace(spark, args), args.table, args.by, args.target_file_bytes)
+    table = args.table or args.silver_table
+    compact_by_day(_namespace(spark, args), table, args.by, args.target_file_bytes)
 
 
 def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compare the totals of the Gold tables with Silver's."""
-    _show(repairs.reconcile_gold(_namespace(spark, args)))
+    _show(repairs.reconcile_gold(_namespace(spark, args), args.silver_table, *_names(args).gold))
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Correct the revenue windows that missed late orders."""
-    _show(repairs.backfill_revenue(_namespace(spark, args), since=args.since))
+    tables = args.silver_table, args.revenue_table
+    _show(repairs.backfill_revenue(_namespace(spark, args), *tables, args.since))
 
 
 def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
     """Queue quarantined orders whose quantity can be derived; the next run adds them to Silver."""
-    queued = repairs.queue_quantity_repairs(_namespace(spark, args))
+    tables = args.bronze_table, args.silver_table
+    queued = repairs.queue_quantity_repairs(_namespace(spark, args), *tables)
     _show(queued.select("order_id", "raw_quantity", "quantity"))
 
 
@@ -126,7 +137,7 @@ def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _tear_down(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Drop the namespace with all its tables from the catalog. No data file is deleted."""
+    """Drop the namespace with all its tables; a set-up starts afresh. No file is deleted."""
     _site(spark, args).tear_down()
 
 
@@ -143,7 +154,16 @@ def _site(spark: SparkSession, args: argparse.Namespace) -> Site:
     namespace = Namespace(spark, args.namespace, f"{args.root}/tables")
     landing = args.landing or f"{args.root}/landing"
     checkpoints = args.checkpoints or f"{args.root}/checkpoints"
-    return Site(namespace, landing, checkpoints, args.state_partitions)
+    return Site(namespace, landing, checkpoints, args.state_partitions, _names(args), args.schemas)
+
+
+def _names(args: argparse.Namespace) -> TableNames:
+    return TableNames(*(vars(args)[f"{role}_table"] for role in TableNames._fields))
+
+
+def _progress_table(args: argparse.Namespace) -> str:
+    """A table takes one writer, so each job has its own."""
+    return "_".join([PROGRESS, *args.layers]).replace("+", "_")
 
 
 def _namespace(spark: SparkSession, args: argparse.Namespace) -> Namespace:
@@ -151,12 +171,11 @@ def _namespace(spark: SparkSession, args: argparse.Namespace) -> Namespace:
 
 
 def _pipeline(spark: SparkSession, args: argparse.Namespace) -> Pipeline:
-    settings = _given(args, *_REFINING, "monitors", "max_batch_bytes", "infer_types")
-    if not args.declarative:
-        return medallion(_site(spark, args), **settings)
-    if settings:
-        raise SystemExit(f"--declarative does not go with: {', '.join(settings)}")
-    return declarative(_site(spark, args))
+    settings = _given(args, *_REFINING, "monitors", "max_batch_bytes", "infer_types", "subfolders")
+    if args.declarative and (unused := settings.keys() - {"infer_types"}):
+        raise SystemExit(f"--declarative does not go with: {', '.join(sorted(unused))}")
+    pipeline = (declarative if args.declarative else medallion)(_site(spark, args), **settings)
+    return pipeline.only(*args.layers) if args.layers else pipeline
 
 
 def _given(args: argparse.Namespace, *names: str) -> dict[str, object]:
@@ -183,6 +202,9 @@ def _parser() -> argparse.ArgumentParser:
     site.add_argument("--landing", help="folder in which order files land")
     site.add_argument("--checkpoints", help="folder for stream checkpoints")
     site.add_argument("--state-partitions", type=int, help="fixed at a stream's first run")
+    site.add_argument("--schemas", help="folder for the remembered schema of the landed files")
+    for role, name in TableNames()._asdict().items():
+        site.add_argument(f"--{role}-table", default=name, metavar="NAME", help=f"default: {name}")
 
     refining = argparse.ArgumentParser(add_help=False)
     refining.add_argument("--rules", type=_rules, help="JSON file of more SQL conditions, by name")
@@ -190,6 +212,8 @@ def _parser() -> argparse.ArgumentParser:
     refining.add_argument("--remember-seconds", type=int, help="forget order ids after this long")
 
     chain = argparse.ArgumentParser(add_help=False, parents=[site, refining])
+    chain.add_argument("--layers", nargs="+", default=[], help="only these: bronze, silver, gold")
+    chain.add_argument("--subfolders", help="glob pattern of the dated landing folders to list")
     chain.add_argument("--declarative", action="store_true", help="expectations, no quarantine")
     chain.add_argument("--retries", type=int, default=RETRIES, help="before giving up")
     chain.add_argument("--max-batch-bytes", type=int, help="load a backlog in batches of this size")
@@ -209,12 +233,11 @@ def _parser() -> argparse.ArgumentParser:
 
     set_up = command("set-up", _set_up, site)
     set_up.add_argument("--declare-bronze", action="store_true", help="with numeric columns")
-    send = command("send", _send, site)
-    send.add_argument("orders", help="Parquet file or folder with the order fields")
-    send.add_argument("--spoiled-share", type=float, default=0, help="make this share invalid")
+    land = command("land", _land, site)
+    land.add_argument("archive", help="Parquet with the columns file_name, landed_at and body")
+    land.add_argument("--packed", action="store_true", help="as Parquet, which loads far faster")
     run = command("run", _run, chain)
     run.add_argument("--timeout", type=float, help="seconds for one attempt at a layer")
-    run.add_argument("--drill", nargs="+", default=[], metavar="TABLE", help="fail once on purpose")
     serve = command("serve", _serve, chain)
     serve.add_argument("--pause", nargs=2, action="append", default=[], metavar=("LAYER", "TIME"))
     command("dashboard", _dashboard, site)
@@ -225,8 +248,9 @@ def _parser() -> argparse.ArgumentParser:
     table.add_argument("--version", type=int, help="by default the newest")
     anew = command("rebuild", _rebuild, site, refining)
     anew.add_argument("--preview", action="store_true", help="only compare with the default rules")
+    command("recover-types", _recover_types, site, refining)
     compact = command("compact", _compact, site)
-    compact.add_argument("--table", default=SILVER)
+    compact.add_argument("--table", help="by default Silver")
     compact.add_argument("--by", default=ORDER_TIME, help="a timestamp; for Bronze, _ingest_ts")
     compact.add_argument("--target-file-bytes", type=int, default=TARGET_FILE_BYTES)
     command("reconcile", _reconcile, site)

@@ -2,18 +2,20 @@
 
 ``from_json`` respells some numbers (``10.50`` becomes ``10.5``) and forgets whether ``2`` was sent
 as a number or as a string. Where that matters a line is read twice: ``decoded`` has the content of
-its strings and nested values, and ``tokens`` has the spelling of its numbers and each value's kind.
+its strings, and ``tokens`` has every other value as the line spells it.
 
 Both are structs with a ``slot`` per field name, since Spark cannot tell ``tax`` from ``TAX``.
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from tillstream.functions.arrays import running, using
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -27,7 +29,10 @@ _SCALAR_MEMBER = rf"{_UP_TO_SCALAR}(?:{_STRING}|([-+.\deE]++))"
 
 # Whole numbers and everyday prices, which from_json spells as they were sent.
 _PLAIN_NUMBER = r"(?:0|-?[1-9]\d*+|-?\d{1,7}\.\d[1-9]?)[\s,}]"
-_OTHER_NUMBER_MEMBER = rf'"\s*+:\s*+(?=[\d-])(?!{_PLAIN_NUMBER})'
+_RESPELLED_MEMBER = rf'"\s*+:\s*+(?=[\d\[{{-])(?!{_PLAIN_NUMBER})'
+
+_NESTED_MEMBER = r'"\s*+:\s*+[\[{]'
+_BRACKET_OR_BETWEEN = rf'[\[\]{{}}]|(?:[^"\[\]{{}}]++|{_STRING})++'
 
 
 def slot(position: int) -> str:
@@ -49,7 +54,7 @@ def decoded(line: Column, names: Sequence[str]) -> Column:
         is_whole = F.get(envelope["items"], 1)[slot(0)] == marker
         return F.when(is_whole & envelope["error"].isNull(), F.get(envelope["items"], 0))
 
-    return _using(parsed, content)
+    return using(parsed, content)
 
 
 def is_object(line: Column) -> Column:
@@ -57,10 +62,10 @@ def is_object(line: Column) -> Column:
 
 
 def tokens(line: Column, names: Sequence[str]) -> Column:
-    """The named fields of a valid line with numbers as they were spelled and strings emptied."""
+    """The named fields of a valid line as they were spelled, but with strings emptied."""
     sent, slots = _schemas(names)
     # Read as an array of one, in which no field name means anything special to from_json.
-    return F.get(F.from_json(_with_scalars_as_tokens(line), ArrayType(sent)), 0).cast(slots)
+    return F.get(F.from_json(_with_values_as_tokens(line), ArrayType(sent)), 0).cast(slots)
 
 
 def all_fields(line: Column) -> Column:
@@ -72,22 +77,22 @@ def all_fields(line: Column) -> Column:
         once = F.filter(backwards, lambda e, n: F.array_position(F.reverse(names), e["key"]) > n)
         return F.when(F.size(F.array_distinct(names)) == F.size(names), backwards).otherwise(once)
 
-    return _using(F.from_json(line, "map<string,string>"), last_of_each)
+    return using(F.from_json(line, "map<string,string>"), last_of_each)
 
 
 def all_tokens(line: Column) -> Column:
     """As ``all_fields``, in the same order, with tokens for values."""
-    return all_fields(_with_scalars_as_tokens(line))
+    return all_fields(_with_values_as_tokens(line))
 
 
 def may_be_respelled(line: Column) -> Column:
-    """False if ``decoded`` is sure to spell the line's numbers as they were sent."""
-    return line.rlike(_OTHER_NUMBER_MEMBER)
+    """False if ``decoded`` is sure to spell the line's values as they were sent."""
+    return line.rlike(_RESPELLED_MEMBER)
 
 
 def as_sent(content: Column | str, token: Column | str) -> Column:
-    """A string's content, a number's or boolean's spelling, or a nested value's JSON."""
-    return F.coalesce(F.regexp_substr(token, F.lit(r"\A[\d-].*")), content)
+    """A string's content, or the text of any other value."""
+    return F.coalesce(F.nullif(token, F.lit("")), content)
 
 
 def kind(token: Column) -> Column:
@@ -102,7 +107,7 @@ def kind(token: Column) -> Column:
     )
 
 
-def as_type(content: Column, token: Column, column_type: str) -> Column:
+def as_type(token: Column, column_type: str) -> Column:
     """A value for a column of that type; null if its JSON kind or size does not fit."""
     match column_type:
         case "int" | "bigint":
@@ -111,16 +116,13 @@ def as_type(content: Column, token: Column, column_type: str) -> Column:
             return F.when(_is_number(token), token).try_cast("double")
         case "boolean":
             return F.when(token.isin("true", "false"), token == "true")
+        case "struct" | "array":
+            return F.try_parse_json(F.when(kind(token) == column_type, token))
         case "variant":
-            return F.try_parse_json(F.when(F.substring(token, 1, 1).isin("{", "["), content))
+            return F.try_parse_json(F.when(kind(token).isin("struct", "array"), token))
     raise ValueError(f"a JSON field cannot be loaded into a column of type {column_type}")
 
 
-def _using(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once instead of once per use."""
-    return F.get(F.transform(F.array(value), body), 0)
-
-
 def _schemas(names: Sequence[str]) -> tuple[StructType, StructType]:
     """Text fields under their names, and under their slots. Spark needs at least one."""
     sent = [StructField(name, StringType()) for name in names or ["any"]]
@@ -132,6 +134,28 @@ def _envelope(item: StructType) -> StructType:
     return StructType().add("items", ArrayType(item)).add("error", StringType())
 
 
+def _with_values_as_tokens(line: Column) -> Column:
+    """The line with strings emptied, and its numbers, objects and arrays put in quotes."""
+
+    def step(part: Column) -> Column:
+        return F.when(part.isin("{", "["), 1).when(part.isin("}", "]"), -1).otherwise(0)
+
+    def rewritten(part: Column, depth_after: Column) -> Column:
+        in_array = F.to_json(F.array(part))
+        return (
+            F.when((step(part) == 1) & (depth_after == 2), F.concat(F.lit('"'), part))
+            .when((step(part) == -1) & (depth_after == 1), F.concat(part, F.lit('"')))
+            .when(depth_after > 1, F.substr(in_array, F.lit(3), F.length(in_array) - 4))
+            .otherwise(_with_scalars_as_tokens(part))
+        )
+
+    def joined(parts: Column) -> Column:
+        return F.array_join(F.zip_with(parts, running(F.transform(parts, step)), rewritten), "")
+
+    nested = using(F.regexp_extract_all(line, F.lit(_BRACKET_OR_BETWEEN), 0), joined)
+    return F.when(line.rlike(_NESTED_MEMBER), nested).otherwise(_with_scalars_as_tokens(line))
+
+
 def _with_scalars_as_tokens(line: Column) -> Column:
     return F.regexp_replace(line, _SCALAR_MEMBER, '$1"$2"')
 

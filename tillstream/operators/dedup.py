@@ -4,14 +4,16 @@
 task. These operators keep a defined copy and reduce the copies before they are shuffled.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.names import column
-from tillstream.session import materialize
+from tillstream.operators.joins import split_by_keys
+from tillstream.session import cached, materialize
 
 _LANDING_ORDER = ("_landed_at", "_source_file", "_line_no")
 
@@ -36,7 +38,7 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 def with_repeated_key(rows: DataFrame, key: str) -> DataFrame:
     """The rows that share their non-null ``key`` with another row."""
-    # Stored, so that Spark broadcasts the keys if they are few and splits hot ones if they are not.
+    # Stored, so that Spark knows whether the keys are few enough to broadcast.
     repeated = materialize(rows.groupBy(key).count().where("count > 1").select(key))
     return rows.join(repeated, key)
 
@@ -73,8 +75,18 @@ class FirstArrivals:
         copies = rows.select(key, F.struct("*").alias("row"))
         return copies.unionByName(counts, allowMissingColumns=True)
 
-    def select(self, tracked: DataFrame) -> DataFrame:
+    @contextmanager
+    def select(self, tracked: DataFrame) -> Iterator[DataFrame]:
         """The first copy of each key that no earlier batch is remembered to have had."""
+        if self.remember_seconds is not None:
+            yield self._firsts(tracked)
+            return
+        # Nearly all keys are seen just once, and their rows need neither a shuffle nor a sort.
+        with cached(tracked):
+            contested, single = split_by_keys(tracked, tracked.where("seen > 1").select("key"))
+            yield single.where("seen IS NULL").select("row.*").union(self._firsts(contested))
+
+    def _firsts(self, tracked: DataFrame) -> DataFrame:
         row = F.col("row")
         position = F.when(row.isNotNull(), F.struct(*(row[name] for name in self.order)))
         counts_per_copy = 1 if self.remember_seconds is None else 2

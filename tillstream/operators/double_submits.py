@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import MINUTE, period_number, seconds_between
+from tillstream.operators.joins import narrowed
 from tillstream.operators.ranking import with_previous
 
 ALIKE = ("customer_name", "product_name", "quantity", "total_amount")
@@ -33,11 +34,14 @@ def alike_and_near(
     """The part of ``history``, which includes ``arrivals``, that holds every pair they are in.
 
     Alike orders are put into slots of ``within_seconds``, so a pair lies within two neighbouring
-    slots. Only slot numbers are shuffled to find those. A hash collision keeps a few more orders.
+    slots. History far from the arrivals' slots is left out before any shuffle. A hash collision
+    keeps a few more orders.
     """
     slot = F.shiftright(F.xxhash64(*ALIKE), 1) + period_number("order_timestamp", within_seconds)
     span = F.col("span")
-    marks = history.select(slot.alias("slot"), F.lit(False).alias("is_arrival")).union(
+    nearby = arrivals.select(F.explode(F.array(slot - 1, slot, slot + 1)).alias("slot"))
+    history = narrowed(history.select(*DOUBLE_SUBMIT_INPUT, slot.alias("slot")), nearby)
+    marks = history.select("slot", F.lit(False).alias("is_arrival")).union(
         arrivals.select(slot, F.lit(True))
     )
     crowded = (
@@ -47,4 +51,4 @@ def alike_and_near(
         .where("has_pair")
         .select(F.explode(F.array(span - 1, span)).alias("slot"))
     )
-    return history.withColumn("slot", slot).join(crowded, "slot", "left_semi").drop("slot")
+    return history.join(crowded, "slot", "left_semi").drop("slot")

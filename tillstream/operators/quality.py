@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.casts import read_amount, read_instant, read_quantity
+from tillstream.schemas import ORDER_FIELDS
 
 Rules = Mapping[str, str]
 
@@ -45,6 +46,20 @@ def type_orders(raw: DataFrame) -> DataFrame:
     return raw.withColumns({name: read(F.col(name)) for name, read in FIELD_READERS.items()})
 
 
+def type_bronze(bronze: DataFrame) -> DataFrame:
+    """``type_orders`` for a Bronze whose types were inferred, and which may lack order fields.
+
+    So the order fields of Silver have the same types, whatever the first files happened to hold.
+    """
+    types = dict(bronze.dtypes)
+    as_text = {
+        name: (F.col(name) if name in types else F.lit(None)).cast("string")
+        for name in ORDER_FIELDS
+        if types.get(name) != "string"
+    }
+    return type_orders(bronze.withColumns(as_text))
+
+
 def holds(condition: str) -> Column:
     return F.expr(condition).eqNullSafe(True)
 

@@ -1,9 +1,15 @@
-"""The stretch of time that rows cover, as constants that Spark can push down to a file scan."""
+"""The stretches of time that rows cover, as constants that Spark can push down to a file scan."""
+
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.times import plus_seconds
+from tillstream.functions.times import HOUR, period_number, plus_seconds
+
+# A filter lists at most this many stretches. Beyond that, the shortest gaps between them are closed.
+_MAX_STRETCHES = 32
 
 
 def time_span(rows: DataFrame, instant: str, margin_seconds: int = 0) -> tuple[Column, Column]:
@@ -11,3 +17,24 @@ def time_span(rows: DataFrame, instant: str, margin_seconds: int = 0) -> tuple[C
     bounds = rows.agg(F.unix_micros(F.min(instant)), F.unix_micros(F.max(instant))).first()
     first, last = (F.timestamp_micros(F.lit(micros).cast("long")) for micros in bounds)
     return plus_seconds(first, -margin_seconds), plus_seconds(last, margin_seconds)
+
+
+def near_any(
+    rows: DataFrame, instant: str, first: str, last: str, margin_seconds: int = 0
+) -> Column:
+    """A condition that holds if ``first`` to ``last`` comes within the margin of some ``instant``.
+
+    It lists the stretches in which ``rows`` have instants, so one old row adds only its own hour.
+    """
+    micros, margin = F.unix_micros(instant), margin_seconds * 1_000_000
+    hours = rows.where(micros.isNotNull()).groupBy(period_number(instant, HOUR))
+    # The calendar bounds this list.
+    spans = sorted(hours.agg(F.min(micros) - margin, F.max(micros) + margin).collect())
+    if not spans:
+        return F.lit(False)
+    _, starts, ends = zip(*spans)
+    gaps = sorted(zip(ends, starts[1:]), key=lambda gap: gap[0] - gap[1])[: _MAX_STRETCHES - 1]
+    kept = (edge for end, start in gaps if start > end for edge in (end, start))
+    edges = [F.timestamp_micros(F.lit(edge)) for edge in sorted([starts[0], *kept, ends[-1]])]
+    stretches = zip(edges[::2], edges[1::2])
+    return reduce(or_, ((F.col(last) >= start) & (F.col(first) <= end) for start, end in stretches))

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from tillstream.functions.times import MINUTE, plus_seconds
 from tillstream.operators.ranking import best_sellers_first
 from tillstream.operators.unions import stacked
-from tillstream.schemas import PRODUCTS, QUARANTINE, REGIONS, REVENUE, SILVER
+from tillstream.schemas import PRODUCTS, QUARANTINE, REGIONS, REVENUE, SILVER, TableNames
 from tillstream.tables import Namespace
 
 PANELS = "dashboard_panels"
 REFRESH_SECONDS = MINUTE
 
+_CHART = "revenue_over_time"
+
 Instant = datetime | Column
 
 
@@ -50,15 +52,11 @@ def quarantined_records(namespace: Namespace, table: str = QUARANTINE) -> DataFr
     return namespace.read(table).agg(F.count("*").alias("quarantined_records"))
 
 
-def panels(namespace: Namespace, now: Instant | None = None) -> dict[str, DataFrame]:
+def panels(
+    namespace: Namespace, now: Instant | None = None, names: TableNames = TableNames()
+) -> dict[str, DataFrame]:
     """All five queries, by name. Each sees whole batches of its table only."""
-    return {
-        "revenue_over_time": revenue_over_time(namespace),
-        "top_products": top_products(namespace),
-        "orders_by_region": orders_by_region(namespace),
-        "orders_last_5_min": orders_last_5_min(namespace, now=now),
-        "quarantined_records": quarantined_records(namespace),
-    }
+    return {_CHART: revenue_over_time(namespace, names.revenue)} | _small(namespace, now, names)
 
 
 def refreshes(
@@ -66,23 +64,46 @@ def refreshes(
     every_seconds: float = REFRESH_SECONDS,
     now: Instant | None = None,
     table: str = PANELS,
-) -> Iterator[DataFrame]:
+    names: TableNames = TableNames(),
+) -> Iterator[int]:
     """Refresh the dashboard without end, once per step and at most every ``every_seconds``.
 
-    The rows of all panels replace those in ``table`` in one write, so a front end that polls it
-    never mixes two refreshes. Each step yields the rows it stored.
+    A refresh replaces the rows of ``table`` in one write, so a front end never mixes two. The
+    revenue chart grows with history, so it is not copied: ``revenue_version`` says which version of
+    its table belongs to the refresh. Each step yields the number to pass to ``shown``.
     """
     stored = namespace.append_table(table, "What the dashboard shows since its last refresh.")
     while True:
         due = time.monotonic() + every_seconds
-        head = stored.head()
+        head, chart = stored.head(), namespace.stored_table(names.revenue).version()
         stamp = (
             F.lit(head.number + 1 if head else 0).cast("long").alias("refresh_no"),
             F.current_timestamp().alias("refreshed_at"),
+            F.lit(chart.number).cast("long").alias("revenue_version"),
         )
-        shown = stacked(
-            rows.select(*stamp, F.lit(name).alias("panel"), "*")
-            for name, rows in panels(namespace, now).items()
+        rows = stacked(
+            panel.select(*stamp, F.lit(name).alias("panel"), "*")
+            for name, panel in _small(namespace, now, names).items()
         )
-        yield stored.read(stored.overwrite(shown).number)
+        yield stored.overwrite(rows).number
         time.sleep(max(due - time.monotonic(), 0))
+
+
+def shown(
+    namespace: Namespace, refresh_no: int | None = None, table: str = PANELS, revenue: str = REVENUE
+) -> DataFrame:
+    """The rows of all five panels as a refresh saw them, by default the last."""
+    small = namespace.append_table(table).read(refresh_no)
+    number, version = small.select("refresh_no", "revenue_version").first()
+    chart = namespace.stored_table(revenue).read(version)
+    marks = F.lit(number).cast("long").alias("refresh_no"), F.lit(_CHART).alias("panel")
+    return stacked([chart.select(*marks, "*"), small.drop("refreshed_at", "revenue_version")])
+
+
+def _small(namespace: Namespace, now: Instant | None, names: TableNames) -> dict[str, DataFrame]:
+    return {
+        "top_products": top_products(namespace, names.products),
+        "orders_by_region": orders_by_region(namespace, names.regions),
+        "orders_last_5_min": orders_last_5_min(namespace, names.silver, now),
+        "quarantined_records": quarantined_records(namespace, names.quarantine),
+    }

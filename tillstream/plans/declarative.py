@@ -14,7 +14,7 @@ from graphlib import TopologicalSorter
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.operators.quality import ORDER_EXPECTATIONS, Rules, type_orders
+from tillstream.operators.quality import ORDER_EXPECTATIONS, Rules, type_bronze
 from tillstream.operators.totals import product_totals, region_totals, revenue_by_category
 from tillstream.plans.medallion import ROW_INTERVAL, TOTALS_INTERVAL
 from tillstream.plans.pipeline import Layer, Pipeline, Site
@@ -26,11 +26,13 @@ from tillstream.schemas import (
     REGIONS,
     REVENUE,
     REVENUE_KEYS,
-    SILVER,
     TABLE_COMMENTS,
+    TEXT_TYPES,
+    TableNames,
 )
 from tillstream.streaming.bronze import create_bronze, start_bronze
 from tillstream.streaming.expectations import start_checked
+from tillstream.streaming.following import follow, renewable
 from tillstream.streaming.runner import StreamOptions
 from tillstream.tables import Namespace
 
@@ -51,26 +53,37 @@ class Dataset:
     expectations: Rules = field(default_factory=dict)
     keys: Sequence[str] = ()
     """An aggregate is upserted by these keys; without any, rows are appended."""
+    infer_types: bool = False
+    """For the landing folder: each column gets the type of its first values, instead of text."""
 
 
-ORDER_DATASETS = (
-    Dataset(BRONZE, TABLE_COMMENTS[BRONZE], [LANDING]),
-    Dataset(
-        SILVER,
-        "The first copy of each order, typed, if it meets the expectations.",
-        [BRONZE],
-        type_orders,
-        unique_by="order_id",
-        expectations=ORDER_EXPECTATIONS,
-    ),
-    Dataset(REVENUE, TABLE_COMMENTS[REVENUE], [SILVER], revenue_by_category, keys=REVENUE_KEYS),
-    Dataset(REGIONS, TABLE_COMMENTS[REGIONS], [SILVER], region_totals, keys=REGION_KEYS),
-    Dataset(PRODUCTS, TABLE_COMMENTS[PRODUCTS], [SILVER], product_totals, keys=PRODUCT_KEYS),
-)
+def order_datasets(names: TableNames = TableNames(), infer_types: bool = False) -> list[Dataset]:
+    """Bronze, Silver and the three Gold tables."""
+    orders, comments = [names.silver], TABLE_COMMENTS
+    return [
+        Dataset(names.bronze, comments[BRONZE], [LANDING], infer_types=infer_types),
+        Dataset(
+            names.silver,
+            "The first copy of each order, typed, if it meets the expectations.",
+            [names.bronze],
+            type_bronze,
+            unique_by="order_id",
+            expectations=ORDER_EXPECTATIONS,
+        ),
+        Dataset(names.revenue, comments[REVENUE], orders, revenue_by_category, keys=REVENUE_KEYS),
+        Dataset(names.regions, comments[REGIONS], orders, region_totals, keys=REGION_KEYS),
+        Dataset(names.products, comments[PRODUCTS], orders, product_totals, keys=PRODUCT_KEYS),
+    ]
+
 
+def declarative(
+    site: Site, datasets: Sequence[Dataset] | None = None, infer_types: bool = False
+) -> Pipeline:
+    """A pipeline in which every dataset comes after the datasets that it reads.
 
-def declarative(site: Site, datasets: Sequence[Dataset] = ORDER_DATASETS) -> Pipeline:
-    """A pipeline in which every dataset comes after the datasets that it reads."""
+    Without ``datasets`` it has the ``order_datasets`` under the site's names.
+    """
+    datasets = datasets or order_datasets(site.tables, infer_types)
     by_name = {dataset.name: dataset for dataset in datasets}
     if len(by_name) < len(datasets):
         raise ValueError("two datasets have the same name")
@@ -86,16 +99,22 @@ def declarative(site: Site, datasets: Sequence[Dataset] = ORDER_DATASETS) -> Pip
     return Pipeline(site, layers)
 
 
+@renewable
 def _start_dataset(
     dataset: Dataset, site: Site, namespace: Namespace, options: StreamOptions
 ) -> StreamingQuery:
     if LANDING in dataset.inputs:
-        create_bronze(namespace, name=dataset.name, comment=dataset.comment)
-        return start_bronze(namespace, options, site.landing, site.schema_location, dataset.name)
+        declared = {} if dataset.infer_types else TEXT_TYPES
+        create_bronze(namespace, declared, dataset.name, dataset.comment)
+        places = site.landing, site.schema_location, dataset.name
+        return start_bronze(namespace, options, *places, infer_types=dataset.infer_types)
     if dataset.keys:
         table = namespace.keyed_table(dataset.name, dataset.keys, dataset.comment)
     else:
         table = namespace.append_table(dataset.name, dataset.comment)
-    rows = dataset.define(*map(namespace.stream, dataset.inputs))
-    options = options.following(namespace, *dataset.inputs)
+    options, inputs = options.following(namespace, *dataset.inputs), []
+    for source in dataset.inputs:
+        stream, options = follow(namespace, options, source, dataset.name, not dataset.keys)
+        inputs.append(stream)
+    rows = dataset.define(*inputs)
     return start_checked(namespace, options, rows, table, dataset.expectations, dataset.unique_by)

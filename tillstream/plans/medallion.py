@@ -8,7 +8,7 @@ from functools import partial
 from tillstream.operators.quality import ORDER_RULES, Rules
 from tillstream.operators.totals import LATENESS_SECONDS
 from tillstream.plans.pipeline import Layer, Pipeline, Site
-from tillstream.schemas import DECLARED_TYPES, GOLD_SCHEMAS, QUARANTINE, SILVER, TEXT_TYPES
+from tillstream.schemas import TEXT_TYPES
 from tillstream.streaming import bronze, customers, gold, silver
 from tillstream.streaming import monitors as live
 from tillstream.streaming.runner import Streams
@@ -39,20 +39,23 @@ def medallion(
     monitors: Sequence[str] = (),
     max_batch_bytes: int | None = None,
     infer_types: bool = False,
+    subfolders: str = "",
 ) -> Pipeline:
     """The whole chain. Call ``run_once`` on a schedule, or ``start`` to leave it running.
 
-    ``monitors`` names tables of ``MONITORS``. ``infer_types`` gives Bronze typed columns instead
-    of text, so that a quantity sent as a string is quarantined. The other settings go to the
-    streams of the layers.
+    Its layers are bronze, silver and gold; ``only`` makes a job of each. ``monitors`` names tables
+    of ``MONITORS``. With ``infer_types`` each Bronze column gets the type of its first values
+    instead of text. The other settings go to the streams of the layers.
     """
     load = partial(
         bronze.start_bronze,
         landing=site.landing,
         schema_location=site.schema_location,
-        declared=DECLARED_TYPES if infer_types else TEXT_TYPES,
+        target=site.tables.bronze,
+        declared={} if infer_types else TEXT_TYPES,
         infer_types=infer_types,
         max_batch_bytes=max_batch_bytes,
+        subfolders=subfolders,
     )
     refining = from_bronze(site, rules, lateness_seconds, remember_seconds, monitors)
     return Pipeline(site, [Layer("bronze", [load], ROW_INTERVAL), *refining.layers])
@@ -66,19 +69,27 @@ def from_bronze(
     monitors: Sequence[str] = (),
 ) -> Pipeline:
     """The Silver and Gold layers alone, for a Bronze table that is loaded elsewhere."""
+    names = site.tables
+    checks = {"source": names.bronze, "rules": rules}
+    accept = partial(silver.start_accepted, remember_seconds=remember_seconds)
     checking = [
-        partial(silver.start_accepted, rules=rules, remember_seconds=remember_seconds),
-        partial(silver.start_quarantine, rules=rules),
+        partial(accept, target=names.silver, **checks),
+        partial(silver.start_quarantine, target=names.quarantine, **checks),
     ]
+    starters = {
+        names.revenue: partial(gold.start_revenue, lateness_seconds=lateness_seconds),
+        names.regions: gold.start_regions,
+        names.products: gold.start_products,
+        **{name: MONITORS[name] for name in monitors},
+    }
+    sources = {live.QUARANTINE_RATE: names.bronze}
     totalling = [
-        partial(gold.start_revenue, lateness_seconds=lateness_seconds),
-        gold.start_regions,
-        gold.start_products,
-        *(MONITORS[name] for name in monitors),
+        partial(start, source=sources.get(target, names.silver), target=target)
+        for target, start in starters.items()
     ]
     layers = [
         Layer("silver", checking, ROW_INTERVAL),
-        Layer("gold", totalling, TOTALS_INTERVAL, prepare=gold.create_gold),
+        Layer("gold", totalling, TOTALS_INTERVAL, partial(gold.create_gold, names=names)),
     ]
     return Pipeline(site, layers)
 
@@ -94,8 +105,9 @@ def rebuild(
     The streams run as a new edition: from new checkpoints, with all of Bronze as their first
     batch, which replaces each table in one step. Later runs carry on from those checkpoints, so
     remembered ids and totals agree with the rebuilt tables, and any other stream that reads
-    Silver starts over by itself. Stop standing streams beforehand.
+    Silver starts over by itself. Earlier repairs are not carried over. Stop standing streams
+    beforehand.
     """
-    edition = site.namespace.edition(SILVER, QUARANTINE, *GOLD_SCHEMAS) + 1
+    edition = site.namespace.edition(*site.tables) + 1
     pipeline = from_bronze(site, rules, lateness_seconds, remember_seconds)
     return pipeline.run_once(options=site.stream_options(edition=edition))

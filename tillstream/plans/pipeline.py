@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 
@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.folders import Folder, Location
 from tillstream.functions.times import MINUTE
-from tillstream.schemas import DECLARED_TYPES
+from tillstream.schemas import DECLARED_TYPES, TableNames
 from tillstream.streaming.bronze import create_bronze
 from tillstream.streaming.runner import StreamOptions, Streams, finish
 from tillstream.tables import Namespace
@@ -33,10 +33,13 @@ class Site:
     landing: Location
     checkpoints: Location
     state_partitions: int | None = None
+    tables: TableNames = TableNames()
+    schemas: Location | None = None
+    """Where the landing folder's schema is remembered; by default among the checkpoints."""
 
     @property
     def schema_location(self) -> str:
-        return f"{self.checkpoints}/landing-schema"
+        return f"{self.schemas or self.checkpoints}/{self.namespace.place_of('landing-schema')}"
 
     def stream_options(self, **changes: object) -> StreamOptions:
         """Options for a stream at this site, with any other field of them set by ``changes``."""
@@ -51,10 +54,13 @@ class Site:
         for path in (self.landing, self.checkpoints):
             Folder(self.namespace.spark, path).create()
         if declare_bronze:
-            create_bronze(self.namespace, DECLARED_TYPES)
+            create_bronze(self.namespace, DECLARED_TYPES, self.tables.bronze)
 
     def tear_down(self) -> None:
-        """Stop the streams that write to the namespace, and drop it with all its tables."""
+        """Stop the streams that write to the namespace, and drop it with all its tables.
+
+        The next set-up starts without tables, checkpoints or schema. No file is deleted.
+        """
         prefix = f"{self.namespace.name}."
         active = self.namespace.spark.streams.active
         Streams(query for query in active if (query.name or "").startswith(prefix)).stop(0)
@@ -76,6 +82,11 @@ class Pipeline:
     site: Site
     layers: Sequence[Layer]
 
+    def only(self, *names: str) -> Pipeline:
+        """The named layers as a job of their own, which meets the others only in stored tables."""
+        self._check_layers(names)
+        return Pipeline(self.site, [layer for layer in self.layers if layer.name in names])
+
     def run_once(
         self,
         retries: int = RETRIES,
@@ -105,8 +116,7 @@ class Pipeline:
     def start(self, intervals: Mapping[str, str] | None = None) -> Streams:
         """Start all layers as standing streams. ``intervals`` overrides pauses by layer name."""
         intervals = intervals or {}
-        if unknown := set(intervals) - {layer.name for layer in self.layers}:
-            raise ValueError(f"no such layers: {sorted(unknown)}")
+        self._check_layers(intervals)
         self.site.set_up()
         with ExitStack() as on_error:
             streams = on_error.enter_context(Streams())
@@ -125,12 +135,10 @@ class Pipeline:
     ) -> Iterator[Streams]:
         """Keep all layers running, and yield their streams after every check that they pass.
 
-        They are restarted when a table has gained columns, which a running stream would leave
-        out, and when one has failed, unless that has happened ``retries`` times in a row.
+        They are restarted when one has failed, unless that has happened ``retries`` times in a row.
         """
         retries_left = retries
         while True:
-            columns = self._columns()
             try:
                 with self.start(intervals) as streams:
                     while True:
@@ -139,18 +147,16 @@ class Pipeline:
                         if all(query.lastProgress for query in streams.queries):
                             retries_left = retries
                         yield streams
-                        if self._columns() != columns:
-                            break
             except StreamingQueryException:
                 if not retries_left:
                     raise
                 _log.warning("a stream failed; retries left: %d", retries_left)
                 retries_left -= 1
 
-    def _columns(self) -> dict[str, list[str]]:
-        """The columns of the tables that streams can read."""
-        tables = self.site.namespace.tables()
-        return {table.name: table.version().schema.names for table in tables if not table.keys}
+    def _check_layers(self, names: Iterable[str]) -> None:
+        known = [layer.name for layer in self.layers]
+        if unknown := set(names) - set(known):
+            raise ValueError(f"no such layers: {sorted(unknown)}; there are {known}")
 
     def _start(self, layer: Layer, options: StreamOptions) -> list[StreamingQuery]:
         """Start all streams of a layer, or none."""

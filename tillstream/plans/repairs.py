@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.times import period_start
 from tillstream.operators.dedup import arrival_order, first_per_key
 from tillstream.operators.joins import join_on_keys
-from tillstream.operators.quality import ORDER_RULES, holds, meets, type_orders
+from tillstream.operators.quality import ORDER_RULES, holds, meets, type_bronze
 from tillstream.operators.totals import WINDOW_SECONDS, revenue_by_category
 from tillstream.operators.unions import stacked
 from tillstream.schemas import BRONZE, PRODUCTS, REGIONS, REVENUE, REVENUE_KEYS, SILVER
@@ -108,7 +108,7 @@ def with_derived_quantity(raw: DataFrame) -> DataFrame:
     ratio = F.try_divide("total_amount", "unit_price")
     derived = F.rint(ratio).try_cast("int")
     return (
-        type_orders(raw.withColumn("raw_quantity", F.col("quantity").cast("string")))
+        type_bronze(raw.withColumn("raw_quantity", F.col("quantity").cast("string")))
         .where(~holds(ORDER_RULES["quantity"]) & meets(other_rules))
         .where((F.col("unit_price") > 0) & (derived > 0))
         .where(F.abs(ratio - derived) <= _QUANTITY_TOLERANCE)
@@ -126,7 +126,8 @@ def queue_quantity_repairs(
     """
     raw = namespace.read(bronze)
     repaired = first_per_key(with_derived_quantity(raw), ["order_id"], arrival_order(raw))
-    queue = namespace.append_table(repairs_table(silver), "Quarantined orders, repaired.")
+    name = repairs_table(silver, namespace.edition(silver))
+    queue = namespace.append_table(name, "Quarantined orders, repaired.")
     queue.create(repaired.schema)
     known = namespace.read(silver).select("order_id").union(queue.read().select("order_id"))
     queued = queue.write(repaired.join(known, "order_id", "left_anti"))

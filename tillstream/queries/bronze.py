@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstream.folders import Folder
 from tillstream.queries.recorded import (
-    CLEAN_ORDERS,
+    DRIFTING_FILES,
     ORDER_FILES,
     RAW_ORDERS,
     Sandbox,
@@ -16,7 +16,6 @@ from tillstream.reports import feed
 from tillstream.schemas import BRONZE, ORDER_FIELDS
 from tillstream.session import materialize
 from tillstream.sources.landing import split_lines
-from tillstream.sources.order_feed import as_landing_files
 from tillstream.sources.parsing import field_types
 from tillstream.sources.replay import land_files
 from tillstream.sources.schema_store import SchemaStore
@@ -24,11 +23,6 @@ from tillstream.streaming.bronze import corrupt_lines, create_bronze, start_bron
 from tillstream.streaming.runner import finish
 
 
-def order_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recorded orders as landing files of one to five lines, one order in twenty invalid."""
-    return as_landing_files(recorded(spark, data_dir, CLEAN_ORDERS))
-
-
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop every recorded file into a landing folder, load it, and return Bronze as text."""
     with sandbox(spark, data_dir) as box:
@@ -73,6 +67,16 @@ def bronze_inferred_load(spark: SparkSession, data_dir: str) -> DataFrame:
         return _columns(box).select("column_name", "column_type", "filled_rows")
 
 
+def bronze_type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load day by day with inferred types; count the values that no longer fit their field's."""
+    with sandbox(spark, data_dir) as box:
+        create_bronze(box.namespace, types={})
+        for _ in box.day_by_day(DRIFTING_FILES):
+            _load(box, infer_types=True)
+        bronze, fields = box.namespace.read(BRONZE), _schemas(box).fields()
+        return feed.type_drift(bronze, fields, box.recorded(DRIFTING_FILES))
+
+
 def landing_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each field's type from every landed line, and remember the schema for later loads."""
     with sandbox(spark, data_dir) as box:

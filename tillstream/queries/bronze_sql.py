@@ -1,6 +1,7 @@
 """The results of ``queries.bronze`` in DuckDB SQL."""
 
 from tillstream.queries.common_sql import (
+    DRIFTING_VALUES,
     FIELDS_AS_TEXT,
     LANDED_LINES,
     TYPED_RAW_ORDERS,
@@ -68,6 +69,16 @@ SELECT name AS field_name,
 FROM occurrences GROUP BY name
 """
 
+MISFITS_BY_DAY = f"""
+WITH {DRIFTING_VALUES}
+SELECT run_day, remembered.name AS field_name, remembered.remembered_type,
+       count(kind) AS filled_rows, count(kind) FILTER (NOT fits) AS misfit_rows
+FROM (SELECT DISTINCT landed_at::DATE AS run_day FROM drifting_files)
+JOIN remembered ON remembered.first_day <= run_day
+LEFT JOIN judged ON judged.name = remembered.name AND day = run_day
+GROUP BY ALL
+"""
+
 LATEST_ROWS = "SELECT * FROM raw_orders ORDER BY _ingest_ts DESC, ingest_no DESC LIMIT 20"
 
 FEED_GAPS = """

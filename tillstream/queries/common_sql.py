@@ -47,9 +47,9 @@ _TYPING = ", ".join(f"{value} AS {name}" for name, value in TYPED_VALUES.items()
 
 TYPED_RAW_ORDERS = f"typed AS (SELECT * REPLACE ({_TYPING}) FROM raw_orders)"
 
-LANDED_LINES = r"""
+_LINES_OF = r"""
 split AS (
-    SELECT file_name, landed_at, regexp_split_to_array(body, '\r?\n') AS parts FROM order_files
+    SELECT file_name, landed_at, regexp_split_to_array(body, '\r?\n') AS parts FROM %s
 ),
 numbered AS (
     SELECT file_name, landed_at, unnest(parts) AS line, generate_subscripts(parts, 1) AS line_no
@@ -61,6 +61,48 @@ lines AS (
 )
 """
 
+LANDED_LINES = _LINES_OF % "order_files"
+
+# Every value in ``drifting_files``, and whether it ``fits`` the type of its field's first day.
+DRIFTING_VALUES = f"""
+{_LINES_OF % "drifting_files"},
+objects AS (
+    SELECT row_number() OVER (ORDER BY landed_at, file_name, line_no) AS ingest_no,
+           landed_at::DATE AS day, doc
+    FROM lines WHERE doc IS NOT NULL
+),
+members AS (
+    SELECT ingest_no, day, key AS name, value ->> '$' AS text,
+           CASE WHEN type LIKE '%BIGINT' AND try_cast(text AS BIGINT) IS NOT NULL THEN 'bigint'
+                WHEN type LIKE '%BIGINT' THEN 'double'
+                WHEN type = 'OBJECT' THEN 'struct'
+                WHEN type = 'VARCHAR' THEN 'string'
+                ELSE nullif(lower(type), 'null') END AS kind
+    FROM objects, json_each(doc)
+    QUALIFY row_number() OVER (PARTITION BY ingest_no, key ORDER BY id DESC) = 1
+),
+remembered AS (
+    SELECT name, day AS first_day,
+           CASE WHEN count(DISTINCT kind) = 1 THEN min(kind)
+                WHEN bool_and(kind IN ('bigint', 'double')) THEN 'double'
+                ELSE 'string' END AS remembered_type
+    FROM members GROUP BY name, day QUALIFY day = min(day) OVER (PARTITION BY name)
+),
+judged AS (
+    SELECT *, remembered_type IN (kind, 'string') OR remembered_type = 'double' AND kind = 'bigint'
+               AS fits
+    FROM members JOIN remembered USING (name)
+)
+"""
+
+
+def typed_drifting_orders(kept_if: str) -> str:
+    """The typed orders made of those ``DRIFTING_VALUES`` for which a condition holds."""
+    fields = (f"min(text) FILTER (name = '{name}' AND {kept_if}) AS {name}" for name in ORDER_FIELDS)
+    as_text = f"SELECT ingest_no, {', '.join(fields)} FROM judged GROUP BY ingest_no"
+    return f"SELECT * REPLACE ({_TYPING}) FROM ({as_text})"
+
+
 FIELDS_AS_TEXT = ", ".join(f"doc ->> '{name}' AS {name}" for name in ORDER_FIELDS)
 
 TYPED_LANDED_LINES = f"""

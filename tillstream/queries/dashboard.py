@@ -71,11 +71,11 @@ def dashboard_live_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     with sandbox(spark, data_dir) as box:
         _, last_landing = time_span(box.recorded(ORDER_FILES), "landed_at")
         refreshes = dashboard.refreshes(box.namespace, every_seconds=0, now=last_landing)
-        shown = []
+        numbers = []
         with medallion(box.site).start(WITHOUT_PAUSES) as streams:
             for _ in box.in_batches(ORDER_FILES):
                 streams.queries[0].processAllAvailable()
-                shown.append(next(refreshes))
+                numbers.append(next(refreshes))
             streams.catch_up()
-            shown.append(next(refreshes))
-        return stacked(shown).drop("refreshed_at")
+            numbers.append(next(refreshes))
+        return stacked(dashboard.shown(box.namespace, number) for number in numbers)

@@ -3,21 +3,43 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.folders import Folder
 from tillstream.operators.unions import stacked
 from tillstream.plans.declarative import declarative
-from tillstream.plans.drill import FailOnce
 from tillstream.plans.medallion import from_bronze, medallion, rebuild
-from tillstream.queries.recorded import NO_PAUSE, ORDER_FILES, RAW_ORDERS, sandbox
-from tillstream.schemas import BRONZE, GOLD_SCHEMAS, PRODUCTS, QUARANTINE, REGIONS, REVENUE, SILVER
-from tillstream.streaming.progress import PROGRESS, record_progress, throughput
+from tillstream.plans.pipeline import Site
+from tillstream.plans.type_drift import recover_drifted_values
+from tillstream.queries.drill import FailOnce
+from tillstream.queries.recorded import DRIFTING_FILES, NO_PAUSE, ORDER_FILES, RAW_ORDERS, sandbox
+from tillstream.reports.feed import column_history
+from tillstream.schemas import (
+    BRONZE,
+    GOLD_SCHEMAS,
+    ORDER_FIELDS,
+    PRODUCTS,
+    QUARANTINE,
+    REGIONS,
+    REVENUE,
+    SILVER,
+    TableNames,
+)
+from tillstream.sources.schema_store import SchemaStore
+from tillstream.streaming.gold import read_gold
+from tillstream.streaming.progress import PROGRESS, recording_progress, throughput
 from tillstream.tables import Namespace, empty_frame
 
-WITHOUT_PAUSES = dict.fromkeys(("bronze", "silver", "gold"), NO_PAUSE)
+LAYERS = ("bronze", "silver", "gold")
+WITHOUT_PAUSES = dict.fromkeys(LAYERS, NO_PAUSE)
 
 _RUN_SUMMARY_SCHEMA = (
     "run_day date, bronze_rows bigint, quarantine_rows bigint, silver_rows bigint, "
     "region_rows bigint, product_rows bigint, total_revenue double"
 )
+_JOB_SUMMARY_SCHEMA = (
+    "run_day date, job string, bronze_rows bigint, quarantine_rows bigint, silver_rows bigint, "
+    "gold_orders bigint, gold_revenue double"
+)
+_OWN_NAMES = TableNames("landed", "accepted", "rejected", "by_window", "by_region", "by_product")
 
 
 def medallion_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +58,41 @@ def declarative_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
         return _all_gold(box.namespace)
 
 
+def declarative_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the declared datasets once per day with inferred types; return the product totals."""
+    with sandbox(spark, data_dir) as box:
+        pipeline = declarative(box.site, infer_types=True)
+        for _ in box.day_by_day(DRIFTING_FILES):
+            pipeline.run_once()
+        return read_gold(box.namespace, PRODUCTS)
+
+
+def type_drift_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run daily with inferred types, then recover the misfits; return the orders that changed."""
+    with sandbox(spark, data_dir) as box:
+        pipeline, days = medallion(box.site, infer_types=True), box.day_by_day(DRIFTING_FILES)
+        # The first run creates the tables, even if no file ever lands.
+        next(days, None)
+        pipeline.run_once()
+        for _ in days:
+            pipeline.run_once()
+        values = ("quantity", "unit_price", "total_amount")
+        before = box.namespace.read(SILVER).select("order_id", F.struct(*values).alias("old"))
+        recover_drifted_values(box.site)
+        after = box.namespace.read(SILVER).select("order_id", *values)
+        old = F.col("old")
+        return (
+            after.join(before, "order_id", "left")
+            .where(~old.eqNullSafe(F.struct(*values)))
+            .select(
+                "order_id",
+                old.isNull().alias("added"),
+                *values,
+                old["total_amount"].alias("old_total_amount"),
+            )
+        )
+
+
 def bronze_replay_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild everything downstream of Bronze from its history; return the Gold tables as one."""
     with sandbox(spark, data_dir) as box:
@@ -55,6 +112,22 @@ def medallion_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
         return stacked(summaries)
 
 
+def medallion_separate_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day, run every layer as a job of its own; return the size of the tables after each."""
+    with sandbox(spark, data_dir) as box:
+        states = [empty_frame(spark, _JOB_SUMMARY_SCHEMA)]
+        for day in box.day_by_day(ORDER_FILES):
+            for job in LAYERS:
+                # Like a new process, a job starts with nothing but names and locations.
+                namespace = Namespace(spark, box.namespace.name, box.namespace.root)
+                checkpoints = f"{box.site.checkpoints}/{job}"
+                site = Site(namespace, box.landing, checkpoints, tables=_OWN_NAMES)
+                medallion(site).only(job).run_once()
+                states.append(_contributions(site).withColumns({"run_day": day, "job": F.lit(job)}))
+        totals = (F.zeroifnull(F.sum(name)).alias(name) for name in states[0].columns[2:])
+        return stacked(states).groupBy("run_day", "job").agg(*totals)
+
+
 def medallion_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the chain in batches while each layer fails once; return the tables' rows and revenue."""
     with sandbox(spark, data_dir) as box:
@@ -94,11 +167,29 @@ def medallion_always_on(spark: SparkSession, data_dir: str) -> DataFrame:
         return box.namespace.read(REGIONS)
 
 
+def silver_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let new fields reach running streams; return their use in Silver and in the quarantine."""
+    with sandbox(spark, data_dir) as box:
+        pauses = dict.fromkeys(LAYERS[:2], NO_PAUSE)
+        with medallion(box.site).only(*pauses).start(pauses) as streams:
+            for _ in box.in_batches(ORDER_FILES):
+                streams.catch_up()
+        fields = SchemaStore(Folder(spark, box.site.schema_location)).fields()
+        later = [field for field in fields if field.name not in ORDER_FIELDS]
+        return stacked(
+            column_history(box.namespace.read(table), later).select(
+                F.lit(table).alias("table_name"), "column_name", "filled_rows", "null_rows"
+            )
+            for table in (SILVER, QUARANTINE)
+        )
+
+
 def stream_progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run Silver and Gold; return each stream's input rows, batches, time and throughput."""
     with sandbox(spark, data_dir) as box:
         box.attach(RAW_ORDERS, BRONZE)
-        record_progress(box.namespace, from_bronze(box.site).run_once().queries)
+        with recording_progress(box.namespace):
+            from_bronze(box.site).run_once()
         return throughput(box.namespace.read(PROGRESS), [SILVER, QUARANTINE, *GOLD_SCHEMAS])
 
 
@@ -112,6 +203,23 @@ def _all_gold(namespace: Namespace) -> DataFrame:
     return tables.select(*keys, "revenue", "order_count", "units")
 
 
+def _contributions(site: Site) -> DataFrame:
+    """Rows that add up to the size of each table that exists, after one that adds nothing."""
+    names, one = site.tables, F.lit(1).cast("long")
+    measures = {
+        names.bronze: [one.alias("bronze_rows")],
+        names.quarantine: [one.alias("quarantine_rows")],
+        names.silver: [one.alias("silver_rows")],
+        names.regions: [
+            F.col("order_count").alias("gold_orders"),
+            F.col("total_revenue").alias("gold_revenue"),
+        ],
+    }
+    tables = filter(site.namespace.stored_table, measures)
+    rows = (site.namespace.read(table).select(*measures[table]) for table in tables)
+    return stacked([site.namespace.spark.range(1, numPartitions=1).select(), *rows])
+
+
 def _run_summary(namespace: Namespace, day: Column) -> DataFrame:
     """One row on the tables' present versions, which later runs leave as they are."""
     counted = {

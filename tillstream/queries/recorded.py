@@ -9,9 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.folders import Folder
 from tillstream.plans.pipeline import Site
-from tillstream.session import SHUFFLE_PARTITIONS, scratch_folder, tuned
+from tillstream.session import scratch_folder, tuned
 from tillstream.sources import replay
 from tillstream.sources.landing import PACKED
 from tillstream.streaming.runner import Streams
@@ -25,13 +24,14 @@ CLEAN_ORDERS = "clean_orders"
 """Silver: typed and unique orders, with ``_ingest_ts`` and ``_source_file``."""
 ORDER_REVISIONS = "order_revisions"
 """Whole new versions of orders, numbered by ``revision_no``."""
-TABLES = (ORDER_FILES, RAW_ORDERS, CLEAN_ORDERS, ORDER_REVISIONS)
+DRIFTING_FILES = "drifting_files"
+"""A landing folder like ``order_files``, from a sender that changes the types of its fields."""
+TABLES = (ORDER_FILES, DRIFTING_FILES, RAW_ORDERS, CLEAN_ORDERS, ORDER_REVISIONS)
 
 # A replay has no reason to pause between batches.
 NO_PAUSE = "100 milliseconds"
 
 _SEVERAL = 3
-_MIN_BYTES_PER_PARTITION = 2 << 20
 
 
 def recorded(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -52,7 +52,7 @@ class Sandbox:
         self.data_dir = data_dir
         self.landing = root / "landing"
         self.namespace = Namespace(spark, root.name, root / "tables")
-        self.site = Site(self.namespace, self.landing, root / "checkpoints", self._partitions())
+        self.site = Site(self.namespace, self.landing, root / "checkpoints")
         self.once = self.site.stream_options()
         self.standing = self.site.stream_options(interval=NO_PAUSE)
         self._inboxes = root / "inboxes"
@@ -83,13 +83,6 @@ class Sandbox:
         spans = replay.in_spans(rows, _arrival(name), _SEVERAL)
         return self._deliver(rows, spans, as_table, columns)
 
-    def _partitions(self) -> int:
-        """A replay's size is known, so a short history need not pay for empty state files."""
-        tables = [Folder(self.spark, f"{self.data_dir}/{name}.parquet") for name in TABLES]
-        largest = max((table.size() for table in tables if table.exists()), default=0)
-        needed = largest // _MIN_BYTES_PER_PARTITION + 1
-        return min(needed, int(self.spark.conf.get(SHUFFLE_PARTITIONS)))
-
     def _deliver(
         self, rows: DataFrame, number: Column, table: str | None, columns: Sequence[str]
     ) -> Iterator[int]:
@@ -123,4 +116,4 @@ def feed(deliveries: Iterable[object], *queries: StreamingQuery) -> None:
 
 
 def _arrival(name: str) -> str:
-    return "landed_at" if name == ORDER_FILES else "_ingest_ts"
+    return "landed_at" if name in (ORDER_FILES, DRIFTING_FILES) else "_ingest_ts"

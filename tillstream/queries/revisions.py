@@ -29,8 +29,7 @@ def orders_keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_set_back(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that daily upserts leave on an older revision, because that one arrived last."""
-    current = orders_keyed_upsert(spark, data_dir)
-    return outdated_orders(current, recorded(spark, data_dir, ORDER_REVISIONS))
+    return outdated_orders(recorded(spark, data_dir, ORDER_REVISIONS))
 
 
 def orders_time_travel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +65,7 @@ def upsert_into_new_table(spark: SparkSession, data_dir: str) -> DataFrame:
     with sandbox(spark, data_dir) as box:
         days = box.day_by_day(ORDER_REVISIONS, REVISIONS)
         feed(days, revisions.start_upsert(box.namespace, box.standing, merge_log=_MERGE_LOG))
-        return box.namespace.read(_MERGE_LOG).drop("batch_id")
+        return box.namespace.read(_MERGE_LOG).drop("revenue_parts", "batch_id")
 
 
 def stream_gold_with_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.names import column
@@ -13,6 +13,7 @@ from tillstream.operators.dedup import arrival_order, first_per_key, with_repeat
 from tillstream.operators.joins import with_group_totals
 from tillstream.operators.quality import meets, type_orders, valid_rows
 from tillstream.operators.ranking import max_of_earlier_slots, numbered
+from tillstream.operators.unions import stacked
 from tillstream.session import materialize
 from tillstream.sources.schema_store import Field
 
@@ -22,22 +23,22 @@ def latest_rows(bronze: DataFrame, count: int = 20) -> DataFrame:
     return bronze.orderBy(*map(F.desc, ("_ingest_ts", *arrival_order(bronze)))).limit(count)
 
 
-def column_history(bronze: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """When each of the remembered ``fields`` became a column of Bronze, its type and its use."""
+def column_history(table: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """When each of the remembered ``fields`` became a column, its type, and its use in a table."""
     history = pa.table(
         {
             "position": pa.array(range(len(fields)), pa.int32()),
             "column_name": pa.array([field.name for field in fields], pa.string()),
-            "column_type": pa.array([field.type for field in fields], pa.string()),
+            "column_type": pa.array([field.column_type for field in fields], pa.string()),
             "first_seen": pa.array([field.first_seen_micros for field in fields], pa.int64()),
             "schema_version": pa.array([field.schema_version for field in fields], pa.int32()),
         }
     )
     filled = F.array(*(F.count(column(field.column)) for field in fields)).cast("array<bigint>")
-    usage = bronze.agg(filled.alias("filled"), F.count("*").alias("rows")).select(
+    usage = table.agg(filled.alias("filled"), F.count("*").alias("rows")).select(
         F.posexplode("filled").alias("position", "filled_rows"), "rows"
     )
-    return usage.join(bronze.sparkSession.createDataFrame(history), "position").select(
+    return usage.join(table.sparkSession.createDataFrame(history), "position").select(
         "column_name",
         "column_type",
         utc_day(F.timestamp_micros("first_seen")).alias("added_on"),
@@ -47,6 +48,32 @@ def column_history(bronze: DataFrame, fields: Sequence[Field]) -> DataFrame:
     )
 
 
+def type_drift(bronze: DataFrame, fields: Sequence[Field], files: DataFrame) -> DataFrame:
+    """Per day of landing and field known by then: its values, and those that missed its type.
+
+    ``files`` gives the ``landed_at`` of the landed files, as empty ones leave no Bronze row.
+    """
+
+    def usage(field: Field) -> Column:
+        misfits = F.count_if(F.map_contains_key("_rescued", field.name))
+        first_day = utc_day(F.timestamp_micros(F.lit(field.first_seen_micros).cast("long")))
+        filled = F.count(column(field.column)) + misfits
+        return F.struct(first_day, F.lit(field.name), F.lit(field.type), filled, misfits)
+
+    usages = F.array(*map(usage, fields)).cast(
+        "array<struct<first_day date, field_name string, remembered_type string, "
+        "filled_rows bigint, misfit_rows bigint>>"
+    )
+    return (
+        stacked([bronze, files.select(F.col("landed_at").alias("_landed_at"))])
+        .groupBy(utc_day("_landed_at").alias("run_day"))
+        .agg(usages.alias("usages"))
+        .select("run_day", F.inline("usages"))
+        .where("first_day IS NULL OR first_day <= run_day")
+        .drop("first_day")
+    )
+
+
 def feed_gaps(files: DataFrame, longer_than_seconds: int = 5 * MINUTE) -> DataFrame:
     """The spells between two landings that are longer than ``longer_than_seconds``."""
     # No such gap fits inside a slot of that length, so only each slot's two ends matter.

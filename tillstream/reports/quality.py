@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.casts import is_finite
 from tillstream.functions.times import seconds_between, utc_day
-from tillstream.operators.dedup import arrival_order, with_repeated_key
+from tillstream.operators.dedup import arrival_order
 from tillstream.operators.joins import with_group_totals
 from tillstream.operators.quality import (
     FIELD_READERS,
@@ -132,7 +132,7 @@ def copy_conflicts(bronze: DataFrame) -> DataFrame:
     """The orders whose valid copies differ after typing, with the fields in which they do."""
     fields = sorted(set(ORDER_FIELDS) - {"order_id"})
     versions = (
-        valid_rows(type_orders(with_repeated_key(_numbered(bronze), "order_id")))
+        valid_rows(type_orders(_numbered(bronze)))
         .groupBy("order_id", *fields)
         .agg(F.count("*").alias("rows"), F.min("ingest_no").alias("ingest_no"))
     )
@@ -224,11 +224,18 @@ def rule_change_effects(
     )
 
 
-def outdated_orders(current: DataFrame, revisions: DataFrame) -> DataFrame:
-    """The upserted orders that a late revision has set back from their newest version."""
-    newest = revisions.groupBy("order_id").agg(F.max("revision_no").alias("newest_revision_no"))
-    stored = current.select("order_id", F.col("revision_no").alias("stored_revision_no"))
-    return stored.join(newest, "order_id").where("stored_revision_no < newest_revision_no")
+def outdated_orders(revisions: DataFrame) -> DataFrame:
+    """The orders that daily upserts leave on an older revision, because that one arrived last."""
+    merged_last = F.max(F.struct(utc_day("_ingest_ts"), "revision_no"))["revision_no"]
+    return (
+        revisions.where(F.col("order_id").isNotNull())
+        .groupBy("order_id")
+        .agg(
+            merged_last.alias("stored_revision_no"),
+            F.max("revision_no").alias("newest_revision_no"),
+        )
+        .where("stored_revision_no < newest_revision_no")
+    )
 
 
 def amount_problems(orders: DataFrame) -> DataFrame:

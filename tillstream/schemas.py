@@ -1,5 +1,7 @@
 """Names and shapes of the order record and of the tables that the pipeline keeps."""
 
+from typing import NamedTuple
+
 # The fields of an order, as the shop's order system sends them.
 ORDER_FIELDS = (
     "order_id",
@@ -27,6 +29,22 @@ REVENUE = "revenue_by_category_5min"
 REGIONS = "orders_by_region"
 PRODUCTS = "top_products"
 
+
+class TableNames(NamedTuple):
+    """What one pipeline calls its tables."""
+
+    bronze: str = BRONZE
+    silver: str = SILVER
+    quarantine: str = QUARANTINE
+    revenue: str = REVENUE
+    regions: str = REGIONS
+    products: str = PRODUCTS
+
+    @property
+    def gold(self) -> tuple[str, str, str]:
+        return self.revenue, self.regions, self.products
+
+
 REVENUE_KEYS = ("window_start", "category")
 REGION_KEYS = ("region",)
 PRODUCT_KEYS = ("product_name", "category")

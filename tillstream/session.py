@@ -6,11 +6,12 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.folders import Folder
+from tillstream.folders import Draft, Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -18,8 +19,6 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _APPLICATION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Spark caches a table's list of files, so SQL would not see later appends without a refresh.
-    "spark.sql.metadataCacheTTLSeconds": "10",
     # One pass through the pipeline generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line behind each column costs more than a small batch's own work.
@@ -29,6 +28,8 @@ _LOCAL_CHECKPOINT_FILES = (
     "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 )
 
+_passing_scratch: ContextVar[Folder | None] = ContextVar("passing_scratch", default=None)
+
 
 def build_session(
     app_name: str = "tillstream",
@@ -107,14 +108,21 @@ def tuned_copy(spark: SparkSession, extra: Mapping[str, str]) -> SparkSession:
 
 def scratch_folder(spark: SparkSession, label: str) -> Folder:
     """A new folder that every executor can reach, below ``spark.checkpoint.dir``."""
-    root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not _is_local(spark):
-            raise ValueError(f"set {CHECKPOINT_DIR} to a folder that the whole cluster shares")
-        root = _local_scratch_root()
+    root = _passing_scratch.get() or _scratch_root(spark)
     return Folder(spark, f"{root}/{label}_{uuid.uuid4().hex[:12]}")
 
 
+@contextmanager
+def passing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Put what this block materializes into a new folder, which is discarded at its end."""
+    with Draft(Folder(spark, _scratch_root(spark))) as folder:
+        token = _passing_scratch.set(folder)
+        try:
+            yield
+        finally:
+            _passing_scratch.reset(token)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared scratch space, where they outlive any executor."""
     spark = rows.sparkSession
@@ -133,12 +141,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _scratch_root(spark: SparkSession) -> str:
+    root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
+    if not root and not _is_local(spark):
+        raise ValueError(f"set {CHECKPOINT_DIR} to a folder that the whole cluster shares")
+    return root or _local_scratch_root()
+
+
 def _unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
     return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @cache

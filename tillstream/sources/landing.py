@@ -1,112 +1,112 @@
 """The landing folder, into which the order system drops files of one JSON object per line.
 
-A file lies there *loose*, as itself, or *packed*, as one ``(file_name, landed_at, body)`` row of a
-Parquet file below ``_packed/``. Both read alike. A file holds a handful of orders, so a large
-backlog is best landed packed: listing and opening loose files costs far more than parsing them.
+A file lies there *loose*, as itself and perhaps compressed, or *packed*, as one ``(file_name,
+landed_at, body)`` row of a Parquet file below ``_packed/``. Both read alike, whatever their size. A
+file holds a handful of orders, so a large backlog is best landed packed: listing and opening loose
+files costs far more than parsing them.
 """
 
-import re
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.folders import Folder
-from tillstream.session import cached, tuned_copy
+from tillstream.session import tuned_copy
 from tillstream.tables.append import ANY_FILE_AGE
 
 PACKED = "_packed"
 FILE_SCHEMA = "file_name string, landed_at timestamp, body string"
 
-# A loose file up to this size is read as one row; a larger one is split over tasks.
-WHOLE_FILE_BYTES = 16 << 20
-
 # By default Spark counts 4 MB for opening a file, and so gives a task no more than 32 of them.
 _SMALL_FILES = {"spark.sql.files.openCostInBytes": "16k"}
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-
 
-def stream_files(
-    landing: Folder, max_batch_bytes: int | None = None, whole_file_bytes: int = WHOLE_FILE_BYTES
+def stream_lines(
+    landing: Folder, max_batch_bytes: int | None = None, subfolders: str = ""
 ) -> DataFrame:
-    """The landed files as a stream that yields each of them once, oldest first.
+    """The lines of the landed files as a stream that yields each file once, oldest first.
 
-    A loose file of more than ``whole_file_bytes`` comes with a null ``body``.
+    ``subfolders`` is a pattern such as ``2025-03-0[89]``; loose files elsewhere are not listed.
+    Pass each batch through ``with_positions`` and then through ``numbered``.
     """
     options = {"recursiveFileLookup": True, **ANY_FILE_AGE}
     if max_batch_bytes:
         options["maxBytesPerTrigger"] = max_batch_bytes
     spark, packed = landing.spark, (landing / PACKED).create()
+    bundled = spark.readStream.load(f"{packed}/[^_.]*", "parquet", FILE_SCHEMA, **options)
     # A file source goes on reading its settings from the session that defined it.
     reader = tuned_copy(spark, _SMALL_FILES).readStream
-    loose = reader.load(landing.uri, "binaryFile", _BINARY_FILE_SCHEMA, **options)
-    bundled = spark.readStream.load(f"{packed}/[^_.]*", "parquet", FILE_SCHEMA, **options)
+    loose = reader.load(f"{landing}/{subfolders}", "text", lineSep="\n", **options).select(
+        _name_within(landing),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("_metadata.file_block_start").alias("block"),
+        _without_return(F.col("value")),
+    )
+    return _packed_lines(bundled).unionByName(loose, allowMissingColumns=True)
+
 
-    is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    described = _name_within(landing, F.col("path")), F.col("modificationTime").alias("landed_at")
-    small = loose.where(is_small).select(*described, F.col("content").cast("string").alias("body"))
-    large = loose.where(~is_small).select(*described)
-    return bundled.unionByName(small).unionByName(large, allowMissingColumns=True)
+def with_positions(batch: DataFrame) -> DataFrame:
+    """Note the order in which a batch's lines were read, after which any task may have them."""
+    return _spread(batch.withColumn("position", F.monotonically_increasing_id()), "position")
 
 
-@contextmanager
-def lines_of_batch(landing: Folder, files: DataFrame) -> Iterator[DataFrame]:
-    """The lines of a batch of ``stream_files``, cached for the block so that no file is reread."""
-    with cached(split_lines(files)) as lines:
-        # Few enough to list: each of them holds more than WHOLE_FILE_BYTES of the batch.
-        large = lines.where("line_no IS NULL").select("file_name").collect()
-        if not large:
-            yield lines
-            return
-        with cached(_lines_of_large_files(landing, [file.file_name for file in large])) as rest:
-            yield lines.where("line_no IS NOT NULL").unionByName(rest)
+def numbered(lines: DataFrame) -> DataFrame:
+    """The non-blank ones of cached ``lines``. ``line_no`` counts from 1, blank lines included."""
+    packed, loose = lines.where("block IS NULL"), lines.where("block IS NOT NULL")
+    last_block = loose.agg(F.max("block")).first()[0]
+    if last_block is None:
+        return packed
+    block = ["file_name", "block"]
+    line_no = F.row_number().over(Window.partitionBy(*block).orderBy("position"))
+    if last_block:
+        # A large file is read in blocks, and each block starts counting where the others stop.
+        so_far = F.sum("count").over(Window.partitionBy("file_name").orderBy("block"))
+        counts = loose.groupBy(*block).count().withColumn("before", so_far - F.col("count"))
+        loose = loose.join(counts.where("before > 0"), block, "left")
+        line_no += F.zeroifnull("before").cast("int")
+    loose = loose.withColumn("line_no", line_no).where(_has_content())
+    return packed.union(loose.select(*packed.columns))
 
 
 def split_lines(files: DataFrame) -> DataFrame:
-    """The non-blank lines of ``files``. ``line_no`` counts from 1, blank lines included.
+    """The non-blank lines of rows of ``FILE_SCHEMA``, numbered as those of landed files are."""
+    return _spread(_packed_lines(files), "file_name", "line_no")
 
-    A file without a body gives one row, with a null ``line_no``.
-    """
-    parts = F.split(F.replace("body", F.lit("\r\n"), F.lit("\n")), "\n")
-    lines = (
-        files.select("file_name", "landed_at", F.posexplode_outer(parts).alias("offset", "line"))
-        .where(F.col("line").isNull() | _has_content())
-        .select("file_name", "landed_at", (F.col("offset") + 1).alias("line_no"), "line")
-    )
-    # With few tasks, one long file would hold up the parsing. With many, the shuffle is a waste.
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < 4 * cores:
-        return lines.repartition("file_name", "line_no")
-    return lines
 
+def landed_names(landing: Folder) -> DataFrame:
+    """The ``file_name`` of every file that lies in the folder, in either form."""
+    reader, packed = landing.spark.read, (landing / PACKED).create()
+    bundled = reader.load(packed.uri, "parquet", FILE_SCHEMA, recursiveFileLookup=True)
+    loose = landing.spark.read.load(landing.uri, "binaryFile", recursiveFileLookup=True)
+    return bundled.select("file_name").union(loose.select(_name_within(landing)))
 
-def _lines_of_large_files(landing: Folder, names: Sequence[str]) -> DataFrame:
-    """As ``split_lines``, with each block of a file read and numbered by a task of its own."""
-    paths = [f"{landing}/" + re.sub(r"[{}\[\]*?\\]", r"\\\g<0>", name) for name in names]
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    lines = landing.spark.read.text(paths, lineSep="\n").select(
-        _name_within(landing, path),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("position"),
-        F.regexp_replace("value", r"\r\z", "").alias("line"),
-    )
-    so_far = F.sum("count").over(Window.partitionBy("file_name").orderBy("block"))
-    blocks = lines.groupBy("file_name", "block").count()
-    in_block = F.row_number().over(Window.partitionBy("file_name", "block").orderBy("position"))
+
+def _packed_lines(files: DataFrame) -> DataFrame:
+    body = F.col("body")
+    after_byte_order_mark = F.substr(body, 1 + body.startswith("﻿").cast("int"))
+    parts = F.posexplode(F.split(after_byte_order_mark, "\n")).alias("offset", "line")
+    line_no = (F.col("offset") + 1).alias("line_no")
     return (
-        lines.join(blocks.withColumn("before", so_far - F.col("count")), ["file_name", "block"])
-        .withColumn("line_no", (F.col("before") + in_block).cast("int"))
+        files.select("file_name", "landed_at", parts)
+        .select("file_name", "landed_at", line_no, _without_return(F.col("line")))
         .where(_has_content())
-        .select("file_name", "landed_at", "line_no", "line")
     )
 
 
-def _name_within(landing: Folder, path: Column) -> Column:
+def _spread(lines: DataFrame, *by: str) -> DataFrame:
+    """With few tasks, one long file would hold up the parsing. With many, a shuffle is a waste."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines.repartition(*by) if lines.rdd.getNumPartitions() < 4 * cores else lines
+
+
+def _name_within(landing: Folder) -> Column:
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     return F.substr(path, F.lit(len(landing.uri) + 2)).alias("file_name")
 
 
+def _without_return(line: Column) -> Column:
+    shortened = F.left(line, F.length(line) - 1)
+    return F.when(line.endswith("\r"), shortened).otherwise(line).alias("line")
+
+
 def _has_content() -> Column:
     return F.col("line").rlike(r"\S")

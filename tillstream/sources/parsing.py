@@ -54,13 +54,10 @@ def new_fields(lines: DataFrame, known: Sequence[str], infer_types: bool) -> Dat
     )
 
 
-def bronze_rows(
-    lines: DataFrame, fields: Sequence[Field], rescue_unknown: bool = False
-) -> DataFrame:
+def bronze_rows(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Spread ``lines`` over the columns of ``fields`` and stamp them with their lineage.
 
-    ``_rescued`` has the text of values that do not fit their column's type and, with
-    ``rescue_unknown``, of those that have no column.
+    ``_rescued`` has the text of the values that do not fit their column's type.
     """
     line, names = F.col("line"), [field.name for field in fields]
     is_typed = any(field.type != "string" for field in fields)
@@ -73,12 +70,10 @@ def bronze_rows(
         content, token = (f"{part}.{json_lines.slot(position)}" for part in ("decoded", "tokens"))
         value = text = json_lines.as_sent(content, token)
         if field.type != "string":
-            value = json_lines.as_type(F.col(content), F.col(token), field.type)
+            value = json_lines.as_type(F.col(token), field.type)
             misfit = F.isnotnull(token) & F.isnull(value)
-            lost.append(F.array(F.when(misfit, _entry(F.lit(field.name), text))))
+            lost.append(F.when(misfit, F.struct(F.lit(field.name), text)))
         columns.append(value.alias(field.column))
-    if rescue_unknown:
-        lost.append(F.when(F.isnull("decoded"), F.array()).otherwise(_other_entries(line, names)))
     return parsed.select(
         *columns,
         F.current_timestamp().alias("_ingest_ts"),
@@ -90,22 +85,8 @@ def bronze_rows(
     )
 
 
-def _entry(name: Column, text: Column) -> Column:
-    return F.struct(name.alias("key"), text.alias("value"))
-
-
-def _other_entries(line: Column, names: Sequence[str]) -> Column:
-    """The name and text of every field of a valid line that is not among ``names``."""
-    entries = F.zip_with(
-        json_lines.all_fields(line),
-        json_lines.all_tokens(line),
-        lambda read, token: _entry(read["key"], json_lines.as_sent(read["value"], token["value"])),
-    )
-    return F.filter(entries, lambda entry: ~entry["key"].isin(list(names)))
-
-
-def _map_or_null(entry_arrays: Sequence[Column]) -> Column:
-    if not entry_arrays:
+def _map_or_null(entries: Sequence[Column]) -> Column:
+    if not entries:
         return F.lit(None).cast("map<string,string>")
-    entries = F.array_compact(F.concat(*entry_arrays))
-    return F.when(F.size(entries) > 0, F.map_from_entries(entries))
+    present = F.array_compact(F.array(*entries))
+    return F.when(F.size(present) > 0, F.map_from_entries(present))

@@ -2,23 +2,21 @@
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.folders import Draft, Folder
 from tillstream.functions.times import DAY, period_number
-from tillstream.sources.landing import PACKED
+from tillstream.sources.landing import PACKED, landed_names
 
-# Spark lists a folder in a single thread and keeps each name in memory, at about 0.3 ms a file.
-MAX_LOOSE_FILES = 50_000
-
-_PORTABLE_FILE_NAME = r"\A[A-Za-z0-9][\w.-]{0,200}\.json\z"
+_PORTABLE_FILE_NAME = r"\A[A-Za-z0-9][\w.-]{0,200}\.json(\.gz)?\z"
 
 
 def daily(instant: str) -> Column:
@@ -47,50 +45,50 @@ def deliveries(rows: DataFrame, inbox: Folder) -> Iterator[int]:
             yield part
 
 
+def land_files(files: DataFrame, landing: Folder, packed: bool = False) -> None:
+    """Land recorded files of distinct names, one by one as the order system does, or ``packed``.
+
+    In either form a name that lies in the folder already is left alone, and a file keeps its
+    ``landed_at``. A loose file has it as its modification time, which Spark reads to the
+    millisecond and which only a mounted file system can set. Names that a file system or Spark
+    would not take for those of JSON files are always packed.
+    """
+    if landing.children() or (landing / PACKED).children():
+        files = files.join(landed_names(landing), "file_name", "left_anti")
+    stays_loose = F.lit(not packed) & F.col("file_name").rlike(_PORTABLE_FILE_NAME)
+    if not packed:
+        _write_loose(files.where(stays_loose), landing.create())
+    pack_files(files.where(~stays_loose), landing)
+
+
 def pack_files(files: DataFrame, landing: Folder) -> None:
-    """Land recorded files in packed form, all at one moment."""
+    """Land files in packed form, all at one moment, whose names are known to be new."""
     packed = landing / PACKED
     with Draft(packed) as bundle:
         bundle.write_parquet(files.select("file_name", "landed_at", "body"))
         bundle.move_to(packed / uuid.uuid4().hex)
 
 
-def land_files(files: DataFrame, landing: Folder, max_loose_files: int = MAX_LOOSE_FILES) -> None:
-    """Write files into a landing folder one by one, as the order system does.
-
-    Executors write them, each under a hidden name first, and leave alone any that exists. Files
-    whose names not every file system takes are landed packed. So are all files if there are more
-    than ``max_loose_files``, or if the folder is on a file system that Arrow does not know.
-    """
+def _write_loose(files: DataFrame, landing: Folder) -> None:
+    """Executors write the files through Arrow, each under a hidden name first."""
     scheme, authority, directory = re.fullmatch(r"(\w+):(?://([^/]*))?(/.*)", landing.uri).groups()
     root = f"{'s3' if scheme == 's3a' else scheme}://{authority or ''}/"
-    if not _arrow_can_open(root) or files.count() > max_loose_files:
-        pack_files(files, landing)
-        return
-    portable = F.col("file_name").rlike(_PORTABLE_FILE_NAME)
-    pack_files(files.where(~portable), landing)
-    _write_loose(files.where(portable).select("file_name", "body"), root, directory)
-
-
-def _arrow_can_open(root: str) -> bool:
-    try:
-        FileSystem.from_uri(root)
-    except (pa.ArrowException, OSError):
-        return False
-    return True
-
 
-def _write_loose(files: DataFrame, root: str, directory: str) -> None:
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = FileSystem.from_uri(root)
         folder = base.rstrip("/") + directory
         hidden = f"{folder}/.{uuid.uuid4().hex}"
         for batch in batches:
-            for name, body in zip(batch["file_name"].to_pylist(), batch["body"]):
+            names, bodies, times = batch.columns
+            for name, body, micros in zip(names.to_pylist(), bodies, times.to_pylist()):
                 if not file_system.get_file_info(f"{folder}/{name}").is_file:
-                    with file_system.open_output_stream(hidden) as file:
+                    compression = "gzip" if name.endswith(".gz") else None
+                    with file_system.open_output_stream(hidden, compression) as file:
                         file.write(body.as_buffer())
+                    if isinstance(file_system, LocalFileSystem):
+                        os.utime(hidden, ns=(1000 * micros, 1000 * micros))
                     file_system.move(hidden, f"{folder}/{name}")
             yield batch.select(["file_name"])
 
-    files.mapInArrow(write_files, "file_name string").write.format("noop").mode("append").save()
+    described = files.select("file_name", "body", F.unix_micros("landed_at").alias("micros"))
+    described.mapInArrow(write_files, "file_name string").write.format("noop").mode("append").save()

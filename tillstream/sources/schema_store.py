@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass
+from collections.abc import Collection, Container, Mapping
+from dataclasses import asdict, dataclass, replace
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.folders import Draft, Folder
-
-MAX_FIELDS = 2000
+from tillstream.schemas import ORDER_FIELDS
 
 # Columns that the pipeline itself adds to a row. No JSON field may take their place.
 RESERVED_COLUMNS = (
@@ -41,17 +40,19 @@ class Field:
     schema_version: int
     first_seen_micros: int | None = None
 
+    @property
+    def column_type(self) -> str:
+        return _COLUMN_TYPES.get(self.type, self.type)
+
 
 class SchemaStore:
     """Numbered schema versions in a folder. Version 0 holds the declared fields.
 
-    Fields are only ever added, and keep the type they came with. A sender that invents names
-    without end gets ``max_fields`` columns; the loader rescues the other fields into a map.
+    Fields are only ever added, and keep the type they came with until they are widened.
     """
 
-    def __init__(self, location: Folder, max_fields: int = MAX_FIELDS):
+    def __init__(self, location: Folder):
         self.location = location
-        self.max_fields = max_fields
 
     def versions(self) -> list[int]:
         return [int(name) for name in self.location.children()]
@@ -77,18 +78,26 @@ class SchemaStore:
         new = (
             seen.where(~F.col("field_name").isin([field.name for field in fields]))
             .orderBy("first_seen", "field_name")
-            .limit(max(self.max_fields - len(fields), 0))
             .select("field_name", "inferred_type", F.unix_micros("first_seen"))
             .collect()
         )
+        taken = {name.casefold() for name in (*RESERVED_COLUMNS, *(f.column for f in fields), "")}
         for name, inferred_type, first_seen in new:
-            column = _free_column(name, (field.column for field in fields))
-            column_type = _COLUMN_TYPES.get(inferred_type, inferred_type)
-            fields.append(Field(name, column, column_type, version, first_seen))
+            column = _free_column(name, taken)
+            taken.add(column.casefold())
+            fields.append(Field(name, column, inferred_type, version, first_seen))
         if new:
             self._save(version, fields)
         return fields
 
+    def widen(self, names: Collection[str]) -> list[Field]:
+        """Make the named fields text, which takes any value, and return them."""
+        fields = self.fields()
+        widened = [replace(f, type="string") if f.name in names else f for f in fields]
+        if widened != fields:
+            self._save(max(self.versions()) + 1, widened)
+        return [field for field in widened if field.name in names]
+
     def _folder(self, version: int) -> Folder:
         return self.location / f"{version:06d}"
 
@@ -98,8 +107,11 @@ class SchemaStore:
             draft.move_to(self._folder(version))
 
 
-def _free_column(name: str, columns: Iterable[str]) -> str:
-    """The field's own name, or a numbered one if Spark, which ignores case, would see a clash."""
-    taken = {column.casefold() for column in (*RESERVED_COLUMNS, *columns, "")}
-    candidates = (name if number == 1 else f"{name}_{number}" for number in count(1))
+def _free_column(name: str, taken: Container[str]) -> str:
+    """The field's own name, or a numbered one if Spark, which ignores case, would see a clash.
+
+    The columns of the order fields are kept for them, also while those have yet to turn up.
+    """
+    mimics_order_field = name.casefold() in ORDER_FIELDS and name not in ORDER_FIELDS
+    candidates = (name if n == 1 else f"{name}_{n}" for n in count(1 + mimics_order_field))
     return next(candidate for candidate in candidates if candidate.casefold() not in taken)

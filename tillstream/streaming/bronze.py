@@ -11,12 +11,16 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.folders import Folder, Location
 from tillstream.functions.names import quoted
 from tillstream.schemas import BRONZE, TABLE_COMMENTS, TEXT_TYPES
-from tillstream.sources.landing import WHOLE_FILE_BYTES, lines_of_batch, stream_files
+from tillstream.session import cached
+from tillstream.sources.landing import numbered, stream_lines, with_positions
 from tillstream.sources.parsing import LINEAGE_SCHEMA, bronze_rows, new_fields
-from tillstream.sources.schema_store import MAX_FIELDS, RESERVED_COLUMNS, SchemaStore
+from tillstream.sources.schema_store import RESERVED_COLUMNS, SchemaStore
 from tillstream.streaming.runner import StreamOptions, start_stream
 from tillstream.tables import AppendTable, BatchTag, Namespace
 
+# An object fits its column even if it repeats a key.
+_ANY_OBJECT = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 
 def create_bronze(
     namespace: Namespace,
@@ -39,37 +43,36 @@ def start_bronze(
     target: str = BRONZE,
     declared: Mapping[str, str] = TEXT_TYPES,
     infer_types: bool = False,
-    max_fields: int = MAX_FIELDS,
     max_batch_bytes: int | None = None,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    subfolders: str = "",
 ) -> StreamingQuery:
     """Load the files of the ``landing`` folder into ``target``, each exactly once.
 
     The first columns are those remembered at ``schema_location``, else those of an existing
     table, else the ``declared`` ones. Any other field becomes a column in the batch that brings
     it: a text column or, with ``infer_types``, one of the type its values have in that batch.
-    Column types never change; a value that does not fit is kept as text in ``_rescued``, as are
-    the values of fields beyond the first ``max_fields``.
+    Loading never changes a type; a value that does not fit is kept as text in ``_rescued``.
 
     A line that is no JSON object gives a row of nulls, with the line in ``_corrupt_line``.
+    If the sender fills dated folders, name the recent ones in ``subfolders``, a glob pattern.
     """
     spark = namespace.spark
     folder = Folder(spark, landing)
-    schemas = SchemaStore(Folder(spark, schema_location), max_fields)
+    schemas = SchemaStore(Folder(spark, schema_location))
     if head := namespace.append_table(target).head():
         own = (field for field in head.schema if field.name not in RESERVED_COLUMNS)
         declared = {field.name: field.dataType.simpleString() for field in own}
     known = schemas.declare(declared)
     bronze = create_bronze(namespace, {field.column: field.type for field in known}, target)
 
-    def store(files: DataFrame, tag: BatchTag) -> None:
-        with lines_of_batch(folder, files) as lines:
+    def store(batch: DataFrame, tag: BatchTag) -> None:
+        with cached(with_positions(batch)) as lines:
             names = [field.name for field in schemas.fields()]
             fields = schemas.extend(new_fields(lines, names, infer_types))
-            bronze.write(bronze_rows(lines, fields, rescue_unknown=len(fields) >= max_fields), tag)
+            bronze.write(bronze_rows(numbered(lines), fields), tag)
 
-    files = stream_files(folder, max_batch_bytes, whole_file_bytes)
-    return start_stream(files, bronze, options, store, mode="append")
+    landed = stream_lines(folder, max_batch_bytes, subfolders)
+    return start_stream(landed, bronze, options, store, "append", _ANY_OBJECT, starts_over=False)
 
 
 def corrupt_lines(bronze: DataFrame) -> DataFrame:

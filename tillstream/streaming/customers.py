@@ -7,7 +7,6 @@ each batch looks up just the stretch of stored history that it can affect.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.operators.double_submits import (
@@ -23,16 +22,20 @@ from tillstream.operators.sessions import (
     merge_sessions,
     session_fragments,
 )
-from tillstream.operators.spans import time_span
+from tillstream.operators.spans import near_any
 from tillstream.schemas import SILVER
-from tillstream.session import cached
+from tillstream.session import cached, passing_scratch
+from tillstream.streaming.following import follow, renewable
 from tillstream.streaming.runner import StreamOptions, start_stream
 from tillstream.tables import DELETED, BatchTag, Namespace
 
 SESSIONS = "customer_sessions"
 DOUBLE_SUBMITS = "double_submits"
 
+_TIME = "order_timestamp"
 
+
+@renewable
 def start_sessions(
     namespace: Namespace,
     options: StreamOptions,
@@ -41,14 +44,14 @@ def start_sessions(
     gap_seconds: int = SESSION_GAP_SECONDS,
 ) -> StreamingQuery:
     """Keep one row per shopping session, open ones included. A late order may join two."""
-    orders = namespace.stream(source).select(*SESSION_INPUT)
+    orders, options = follow(namespace, options, source, target)
+    orders = orders.select(*SESSION_INPUT)
     # Time leads the key, so that merged files are arranged by time and old ones are skipped.
     table = namespace.keyed_table(target, ["first_order", "customer_name"], "Shopping sessions.")
     table.create(session_fragments(orders).schema)
 
     def store(batch: DataFrame, tag: BatchTag) -> None:
-        start, end = time_span(batch, "order_timestamp", gap_seconds)
-        within_reach = (F.col("last_order") >= start) & (F.col("first_order") <= end)
+        within_reach = near_any(batch, _TIME, "first_order", "last_order", gap_seconds)
         with cached(session_fragments(batch, gap_seconds)) as fragments:
             stored = table.lookup(fragments.select("customer_name"), within_reach)
             if table.is_replaced_by(tag):
@@ -56,9 +59,10 @@ def start_sessions(
             changes = merge_sessions(stored, fragments, gap_seconds)
             table.write(changes.withColumnRenamed("absorbed", DELETED), tag)
 
-    return start_stream(orders, table, options.following(namespace, source), store)
+    return start_stream(orders, table, options, store)
 
 
+@renewable
 def start_double_submits(
     namespace: Namespace,
     options: StreamOptions,
@@ -70,14 +74,15 @@ def start_double_submits(
 
     A late order can only bring a predecessor closer, so flags are updated but never withdrawn.
     """
-    orders = namespace.stream(source).select(*DOUBLE_SUBMIT_INPUT)
+    orders, options = follow(namespace, options, source, target)
+    orders = orders.select(*DOUBLE_SUBMIT_INPUT)
     table = namespace.keyed_table(target, ["order_id"], "Orders that look submitted twice.")
     table.create(DOUBLE_SUBMIT_SCHEMA)
 
     def store(batch: DataFrame, tag: BatchTag) -> None:
-        reach = time_span(batch, "order_timestamp", within_seconds)
-        history = namespace.read(source).where(F.col("order_timestamp").between(*reach))
-        candidates = alike_and_near(history, batch, within_seconds)
-        table.write(double_submits(candidates, within_seconds), tag)
+        history = namespace.read(source).where(near_any(batch, _TIME, _TIME, _TIME, within_seconds))
+        with passing_scratch(batch.sparkSession):
+            candidates = alike_and_near(history, batch, within_seconds)
+            table.write(double_submits(candidates, within_seconds), tag)
 
-    return start_stream(orders.drop("order_id"), table, options.following(namespace, source), store)
+    return start_stream(orders.drop("order_id"), table, options, store)

@@ -45,8 +45,11 @@ def start_checked(
         log.create(_SCHEMA)
     arrivals = FirstArrivals(unique_by, arrival_order(rows)) if unique_by else None
 
-    def store(batch: DataFrame, tag: BatchTag) -> None:
-        checked = arrivals.select(batch) if arrivals else batch
+    def store_firsts(batch: DataFrame, tag: BatchTag) -> None:
+        with arrivals.select(batch) as firsts:
+            store(firsts, tag)
+
+    def store(checked: DataFrame, tag: BatchTag) -> None:
         if not expectations:
             target.write(checked, tag)
             return
@@ -57,7 +60,8 @@ def start_checked(
             target.write(valid_rows(checked, expectations), tag)
 
     if arrivals:
-        return start_stream(arrivals.track(rows), target, options, store, settings=LARGE_STATE)
+        tracked = arrivals.track(rows)
+        return start_stream(tracked, target, options, store_firsts, settings=LARGE_STATE)
     return start_stream(rows, target, options, store if expectations else None)
 
 

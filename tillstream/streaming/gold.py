@@ -27,7 +27,9 @@ from tillstream.schemas import (
     REVENUE_KEYS,
     SILVER,
     TABLE_COMMENTS,
+    TableNames,
 )
+from tillstream.streaming.following import follow, renewable
 from tillstream.streaming.runner import (
     LARGE_STATE,
     StreamOptions,
@@ -43,10 +45,10 @@ PRODUCT_UPDATES = "product_update_log"
 GOLD_KEYS = {REVENUE: REVENUE_KEYS, REGIONS: REGION_KEYS, PRODUCTS: PRODUCT_KEYS}
 
 
-def create_gold(namespace: Namespace) -> None:
+def create_gold(namespace: Namespace, names: TableNames = TableNames()) -> None:
     """Create the Gold tables that are absent, so that they can be queried before any order."""
-    for name, keys in GOLD_KEYS.items():
-        namespace.keyed_table(name, keys, TABLE_COMMENTS[name]).create(GOLD_SCHEMAS[name])
+    for name, (role, keys) in zip(names.gold, GOLD_KEYS.items()):
+        namespace.keyed_table(name, keys, TABLE_COMMENTS[role]).create(GOLD_SCHEMAS[role])
 
 
 def read_gold(namespace: Namespace, name: str) -> DataFrame:
@@ -73,6 +75,7 @@ def start_gold(
     ]
 
 
+@renewable
 def start_revenue(
     namespace: Namespace,
     options: StreamOptions,
@@ -85,29 +88,35 @@ def start_revenue(
     An order is dropped if its window ended ``lateness_seconds`` or more before the latest order
     of the earlier batches. A backlog is read as one batch, so it loses nothing.
     """
-    totals = revenue_by_category(namespace.stream(source), lateness_seconds)
+    orders, options = follow(namespace, options, source, target)
+    totals = revenue_by_category(orders, lateness_seconds)
     table = namespace.keyed_table(target, REVENUE_KEYS, TABLE_COMMENTS[REVENUE])
-    return start_stream(totals, table, options.following(namespace, source))
+    return start_stream(totals, table, options)
 
 
+@renewable
 def start_regions(
     namespace: Namespace, options: StreamOptions, source: str = SILVER, target: str = REGIONS
 ) -> StreamingQuery:
     """Upsert the running order count and revenue of each region."""
-    totals = region_totals(namespace.stream(source))
+    orders, options = follow(namespace, options, source, target)
+    totals = region_totals(orders)
     table = namespace.keyed_table(target, REGION_KEYS, TABLE_COMMENTS[REGIONS])
-    return start_stream(totals, table, options.following(namespace, source))
+    return start_stream(totals, table, options)
 
 
+@renewable
 def start_products(
     namespace: Namespace, options: StreamOptions, source: str = SILVER, target: str = PRODUCTS
 ) -> StreamingQuery:
     """Upsert running revenue and units. A name sold under two categories has a row for each."""
-    totals = product_totals(namespace.stream(source))
+    orders, options = follow(namespace, options, source, target)
+    totals = product_totals(orders)
     table = namespace.keyed_table(target, PRODUCT_KEYS, TABLE_COMMENTS[PRODUCTS])
-    return start_stream(totals, table, options.following(namespace, source), settings=LARGE_STATE)
+    return start_stream(totals, table, options, settings=LARGE_STATE)
 
 
+@renewable
 def start_closed_windows(
     namespace: Namespace,
     options: StreamOptions,
@@ -116,12 +125,14 @@ def start_closed_windows(
     lateness_seconds: int = LATENESS_SECONDS,
 ) -> StreamingQuery:
     """Append each revenue window once, when it can no longer change."""
-    totals = revenue_by_category(namespace.stream(source), lateness_seconds)
+    orders, options = follow(namespace, options, source, target)
+    totals = revenue_by_category(orders, lateness_seconds)
     table = namespace.append_table(target, "Five-minute takings per category, once final.")
     table.create(GOLD_SCHEMAS[REVENUE])
-    return start_stream(totals, table, options.following(namespace, source), mode="append")
+    return start_stream(totals, table, options, mode="append")
 
 
+@renewable
 def start_product_updates(
     namespace: Namespace,
     options: StreamOptions,
@@ -133,12 +144,12 @@ def start_product_updates(
     ``batch_id`` orders a product's rows; ``batch_day`` is the day its latest order was loaded.
     """
     loaded_on = utc_day(F.max("_ingest_ts")).alias("batch_day")
-    totals = product_totals(namespace.stream(source), also=[loaded_on])
+    orders, options = follow(namespace, options, source, target)
+    totals = product_totals(orders, also=[loaded_on])
     log = namespace.append_table(target, "New product totals after each batch that changed them.")
     log.create(with_batch_id(totals, 0).schema)
 
     def store(batch: DataFrame, tag: BatchTag) -> None:
         log.write(with_batch_id(in_even_files(batch), tag.batch_id), tag)
 
-    options = options.following(namespace, source)
     return start_stream(totals, log, options, store, settings=LARGE_STATE)

@@ -12,18 +12,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.times import HOUR, period_start
-from tillstream.operators.quality import ORDER_RULES, holds, meets, type_orders
+from tillstream.operators.quality import ORDER_RULES, holds, meets, type_bronze
 from tillstream.operators.ranking import best_sellers_first, top_per_group
 from tillstream.operators.sketches import (
     FREQUENT_VALUES_SCHEMA,
     add_to_frequent_values,
     customers_by_region,
 )
-from tillstream.operators.spans import time_span
+from tillstream.operators.spans import near_any
 from tillstream.operators.totals import WINDOW_SECONDS, product_totals
 from tillstream.operators.unions import with_blank_rows
 from tillstream.schemas import BRONZE, PRODUCT_KEYS, SILVER
 from tillstream.session import cached
+from tillstream.streaming.following import follow, renewable
 from tillstream.streaming.runner import LARGE_STATE, StreamOptions, in_even_files, start_stream
 from tillstream.tables import BatchTag, Namespace, empty_frame
 
@@ -43,6 +44,7 @@ _FAILURE_COLUMNS = {
 }
 
 
+@renewable
 def start_trailing_orders(
     namespace: Namespace,
     options: StreamOptions,
@@ -50,18 +52,19 @@ def start_trailing_orders(
     target: str = TRAILING_ORDERS,
 ) -> StreamingQuery:
     """Upsert orders and revenue for five-minute windows that start at every whole minute."""
+    orders, options = follow(namespace, options, source, target)
     windows = (
-        namespace.stream(source)
-        .groupBy(F.window("order_timestamp", f"{WINDOW_SECONDS} seconds", "1 minute"))
+        orders.groupBy(F.window("order_timestamp", f"{WINDOW_SECONDS} seconds", "1 minute"))
         .agg(F.count("*").alias("order_count"), F.sum("total_amount").alias("revenue"))
         .select("window.*", "order_count", "revenue")
         .withColumnsRenamed({"start": "window_start", "end": "window_end"})
     )
     table = namespace.keyed_table(target, ["window_start"], "History of the liveness counter.")
     table.create(windows.schema)
-    return start_stream(windows, table, options.following(namespace, source))
+    return start_stream(windows, table, options, settings=LARGE_STATE)
 
 
+@renewable
 def start_quarantine_rate(
     namespace: Namespace,
     options: StreamOptions,
@@ -72,8 +75,9 @@ def start_quarantine_rate(
     failures = [
         F.count_if(~holds(ORDER_RULES[rule])).alias(name) for rule, name in _FAILURE_COLUMNS.items()
     ]
+    bronze, options = follow(namespace, options, source, target, every_column=True)
     rates = (
-        type_orders(namespace.stream(source))
+        type_bronze(bronze)
         .groupBy(period_start("_ingest_ts", WINDOW_SECONDS).alias("window_start"))
         .agg(
             F.count("*").alias("row_count"),
@@ -84,9 +88,10 @@ def start_quarantine_rate(
     )
     table = namespace.keyed_table(target, ["window_start"], "Rejected share of the loaded rows.")
     table.create(rates.schema)
-    return start_stream(rates, table, options.following(namespace, source))
+    return start_stream(rates, table, options, settings=LARGE_STATE)
 
 
+@renewable
 def start_hourly_top_products(
     namespace: Namespace,
     options: StreamOptions,
@@ -100,7 +105,8 @@ def start_hourly_top_products(
     of all products, any of which may yet rise, are kept in ``<target>_totals``.
     """
     hour = period_start("order_timestamp", HOUR).alias("hour_start")
-    updates = product_totals(namespace.stream(source), within=[hour])
+    orders, options = follow(namespace, options, source, target)
+    updates = product_totals(orders, within=[hour])
     totals = namespace.keyed_table(
         f"{target}_totals", ["hour_start", *PRODUCT_KEYS], "Takings per hour and product."
     )
@@ -114,14 +120,14 @@ def start_hourly_top_products(
     def store(batch: DataFrame, tag: BatchTag) -> None:
         with cached(in_even_files(batch)) as changed:
             totals.write(changed, tag)
-            touched = F.col("hour_start").between(*time_span(changed, "hour_start"))
+            touched = near_any(changed, "hour_start", "hour_start", "hour_start")
             ranking.write(ranked(totals.lookup(changed.select("hour_start"), touched)), tag)
 
     ranking.create(ranked(totals.read()).schema)
-    options = options.following(namespace, source)
     return start_stream(updates, ranking, options, store, settings=LARGE_STATE)
 
 
+@renewable
 def start_customer_estimates(
     namespace: Namespace,
     options: StreamOptions,
@@ -129,13 +135,15 @@ def start_customer_estimates(
     target: str = CUSTOMER_ESTIMATES,
 ) -> StreamingQuery:
     """Upsert estimates of distinct customers. The state is one fixed-size sketch per region."""
-    estimates = customers_by_region(namespace.stream(source))
+    orders, options = follow(namespace, options, source, target)
+    estimates = customers_by_region(orders)
     table = namespace.keyed_table(target, ["scope", "region"], "Estimated distinct customers.")
     overall = with_blank_rows(empty_frame(namespace.spark, estimates.schema), "scope", ["all"])
     table.create_from(overall.fillna(0))
-    return start_stream(estimates, table, options.following(namespace, source))
+    return start_stream(estimates, table, options)
 
 
+@renewable
 def start_frequent_values(
     namespace: Namespace,
     options: StreamOptions,
@@ -154,5 +162,5 @@ def start_frequent_values(
         summary = table.read().limit(0) if table.is_replaced_by(tag) else table.read()
         table.write(add_to_frequent_values(summary, batch, columns), tag)
 
-    values = namespace.stream(source).select(*columns)
-    return start_stream(values, table, options.following(namespace, source), store)
+    orders, options = follow(namespace, options, source, target)
+    return start_stream(orders.select(*columns), table, options, store)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import threading
+import time
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQueryListener, listener
 
 from tillstream.operators.unions import with_blank_rows
 from tillstream.tables import Namespace
@@ -16,6 +19,8 @@ from tillstream.tables import Namespace
 PROGRESS = "stream_progress"
 
 _INPUT = "input"
+_WRITE_SECONDS = 60
+_LAST_REPORT_SECONDS = 60
 _SCHEMA = pa.schema(
     {
         "target": pa.string(),
@@ -37,21 +42,20 @@ def counted(source: DataFrame) -> DataFrame:
     return source.observe(_INPUT, F.count("*").alias("rows"))
 
 
-def record_progress(
-    namespace: Namespace, queries: Iterable[StreamingQuery], table: str = PROGRESS
-) -> None:
-    """Upsert one row per finished batch of ``queries`` into ``table``.
+@contextmanager
+def recording_progress(namespace: Namespace, table: str = PROGRESS) -> Iterator[None]:
+    """Upsert into ``table`` a row for every batch of the namespace's streams that start meanwhile.
 
-    Spark keeps a stream's last hundred reports, so call this after each run or, for standing
-    streams, every few minutes. Recording a batch again changes only the stream's status.
+    Rows are written about once a minute, and the rest at the end of the block.
     """
-    rows = [row for query in queries for row in _batches(query)]
-    frame = namespace.spark.createDataFrame(pa.Table.from_pylist(rows, _SCHEMA)).coalesce(1)
-    progress = namespace.keyed_table(
-        table, ("stream_id", "batch_id"), "Input, duration and state changes of each micro-batch."
-    )
-    progress.create(frame.schema)
-    progress.write(frame)
+    recorder = _Recorder(namespace, table)
+    namespace.spark.streams.addListener(recorder)
+    try:
+        yield
+    finally:
+        recorder.await_last_reports()
+        namespace.spark.streams.removeListener(recorder)
+        recorder.write()
 
 
 def throughput(progress: DataFrame, targets: Sequence[str]) -> DataFrame:
@@ -69,26 +73,66 @@ def throughput(progress: DataFrame, targets: Sequence[str]) -> DataFrame:
     return totals.withColumn("rows_per_second", speed)
 
 
-def _batches(query: StreamingQuery) -> list[dict]:
-    status = query.status["message"]
-    return [
-        {
-            "target": query.name.rpartition(".")[2],
-            "stream_id": str(report.id),
-            "batch_id": report.batchId,
-            "run_id": str(report.runId),
-            "status": status,
-            "started_at": datetime.fromisoformat(report.timestamp),
-            "input_rows": (
-                report.observedMetrics[_INPUT]["rows"]
-                if _INPUT in report.observedMetrics
-                else report.numInputRows
-            ),
-            "seconds": report.durationMs["triggerExecution"] / 1000,
-            "updated_groups": sum(state.numRowsUpdated for state in report.stateOperators),
-            "late_groups": sum(state.numRowsDroppedByWatermark for state in report.stateOperators),
-        }
-        for report in query.recentProgress
+class _Recorder(StreamingQueryListener):
+    """Hears of each batch as it ends. A stream itself remembers only its last hundred."""
+
+    def __init__(self, namespace: Namespace, table: str):
+        self._spark, self._prefix = namespace.spark, f"{namespace.name}."
+        comment = "Input, duration and state changes of each micro-batch."
+        self._table = namespace.keyed_table(table, ("stream_id", "batch_id"), comment)
+        self._changed = threading.Condition()
+        self._running: set[str] = set()
+        self._unwritten: dict[tuple[str, int], dict] = {}
+        self._written_at = time.monotonic()
+
+    def onQueryStarted(self, event: listener.QueryStartedEvent) -> None:
+        if (event.name or "").startswith(self._prefix):
+            self._running.add(str(event.runId))
+
+    def onQueryProgress(self, event: listener.QueryProgressEvent) -> None:
+        report = event.progress
         # An idle stream reports too, without having run a batch.
-        if "addBatch" in report.durationMs
-    ]
+        if str(report.runId) not in self._running or "addBatch" not in report.durationMs:
+            return
+        query = self._spark.streams.get(str(report.id))
+        row = _described(report, query.status["message"] if query else "Stopped")
+        with self._changed:
+            self._unwritten[row["stream_id"], row["batch_id"]] = row
+        if time.monotonic() - self._written_at >= _WRITE_SECONDS:
+            self.write()
+
+    def onQueryTerminated(self, event: listener.QueryTerminatedEvent) -> None:
+        with self._changed:
+            self._running.discard(str(event.runId))
+            self._changed.notify_all()
+
+    def await_last_reports(self) -> None:
+        """Reports lag behind their streams. That of a stream's end follows all of its others."""
+        active = {query.runId for query in self._spark.streams.active}
+        with self._changed:
+            self._changed.wait_for(lambda: self._running <= active, _LAST_REPORT_SECONDS)
+
+    def write(self) -> None:
+        with self._changed:
+            rows = pa.Table.from_pylist(list(self._unwritten.values()), _SCHEMA)
+            frame = self._spark.createDataFrame(rows).coalesce(1)
+            if not self._table.write(frame):
+                self._table.create(frame.schema)
+            self._unwritten.clear()
+            self._written_at = time.monotonic()
+
+
+def _described(report: listener.StreamingQueryProgress, status: str) -> dict:
+    observed = report.observedMetrics.get(_INPUT)
+    return {
+        "target": report.name.rpartition(".")[2],
+        "stream_id": str(report.id),
+        "batch_id": report.batchId,
+        "run_id": str(report.runId),
+        "status": status,
+        "started_at": datetime.fromisoformat(report.timestamp),
+        "input_rows": observed["rows"] if observed else report.numInputRows,
+        "seconds": report.durationMs["triggerExecution"] / 1000,
+        "updated_groups": sum(state.numRowsUpdated for state in report.stateOperators),
+        "late_groups": sum(state.numRowsDroppedByWatermark for state in report.stateOperators),
+    }

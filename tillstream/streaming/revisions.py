@@ -11,11 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.functions import retractable
 from tillstream.functions.times import utc_day
 from tillstream.operators.dedup import last_per_key
-from tillstream.operators.joins import join_on_keys
+from tillstream.operators.unions import stacked
 from tillstream.schemas import REGION_KEYS, SILVER
 from tillstream.session import cached
+from tillstream.streaming.following import follow, renewable
 from tillstream.streaming.runner import StreamOptions, start_stream, with_batch_id
-from tillstream.tables import DELETED, BatchTag, KeyedTable, Namespace
+from tillstream.tables import DELETED, AppendTable, BatchTag, KeyedTable, Namespace
 
 REVISIONS = "order_revisions"
 CURRENT_ORDERS = "orders_current"
@@ -25,9 +26,10 @@ ORDER_KEYS = ("order_id",)
 # What the region totals need to know of an order's version.
 VERSION_COLUMNS = ("order_id", "revision_no", "region", "order_status", "total_amount")
 
+_PARTS = ", ".join(f"{name} {part_type}" for name, part_type in retractable.PART_TYPES.items())
 _MERGE_LOG_SCHEMA = (
     "batch_day date, source_rows bigint, inserted_rows bigint, updated_rows bigint, "
-    "stored_rows bigint, stored_revenue double, batch_id bigint"
+    f"stored_rows bigint, stored_revenue double, revenue_parts struct<{_PARTS}>, batch_id bigint"
 )
 _MEASURES = ("order_count", "cancelled_orders", *retractable.PART_TYPES)
 
@@ -41,6 +43,7 @@ def seed_orders(
     return table
 
 
+@renewable
 def start_upsert(
     namespace: Namespace,
     options: StreamOptions,
@@ -55,7 +58,8 @@ def start_upsert(
 
     Within a batch the row that sorts last by ``newest_by`` counts; a later batch always wins.
     Null is a key that matches itself, unless ``skip_null_keys`` is set. ``merge_log`` names a
-    table that gets one row per batch, at the price of a scan of the target's keys and amounts.
+    table that gets one row per batch. Its totals run on from row to row, so nothing else may write
+    the target once it has begun.
     """
     table = namespace.keyed_table(target, keys, "The current version of each order.")
     log = namespace.append_table(merge_log, "What each merge did.") if merge_log else None
@@ -66,17 +70,17 @@ def start_upsert(
         changes = last_per_key(batch, keys, newest_by)
         # Logged first, so that a batch replayed after a failure still finds the table as it was.
         if log:
-            stored = table.read() if table.head() else changes.limit(0)
-            report = _merge_report(stored, batch, keys, newest_by)
+            report = _merge_report(table, log, tag, batch, changes)
             log.write(with_batch_id(report, tag.batch_id), tag)
         table.write(changes, tag)
 
-    rows = namespace.stream(source)
+    rows, options = follow(namespace, options, source, target)
     if skip_null_keys:
         rows = rows.dropna(subset=list(keys))
     return start_stream(rows, table, options, store)
 
 
+@renewable
 def start_revised_regions(
     namespace: Namespace,
     options: StreamOptions,
@@ -93,7 +97,8 @@ def start_revised_regions(
     versions = namespace.keyed_table(
         f"{target}_versions", ORDER_KEYS, "What each order currently adds to the region totals."
     )
-    versions.create_from(_unrevised(namespace.read(orders)).select(*VERSION_COLUMNS))
+    unrevised = _unrevised(namespace.read(orders)).select(*VERSION_COLUMNS)
+    versions.create_from(unrevised.orderBy(*ORDER_KEYS))
     totals.create_from(_summed(_contributions(versions.read().withColumn("sign", F.lit(1)))))
 
     def store(batch: DataFrame, tag: BatchTag) -> None:
@@ -117,7 +122,10 @@ def start_revised_regions(
             totals.write(_moved(totals.read(), moves), tag)
             versions.write(newer.select("new.*"), tag)
 
-    revisions = namespace.stream(source).dropna(subset=list(ORDER_KEYS)).select(*VERSION_COLUMNS)
+    revisions, options = follow(namespace, options, source, target)
+    if options.edition > totals.version().edition:
+        raise ValueError(f"{source} was rebuilt, so {target} must be started under a new name")
+    revisions = revisions.dropna(subset=list(ORDER_KEYS)).select(*VERSION_COLUMNS)
     return start_stream(revisions, totals, options, store)
 
 
@@ -132,30 +140,36 @@ def _unrevised(orders: DataFrame) -> DataFrame:
 
 
 def _merge_report(
-    stored: DataFrame, batch: DataFrame, keys: Sequence[str], newest_by: Sequence[str]
+    table: KeyedTable, log: AppendTable, tag: BatchTag, batch: DataFrame, changes: DataFrame
 ) -> DataFrame:
-    """One row on what upserting ``batch`` will make of ``stored``; none for an empty batch."""
-    incoming = batch.groupBy(*keys).agg(
-        F.count("*").alias("source_rows"),
-        F.max("_ingest_ts").alias("loaded_at"),
-        F.max_by("total_amount", F.struct(*newest_by)).alias("amount"),
+    """One row on what upserting ``changes`` will make of ``table``; none for an empty batch."""
+
+    def effect(rows: DataFrame, sign: int, **more: int) -> DataFrame:
+        counts = {name: F.lit(n).cast("long") for name, n in {"stored_rows": sign, **more}.items()}
+        values = counts | retractable.parts(F.col("total_amount"), F.lit(sign))
+        return rows.select(*(value.alias(name) for name, value in values.items()))
+
+    effects = [
+        batch.select("_ingest_ts", F.lit(1).alias("source_rows")),
+        effect(changes, 1, inserted_rows=1, updated_rows=0),
+    ]
+    if table.head() and not table.is_replaced_by(tag):
+        replaced = table.lookup(batch.select(*table.keys))
+        effects.append(effect(replaced, -1, inserted_rows=-1, updated_rows=1))
+        if (last := log.version()).batches:
+            effects.append(log.rows_added_by(last).select("stored_rows", "revenue_parts.*"))
+        else:
+            effects.append(effect(table.read(), 1))
+    counts = ("source_rows", "inserted_rows", "updated_rows", "stored_rows")
+    summed = stacked(effects).agg(
+        utc_day(F.max("_ingest_ts")).alias("batch_day"),
+        *(F.sum(name).alias(name) for name in (*counts, *retractable.PART_TYPES)),
     )
-    replaced = F.col("source_rows").isNotNull()
-    existing = join_on_keys(stored, incoming, keys, "left").select(
-        replaced.alias("replaced"), F.when(~replaced, F.col("total_amount")).alias("amount")
-    )
-    inserted = F.count("source_rows") - F.count_if("replaced")
-    return (
-        existing.unionByName(incoming, allowMissingColumns=True)
-        .agg(
-            utc_day(F.max("loaded_at")).alias("batch_day"),
-            F.sum("source_rows").alias("source_rows"),
-            inserted.alias("inserted_rows"),
-            F.count_if("replaced").alias("updated_rows"),
-            (F.count("replaced") + inserted).alias("stored_rows"),
-            F.sum("amount").alias("stored_revenue"),
-        )
-        .where(F.col("source_rows") > 0)
+    return summed.where(F.col("source_rows") > 0).select(
+        "batch_day",
+        *counts,
+        retractable.total().alias("stored_revenue"),
+        F.struct(*retractable.PART_TYPES).alias("revenue_parts"),
     )
 
 

@@ -49,6 +49,10 @@ _EXACT_TYPES = ("string", "int", "bigint", "date", "timestamp")
 _starting = threading.Lock()
 
 
+class RenewalDue(RuntimeError):
+    """Ends a stream before it stores a batch, so that it is started again and replays that."""
+
+
 @dataclass(frozen=True)
 class StreamOptions:
     """How a streaming job runs."""
@@ -63,6 +67,12 @@ class StreamOptions:
     """An edition above the target's starts from a new checkpoint and replaces its content."""
     after_write: Callable[[Table, BatchTag], None] | None = None
     """Called when a batch is stored, before Spark records it as done."""
+    renew_if: tuple[Callable[[], bool], ...] = ()
+    """Asked before each batch is stored; see ``streaming.following``."""
+
+    def checkpoint_of(self, place: str) -> str:
+        """The checkpoint of the stream that writes the table at this place of its namespace."""
+        return f"{self.checkpoints}/{place}/{self.edition}"
 
     def following(self, namespace: Namespace, *sources: str) -> StreamOptions:
         """These options, made to rebuild the target if one of its ``sources`` was rebuilt."""
@@ -76,18 +86,23 @@ def start_stream(
     store: Callable[[DataFrame, BatchTag], object] | None = None,
     mode: str = "update",
     settings: Mapping[str, str] | None = None,
+    starts_over: bool = True,
 ) -> StreamingQuery:
     """Start writing the stream ``rows`` to ``target``, exactly once.
 
     ``store`` replaces ``target.write`` for jobs that do more with a batch. It must hand the tag
     to every table it writes, so that a batch replayed after a failure is not stored twice.
+    Unless the stream ``starts_over`` with each edition, it keeps its first checkpoint for good.
     """
     spark = rows.sparkSession
     head = target.head()
     edition = max(options.edition, head.edition if head else 0)
-    checkpoint = Folder(spark, f"{options.checkpoints}/{target.location.name}/{edition}")
+    options = replace(options, edition=edition if starts_over else 0)
+    checkpoint = Folder(spark, options.checkpoint_of(target.place))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if any(is_due() for is_due in options.renew_if):
+            raise RenewalDue(f"{target.name} restarts to keep up with its source; nothing is lost")
         # The id lives as long as the checkpoint, and so as long as batch ids keep rising.
         tag = BatchTag(checkpoint.read_json("metadata")["id"], batch_id, edition)
         with overridden(batch.sparkSession, _ADAPTIVE):

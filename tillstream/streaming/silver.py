@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.operators.dedup import FirstArrivals, arrival_order
-from tillstream.operators.quality import ORDER_RULES, Rules, rejected_rows, type_orders, valid_rows
+from tillstream.operators.quality import ORDER_RULES, Rules, rejected_rows, type_bronze, valid_rows
 from tillstream.schemas import BRONZE, QUARANTINE, SILVER, TABLE_COMMENTS
+from tillstream.streaming.following import follow, renewable
 from tillstream.streaming.progress import counted
 from tillstream.streaming.runner import LARGE_STATE, StreamOptions, start_stream
 from tillstream.tables import BatchTag, Namespace
 
 
-def repairs_table(silver: str = SILVER) -> str:
-    """Where repaired orders wait for the Silver stream."""
-    return f"{silver}_repairs"
+def repairs_table(silver: str, edition: int) -> str:
+    """Where repaired orders wait for the Silver stream. A rebuild starts without any."""
+    return f"{silver}_repairs_{edition}" if edition else f"{silver}_repairs"
 
 
 def start_silver(
@@ -34,6 +35,7 @@ def start_silver(
     ]
 
 
+@renewable
 def start_accepted(
     namespace: Namespace,
     options: StreamOptions,
@@ -47,20 +49,22 @@ def start_accepted(
     Order ids are remembered for good, or for ``remember_seconds`` of load time. Repaired orders
     come in through the same stream, so their ids are remembered as well.
     """
-    typed = type_orders(counted(namespace.stream(source)))
-    repaired = namespace.append_table(repairs_table(target)).stream(typed.schema)
+    bronze, options = follow(namespace, options, source, target, every_column=True)
+    typed = type_bronze(counted(bronze))
+    repaired = namespace.append_table(repairs_table(target, options.edition)).stream(typed.schema)
     silver = namespace.append_table(target, TABLE_COMMENTS[SILVER])
     silver.create(typed.schema)
     arrivals = FirstArrivals("order_id", arrival_order(typed), remember_seconds)
 
     def store(batch: DataFrame, tag: BatchTag) -> None:
-        silver.write(arrivals.select(batch), tag)
+        with arrivals.select(batch) as firsts:
+            silver.write(firsts, tag)
 
     tracked = arrivals.track(valid_rows(typed.unionByName(repaired), rules))
-    options = options.following(namespace, source)
     return start_stream(tracked, silver, options, store, settings=LARGE_STATE)
 
 
+@renewable
 def start_quarantine(
     namespace: Namespace,
     options: StreamOptions,
@@ -69,7 +73,8 @@ def start_quarantine(
     rules: Rules = ORDER_RULES,
 ) -> StreamingQuery:
     """Append every row that breaks a rule to ``target``, copies included, with its reasons."""
-    rejected = rejected_rows(type_orders(counted(namespace.stream(source))), rules)
+    bronze, options = follow(namespace, options, source, target, every_column=True)
+    rejected = rejected_rows(type_bronze(counted(bronze)), rules)
     quarantine = namespace.append_table(target, TABLE_COMMENTS[QUARANTINE])
     quarantine.create(rejected.schema)
-    return start_stream(rejected, quarantine, options.following(namespace, source), mode="append")
+    return start_stream(rejected, quarantine, options, mode="append")

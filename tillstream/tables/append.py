@@ -6,16 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
 from tillstream.folders import Folder
-from tillstream.functions.names import sql_text
-from tillstream.session import overridden
-from tillstream.tables.versioned import COMPACTED, NEW_ROWS, BatchTag, Table, Version
+from tillstream.tables.versioned import COMPACTED, NEW_ROWS, BatchTag, Table, Version, from_number
 
 # Spark's file source silently skips files a week older than the newest one it has seen.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
 class AppendTable(Table):
-    """An append-only table, registered in the catalog as an external Parquet table."""
+    """An append-only table."""
 
     def write(self, rows: DataFrame, tag: BatchTag | None = None) -> Version | None:
         """Append ``rows``. New columns are added to the table; older rows read as null there."""
@@ -29,18 +27,19 @@ class AppendTable(Table):
         return self._scan(self._paths(version), version.schema)
 
     def rows_added_by(self, version: Version) -> DataFrame:
-        return self._scan(self._paths(version)[-1:], version.schema)
+        return self._scan([f"{self.location}/{version.generation}/{version.name}"], version.schema)
 
-    def stream(self, schema: StructType | None = None) -> DataFrame:
+    def stream(self, schema: StructType | None = None, since: int = 0) -> DataFrame:
         """Every appended row once, whole versions at a time. Compactions are not repeated.
 
-        Given a ``schema``, the stream can be started before the table exists.
+        Versions before ``since`` are not opened. Given a ``schema``, the stream can be started
+        before the table exists.
         """
         head = self.head()
-        return (
-            self.spark.readStream.schema(schema or self.version().schema)
-            .options(recursiveFileLookup=True, **ANY_FILE_AGE)
-            .parquet(f"{self.location}/{head.edition if head else 0:04d}-*/*.{NEW_ROWS}")
+        generations = f"{self.location}/{head.edition if head else 0:04d}-*"
+        reader = self.spark.readStream.schema(schema or self.version().schema)
+        return reader.parquet(
+            f"{generations}/{from_number(since)}.{NEW_ROWS}", recursiveFileLookup=True
         )
 
     def rewrite(self, version: Version, rows: DataFrame, partition_by: str) -> Version:
@@ -83,22 +82,9 @@ class AppendTable(Table):
                 )
         return StructType([StructField(name, data_type) for name, data_type in types.items()])
 
-    def _point_catalog_at(self, version: Version) -> None:
-        catalog, schema = self.spark.catalog, version.schema
-        path = f"{self.location}/{version.generation}"
-        if catalog.tableExists(self.name):
-            listed = self.spark.table(self.name).schema
-            if listed.simpleString() == schema[: len(listed)].simpleString():
-                if added := schema[len(listed) :]:
-                    # Senders choose these names, and Spark would expand a ${...} in one.
-                    with overridden(self.spark, {"spark.sql.variable.substitute": "false"}):
-                        self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({added.toDDL()})")
-                self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(path)}")
-                return
-            if catalog.getTable(self.name).tableType != "EXTERNAL":
-                raise ValueError(f"{self.name} is taken by a table that is stored elsewhere")
-            # A rebuild changed the columns. Dropping an external table leaves its files alone.
-            self.spark.sql(f"DROP TABLE {self.name}")
-        catalog.createTable(
-            self.name, path, "parquet", schema, version.comment, recursiveFileLookup="true"
+    def _view(self, version: Version) -> str:
+        generations = f"*-{from_number(version.first)}"
+        return (
+            f"SELECT * FROM {self._files_sql(generations, options=', mergeSchema = true')} "
+            f"WHERE {self._in_newest_sql(generations, len(version.generation))}"
         )

@@ -1,48 +1,55 @@
 """Keyed upsert on plain Parquet: replace on a match, insert otherwise.
 
 An upsert writes only the rows of its batch, so its cost does not depend on the size of the table.
-Reading takes the newest row of each key, and the changes are merged into one copy of the table
-once enough have piled up to pay for the rewrite.
+Reading takes the newest row of each key. Every few upserts the changes are merged with each other,
+and with older parts only if those are not much larger. So each part is over twice the size of the
+next, and a table of any size has a few dozen at most.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tillstream.folders import Folder
-from tillstream.functions.names import column, quoted, sql_text
-from tillstream.operators.joins import join_on_keys
-from tillstream.tables.versioned import COMPACTED, BatchTag, Table, Version
+from tillstream.functions.names import column, quoted
+from tillstream.operators.joins import join_on_keys, narrowed
+from tillstream.tables.versioned import (
+    COMPACTED,
+    BatchTag,
+    Table,
+    Version,
+    empty_frame,
+    from_number,
+)
 
 DELETED = "_deleted"
 _VERSION = "_version"
 
-# Changes are merged after this many upserts, if the table is small or they are half its size.
-_MERGE_AFTER_UPSERTS = 16
-_SMALL_TABLE_BYTES = 128 << 20
+MERGE_AFTER_UPSERTS = 16
+# Up to this size, sparing a part costs more than reading it. It changes only plans.
+SMALL_BYTES = 8 << 20
+
+# So many keys are listed in the filter of a lookup, which lets Parquet skip all other row groups.
+_MAX_LISTED_KEYS = 500
+_LISTED_TYPES = ("string", "int", "bigint")
 
 
 class KeyedTable(Table):
-    """A table with one row per key, in which a null key matches itself.
-
-    The catalog serves it as a view, so SQL clients see every upsert without a refresh.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        name: str,
-        location: Folder,
-        keys: Sequence[str],
-        comment: str = "",
-    ):
-        super().__init__(spark, name, location, comment)
+    """A table with one row per key, in which a null key matches itself."""
+
+    def __init__(self, name: str, root: Folder, place: str, keys: Sequence[str], comment: str = ""):
+        super().__init__(name, root, place, comment)
         self.keys = tuple(keys)
 
+    def create(self, schema: StructType | str) -> None:
+        if self.head() is None:
+            rows = empty_frame(self.spark, schema)
+            self._commit(_as_changes(rows, 0), None, rows.schema, kind=COMPACTED)
+
     def write(self, rows: DataFrame, tag: BatchTag | None = None) -> Version | None:
         """Upsert ``rows``, which hold each key once. The first rows create the table.
 
@@ -53,15 +60,9 @@ class KeyedTable(Table):
         if head and (tag is None or tag.edition == head.edition):
             self._check_fit(head, schema)
             schema = head.schema
-        changes = rows.withColumns(
-            {
-                DELETED: F.col(DELETED) if DELETED in rows.columns else F.lit(False),
-                _VERSION: F.lit(head.number + 1 if head else 0).cast("long"),
-            }
-        )
-        version = self._commit(changes, head, schema, tag)
-        if version and _merge_is_due(version):
-            self.compact()
+        version = self._commit(_as_changes(rows, head.number + 1 if head else 0), head, schema, tag)
+        if version and version.number - version.first >= MERGE_AFTER_UPSERTS:
+            self._merge(version, _parts_to_spare(version))
         return version
 
     def read(self, number: int | None = None) -> DataFrame:
@@ -86,15 +87,33 @@ class KeyedTable(Table):
         rows = self._scan(self._paths(version), _stored_schema(version))
         if where is not None:
             rows = rows.where(where)
+        if version.size > SMALL_BYTES:
+            wanted = wanted.to(StructType([version.schema[name] for name in wanted.columns]))
+            rows = narrowed(rows.where(self._leading_key_in(wanted)), wanted)
         matching = join_on_keys(rows, wanted.distinct(), wanted.columns, "left_semi")
         return _live(self._newest(matching))
 
     def compact(self) -> Version:
         """Merge all changes into one copy of the table, sorted by key so lookups skip files."""
-        head = self.version()
-        rows = self.read(head.number).orderBy(*map(column, self.keys))
-        marks = {DELETED: F.lit(False), _VERSION: F.lit(head.number + 1).cast("long")}
-        return self._commit(rows.withColumns(marks), head, head.schema, kind=COMPACTED)
+        return self._merge(self.version(), {})
+
+    def _merge(self, head: Version, spared: dict[str, int]) -> Version:
+        """Make one part of all but the ``spared`` oldest ones, which are not read."""
+        if spared:
+            # Deletions stay on record, as the spared parts still hold their keys.
+            rows = self._newest(self._scan(self._paths(head)[len(spared) :], _stored_schema(head)))
+        else:
+            rows = _as_changes(self.read(head.number), head.number + 1)
+        in_order = rows.orderBy(*map(column, self.keys))
+        return self._commit(in_order, head, head.schema, kind=COMPACTED, carried=spared)
+
+    def _leading_key_in(self, wanted: DataFrame) -> Column:
+        key = column(self.keys[0])
+        if dict(wanted.dtypes).get(self.keys[0]) in _LISTED_TYPES:
+            values = wanted.select(key).dropna().distinct().take(_MAX_LISTED_KEYS + 1)
+            if len(values) <= _MAX_LISTED_KEYS:
+                return key.isin([value for (value,) in values]) | key.isNull()
+        return F.lit(True)
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         # A key has at most one row per version, so no key can outgrow a task.
@@ -108,27 +127,34 @@ class KeyedTable(Table):
                 f"{self.name} holds {head.schema.simpleString()}, not {offered.simpleString()}"
             )
 
-    def _point_catalog_at(self, version: Version) -> None:
-        if version.size:
-            query = f"""
-                SELECT {", ".join(map(quoted, version.schema.names))}
-                FROM (
-                    SELECT *, row_number() OVER (
-                        PARTITION BY {", ".join(map(quoted, self.keys))} ORDER BY {_VERSION} DESC
-                    ) AS _age
-                    FROM parquet.{quoted(f"{self.location}/{version.generation}")}
-                    WITH (recursiveFileLookup = true)
-                )
-                WHERE _age = 1 AND {DELETED} IS NOT TRUE
-            """
-        else:
-            query = f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{version.schema.toDDL()}>>))"
-        # CREATE OR REPLACE drops the view first, and a reader could find it missing.
-        if self.spark.catalog.tableExists(self.name):
-            self.spark.sql(f"ALTER VIEW {self.name} AS {query}")
-        else:
-            comment = sql_text(version.comment)
-            self.spark.sql(f"CREATE VIEW {self.name} COMMENT {comment} AS {query}")
+    def _view(self, version: Version) -> str:
+        generations = f"*-{from_number(version.first)}"
+        names, keys = (", ".join(map(quoted, some)) for some in (version.schema.names, self.keys))
+        in_edition = self._in_newest_sql(generations, version.generation.index("-") + 1)
+
+        def rows_in(*patterns: str) -> str:
+            return f"(SELECT * FROM {self._files_sql(*patterns)} WHERE {in_edition})"
+
+        def newest_in(*patterns: str) -> str:
+            age = f"row_number() OVER (PARTITION BY {keys} ORDER BY {_VERSION} DESC) AS _age"
+            ranked = f"SELECT *, {age} FROM {rows_in(*patterns)}"
+            return f"SELECT {names} FROM ({ranked}) WHERE _age = 1 AND {DELETED} IS NOT TRUE"
+
+        (base, base_bytes), *others = _merged_parts(version).items()
+        if not SMALL_BYTES < base_bytes < version.size:
+            return newest_in(*version.carried, generations)
+        changes = (*dict(others), f"{generations}/{from_number(version.first + 1)}.*")
+        same_key = " AND ".join(f"base.{key} <=> changes.{key}" for key in map(quoted, self.keys))
+        return (
+            f"SELECT {names} FROM {rows_in(base)} AS base "
+            f"LEFT ANTI JOIN {rows_in(*changes)} AS changes ON {same_key} "
+            f"WHERE {DELETED} IS NOT TRUE UNION ALL {newest_in(*changes)}"
+        )
+
+
+def _as_changes(rows: DataFrame, number: int) -> DataFrame:
+    deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
+    return rows.withColumns({DELETED: deleted, _VERSION: F.lit(number).cast("long")})
 
 
 def _stored_schema(version: Version) -> StructType:
@@ -139,10 +165,18 @@ def _live(rows: DataFrame) -> DataFrame:
     return rows.where(f"{DELETED} IS NOT TRUE").drop(DELETED, _VERSION)
 
 
+def _merged_parts(version: Version) -> dict[str, int]:
+    """The parts that the changes of this generation rest on, oldest first, with their bytes."""
+    return version.carried | {f"{version.generation}/{version.first_name}": version.first_bytes}
+
+
 def _changes_rival_base(version: Version) -> bool:
-    return 2 * version.later_bytes >= version.first_bytes
+    base_bytes = next(iter(_merged_parts(version).values()))
+    return 2 * (version.size - base_bytes) >= base_bytes
 
 
-def _merge_is_due(version: Version) -> bool:
-    worthwhile = version.first_bytes <= _SMALL_TABLE_BYTES or _changes_rival_base(version)
-    return worthwhile and version.number - version.first >= _MERGE_AFTER_UPSERTS
+def _parts_to_spare(version: Version) -> dict[str, int]:
+    parts, merged_bytes = _merged_parts(version), version.later_bytes
+    while parts and next(reversed(parts.values())) <= max(2 * merged_bytes, SMALL_BYTES):
+        merged_bytes += parts.popitem()[1]
+    return parts

@@ -19,22 +19,38 @@ DEFAULT_COMMENT = "Orders from the shop's landing folder, refined into live busi
 
 
 class Namespace:
-    """Resolves table names. Jobs take a namespace and the names of the tables they use."""
+    """Resolves table names. Jobs take a namespace and the names of the tables they use.
+
+    Dropping it deletes no file. It leaves a mark, and the next set-up starts in a new subfolder.
+    """
 
     def __init__(self, spark: SparkSession, name: str, location: Location):
         self.spark = spark
         self.name = _checked(name)
-        self.location = Folder(spark, location)
+        self.root = Folder(spark, location)
         # The database gets an empty folder of its own, so that dropping it deletes no table files.
-        self._home = self.location / "_catalog"
+        self._home = self.root / "_catalog"
+        self._drops = self.root / "_dropped"
         self._tables: dict[tuple[str, tuple[str, ...]], Table] = {}
         self._file_patterns: dict[str, str] = {}
+        self._set_up_no = len(self._drops.children())
+
+    @property
+    def location(self) -> Folder:
+        """Where the tables of the present set-up lie."""
+        return self.root / self._subfolder if self._set_up_no else self.root
+
+    def place_of(self, name: str) -> str:
+        """A relative path for a table, checkpoint or schema, which no earlier set-up has used."""
+        return f"{self._subfolder}/{name}" if self._set_up_no else name
 
     def create(self, comment: str = DEFAULT_COMMENT) -> Namespace:
         """Create the database if absent, and list in it the tables already stored at its location.
 
         That also brings the tables back in a new session whose catalog is only kept in memory.
         """
+        self._notice_drops()
+        self.location.create()
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {self.name} COMMENT {sql_text(comment)} "
             f"LOCATION {sql_text(self._home.uri)}"
@@ -51,7 +67,9 @@ class Namespace:
             if Folder(self.spark, home).uri != self._home.uri:
                 raise ValueError(f"{self.name} is a database at {home}, not this namespace")
             self.spark.sql(f"DROP DATABASE {self.name} CASCADE")
-        self._tables.clear()
+        if self.location.exists():
+            (self._drops / str(self._set_up_no)).create()
+        self._notice_drops()
 
     def qualified(self, table: str) -> str:
         return f"{self.name}.{_checked(table)}"
@@ -97,13 +115,13 @@ class Namespace:
         self.spark.catalog.refreshTable(self.qualified(name))
         return self.spark.table(self.qualified(name))
 
-    def stream(self, name: str) -> DataFrame:
-        """An append-only or attached table as a stream."""
+    def stream(self, name: str, since: int = 0) -> DataFrame:
+        """An attached table as a stream, or an append-only one from version ``since`` on."""
         table = self.stored_table(name)
         if table and table.keys:
             raise ValueError(f"{name} is upserted, so it cannot be read as a stream")
         if table:
-            return table.stream()
+            return table.stream(since=since)
         reader = self.spark.readStream.options(**ANY_FILE_AGE)
         if pattern := self._file_patterns.get(name):
             return reader.schema(self.spark.table(self.qualified(name)).schema).parquet(pattern)
@@ -114,9 +132,18 @@ class Namespace:
         tables = filter(None, map(self.stored_table, names))
         return max((table.version().edition for table in tables), default=0)
 
+    @property
+    def _subfolder(self) -> str:
+        return f"set-up-{self._set_up_no}"
+
+    def _notice_drops(self) -> None:
+        if (drops := len(self._drops.children())) != self._set_up_no:
+            self._set_up_no = drops
+            self._tables.clear()
+
     def _table(self, name: str, keys: tuple[str, ...], comment: str) -> Table:
         if (name, keys) not in self._tables:
-            place = (self.spark, self.qualified(name), self.location / name)
+            place = (self.qualified(name), self.root, self.place_of(name))
             self._tables[name, keys] = KeyedTable(*place, keys) if keys else AppendTable(*place)
         table = self._tables[name, keys]
         table.comment = table.comment or comment
