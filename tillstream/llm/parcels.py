@@ -5,6 +5,8 @@ One Spark row for each record of a dozen bytes would cost several times the corp
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -20,46 +22,47 @@ FAN_OUT = 2048
 _HELD_BYTES = 16 << 20
 _SCHEMA = "route long, parcel binary"
 
-Step = Callable[[pa.Table], pa.Table]
+Producer = Callable[[Batches], Iterator[pa.Table]]
 
 
-def group_in_shards(
+def send(
     rows: DataFrame,
-    produce: Callable[[Batches], Iterator[pa.Table]],
-    combine: Step,
-    consume: Step,
+    produce: Producer,
     shards: int,
-    schema: str,
+    combine: Callable[[pa.Table], pa.Table] | None = None,
 ) -> DataFrame:
-    """``consume`` each shard of the records that ``produce`` makes of ``rows``.
+    """Shuffle the records that ``produce`` makes of ``rows`` by their ``shard``, for ``received``.
 
-    Records have a ``shard`` below ``shards``, a ``doc_id`` and a flag ``settled``. ``combine`` runs
-    before every hop, on the records that happen to lie together. It sets the flag on those that
-    need not reach their shard any more, and they go to any other, which keeps hot shards small.
+    ``combine`` runs before every hop, on the records that happen to lie together. It sets the flag
+    ``settled`` on those that need not reach their shard any more, and they go to one that their
+    ``doc_id`` picks, which keeps hot shards small.
+
+    The partitions of ``rows`` must be sorted. A task that is run again after the loss of an
+    executor then finds the same records together, and sends each the same way as before.
     """
+    fan_out, stride = FAN_OUT, 1
+    while stride * fan_out < shards:
+        stride *= fan_out
 
-    def send(batches: Batches, stride: int, unpack: Callable = produce) -> Batches:
-        for held in _gathered(unpack(batches)):
-            yield _parcels(combine(held), shards, stride)
+    def hop(records: Producer, stride: int, batches: Batches) -> Batches:
+        for held in _gathered(records(batches)):
+            if combine:
+                held = _diverted(combine(held), shards, min(stride * fan_out, shards))
+            yield _parcels(held, stride)
 
-    def forwarded(batches: Batches) -> Iterator[pa.Table]:
-        return (_opened(parcel) for batch in batches for parcel in batch["parcel"])
+    while stride:
+        parcels = map_batches(rows, partial(hop, produce, stride), _SCHEMA)
+        salt = [F.pmod(F.xxhash64("parcel"), F.lit(stride))] if stride > 1 else []
+        rows = parcels.repartition("route", *salt).sortWithinPartitions("route", "parcel")
+        produce, stride = _forwarded, stride // fan_out
+    return rows
 
-    def receive(parcels: pa.Table) -> pa.Table:
-        return consume(pa.concat_tables(map(_opened, parcels["parcel"])).combine_chunks())
 
-    stride = 1
-    while stride * FAN_OUT < shards:
-        stride *= FAN_OUT
-    # What gets settled depends on what lies together. Sorting makes a task that is run again, after
-    # the loss of an executor, send every record the same way as before.
-    parcels = map_batches(rows.sortWithinPartitions("doc_id"), partial(send, stride=stride), _SCHEMA)
-    while stride > 1:
-        salt = F.pmod(F.xxhash64("parcel"), F.lit(stride))
-        hopped = parcels.repartition("route", salt).sortWithinPartitions("route", "parcel")
-        stride //= FAN_OUT
-        parcels = map_batches(hopped, partial(send, stride=stride, unpack=forwarded), _SCHEMA)
-    return parcels.groupBy("route").applyInArrow(receive, schema)
+def received(batches: Batches) -> Iterator[pa.Table]:
+    """All records of one shard after the other, from a partition of what ``send`` returns."""
+    parcels = (pair for batch in batches for pair in zip(batch["route"].to_pylist(), batch["parcel"]))
+    for _, own in groupby(parcels, itemgetter(0)):
+        yield pa.concat_tables(_opened(parcel) for _, parcel in own).combine_chunks()
 
 
 def with_columns(records: pa.Table, **columns: np.ndarray | pa.Array) -> pa.Table:
@@ -80,15 +83,23 @@ def _gathered(tables: Iterable[pa.Table]) -> Iterator[pa.Table]:
         yield pa.concat_tables(held).combine_chunks()
 
 
-def _parcels(records: pa.Table, shards: int, stride: int) -> pa.RecordBatch:
-    """One parcel for each ``stride`` consecutive shards."""
-    home, reach = records["shard"].to_numpy(), min(stride * FAN_OUT, shards)
+def _forwarded(batches: Batches) -> Iterator[pa.Table]:
+    return (_opened(parcel) for batch in batches for parcel in batch["parcel"])
+
+
+def _diverted(records: pa.Table, shards: int, reach: int) -> pa.Table:
+    """Spread the settled records over the ``reach`` shards around their own."""
+    home = records["shard"].to_numpy()
     by_document = (arrays.mix(records["doc_id"].to_numpy().view(np.uint64)) % reach).view(np.int64)
     elsewhere = (home - home % reach + by_document) % shards
-    shard = np.where(records["settled"].to_numpy(), elsewhere, home)
-    routes = shard // stride
-    order = np.argsort(routes.astype(np.min_scalar_type(shards // stride)), kind="stable")
-    records, routes = with_columns(records, shard=shard).take(order), routes[order]
+    return with_columns(records, shard=np.where(records["settled"].to_numpy(), elsewhere, home))
+
+
+def _parcels(records: pa.Table, stride: int) -> pa.RecordBatch:
+    """One parcel for each ``stride`` consecutive shards."""
+    routes = records["shard"].to_numpy().astype(np.int64) // stride
+    order = np.argsort(routes.astype(np.min_scalar_type(routes.max())), kind="stable")
+    records, routes = records.take(order), routes[order]
     firsts = np.flatnonzero(arrays.changes(routes))
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     parcels = []

@@ -20,9 +20,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm import anchors, arrays
+from tillstream.llm import anchors, arrays, parcels
 from tillstream.llm.frames import identified_texts, spread
-from tillstream.llm.parcels import group_in_shards, with_columns
+from tillstream.llm.parcels import with_columns
 from tillstream.llm.suffix_sort import SuffixSorter
 from tillstream.llm.tasks import Batches, map_batches
 from tillstream.session import materialize
@@ -61,15 +61,10 @@ def remove_repeats(
     hot_prints = hot.limit(_MAX_HOT_ANCHORS).toArrow()["values"].combine_chunks()
     # Both joins below read this one shuffle of the texts.
     documents = texts.groupBy("doc_id").agg(F.max("text").alias("text"))
-
-    def with_lists(parts: DataFrame) -> DataFrame:
-        parts = parts.where(F.isnotnull("doc_id")).select("doc_id", "values").repartition("doc_id")
-        lists = parts.groupBy("doc_id").agg(F.collect_list("values").alias("values"))
-        return documents.join(lists, "doc_id", "left")
-
-    ranges = _repeated_ranges(with_lists(shared), arrays.flat_values(hot_prints, "<u4")[0], layout)
+    with_prints = documents.join(shared.drop("weight"), "doc_id", "left")
+    ranges = _repeated_ranges(with_prints, arrays.flat_values(hot_prints, "<u4")[0], layout)
     schema = "doc_id long, n_bytes long, spans array<struct<start long, end long>>, kept binary"
-    return map_batches(with_lists(ranges), _cut, schema)
+    return map_batches(documents.join(ranges, "doc_id", "left"), _cut, schema)
 
 
 @dataclass(frozen=True)
@@ -89,6 +84,11 @@ class _Layout:
             }
         )
 
+    def answers(self, doc_ids: np.ndarray, **more: object) -> pa.Table:
+        """Records that go to a shard which their document picks."""
+        shard = (arrays.mix(doc_ids.view(np.uint64)) % self.shards).astype(np.int32)
+        return pa.table({"shard": shard, "doc_id": doc_ids, **more})
+
 
 def _shared_anchors(texts: DataFrame, layout: _Layout) -> DataFrame:
     """The prints (``values``) that a document may share, and under a null id each hot print."""
@@ -104,19 +104,25 @@ def _shared_anchors(texts: DataFrame, layout: _Layout) -> DataFrame:
                 weight=(1 + (segments.windows + layout.width) // _WEIGHT_BYTES).astype(np.float32),
             )
 
-    def consume(records: pa.Table) -> pa.Table:
-        records = _merge_anchors(records)
-        shared = records.filter(records["is_shared"])
-        hot = shared.filter(pc.field("weight") * _WEIGHT_BYTES > layout.shard_bytes)
-        hot_prints = arrays.as_blobs(hot["print"].to_numpy(), np.arange(len(hot) + 1))
-        answers = _per_document(shared["doc_id"].to_numpy(), shared["print"].to_numpy())
-        return pa.concat_tables(
-            [answers, pa.table({"values": hot_prints, "weight": hot["weight"]})],
-            promote_options="default",
-        )
-
+    def answer(batches: Batches) -> Iterator[pa.Table]:
+        for records in parcels.received(batches):
+            shared = _merge_anchors(records).filter(pc.field("is_shared"))
+            weight = shared["weight"].to_numpy()
+            if_hot = weight * (weight * _WEIGHT_BYTES > layout.shard_bytes)
+            yield layout.answers(shared["doc_id"].to_numpy(), print=shared["print"], weight=if_hot)
+
+    def collect(batches: Batches) -> Batches:
+        for answers in parcels.received(batches):
+            hot = answers.filter(pc.field("weight") > 0)
+            prints = arrays.as_blobs(hot["print"].to_numpy(), np.arange(len(hot) + 1))
+            hot_rows = pa.table({"values": prints, "weight": hot["weight"]})
+            both = _per_document(answers, "print"), hot_rows
+            yield from pa.concat_tables(both, promote_options="default").to_batches()
+
+    in_order = texts.sortWithinPartitions("doc_id", "text")
+    asked = parcels.send(in_order, produce, layout.shards, _merge_anchors)
     schema = "doc_id long, values binary, weight float"
-    return group_in_shards(texts, produce, _merge_anchors, consume, layout.shards, schema)
+    return map_batches(parcels.send(asked, answer, layout.shards), collect, schema)
 
 
 def _merge_anchors(records: pa.Table) -> pa.Table:
@@ -161,15 +167,22 @@ def _repeated_ranges(documents: DataFrame, hot_prints: np.ndarray, layout: _Layo
                     content=arrays.as_blobs(content, arrays.offsets_of(lengths)),
                 )
 
-    def consume(records: pa.Table) -> pa.Table:
-        records = _settle_copies(records)
-        whole = records.filter(pc.field("settled")).select(["doc_id", "start", "length"])
-        partly = _later_windows(records.filter(~pc.field("settled")), width)
-        doc_ids, starts, lengths = (np.concatenate(both) for both in zip(whole.columns, partly))
-        return _per_document(doc_ids, np.column_stack([starts, starts + lengths]))
+    def answer(batches: Batches) -> Iterator[pa.Table]:
+        for records in map(_settle_copies, parcels.received(batches)):
+            whole = records.filter(pc.field("settled")).select(["doc_id", "start", "length"])
+            partly = _later_windows(records.filter(~pc.field("settled")), width)
+            doc_ids, starts, lengths = (np.concatenate(both) for both in zip(whole.columns, partly))
+            bounds = np.array([starts, starts + lengths], np.int32)
+            yield layout.answers(doc_ids, start=bounds[0], end=bounds[1])
+
+    def collect(batches: Batches) -> Batches:
+        for answers in parcels.received(batches):
+            yield from _per_document(answers, "start", "end").to_batches()
 
+    in_order = documents.sortWithinPartitions("doc_id")
+    asked = parcels.send(in_order, produce, layout.shards, _settle_copies)
     schema = "doc_id long, values binary"
-    return group_in_shards(documents, produce, _settle_copies, consume, layout.shards, schema)
+    return map_batches(parcels.send(asked, answer, layout.shards), collect, schema)
 
 
 def _settle_copies(records: pa.Table) -> pa.Table:
@@ -223,20 +236,20 @@ def _cut(batches: Batches) -> Batches:
         )
 
 
-def _per_document(doc_ids: np.ndarray, values: np.ndarray) -> pa.Table:
-    """One row for each document, with its rows of ``values`` as 32-bit integers in one blob."""
-    order = np.argsort(doc_ids)
-    firsts = np.flatnonzero(arrays.changes(doc_ids[order]))
-    offsets = np.append(firsts, len(order)) * math.prod(values.shape[1:])
-    blobs = arrays.as_blobs(values[order].astype("<u4").ravel(), offsets)
-    return pa.table({"doc_id": doc_ids[order[firsts]], "values": blobs})
+def _per_document(answers: pa.Table, *columns: str) -> pa.Table:
+    """One row for each document, with the ``columns`` of its answers in a blob of 32-bit values."""
+    order = np.argsort(answers["doc_id"].to_numpy())
+    doc_ids = answers["doc_id"].to_numpy()[order]
+    values = np.column_stack([answers[name].to_numpy()[order] for name in columns]).astype("<u4")
+    firsts = np.flatnonzero(arrays.changes(doc_ids))
+    blobs = arrays.as_blobs(values.ravel(), np.append(firsts, len(order)) * len(columns))
+    return pa.table({"doc_id": doc_ids[firsts], "values": blobs})
 
 
-def _listed(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For lists of the blobs of ``_per_document``: the row of each integer, and the integers."""
-    values, offsets = arrays.flat_values(lists.flatten(), "<u4")
-    blob_offsets = arrays.offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
-    return arrays.owners_of(offsets[blob_offsets]), values
+def _listed(blobs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For blobs of ``_per_document``, or nulls: the row of each value, and the values."""
+    values, offsets = arrays.flat_values(blobs.fill_null(b""), "<u4")
+    return arrays.owners_of(offsets), values
 
 
 def _among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
