@@ -11,7 +11,7 @@ copy. A null id ranks after all others. An empty table gives an empty result.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.llm.frames import narrowed, private_name, split_by_keys, text_or_empty
+from tillstream.llm.frames import join_groups, narrowed, private_name, split_by_keys, text_or_empty
 from tillstream.session import materialize
 
 PREFIX_CHARS = 256
@@ -38,7 +38,7 @@ def copy_groups(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame:
     )
     alone = unique.select("doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).alias("group_size"))
     return (
-        hashed.join(groups, "digest")
+        join_groups(hashed, groups, ["digest"])
         .drop("digest")
         .unionByName(alone)
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
@@ -69,9 +69,8 @@ def _refine(docs: DataFrame, prefix_chars: int) -> tuple[DataFrame, DataFrame]:
         )
     )
     same_length = narrowed(outlines, _shared(outlines, "length"))
-    same_prefix = same_length.join(
-        _shared(same_length, "length", "prefix"), ["length", "prefix"], "left_semi"
-    )
+    beginning = ["length", "prefix"]
+    same_prefix = join_groups(same_length, _shared(same_length, *beginning), beginning)
     return split_by_keys(docs, materialize(same_prefix.select("doc_id")))
 
 
