@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.times import HOUR, period_number, plus_seconds
 
-# A filter lists at most this many stretches. Beyond that, the shortest gaps between them are closed.
+# A filter lists at most this many stretches. Beyond that, the shortest gaps are closed.
 _MAX_STRETCHES = 32
 
 

@@ -98,7 +98,7 @@ judged AS (
 
 def typed_drifting_orders(kept_if: str) -> str:
     """The typed orders made of those ``DRIFTING_VALUES`` for which a condition holds."""
-    fields = (f"min(text) FILTER (name = '{name}' AND {kept_if}) AS {name}" for name in ORDER_FIELDS)
+    fields = (f"min(text) FILTER (name = '{f}' AND {kept_if}) AS {f}" for f in ORDER_FIELDS)
     as_text = f"SELECT ingest_no, {', '.join(fields)} FROM judged GROUP BY ingest_no"
     return f"SELECT * REPLACE ({_TYPING}) FROM ({as_text})"
 

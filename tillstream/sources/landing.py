@@ -82,7 +82,7 @@ def landed_names(landing: Folder) -> DataFrame:
 
 def _packed_lines(files: DataFrame) -> DataFrame:
     body = F.col("body")
-    after_byte_order_mark = F.substr(body, 1 + body.startswith("﻿").cast("int"))
+    after_byte_order_mark = F.substr(body, 1 + body.startswith("\ufeff").cast("int"))
     parts = F.posexplode(F.split(after_byte_order_mark, "\n")).alias("offset", "line")
     line_no = (F.col("offset") + 1).alias("line_no")
     return (
