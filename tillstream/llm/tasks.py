@@ -41,7 +41,12 @@ def ship_library(spark: SparkSession) -> None:
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function that uses this package."""
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    def mapped(batches: Batches) -> Batches:
+        yield from function(batches)
+        _release_memory()
+
+    return rows.mapInArrow(mapped, schema)
 
 
 def with_computed(
@@ -54,7 +59,15 @@ def with_computed(
     ship_library(rows.sparkSession)
 
     def compute(*arrays: pa.Array) -> pa.Array:
-        return function(*arrays)
+        computed = function(*arrays)
+        _release_memory()
+        return computed
 
     # Spark would run a deterministic function once more for each filter on its results.
     return with_fields(rows, F.arrow_udf(compute, schema).asNondeterministic()(*inputs))
+
+
+def _release_memory() -> None:
+    """Workers are reused, and their allocators would each hold on to the most they ever needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
