@@ -1,9 +1,10 @@
-"""The exact way to link documents in buckets that hold too many to pair them off.
+"""The exact way to settle documents that may be linked, without listing all their pairs.
 
-Such a bucket gathers either documents that share a passage and little else, or a large family of
-near copies with some strays. Counting shingles rules out the former in linear time. The rest form
-*crowds*, which are cut into blocks of bounded size. A task compares two blocks on their full sets
-and reports only links that join components, and two blocks of the same family never meet.
+A large bucket gathers either documents that share a passage and little else, or a large family of
+near copies with some strays. Counting shingles rules out the former in linear time. Documents that
+remain in doubt form *crowds*, which are cut into blocks of bounded size. A task compares two blocks
+on their full sets and reports only links that join components. Two blocks of a crowd's largest
+family never meet, so the work grows with the strays times the crowd.
 """
 
 import numpy as np
@@ -12,41 +13,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm import arrays
-from tillstream.llm.frames import join_groups, narrowed
+from tillstream.llm.frames import join_groups
 from tillstream.llm.shingles import Similarity
-from tillstream.llm.tasks import Batches, map_batches
+from tillstream.llm.tasks import Batches, map_batches, ship_library
 from tillstream.operators.components import least_connected
 from tillstream.session import materialize
 
-BLOCK_BYTES = 1 << 20
+# A crowd is cut into so many blocks, to share it out among tasks, if they stay within these sizes.
+_BLOCKS = 16
+_MIN_BLOCK_BYTES = 32 << 10
+_MAX_BLOCK_BYTES = 1 << 20
+
 _ROW_BYTES = 256
 _TILE = ("crowd", "low", "high")
 
 
-def crowd_links(
-    members: DataFrame, texts: DataFrame, similarity: Similarity, block_bytes: int = BLOCK_BYTES
-) -> DataFrame:
-    """Links (left, right) that connect whatever the links within the buckets would connect.
+def crowd_links(doubts: DataFrame, documents: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links (left, right) that connect whatever all links within each crowd would connect.
 
-    ``members`` has bucket, doc_id and the ``component`` that the document is known to be in.
+    ``doubts`` has pairs of ids that put two documents in one crowd. ``documents`` has doc_id, text
+    and the ``component`` that a document is known to be in.
     """
-    involved = members.select("doc_id", "component").distinct()
-    documents = materialize(narrowed(texts, members.select("doc_id")).join(involved, "doc_id"))
-    hopeful = materialize(members.join(_not_ruled_out(documents, similarity), "doc_id", "left_semi"))
-    leaders = hopeful.groupBy("bucket").agg(F.min("doc_id").alias("leader"))
-    stars = join_groups(hopeful, leaders, ["bucket"]).select("doc_id", "leader").distinct()
-    joined = least_connected(materialize(stars))
+    joined = least_connected(materialize(doubts))
     in_crowds = joined.union(joined.select("root", "root").distinct()).toDF("doc_id", "crowd")
 
     def compare(tile: pa.Table) -> pa.Table:
         return _links_in_tile(tile, similarity)
 
-    tiles = _tiles(materialize(documents.join(in_crowds, "doc_id")), block_bytes)
+    ship_library(documents.sparkSession)
+    tiles = _tiles(materialize(documents.join(in_crowds, "doc_id")))
     return tiles.repartition(*_TILE).groupBy(*_TILE).applyInArrow(compare, "left long, right long")
 
 
-def _not_ruled_out(documents: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ids of documents of which enough shingles occur in some other component."""
+def not_ruled_out(documents: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ids of the ``documents`` of which enough shingles occur in some other component."""
 
     def explode(batches: Batches) -> Batches:
         for batch in arrays.small_batches(batches):
@@ -71,12 +71,15 @@ def _not_ruled_out(documents: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _tiles(documents: DataFrame, block_bytes: int) -> DataFrame:
+def _tiles(documents: DataFrame) -> DataFrame:
     """Each document once for every pair of blocks (low, high) in which its ``block`` takes part.
 
     A crowd's strays fill its first blocks, and its largest component the others.
     """
     weight = F.sum(F.octet_length("text") + _ROW_BYTES).alias("weight")
+    block_bytes = F.least(
+        F.greatest(F.sum("weight") / _BLOCKS, F.lit(_MIN_BLOCK_BYTES)), F.lit(_MAX_BLOCK_BYTES)
+    )
     layouts = (
         documents.groupBy("crowd", "component")
         .agg(weight)

@@ -5,8 +5,8 @@ share a bucket, and buckets are worked off in two rounds, so that m near copies
 comparisons and not m squared:
 
 1. Each document is compared with the leaders of its buckets, and verified against the likeliest.
-2. Buckets that still span several components are finished exactly: small ones pair by pair, and
-   large ones by ``crowds``.
+2. Buckets that still span several components are sifted, small ones by likelihood and large ones by
+   counting shingles. ``crowds`` then settles exactly what remains in doubt.
 
 Every link is verified. One at a similarity of exactly 0.8 is missed with a probability below one
 in a million, and that falls steeply above it.
@@ -97,18 +97,19 @@ def _components(
     likeliest = top_per_group(
         _plausible(to_leaders, sets, similarity), ["right"], [F.desc("estimate"), "left"], 1
     )
-    tried = materialize(likeliest.select(*_SIDES))
-    roots = least_connected(materialize(_verified(tried, texts, similarity)))
+    roots = least_connected(materialize(_verified(likeliest.select(*_SIDES), texts, similarity)))
 
-    unsettled = materialize(_unsettled(_with_component(members.drop("leader"), roots)))
+    unsettled = materialize(_unsettled(materialize(_with_component(members, roots))))
     if unsettled.isEmpty():
         return roots
+    documents = materialize(_with_component(texts, roots))
     is_small = F.col("size") <= small_bucket
-    untried = _pairs_across_components(unsettled.where(is_small)).exceptAll(tried)
-    pairs = materialize(_plausible(untried, sets, similarity).select(*_SIDES))
-    links = roots.union(_verified(pairs, texts, similarity))
-    if not (crowded := unsettled.where(~is_small)).isEmpty():
-        links = links.union(crowds.crowd_links(crowded, texts, similarity))
+    doubts = _plausible(_pairs_across_components(unsettled.where(is_small)), sets, similarity)
+    doubts, crowded = doubts.select(*_SIDES), unsettled.where(~is_small)
+    if not crowded.isEmpty():
+        hopeful = crowds.not_ruled_out(narrowed(documents, crowded.select("doc_id")), similarity)
+        doubts = doubts.union(crowded.join(hopeful, "doc_id").select("leader", "doc_id"))
+    links = roots.union(crowds.crowd_links(doubts, documents, similarity))
     return least_connected(materialize(links))
 
 
@@ -201,7 +202,7 @@ def _plausible(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
             estimated = batch.select(_SIDES).append_column("estimate", pa.array(best))
             yield estimated.filter(possible & (log_odds >= np.log(_MISS_PROBABILITY)))
 
-    both = _with_both_sides(pairs.toDF(*_SIDES).distinct(), sets, sets)
+    both = _with_both_sides(pairs.toDF(*_SIDES).distinct(), sets)
     return map_batches(both, estimate, "left long, right long, estimate double")
 
 
@@ -218,13 +219,12 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
             linked = similarity.holds(shared, np.diff(left_offsets), np.diff(right_offsets))
             yield batch.select(_SIDES).filter(linked)
 
-    needed = (narrowed(texts, pairs.select(F.col(side).alias("doc_id"))) for side in _SIDES)
-    return map_batches(_with_both_sides(pairs, *needed), verify, "left long, right long")
+    return map_batches(_with_both_sides(pairs, texts), verify, "left long, right long")
 
 
-def _with_both_sides(pairs: DataFrame, *tables: DataFrame) -> DataFrame:
-    """Add a table's columns for each side's doc_id, under names that start with the side."""
-    for side, table in zip(_SIDES, tables):
+def _with_both_sides(pairs: DataFrame, table: DataFrame) -> DataFrame:
+    """Add the table's columns for each side's doc_id, under names that start with the side."""
+    for side in _SIDES:
         names = (side if name == "doc_id" else f"{side}_{name}" for name in table.columns)
         pairs = pairs.join(table.toDF(*names), side)
     return pairs
