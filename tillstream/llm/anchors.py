@@ -17,7 +17,7 @@ _CHUNK = 1 << 15
 
 
 class Segments(NamedTuple):
-    """Each segment's text, its first byte in the flat data, its number of windows and its anchor."""
+    """Each segment's text, first byte in the flat data, number of windows, and anchor."""
 
     rows: np.ndarray
     starts: np.ndarray
@@ -40,9 +40,9 @@ def segments_of(data: np.ndarray, offsets: np.ndarray, width: int) -> Segments:
         cuts = np.flatnonzero(arrays.changes(least) | is_cut[first:end])
         starts.append(first + cuts)
         minima.append(least[cuts])
-    firsts = np.concatenate(starts)
+    firsts, anchors = np.concatenate(starts), arrays.mix(np.concatenate(minima))
     rows = np.searchsorted(offsets, firsts, "right") - 1
-    runs = Segments(rows, firsts, np.diff(firsts, append=places), arrays.mix(np.concatenate(minima)))
+    runs = Segments(rows, firsts, np.diff(firsts, append=places), anchors)
     return runs.take(firsts + width <= offsets[rows + 1])
 
 

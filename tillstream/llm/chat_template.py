@@ -11,8 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.expressions import running, text_between, using
+from tillstream.functions.arrays import running, using
 from tillstream.llm.frames import with_fields
+from tillstream.llm.spans import text_between
 
 TURN_START, ROLE_END, TURN_END = "<s>", "<|text|>", "</s>"
 

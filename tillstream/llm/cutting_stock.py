@@ -10,11 +10,11 @@ from dataclasses import dataclass
 
 import numpy as np
 
-MAX_ROUNDS = 150
+MAX_PRICINGS = 150
 
 # The program is solved once it is this close to a proven lower bound, or within half a sequence.
 _RELATIVE_GAP = 1e-7
-_COLUMNS_PER_ROUND = 24
+_COLUMNS_PER_PRICING = 24
 _EPSILON = 1e-7
 
 
@@ -26,16 +26,18 @@ class Pattern:
     sequences: int
 
 
-def plan(histogram: Mapping[int, int], capacity: int, max_rounds: int = MAX_ROUNDS) -> list[Pattern]:
+def plan(
+    histogram: Mapping[int, int], capacity: int, max_pricings: int = MAX_PRICINGS
+) -> list[Pattern]:
     """Patterns with a place for exactly ``histogram[length]`` pieces of each length.
 
     The program's solution is rounded down, and the few pieces left are placed longest first.
-    Running out of rounds can cost padding, but never a piece.
+    Stopping after ``max_pricings`` can cost padding, but never a piece.
     """
     lengths = np.array(sorted(histogram), np.int64)
     left = np.array([histogram[length] for length in lengths], np.int64)
     program = _Program(lengths, left, capacity)
-    for _ in range(max_rounds):
+    for _ in range(max_pricings):
         if not program.improve():
             break
     used = []
@@ -110,7 +112,7 @@ def _dearest_patterns(
         last[room] = options.argmax() + 1
         best[room] = options[last[room] - 1]
     worth = prices + best[capacity - lengths]
-    for length in lengths[np.argsort(-worth, kind="stable")[:_COLUMNS_PER_ROUND]]:
+    for length in lengths[np.argsort(-worth, kind="stable")[:_COLUMNS_PER_PRICING]]:
         pieces, room = [length], capacity - length
         while room:
             if price_of[last[room]]:

@@ -14,9 +14,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.names import private_name
 from tillstream.llm import arrays
-from tillstream.llm.expressions import without_spans
-from tillstream.llm.frames import private_name, spread, text_or_empty
+from tillstream.llm.frames import join_groups, spread, text_or_empty
+from tillstream.llm.spans import without_spans
 from tillstream.llm.suffix_automaton import SuffixAutomaton
 from tillstream.llm.tasks import with_computed
 from tillstream.llm.words import ALPHANUMERIC, Words, positions_in
@@ -75,7 +76,7 @@ def find_contamination(
         F.flatten(F.collect_list("spans")).alias("spans"),
     )
     earlier = hits.groupBy(digest).agg(so_far.alias(known))
-    docs = docs.join(earlier, text_digest == F.col(digest), "left")
+    docs = join_groups(docs.withColumn(digest, text_digest), earlier, [digest], "left")
     return _scan(docs, _Matcher(first.toArrow(), window_words), F.col(known)).drop(digest, known)
 
 
@@ -130,7 +131,8 @@ class _Matcher:
             hits = [(span["first_word"], span["end_word"]) for span in known["spans"]]
             runs = _merged(hits + [(start, end) for start, end, _, _ in occurrences[row]])
             windows = {window for _, _, window, _ in occurrences[row]}
-            ids = {self._item_ids[i] for window in windows for i in self._automaton.items_of[window]}
+            items = set().union(*map(self._automaton.items_of.get, windows))
+            ids = {self._item_ids[item] for item in items}
             yield (
                 count,
                 sum(end - start for start, end in runs),
@@ -160,8 +162,10 @@ def _scan(docs: DataFrame, matcher: _Matcher, earlier: Column) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(matcher)
 
     def scan(texts: pa.Array, known: pa.Array) -> pa.StructArray:
-        parts = (shared.value.findings(texts[rows], known[rows]) for rows in arrays.stretches(texts))
-        return pa.array([finding for part in parts for finding in part], _FINDINGS_IN_ARROW)
+        findings = []
+        for rows in arrays.stretches(texts):
+            findings += shared.value.findings(texts[rows], known[rows])
+        return pa.array(findings, _FINDINGS_IN_ARROW)
 
     return with_computed(docs, scan, _FINDINGS, text_or_empty(), earlier)
 

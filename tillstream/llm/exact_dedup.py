@@ -11,7 +11,9 @@ copy. A null id ranks after all others. An empty table gives an empty result.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.llm.frames import join_groups, narrowed, private_name, split_by_keys, text_or_empty
+from tillstream.functions.names import private_name
+from tillstream.llm.frames import join_groups, text_or_empty
+from tillstream.operators.joins import narrowed, split_by_keys
 from tillstream.session import materialize
 
 PREFIX_CHARS = 256

@@ -1,15 +1,13 @@
 """DataFrame steps that the corpus operators share."""
 
-import uuid
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.names import private_name
 from tillstream.session import materialize
 
-# Rows of 64 bits in a key filter. This bounds its broadcast at 16 MB, however many keys it holds.
-FILTER_SLOTS = 1 << 20
-
 
 def text_or_empty() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
@@ -21,11 +19,6 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     return texts.where(F.col("doc_id").isNotNull())
 
 
-def private_name(label: str) -> str:
-    """A name for a working column that no column of the caller has."""
-    return f"_{label}_{uuid.uuid4().hex[:8]}"
-
-
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add each field of ``struct`` as a column, replacing any column of its name."""
     name = private_name("fields")
@@ -51,25 +44,19 @@ def join_groups(
     return rows.join(materialize(groups), keys, how)
 
 
-def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Without a shuffle, part ``rows`` into those that may have one of the ``keys`` and the rest.
+def commonest(counts: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` rows, all with a greater ``count`` than any of the others.
 
-    ``keys`` has one column, of the same name and type as in ``rows``. It is folded into a bitmap of
-    bounded size, so the first part also holds some other rows, and more of them as it fills up.
+    Counts fall into at most a thousand levels. Whole levels are taken, from the top, while they
+    fit, so that no task has to sort all rows.
     """
-    slot, bits = private_name("slot"), private_name("bits")
-    hashed = F.xxhash64(keys.columns[0])
-    place = F.pmod(F.shiftright(hashed, 6), F.lit(FILTER_SLOTS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, F.lit(64)).cast("int"))
-    bitmap = keys.groupBy(place.alias(slot)).agg(F.bit_or(bit).alias(bits))
-    marked = rows.join(F.broadcast(bitmap), place == F.col(slot), "left")
-    is_set = F.coalesce(bits, F.lit(0)).bitwiseAND(bit) != 0
-    return marked.where(is_set).drop(slot, bits), marked.where(~is_set).drop(slot, bits)
-
-
-def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """``rows`` less most of those that a join with ``keys`` would discard after shuffling them."""
-    return split_by_keys(rows, keys)[0]
+    level = F.floor(16 * F.log2("count"))
+    taken, lowest = 0, math.inf
+    for number, rows in sorted(counts.groupBy(level).count().collect(), reverse=True):
+        taken += rows
+        if taken <= limit:
+            lowest = number
+    return counts.where(level >= lowest)
 
 
 def bounded_sample(rows: DataFrame, size: int) -> DataFrame:

@@ -6,7 +6,7 @@ learns how the context shifts it: each frequent word is a symbol of its own, and
 share one, within which they keep their unigram shares. So probabilities sum to one over every word
 seen in training, the end, and one unseen word.
 
-The network learns from every training token. In each of a few rounds, all tasks train it on their
+The network learns from every training token. In each of a few phases, all tasks train it on their
 part of a new share of the corpus, and their results are averaged.
 """
 
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillstream.llm import arrays
-from tillstream.llm.frames import spread, text_or_empty
+from tillstream.llm.frames import commonest, spread, text_or_empty
 from tillstream.llm.log_bilinear import LogBilinear
 from tillstream.llm.tasks import Batches, map_batches, with_computed
 from tillstream.llm.words import Words, positions_in, word_counts
@@ -33,8 +33,8 @@ NETWORK_WORDS = 16_000
 # The counts of at most this many words are broadcast. Those of all others are joined in.
 BROADCAST_WORDS = 300_000
 
-# Where one round's share of the documents ends. The small first ones set all tasks on one course.
-_ROUNDS = (0, 1 / 16, 1 / 4, 1)
+# Where one phase's share of the documents ends. The small first ones set all tasks on one course.
+_PHASES = (0, 1 / 16, 1 / 4, 1)
 _MAX_BROADCAST_WORD_BYTES = 64
 _END, _RARE, _FIRST_WORD = range(3)
 _SYMBOL_TYPE = np.dtype("<u2")
@@ -111,19 +111,17 @@ def score_texts(
 
 
 def _unigram(counts: DataFrame, documents: int, broadcast_words: int) -> _Unigram:
-    # Counts fall into at most a thousand levels. Whole levels are taken, from the top, while they
-    # fit, so that no task has to sort the vocabulary.
-    level = F.floor(16 * F.log2("count"))
-    levels = counts.groupBy(level).agg(F.count("*"), F.sum("count")).collect()
-    distinct, tokens, lowest = 0, documents, math.inf
-    for number, words, occurrences in sorted(levels, reverse=True):
-        distinct, tokens = distinct + words, tokens + occurrences
-        if distinct <= broadcast_words:
-            lowest = number
-    is_broadcast = (level >= lowest) & (F.octet_length("word") <= _MAX_BROADCAST_WORD_BYTES)
-    top = counts.where(is_broadcast).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
-    words = top["word"].cast(pa.binary()).combine_chunks()
-    return _Unigram(words, top["count"].to_numpy(), documents, tokens, distinct + bool(documents))
+    distinct, occurrences = counts.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
+    short = counts.where(F.octet_length("word") <= _MAX_BROADCAST_WORD_BYTES)
+    top = commonest(short, broadcast_words).toArrow()
+    top = top.sort_by([("count", "descending"), ("word", "ascending")])
+    return _Unigram(
+        words=top["word"].cast(pa.binary()).combine_chunks(),
+        counts=top["count"].to_numpy(),
+        ends=documents,
+        tokens=occurrences + documents,
+        distinct=distinct + bool(documents),
+    )
 
 
 def _encoded(texts: DataFrame, unigram: _Unigram, network_words: int) -> DataFrame:
@@ -166,12 +164,12 @@ def _encoded(texts: DataFrame, unigram: _Unigram, network_words: int) -> DataFra
 
 def _trained(network: LogBilinear, encoded: DataFrame) -> LogBilinear:
     draw = F.pmod(F.xxhash64("doc_id", "n_tokens"), F.lit(1 << 20)) / (1 << 20)
-    for number, (low, high) in enumerate(pairwise(_ROUNDS)):
-        network = _after_round(network, encoded.where((draw >= low) & (draw < high)), number)
+    for number, (low, high) in enumerate(pairwise(_PHASES)):
+        network = _after_phase(network, encoded.where((draw >= low) & (draw < high)), number)
     return network
 
 
-def _after_round(network: LogBilinear, encoded: DataFrame, seed: int) -> LogBilinear:
+def _after_phase(network: LogBilinear, encoded: DataFrame, seed: int) -> LogBilinear:
     """The average, weighted by tokens, of what each partition makes of ``network``."""
     shared = encoded.sparkSession.sparkContext.broadcast(network)
 

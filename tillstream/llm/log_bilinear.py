@@ -2,7 +2,7 @@
 
 After Mnih and Teh, "A fast and simple algorithm for training neural probabilistic language models"
 (2012). The vectors of the preceding symbols, each times a matrix for its position, add up to a
-prediction, whose product with a symbol's output vector corrects that symbol's prior log-probability.
+prediction, whose product with a symbol's output vector corrects its prior log-probability.
 
 Training only tells real symbols from noise and never sums over the vocabulary. Scoring is exactly
 normalised all the same, in two small steps: over classes of symbols, and then within the class.
@@ -85,7 +85,7 @@ class LogBilinear:
         return result
 
     def _learn(self, stretches: np.ndarray, noise: np.ndarray) -> None:
-        """One gradient step. The noise is drawn from the prior, which so cancels out of the odds."""
+        """One gradient step. Noise is drawn from the prior, so that cancels out of the odds."""
         inputs = self._rows("input", stretches.ravel())
         predictions = self._predictions(inputs).reshape(*stretches.shape, -1)
         counts = stretches != self._boundary

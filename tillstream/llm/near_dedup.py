@@ -1,7 +1,7 @@
 """Near de-duplication: band SetSketch registers, estimate by likelihood, verify on full sets.
 
 Documents with the same shingles are first reduced to one. Those that agree in a band of registers
-share a bucket, and buckets are worked off in two rounds, so that m near copies cost about m
+share a bucket, and buckets are worked off in two phases, so that m near copies cost about m
 comparisons and not m squared:
 
 1. Each document is compared with the leaders of its buckets, and verified against the likeliest.
@@ -21,11 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm import arrays, crowds, set_sketch
-from tillstream.llm.frames import identified_texts, join_groups, narrowed, split_by_keys, spread
+from tillstream.llm.frames import identified_texts, join_groups, spread
 from tillstream.llm.set_sketch import REGISTER_TYPE, REGISTERS
 from tillstream.llm.shingles import Similarity
 from tillstream.llm.tasks import Batches, map_batches
 from tillstream.operators.components import least_connected
+from tillstream.operators.joins import narrowed, split_by_keys
 from tillstream.operators.ranking import top_per_group
 from tillstream.session import materialize
 
@@ -128,7 +129,8 @@ def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
                 }
             )
 
-    return map_batches(texts, sketch, "doc_id long, n_shingles long, digest binary, registers binary")
+    schema = "doc_id long, n_shingles long, digest binary, registers binary"
+    return map_batches(texts, sketch, schema)
 
 
 def _band_registers(similarity: Similarity) -> int:
@@ -145,7 +147,7 @@ def _band_registers(similarity: Similarity) -> int:
 
 
 def _shared_buckets(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each doc_id in each ``bucket`` that holds several, with the smallest of them as ``leader``."""
+    """Each doc_id in each ``bucket`` of ``size`` above 1, with the smallest as its ``leader``."""
     length = _band_registers(similarity)
     width = length * REGISTER_TYPE.itemsize
     bands = F.explode(F.sequence(F.lit(0), F.lit(REGISTERS // length - 1))).alias("band")

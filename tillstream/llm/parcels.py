@@ -5,7 +5,7 @@ One Spark row for each record of a dozen bytes would cost several times the corp
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -60,8 +60,8 @@ def send(
 
 def received(batches: Batches) -> Iterator[pa.Table]:
     """All records of one shard after the other, from a partition of what ``send`` returns."""
-    parcels = (pair for batch in batches for pair in zip(batch["route"].to_pylist(), batch["parcel"]))
-    for _, own in groupby(parcels, itemgetter(0)):
+    routed = (zip(batch["route"].to_pylist(), batch["parcel"]) for batch in batches)
+    for _, own in groupby(chain.from_iterable(routed), itemgetter(0)):
         yield pa.concat_tables(_opened(parcel) for _, parcel in own).combine_chunks()
 
 

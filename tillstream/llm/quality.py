@@ -28,8 +28,8 @@ THRESHOLD = 0.7
 _BYTE_KINDS = 5
 _KIND_OF_BYTE = np.array(
     [
-        [byte > 127 or char.islower(), char.isupper(), char.isdigit(), char in ".,", True].index(True)
-        for byte, char in enumerate(map(chr, range(256)))
+        [c.islower() or not c.isascii(), c.isupper(), c.isdigit(), c in ".,", True].index(True)
+        for c in map(chr, range(256))
     ]
 )
 _WORD_TERMS = 512

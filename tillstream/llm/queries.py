@@ -121,7 +121,7 @@ def chat_audit(turns: DataFrame) -> DataFrame:
         F.array_join(chat_template.masked_texts(text, F.col("loss_spans")), "").alias("loss"),
         F.length(text).cast("long").alias("formatted_chars"),
     )
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    lines = F.transform("turns", lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
     return read_back.select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),

@@ -8,7 +8,8 @@ their paths, along the same jumps, and only then do the texts join in.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.llm.frames import narrowed, text_or_empty
+from tillstream.llm.frames import text_or_empty
+from tillstream.operators.joins import narrowed
 from tillstream.operators.ranking import top_per_group
 from tillstream.session import materialize
 
@@ -90,7 +91,7 @@ def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     has_arrived = F.col("above").isNull()
     rooted, climbing = reach.where(has_arrived), reach.where(~has_arrived)
     jumps, before = [], None
-    # If a round brings no message to a root, those that are left go round in cycles.
+    # If a join brings no message to a root, those that are left lead into cycles.
     while (count := climbing.count()) not in (0, before):
         upper = narrowed(rooted, climbing.select("tree_id")).union(climbing)
         upper = upper.toDF("tree_id", "above", "beyond", "upper_length", "upper_total")

@@ -15,8 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.expressions import running, using, without_spans
+from tillstream.functions.arrays import running, using
 from tillstream.llm.frames import bounded_sample, text_or_empty
+from tillstream.llm.spans import without_spans
 
 RANDOM_KIND = "random"
 MIN_LOG_RATIO = 8.0
@@ -217,7 +218,8 @@ def _key(seed: str) -> Column:
     base64 = F.base64(F.unhex(digest))
     base62 = F.translate(base64, "+/", "")
     url_safe = F.translate(base64, "+/", "-_")
-    encodings = [digest, F.upper(digest), base64, url_safe, base62, F.upper(base62), F.lower(base62)]
+    one_case = [F.upper(base62), F.lower(base62)]
+    encodings = [digest, F.upper(digest), base64, url_safe, base62, *one_case]
     return F.substring(_one_of(encodings, F.col(seed)), 1, 40)
 
 

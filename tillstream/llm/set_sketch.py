@@ -18,11 +18,26 @@ REGISTER_TYPE = np.dtype("<u2")
 _BASE = 1.001
 _RATE = 20.0
 
+# Sets are sketched in parts that are then merged, so a huge one needs no more working memory.
+_PART_ELEMENTS = 1 << 16
 _SEARCH_STEPS = 24
 
 
 def sketch(elements: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """A row of registers for each set of 64-bit elements. That of an empty set is all zeros."""
+    registers = np.zeros((len(offsets) - 1, REGISTERS), REGISTER_TYPE)
+    for first in range(0, len(elements), _PART_ELEMENTS):
+        bounds = np.clip(offsets - first, 0, _PART_ELEMENTS)
+        registers = merge(registers, _sketch_part(elements[first : first + _PART_ELEMENTS], bounds))
+    return registers
+
+
+def merge(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The sketch of the union of two sets."""
+    return np.maximum(left, right)
+
+
+def _sketch_part(elements: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     minima = np.full((len(offsets) - 1, REGISTERS), np.inf)
     owners, seeds, clocks = arrays.owners_of(offsets), elements, np.zeros(len(elements))
     drawn = 0
@@ -41,11 +56,6 @@ def sketch(elements: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.clip(levels, 0, np.iinfo(REGISTER_TYPE).max).astype(REGISTER_TYPE)
 
 
-def merge(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The sketch of the union of two sets."""
-    return np.maximum(left, right)
-
-
 class JointLikelihood:
     """How well each Jaccard similarity explains pairs of sketches of sets of known sizes.
 

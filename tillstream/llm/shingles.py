@@ -17,7 +17,9 @@ class Similarity:
     shingle_words: int = 5
     min_percent: int = 80
 
-    def holds(self, shared: np.ndarray, left_sizes: np.ndarray, right_sizes: np.ndarray) -> np.ndarray:
+    def holds(
+        self, shared: np.ndarray, left_sizes: np.ndarray, right_sizes: np.ndarray
+    ) -> np.ndarray:
         """Whether sets of these sizes are linked, given how many shingles they share."""
         union = left_sizes + right_sizes - shared
         return (shared > 0) & (100 * shared >= self.min_percent * union)

@@ -73,7 +73,9 @@ class _Layout:
     shards: int
     shard_bytes: int
 
-    def records(self, batch: pa.RecordBatch, segments: anchors.Segments, **more: object) -> pa.Table:
+    def records(
+        self, batch: pa.RecordBatch, segments: anchors.Segments, **more: object
+    ) -> pa.Table:
         """An anchor's upper half picks its shard. Its lower half, the *print*, names it there."""
         return pa.table(
             {
@@ -192,7 +194,8 @@ def _settle_copies(records: pa.Table) -> pa.Table:
     earliest = np.full(len(coded.dictionary), np.iinfo(np.int64).max)
     np.minimum.at(earliest, kinds, doc_ids)
     settled = records["settled"].to_numpy() | (doc_ids > earliest[kinds])
-    return with_columns(records, settled=settled, content=pc.if_else(settled, b"", records["content"]))
+    content = pc.if_else(settled, b"", records["content"])
+    return with_columns(records, settled=settled, content=content)
 
 
 def _later_windows(segments: pa.Table, width: int) -> tuple[np.ndarray, ...]:

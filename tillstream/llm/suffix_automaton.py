@@ -34,7 +34,7 @@ class SuffixAutomaton:
             self._nearest_window[state] = state if state in self.items_of else inherited
 
     def occurrences(self, words: Iterable[int]) -> Iterator[tuple[int, int, int, int]]:
-        """For each window in ``words``: start, end, its state, and the longest match ending there."""
+        """For each window in ``words``: start, end, state, and the longest match ending there."""
         moves, link, longest, nearest = self._moves, self._link, self._longest, self._nearest_window
         state = matched = 0
         for end, word in enumerate(words, 1):

@@ -33,7 +33,7 @@ class SuffixSorter:
     def blocks(
         self, starts: np.ndarray, block_suffixes: int = BLOCK_SUFFIXES
     ) -> Iterator[np.ndarray]:
-        """The suffix array of ``starts`` in consecutive blocks, cut where 8-byte prefixes differ."""
+        """The suffix array of ``starts`` in blocks, which end only where 8-byte prefixes differ."""
         leading = self._bytes_at(starts, 8)
         stride = max(block_suffixes // _SAMPLES_PER_BLOCK, 1)
         splitters = np.sort(leading[::stride])[:: block_suffixes // stride][1:]

@@ -23,7 +23,6 @@ ID_TYPE = np.dtype("<u4")
 
 # Text within which a word is encoded only once.
 _MEMO_BYTES = 48 << 20
-_ENCODING_BYTES = 1 << 20
 
 # What byte-level BPE takes as one word in any context: a space at most, then Latin letters.
 _PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ÿ]+\z"
@@ -100,8 +99,9 @@ class Encoder:
         chunks, firsts = zip(*(self._chunks(texts[rows]) for rows in stretches))
         coded = pa.chunked_array(chunks).dictionary_encode().combine_chunks()
         distinct = coded.dictionary.view(pa.string())
-        parts = [self._ids(distinct[rows]) for rows in arrays.stretches(distinct, _ENCODING_BYTES)]
-        known, bounds = arrays.flat_values(pa.chunked_array(parts, pa.binary()).combine_chunks(), ID_TYPE)
+        parts = [self._ids(distinct[rows]) for rows in arrays.stretches(distinct)]
+        encoded = pa.chunked_array(parts, pa.binary()).combine_chunks()
+        known, bounds = arrays.flat_values(encoded, ID_TYPE)
         numbers = coded.indices.to_numpy()
         for rows, first in zip(stretches, firsts):
             own, numbers = np.split(numbers, first[-1:])

@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.frames import text_or_empty
+from tillstream.llm.frames import commonest, text_or_empty
 from tillstream.llm.tasks import with_computed
+from tillstream.session import materialize
 
 ALLOW, BLOCK = "allow", "block"
 MAX_DICTIONARY_WORDS = 200_000
@@ -123,18 +124,15 @@ def learn_segmenter(
     extra_words: Collection[str] = UNWANTED_WORDS,
     max_words: int = MAX_DICTIONARY_WORDS,
 ) -> Segmenter:
-    """A segmenter that knows the ``max_words`` commonest words in ``text``, and ``extra_words``."""
+    """A segmenter for ``extra_words`` and up to ``max_words`` of the commonest in ``text``."""
     words = F.regexp_extract_all(F.lower(text_or_empty()), F.lit(r"\p{L}+"), 0)
-    commonest = (
+    counted = materialize(
         texts.select(F.explode(words).alias("word"))
         .where(F.length("word") <= _MAX_WORD_CHARS)
         .groupBy("word")
         .count()
-        .orderBy(F.desc("count"), "word")
-        .limit(max_words)
-        .toArrow()
     )
-    counts = dict(zip(*commonest.to_pydict().values()))
+    counts = dict(zip(*commonest(counted, max_words).toArrow().to_pydict().values()))
     usual = sum(counts.values()) // max(len(counts), 1) + 1
     return Segmenter(counts | {word: max(counts.get(word, 0), usual) for word in extra_words})
 
