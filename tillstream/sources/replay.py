@@ -91,4 +91,6 @@ def _write_loose(files: DataFrame, landing: Folder) -> None:
             yield batch.select(["file_name"])
 
     described = files.select("file_name", "body", F.unix_micros("landed_at").alias("micros"))
-    described.mapInArrow(write_files, "file_name string").write.format("noop").mode("append").save()
+    # The cost is per file, so a few megabytes of them are already work for every core.
+    shares = described.repartition(landing.spark.sparkContext.defaultParallelism, "file_name")
+    shares.mapInArrow(write_files, "file_name string").write.format("noop").mode("append").save()
