@@ -41,8 +41,8 @@ def crowd_links(doubts: DataFrame, documents: DataFrame, similarity: Similarity)
         return _links_in_tile(tile, similarity)
 
     ship_library(documents.sparkSession)
-    tiles = _tiles(materialize(documents.join(in_crowds, "doc_id")))
-    return tiles.repartition(*_TILE).groupBy(*_TILE).applyInArrow(compare, "left long, right long")
+    tiles = _tiles(materialize(documents.join(in_crowds, "doc_id"))).repartitionByRange(*_TILE)
+    return tiles.groupBy(*_TILE).applyInArrow(compare, "left long, right long")
 
 
 def not_ruled_out(documents: DataFrame, similarity: Similarity) -> DataFrame:
