@@ -22,7 +22,7 @@ SEQUENCE_TOKENS = 1024
 ID_TYPE = np.dtype("<u4")
 
 # Text within which a word is encoded only once.
-_MEMO_BYTES = 48 << 20
+_MEMO_BYTES = 20 << 20
 
 # What byte-level BPE takes as one word in any context: a space at most, then Latin letters.
 _PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ÿ]+\z"
