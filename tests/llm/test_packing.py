@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.helpers import rows
@@ -108,6 +109,46 @@ def test_long_sequences_are_planned_in_steps_but_filled_without_gaps(spark):
     assert rows(packed, "size") == ["mine"] * len(lengths)
 
 
+@pytest.mark.parametrize(
+    ("capacity", "lengths"),
+    [
+        (1024, [600] * 200),
+        (64, [None, 0, 1, 5, 5, 64, *[22] * 90, *random.Random(10).choices(range(33, 60), k=200)]),
+        (5001, [5001, *random.Random(11).choices(range(2600, 3400), k=150)]),
+    ],
+)
+def test_lengths_that_combine_badly_are_cut_to_fill_the_gaps(spark, capacity, lengths):
+    # Every id is its own piece's start plus its place there, so no two are equal.
+    given = [
+        (n % 3 or None, start, length, np.arange(start, start + (length or 0), dtype=ID_TYPE))
+        for n, length in enumerate(lengths)
+        for start in [n * capacity]
+    ]
+    columns = dict.fromkeys(["doc_id", "start", "length"], pa.int64()) | {"ids": pa.binary()}
+    pieces = corpus.table(spark, [(*row, ids.tobytes()) for *row, ids in given], **columns)
+    with overridden(spark, corpus.MANY_TASKS):
+        packed = pack(pieces.selectExpr("*", "'mine' AS part", "'mine' AS gap"), capacity).cache()
+        filled, parts = fills(packed), rows(packed, "start", "length", "ids", "part", "gap")
+
+    assert max(filled) <= capacity and sum(filled) > 0.988 * capacity * len(filled)
+    assert b"".join(part[2] for part in parts) == b"".join(ids.tobytes() for *_, ids in given)
+    for start, length, ids, *others in parts:
+        assert np.frombuffer(ids, ID_TYPE).tolist() == list(range(start, start + (length or 0)))
+        assert others == ["mine", "mine"]
+    whole = {part[:2] for part in parts} & {row[1:3] for row in given}
+    assert len(lengths) / 2 < len(whole) < len(lengths)
+    packed.unpersist()
+
+
+def test_digests_are_those_of_the_parts_and_cutting_can_be_turned_off(spark):
+    pieces = token_pieces(documents(spark, [(n, "a b c d e f g h i") for n in range(16)]))
+    parts = rows(pack(pieces, 16), "doc_id", "start", "ids")
+    digests = pack(pieces, 16, digest=F.crc32)
+    assert rows(digests, "doc_id", "start", "ids") == [(*row, zlib.crc32(i)) for *row, i in parts]
+    assert fills(digests) == [16] * 10
+    assert fills(pack(pieces, 16, max_padding=1)) == [10] * 16
+
+
 def test_a_piece_that_cannot_fit_is_refused_and_no_pieces_give_no_rows(spark):
     with pytest.raises(ValueError, match="at most 8"):
         pack(pieces_of(spark, [3, 9]), 8)

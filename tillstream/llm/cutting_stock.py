@@ -25,6 +25,10 @@ class Pattern:
     pieces: dict[int, int]
     sequences: int
 
+    @property
+    def fill(self) -> int:
+        return sum(length * count for length, count in self.pieces.items())
+
 
 def plan(
     histogram: Mapping[int, int], capacity: int, max_pricings: int = MAX_PRICINGS

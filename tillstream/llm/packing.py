@@ -2,37 +2,53 @@
 
 Only the histogram of lengths goes to ``cutting_stock``, so planning costs the same for any corpus.
 Spark ranks the pieces of each length, and a piece's rank says which sequence of the plan it is in.
+
+Some lengths combine badly in any plan, such as many pieces of just over half a sequence. The
+emptiest sequences are then given up, and their pieces are cut to fill the widest gaps of the rest.
 """
 
 import math
 from collections import Counter
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.llm import cutting_stock
+from tillstream.llm import arrays, cutting_stock
 from tillstream.llm.frames import private_name
 from tillstream.llm.tokenizing import ID_TYPE, SEQUENCE_TOKENS
 from tillstream.operators.ranking import numbered
 from tillstream.session import materialize
 
-# For longer sequences, lengths are planned in steps of several tokens. This bounds the histogram.
+MAX_PADDING = 0.01
+
+# For longer sequences, lengths are planned in steps of several tokens. This bounds the histogram,
+# and with it the patterns and the two tables that are broadcast.
 _MAX_SIZES = 1024
 
-_SLOTS = pa.schema(
-    dict.fromkeys(["size", "first_place", "end_place", "first_sequence", "each"], pa.int64())
-)
+# A *position* counts steps through all planned sequences, laid end to end without their padding.
+_SLOTS = ("size", "first_place", "end_place", "first_sequence", "each", "first_position", "fill")
+_GAPS = ("first_sequence", "gaps_start", "gaps_end", "first_host", "room")
 
 
-def pack(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack(
+    pieces: DataFrame,
+    sequence_tokens: int = SEQUENCE_TOKENS,
+    max_padding: float = MAX_PADDING,
+    digest: Callable[[Column], Column] | None = None,
+) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces (doc_id, start, length); both count from 0.
 
-    Every row gets one place, also if it is repeated or has no id, and pieces lie without gaps. A
-    null length counts as 0, and a piece longer than a sequence is a ValueError.
+    Pieces stay whole while at most ``max_padding`` of all sequences is padding; 1 never cuts. A
+    piece that is cut gives a row for each part, with its own start, length and, if given, ``ids``.
+    ``digest`` replaces the ``ids``, say by a checksum, so that whole pieces are shuffled without.
+
+    Every row is placed, also if it is repeated or has no id, and pieces lie without gaps. A null
+    length counts as 0, and a piece longer than a sequence is a ValueError.
     """
-    serial = private_name("serial")
+    serial, part = private_name("serial"), private_name("part")
     stored = materialize(
         pieces.drop("sequence_id", "offset").withColumn(serial, F.monotonically_increasing_id())
     )
@@ -46,18 +62,33 @@ def pack(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame
     if any(longest > sequence_tokens for _, _, longest in histogram):
         raise ValueError(f"pieces must be cut to at most {sequence_tokens} tokens")
     patterns = cutting_stock.plan({size: count for size, count, _ in histogram}, capacity)
-    slots = pieces.sparkSession.createDataFrame(_slots(patterns))
+    patterns.sort(key=lambda pattern: -pattern.fill)
+    spark, gaps = pieces.sparkSession, _gaps(patterns, capacity, max_padding)
 
     rank = ["doc_id", "start", serial]
-    in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("length"), *rank)
-    placed = (
+    nth = F.expr("(place - first_place) div each")
+    within = F.expr("first_position + (place - first_place) % each * size")
+    planned = (
         numbered(sized, ["size"], rank)
-        .join(F.broadcast(slots), "size")
+        .join(F.broadcast(spark.createDataFrame(_slots(patterns))), "size")
         .where("place >= first_place AND place < end_place")
-        .withColumn("sequence_id", F.expr("first_sequence + (place - first_place) div each"))
-        .withColumn("offset", F.sum("length").over(in_sequence) - F.col("length"))
+        .withColumn("sequence_id", F.col("first_sequence") + nth)
+        .withColumn("position", within + nth * F.col("fill"))
     )
-    return stored.join(placed.select(serial, "sequence_id", "offset"), serial).drop(serial)
+    in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("length"), *rank)
+    offset = (F.sum("length").over(in_sequence) - F.col("length")).alias("offset")
+
+    def digested(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("ids", digest(F.col("ids"))) if digest else rows
+
+    if not len(gaps):
+        placed = planned.select(serial, "sequence_id", offset)
+        return digested(stored).join(placed, serial).drop(serial)
+    poured = _poured(planned, spark.createDataFrame(gaps), grain)
+    placed = materialize(poured.select(serial, "sequence_id", offset, F.col("part").alias(part)))
+    whole = digested(stored).join(placed.where(F.isnull(part)), serial)
+    cut = _cut(stored.join(placed.where(~F.isnull(part)), serial), F.col(part))
+    return whole.union(digested(cut)).drop(serial, part)
 
 
 def sequences(
@@ -83,13 +114,71 @@ def sequences(
     )
 
 
+def _poured(planned: DataFrame, gaps: DataFrame, grain: int) -> DataFrame:
+    """Give a piece a row in each gap that it goes to. ``part`` is null for one that stays whole."""
+    reaches_gaps = F.expr("position < gaps_end AND position + size > gaps_start")
+    same_pattern = planned["first_sequence"] == gaps["first_sequence"]
+    first = F.expr("(greatest(position, gaps_start) - gaps_start) div room")
+    last = F.expr("(least(position + size, gaps_end) - 1 - gaps_start) div room")
+    opens = F.expr("gaps_start + gap * room - position")
+    # Both skip nulls, so that a piece without a gap keeps its length.
+    skip = F.greatest(opens * grain, F.lit(0))
+    length = F.least((opens + F.col("room")) * grain, "length") - skip
+    part = F.when(length < F.col("length"), F.struct(skip.alias("skip"), length.alias("length")))
+    host = F.coalesce(F.col("first_host") + F.col("gap"), "sequence_id")
+    return (
+        planned.join(F.broadcast(gaps), same_pattern & reaches_gaps, "left")
+        .withColumn("gap", F.explode_outer(F.sequence(first, last)))
+        .withColumns({"sequence_id": host, "part": part, "length": length})
+    )
+
+
+def _cut(pieces: DataFrame, part: Column) -> DataFrame:
+    columns = {"start": F.col("start") + part["skip"], "length": part["length"]}
+    if "ids" in pieces.columns:
+        width = ID_TYPE.itemsize
+        columns["ids"] = F.substr("ids", part["skip"] * width + 1, part["length"] * width)
+    return pieces.withColumns(columns)
+
+
 def _slots(patterns: list[cutting_stock.Pattern]) -> pa.Table:
     """For each size in each pattern, the range of ranks that it takes and where those go."""
-    slots, taken, first_sequence = [], Counter(), 0
+    slots, taken, first_sequence, first_position = [], Counter(), 0, 0
     for pattern in patterns:
+        position, fill = first_position, pattern.fill
         for size, each in pattern.pieces.items():
             first_place = taken[size]
             taken[size] += each * pattern.sequences
-            slots.append((size, first_place, taken[size], first_sequence, each))
+            slots.append((size, first_place, taken[size], first_sequence, each, position, fill))
+            position += size * each
         first_sequence += pattern.sequences
-    return pa.Table.from_struct_array(pa.array(slots, pa.struct(_SLOTS)))
+        first_position += pattern.sequences * fill
+    return _table(slots, _SLOTS)
+
+
+def _gaps(patterns: list[cutting_stock.Pattern], capacity: int, max_padding: float) -> pa.Table:
+    """Where the last sequences go, if ``patterns``, the fullest first, need too much padding.
+
+    A row is a run of hosts with equal ``room`` and the positions that it takes in. It is listed
+    under the ``first_sequence`` of each pattern that has any of those positions.
+    """
+    counts = np.array([pattern.sequences for pattern in patterns], np.int64)
+    fills = np.array([pattern.fill for pattern in patterns], np.int64)
+    firsts, bounds = arrays.offsets_of(counts), arrays.offsets_of(counts * fills)
+    fewest = bounds[-1] / capacity
+    if fewest >= (1 - max_padding) * firsts[-1]:
+        return _table([], _GAPS)
+    kept = max(math.ceil(fewest), math.floor(fewest / (1 - max_padding)))
+    hosts = np.clip(kept - firsts[:-1], 0, counts)
+    gaps, start = [], hosts @ fills
+    for host in reversed(range(len(patterns))):
+        room = capacity - fills[host]
+        end = start + room * hosts[host]
+        guests = np.maximum(bounds[:-1], start) < np.minimum(bounds[1:], end)
+        gaps += [(guest, start, end, firsts[host], room) for guest in firsts[:-1][guests]]
+        start = end
+    return _table(gaps, _GAPS)
+
+
+def _table(rows: list[tuple], names: tuple[str, ...]) -> pa.Table:
+    return pa.Table.from_struct_array(pa.array(rows, pa.struct(dict.fromkeys(names, pa.int64()))))

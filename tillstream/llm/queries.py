@@ -107,8 +107,10 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per piece of a document, its place in the training sequences of 1,024 tokens."""
     pieces = tokenizing.token_pieces(read_table(spark, data_dir, "documents"))
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return packing.pack(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    checksum = F.col("ids").alias("ids_crc32")
+    return packing.pack(pieces, digest=F.crc32).select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def chat_audit(turns: DataFrame) -> DataFrame:
