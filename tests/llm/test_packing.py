@@ -1,8 +1,11 @@
 """Tokens equal the tokenizer's own, plans are exact and tight, and packed sequences read back."""
 
 import random
+import subprocess
+import sys
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -77,6 +80,15 @@ def test_plans_place_every_piece_with_little_waste(scale):
     assert count_sequences(histogram, 256) <= 1.001 * tokens / 256 + 2
 
 
+def test_planning_ends_as_the_first_work_of_a_process_that_has_forked():
+    program = (
+        "import os; from tillstream.llm import cutting_stock; os.fork() or os._exit(0); "
+        "cutting_stock.plan(dict.fromkeys(range(1, 400), 5), 1024)"
+    )
+    root = Path(cutting_stock.__file__).parents[2]
+    subprocess.run([sys.executable, "-c", program], cwd=root, check=True, timeout=60)
+
+
 def test_every_id_can_be_read_back_from_the_sequences(spark):
     texts = [*ODD_TEXTS, *(prose(seed, seed % 40) for seed in range(90)), prose("long", 20_000)]
     given = [*enumerate(texts), (12, texts[12]), (None, "no id")]

@@ -70,14 +70,16 @@ class _Program:
         self._lower_bound = demand @ (lengths / capacity)
         # Each greedy pattern is used until one of its lengths runs out, so they form a basis.
         self.columns, self.usage = np.eye(len(lengths), dtype=np.int64), np.zeros(len(lengths))
+        # Built up pivot by pivot: numpy's own inverse can hang in a process that has forked, as
+        # one does to start Spark, while OpenBLAS waits for its threads.
+        self._inverse = np.eye(len(lengths))
         left = demand.astype(float)
         while left.any():
             column = _longest_first(lengths, np.ceil(left).astype(np.int64), capacity)
             row, times = _first_exhausted(left, column)
-            self.columns[row], self.usage[row] = column, times
+            self._exchange(row, column, column, times)
             left -= times * column
             left[row] = left[left < _EPSILON] = 0
-        self._inverse = np.linalg.inv(self.columns.T)
 
     def improve(self) -> bool:
         """Bring in the patterns that the current prices favour; False if none are needed."""
@@ -97,11 +99,15 @@ class _Program:
         direction = self._inverse[:, column > 0] @ column[column > 0]
         row, times = _first_exhausted(self.usage, direction)
         self.usage = np.maximum(self.usage - times * direction, 0)
+        self._exchange(row, column, direction, times)
+        return row
+
+    def _exchange(self, row: int, column: np.ndarray, direction: np.ndarray, times: float) -> None:
+        """Put ``column`` in the basis; ``direction`` is that column in terms of the old basis."""
         scaled = self._inverse[row] / direction[row]
         touched = np.abs(direction) > _EPSILON**2
         self._inverse[touched] -= np.outer(direction[touched], scaled)
         self._inverse[row], self.columns[row], self.usage[row] = scaled, column, times
-        return row
 
 
 def _dearest_patterns(
