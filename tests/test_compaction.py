@@ -1,6 +1,7 @@
 """Compaction changes the files of a table and nothing else."""
 
 from datetime import date
+from pathlib import Path
 
 from tests.comparison import ask, assert_matches_sql
 from tests.helpers import add_bronze, add_silver, of_query, rows
@@ -9,6 +10,7 @@ from tillstream.plans.compaction import compact_by_day, files_per_day, read_day
 from tillstream.queries.revisions import silver_compaction
 from tillstream.queries.revisions_sql import TOTALS_BY_ORDER_DATE
 from tillstream.schemas import BRONZE, SILVER
+from tillstream.tables import BatchTag, Namespace
 
 
 @of_query(silver_compaction)
@@ -41,6 +43,59 @@ def test_a_day_can_be_read_alone_and_a_busy_day_is_split_by_size(spark, namespac
     assert rows(read_day(namespace, date(2024, 3, 1)), "order_id") == ["the day after"]
 
 
+def test_days_that_gained_no_row_are_neither_read_nor_written_again(namespace):
+    add_silver(namespace, clean("settled", 0), clean("recent", 1440))
+    silver, first = namespace.append_table(SILVER), compact_by_day(namespace)
+    assert compact_by_day(namespace) == first
+    (settled,) = read_day(namespace, date(2024, 2, 28)).inputFiles()
+    file = Path(settled.removeprefix("file:"))
+    content = file.read_bytes()
+
+    # Damaged on purpose, but for its footer: a compaction that read its rows would fail.
+    footer_start = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
+    checksum_block = footer_start // 512 * 512
+    assert checksum_block > 0
+    file.write_bytes(content[checksum_block:].rjust(len(content)))
+    for number in range(2):
+        add_silver(namespace, clean(f"late {number}", 1441))
+        compact_by_day(namespace)
+    file.write_bytes(content)
+
+    assert rows(silver.read(), "order_id") == ["late 0", "late 1", "recent", "settled"]
+    assert rows(files_per_day(silver.read()), "files") == [1, 1]
+    assert read_day(namespace, date(2024, 2, 28)).inputFiles() == [settled]
+    assert rows(silver.read(first.number), "order_id") == ["recent", "settled"]
+    one_day, all_of_the_second = silver.superseded_folders()
+    assert one_day.endswith("=2024-02-29") and all_of_the_second.endswith(".partly_compacted")
+
+    compact_by_day(namespace, every_day=True)
+    assert settled not in silver.read().inputFiles() and silver.read().count() == 4
+    assert len(silver.superseded_folders()) == 3
+
+
+def test_any_catalog_sees_each_row_once_while_days_are_compacted_in_turn(spark, namespace):
+    add_silver(namespace, clean("a", 0), clean("b", 1440), clean("c", order_timestamp=None))
+    silver = namespace.append_table(SILVER)
+    reader = Namespace(spark, f"{namespace.name}_reader", namespace.root).create()
+
+    def assert_holds(order_ids):
+        views = (spark.table(place.qualified(SILVER)) for place in (namespace, reader))
+        for table in (silver.read(), *views):
+            assert rows(table, "order_id") == list(order_ids)
+
+    compact_by_day(namespace)
+    add_silver(namespace, clean("d", 1441))
+    compact_by_day(namespace)
+    add_silver(namespace, clean("e", order_timestamp=None))
+    assert_holds("abcde")
+    compact_by_day(namespace)
+    assert_holds("abcde")
+    compact_by_day(namespace, by="_ingest_ts")
+    assert_holds("abcde")
+    silver.write(silver.read().where("order_id = 'b'"), BatchTag("rebuild", 0, edition=1))
+    assert_holds("b")
+
+
 def test_bronze_is_arranged_by_load_day_even_if_one_order_fills_it(namespace):
     for batch in range(3):
         add_bronze(namespace, *(raw(50 * batch + number, "hot") for number in range(50)))

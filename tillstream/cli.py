@@ -108,7 +108,7 @@ def _recover_types(spark: SparkSession, args: argparse.Namespace) -> None:
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite an appended table into few files, arranged by date."""
     table = args.table or args.silver_table
-    compact_by_day(_namespace(spark, args), table, args.by, args.target_file_bytes)
+    compact_by_day(_namespace(spark, args), table, args.by, args.target_file_bytes, args.every_day)
 
 
 def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -253,6 +253,7 @@ def _parser() -> argparse.ArgumentParser:
     compact.add_argument("--table", help="by default Silver")
     compact.add_argument("--by", default=ORDER_TIME, help="a timestamp; for Bronze, _ingest_ts")
     compact.add_argument("--target-file-bytes", type=int, default=TARGET_FILE_BYTES)
+    compact.add_argument("--every-day", action="store_true", help="also days without new rows")
     command("reconcile", _reconcile, site)
     backfill = command("backfill", _backfill, site)
     backfill.add_argument("--since", type=_instant, help="ISO-8601 time, by default in UTC")

@@ -18,28 +18,42 @@ from tillstream.tables import Namespace, Version
 ORDER_TIME = "order_timestamp"
 TARGET_FILE_BYTES = 256 << 20
 
+# What Spark writes for null in the name of a partition's folder.
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+
 
 def compact_by_day(
     namespace: Namespace,
     name: str = SILVER,
     by: str = ORDER_TIME,
     target_file_bytes: int = TARGET_FILE_BYTES,
+    every_day: bool = False,
 ) -> Version:
     """Rewrite a table so that no file holds two UTC days of ``by``; return the new version.
 
     A day gets as many files as its share of the table calls for, each written by its own task,
     but never more than held it before. Streams that read the table do not see the rows again.
+
+    The rows of days that gained none since they were compacted are neither read nor written,
+    unless ``every_day`` is asked for, as after a change of ``target_file_bytes``.
     """
     table = namespace.append_table(name)
     before = table.version()
-    rows = table.read(before.number)
-    # One row per calendar day, which bounds both this list and the broadcast below.
+    day = _day_folder(by)
+    if every_day:
+        rows, spared = table.read(before.number), {}
+    else:
+        unarranged = table.read_partitions(before, day, []).select(utc_day(by).cast("string"))
+        changed = {value or _NO_DAY for (value,) in unarranged.distinct().collect()}
+        rows = table.read_partitions(before, day, changed)
+        spared = table.other_partitions(before, day, changed)
+    # One row per calendar day, which bounds both lists and the broadcast below.
     days = files_per_day(rows, by).select(F.unix_date("day"), "rows", "files").collect()
     if not days:
         return before
 
     day_numbers, counts, files_before = zip(*days)
-    files_per_row = before.size / sum(counts) / target_file_bytes
+    files_per_row = (before.size - sum(spared.values())) / sum(counts) / target_file_bytes
     files = [min(math.ceil(n * files_per_row), most) for n, most in zip(counts, files_before)]
     layout = pa.table(
         {
@@ -48,7 +62,6 @@ def compact_by_day(
             "_first_file": list(accumulate(files[:-1], initial=0)),
         }
     )
-    day = _day_folder(by)
     same_day = F.unix_date(day).eqNullSafe(F.col("_day_number"))
     lot = F.xxhash64("order_id", *arrival_order(rows))
     file_number = F.col("_first_file") + F.pmod(lot, F.col("_files"))
@@ -59,7 +72,7 @@ def compact_by_day(
         .drop(*layout.column_names)
         .sortWithinPartitions(day, by)
     )
-    return table.rewrite(before, arranged, partition_by=day)
+    return table.rewrite(before, arranged, partition_by=day, spared=spared)
 
 
 def read_day(
@@ -68,7 +81,8 @@ def read_day(
     """The rows of one day of a table compacted ``by`` that column; other days' files stay shut."""
     midnight = (day - date(1970, 1, 1)).days * DAY
     start, end = (F.timestamp_seconds(F.lit(second)) for second in (midnight, midnight + DAY))
-    rows = namespace.append_table(name).read_partition(f"{_day_folder(by)}={day.isoformat()}")
+    table = namespace.append_table(name)
+    rows = table.read_partitions(table.version(), _day_folder(by), [day.isoformat()])
     return rows.where((F.col(by) >= start) & (F.col(by) < end))
 
 

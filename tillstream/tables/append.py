@@ -2,15 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
 from tillstream.folders import Folder
-from tillstream.tables.versioned import COMPACTED, NEW_ROWS, BatchTag, Table, Version, from_number
+from tillstream.tables.versioned import (
+    COMPACTED,
+    NEW_ROWS,
+    PARTLY_COMPACTED,
+    BatchTag,
+    Table,
+    Version,
+    from_number,
+)
 
 # Spark's file source silently skips files a week older than the newest one it has seen.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
+# Of the ``listed`` files: each partition's newest folder, unless the table was replaced after it.
+_CURRENT_PARTITIONS = rf"""
+    SELECT explode(filter(folders, folder -> folder > replaced_by)) FROM (
+        SELECT collect_list(folder) AS folders, max(whole_generation) AS replaced_by FROM (
+            SELECT max(regexp_extract(path, r'/(\d+-\d+/[^/]+/[^/]+=[^/]+)/[^/]+$')) AS folder,
+                max(regexp_extract(path, r'/(\d+-(\d+))/\2\.({NEW_ROWS}|{COMPACTED})/'))
+                    AS whole_generation
+            FROM listed GROUP BY regexp_extract(path, '/([^/]+=[^/]+)/[^/]+$')))"""
+
 
 class AppendTable(Table):
     """An append-only table."""
@@ -42,35 +61,62 @@ class AppendTable(Table):
             f"{generations}/{from_number(since)}.{NEW_ROWS}", recursiveFileLookup=True
         )
 
-    def rewrite(self, version: Version, rows: DataFrame, partition_by: str) -> Version:
-        """Store the ``rows`` of the newest ``version`` anew, in a folder per ``partition_by``."""
-        return self._commit(rows, version, version.schema, None, COMPACTED, partition_by)
+    def rewrite(
+        self,
+        version: Version,
+        rows: DataFrame,
+        partition_by: str,
+        spared: dict[str, int] | None = None,
+    ) -> Version:
+        """Store the ``rows`` of the newest ``version`` anew, in a folder per ``partition_by``.
+
+        If they come from ``read_partitions``, pass the ``other_partitions`` as ``spared``.
+        """
+        kind = PARTLY_COMPACTED if spared else COMPACTED
+        return self._commit(rows, version, version.schema, None, kind, partition_by, spared)
 
     def overwrite(self, rows: DataFrame) -> Version:
         """Replace all rows of a table that no stream reads."""
         return self._commit(rows, self.head(), rows.schema, kind=COMPACTED)
 
-    def read_partition(self, partition: str) -> DataFrame:
-        """The table without the other ``column=value`` folders, if it was rewritten into such."""
-        version = self.version()
+    def read_partitions(self, version: Version, column: str, values: Collection[str]) -> DataFrame:
+        """``version`` without the folders of other values, where it was rewritten by ``column``."""
         paths = self._paths(version)
-        rewritten = self.location / f"{version.generation}/{version.first:010d}.{COMPACTED}"
-        folders = rewritten.children()
-        if {name.partition("=")[0] for name in folders} == {partition.partition("=")[0]}:
-            paths[:1] = [f"{rewritten}/{partition}"] if partition in folders else []
+        if folders := self._partitions(version, column):
+            wanted = (f"{self.location}/{folders[value]}" for value in values if value in folders)
+            paths[: len(version.carried) + 1] = wanted
         return self._scan(paths, version.schema)
 
+    def other_partitions(
+        self, version: Version, column: str, values: Collection[str]
+    ) -> dict[str, int]:
+        """The folders that ``read_partitions`` leaves out, with their bytes."""
+        return {
+            folder: version.carried.get(folder) or (self.location / folder).size()
+            for value, folder in self._partitions(version, column).items()
+            if value not in values
+        }
+
     def superseded_folders(self) -> list[str]:
         """As for any table, except that streams need all rows appended to the current edition."""
-        edition = f"{self.location}/{self.version().edition:04d}-"
-        folders = []
-        for generation in super().superseded_folders():
-            if generation.startswith(edition):
-                names = Folder(self.spark, generation).children()
-                folders += [f"{generation}/{name}" for name in names if name.endswith(COMPACTED)]
-            else:
+        version, folders = self.version(), []
+        for generation in self.location.children():
+            if generation < f"{version.edition:04d}-":
                 folders.append(generation)
-        return folders
+            elif generation < version.generation:
+                for rewritten in self._below(generation):
+                    if rewritten.endswith((COMPACTED, PARTLY_COMPACTED)):
+                        parts = self._below(rewritten)
+                        unused = [part for part in parts if part not in version.carried]
+                        folders += [rewritten] if unused == parts else unused
+        return [f"{self.location}/{folder}" for folder in folders]
+
+    def _partitions(self, version: Version, column: str) -> dict[str, str]:
+        folders = (*version.carried, *self._below(f"{version.generation}/{version.first_name}"))
+        return {folder.rpartition("=")[2]: folder for folder in folders if f"/{column}=" in folder}
+
+    def _below(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in (self.location / folder).children()]
 
     def _widened(self, stored: StructType, offered: StructType) -> StructType:
         types = {field.name: field.dataType for field in stored}
@@ -83,8 +129,12 @@ class AppendTable(Table):
         return StructType([StructField(name, data_type) for name, data_type in types.items()])
 
     def _view(self, version: Version) -> str:
-        generations = f"*-{from_number(version.first)}"
+        patterns = (*version.carried, f"*-{from_number(version.first)}")
+        folder = "substring_index(substring_index(_metadata.file_path, '/', -4), '/', 3)"
+        # Both conditions go by one listing, so they agree even while a rewrite is published.
         return (
-            f"SELECT * FROM {self._files_sql(generations, options=', mergeSchema = true')} "
-            f"WHERE {self._in_newest_sql(generations, len(version.generation))}"
+            f"WITH listed AS (SELECT path FROM {self._files_sql(*patterns, reader='binaryFile')}) "
+            f"SELECT * FROM {self._files_sql(*patterns, options=', mergeSchema = true')} "
+            f"WHERE {self._in_newest_sql('listed', len(version.generation))} "
+            f"OR {folder} IN ({_CURRENT_PARTITIONS})"
         )

@@ -130,7 +130,8 @@ class KeyedTable(Table):
     def _view(self, version: Version) -> str:
         generations = f"*-{from_number(version.first)}"
         names, keys = (", ".join(map(quoted, some)) for some in (version.schema.names, self.keys))
-        in_edition = self._in_newest_sql(generations, version.generation.index("-") + 1)
+        listed = self._files_sql(generations, reader="binaryFile")
+        in_edition = self._in_newest_sql(listed, version.generation.index("-") + 1)
 
         def rows_in(*patterns: str) -> str:
             return f"(SELECT * FROM {self._files_sql(*patterns)} WHERE {in_edition})"
