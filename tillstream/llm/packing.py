@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tillstream.llm import arrays, cutting_stock
 from tillstream.llm.frames import private_name
 from tillstream.llm.tokenizing import ID_TYPE, SEQUENCE_TOKENS
+from tillstream.operators.joins import narrowed
 from tillstream.operators.ranking import numbered
 from tillstream.session import materialize
 
@@ -87,7 +88,8 @@ def pack(
     poured = _poured(planned, spark.createDataFrame(gaps), grain)
     placed = materialize(poured.select(serial, "sequence_id", offset, F.col("part").alias(part)))
     whole = digested(stored).join(placed.where(F.isnull(part)), serial)
-    cut = _cut(stored.join(placed.where(~F.isnull(part)), serial), F.col(part))
+    parts = placed.where(~F.isnull(part))
+    cut = _cut(narrowed(stored, parts.select(serial)).join(parts, serial), F.col(part))
     return whole.union(digested(cut)).drop(serial, part)
 
 
