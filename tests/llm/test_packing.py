@@ -66,6 +66,15 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(name):
     assert found == plain_ids(texts, file)
 
 
+@pytest.mark.parametrize("memo_bytes", [100, 2000, 1 << 20])
+def test_ids_do_not_depend_on_the_words_remembered_from_earlier_batches(monkeypatch, memo_bytes):
+    monkeypatch.setattr("tillstream.llm.tokenizing._MEMO_BYTES", memo_bytes)
+    encoder = Encoder(default_tokenizer().read_text(encoding="utf-8"))
+    texts = [*ODD_TEXTS[1:], *(prose(seed % 7, 200) for seed in range(20)), ""]
+    found = [ids.tolist() for text in texts for _, ids, _ in encoder.encode(pa.array([text]))]
+    assert found == plain_ids(texts)
+
+
 def test_column_generation_finds_the_optimum_that_longest_first_misses():
     histogram = {51: 6000, 27: 6000, 26: 6000, 23: 12_000}
     assert count_sequences(histogram, 100, max_pricings=0) == 11_000

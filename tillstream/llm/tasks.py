@@ -17,6 +17,10 @@ from tillstream.session import scratch_folder
 
 Batches = Iterator[pa.RecordBatch]
 
+# Each batch lies in an executor's memory several times, outside its heap. Spark allows 64 MB.
+BATCH_BYTES = 8 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _LIBRARY = Path(__file__).resolve().parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
 _supplying = Lock()
@@ -40,7 +44,7 @@ def ship_library(spark: SparkSession) -> None:
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function that uses this package."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
 
     def mapped(batches: Batches) -> Batches:
         yield from function(batches)
@@ -56,7 +60,7 @@ def with_computed(
 
     The other columns never leave the JVM.
     """
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
 
     def compute(*arrays: pa.Array) -> pa.Array:
         computed = function(*arrays)
@@ -67,6 +71,13 @@ def with_computed(
     return with_fields(rows, F.arrow_udf(compute, schema).asNondeterministic()(*inputs))
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Results are lazy, so the bound on batches stays with a session that had none of its own."""
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def _release_memory() -> None:
     """Workers are reused, and their allocators would each hold on to the most they ever needed."""
     pa.default_memory_pool().release_unused()

@@ -1,6 +1,5 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
-import json
 import os
 import re
 from collections.abc import Iterator
@@ -13,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tillstream.llm import arrays
 from tillstream.llm.frames import spread, text_or_empty
@@ -21,8 +21,9 @@ from tillstream.llm.tasks import Batches, map_batches
 SEQUENCE_TOKENS = 1024
 ID_TYPE = np.dtype("<u4")
 
-# Text within which a word is encoded only once.
-_MEMO_BYTES = 20 << 20
+# The text that is encoded at a time, and the words and ids that a task remembers beyond it.
+_TEXT_BYTES = 3 << 20
+_MEMO_BYTES = 8 << 20
 
 # What byte-level BPE takes as one word in any context: a space at most, then Latin letters.
 _PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ÿ]+\z"
@@ -55,7 +56,7 @@ def token_pieces(
 
     def cut(batches: Batches) -> Batches:
         encoder = Encoder(shared.value)
-        for batch in arrays.small_batches(batches, max_bytes=_MEMO_BYTES):
+        for batch in arrays.small_batches(batches, max_bytes=_TEXT_BYTES):
             for rows, ids, offsets in encoder.encode(batch["text"]):
                 totals = np.diff(offsets) + 1
                 counts = -(-totals // max_tokens)
@@ -79,7 +80,7 @@ def token_pieces(
 
 
 class Encoder:
-    """A ``tokenizers`` vocabulary that is asked only once about each distinct word of a batch.
+    """A ``tokenizers`` vocabulary that is not asked again about a word that is remembered.
 
     That holds for byte-level BPE, whose tokens never cross the places where texts are cut here.
     Any other kind of tokenizer is given whole texts.
@@ -91,17 +92,15 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_words = _is_plain_byte_level(json.loads(definition))
+        self._by_words = _is_plain_byte_level(self._tokenizer)
+        self._seen = self._seen_ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """For one stretch of rows after the other: the rows, their ids and the offsets of those."""
-        stretches = list(arrays.stretches(texts))
+        stretches = list(arrays.stretches(texts, arrays.SLICE_BYTES // 4))
         chunks, firsts = zip(*(self._chunks(texts[rows]) for rows in stretches))
         coded = pa.chunked_array(chunks).dictionary_encode().combine_chunks()
-        distinct = coded.dictionary.view(pa.string())
-        parts = [self._ids(distinct[rows]) for rows in arrays.stretches(distinct)]
-        encoded = pa.chunked_array(parts, pa.binary()).combine_chunks()
-        known, bounds = arrays.flat_values(encoded, ID_TYPE)
+        known, bounds = arrays.flat_values(self._remembered_ids(coded.dictionary), ID_TYPE)
         numbers = coded.indices.to_numpy()
         for rows, first in zip(stretches, firsts):
             own, numbers = np.split(numbers, first[-1:])
@@ -123,6 +122,20 @@ class Encoder:
         bounds = np.flatnonzero(cuts)
         return arrays.as_blobs(data, bounds), np.searchsorted(bounds, offsets)
 
+    def _remembered_ids(self, distinct: pa.Array) -> pa.Array:
+        while self._seen.nbytes + self._seen_ids.nbytes > _MEMO_BYTES:
+            # The commonest words are among those met first.
+            half = len(self._seen) // 2
+            self._seen, self._seen_ids = self._seen[:half], self._seen_ids[:half]
+        places = pc.index_in(distinct, self._seen).fill_null(-1).to_numpy()
+        is_new = places < 0
+        places = np.where(is_new, len(self._seen) + np.cumsum(is_new) - 1, places)
+        new = distinct.filter(is_new)
+        parts = [self._ids(new.view(pa.string())[rows]) for rows in arrays.stretches(new)]
+        self._seen = pa.concat_arrays([self._seen, new])
+        self._seen_ids = pa.concat_arrays([self._seen_ids, *parts])
+        return self._seen_ids.take(places)
+
     def _ids(self, chunks: pa.Array) -> pa.Array:
         data, offsets = arrays.flat_values(chunks)
         raw, spelled = data.tobytes(), _CHAR_OF_BYTE[data].tobytes().decode("utf-16-le")
@@ -138,18 +151,18 @@ class Encoder:
         return arrays.as_blobs(flat, arrays.offsets_of(list(map(len, ids))))
 
 
-def _is_plain_byte_level(definition: dict) -> bool:
-    splitter = definition["pre_tokenizer"] or {}
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    splitter = tokenizer.pre_tokenizer
     return (
-        definition["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
+        tokenizer.normalizer is None
+        and isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
         and not any(
-            token["lstrip"]
-            or token["rstrip"]
-            or token["single_word"]
-            or re.search(rf"[\s{_AFTER_WORD}]", token["content"])
-            for token in definition["added_tokens"]
+            token.lstrip
+            or token.rstrip
+            or token.single_word
+            or re.search(rf"[\s{_AFTER_WORD}]", token.content)
+            for token in tokenizer.get_added_tokens_decoder().values()
         )
     )
