@@ -63,4 +63,9 @@ def test_every_stage_takes_an_empty_table(spark, data_folder):
 
 def test_a_run_packs_exactly_the_good_documents(spark, data_folder):
     packed = corpus_pipeline.run(spark, data_folder)
-    assert rows(packed, "doc_id") == [n for n in range(120) if n % 3]
+    covered = {}
+    for doc_id, start, length in rows(packed, "doc_id", "start", "length"):
+        assert start == covered.get(doc_id, 0)
+        covered[doc_id] = start + length
+    assert list(covered) == [n for n in range(120) if n % 3]
+    assert covered == dict(rows(packed, "doc_id", "doc_tokens"))
