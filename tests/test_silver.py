@@ -1,5 +1,6 @@
 """Silver across batches and restarts, in both of its variants."""
 
+import re
 from functools import partial
 
 from tests.helpers import add_bronze, rows, run_with_replay
@@ -22,6 +23,18 @@ def test_the_first_valid_copy_stays_the_only_one(namespace, once):
     assert rows(namespace.read(SILVER), "ingest_no", "order_id") == [(1, "a"), (5, "b"), (7, "A")]
 
 
+def test_ids_are_counted_without_reading_or_shuffling_whole_rows(namespace, once, capsys):
+    add_bronze(namespace, raw(1, "a"), raw(2, "a"))
+    (query,) = finish(start_accepted(namespace, once)).queries
+    query.explain()
+    plan = capsys.readouterr().out
+
+    scans = [set(re.findall(r"(\w+)#", scan)) for scan in re.findall(r"Scan parquet \S+", plan)]
+    assert [len(scan) > 4 for scan in scans] == [True, False], plan
+    assert scans[1] == {"order_id", "customer_name", "quantity", "order_timestamp"}
+    assert plan.count("Exchange") == 1 and "partial_count" in plan.partition("Exchange")[2]
+
+
 def test_every_invalid_copy_is_quarantined_once(namespace, once):
     add_bronze(namespace, raw(1, "a"), raw(2, "b", quantity=None))
     finish(start_quarantine(namespace, once))
