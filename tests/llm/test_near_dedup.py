@@ -10,7 +10,7 @@ from tests.helpers import rows
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, documents, prose, spaced_words, words
 from tillstream.llm import arrays, set_sketch
-from tillstream.llm.crowds import crowd_links
+from tillstream.llm.crowds import crowd_links, not_ruled_out
 from tillstream.llm.near_dedup import drop_near_copies, near_duplicates
 from tillstream.llm.queries import near_copies
 from tillstream.llm.queries_sql import NEAR_COPY_COMPONENTS
@@ -119,6 +119,26 @@ def test_a_crowd_in_many_blocks_loses_no_link_and_emits_few(spark):
     assert len(found) < len(links) / 2
 
 
+def still_in_doubt(spark, texts):
+    apart = documents(spark, texts.items()).dropna().selectExpr("*", "doc_id AS component")
+    return set(rows(not_ruled_out(apart, FOUR_WORDS), "doc_id"))
+
+
+def test_a_linked_document_is_never_ruled_out(spark, texts):
+    links = all_links({doc_id: shingle_set(text) for doc_id, text in texts.items()})
+    assert links and {end for link in links for end in link} <= still_in_doubt(spark, texts)
+
+
+def test_strays_are_ruled_out_unless_a_partner_could_be_small_enough(spark):
+    def text(common, own, mark):
+        return " ".join([*map(str, range(common + 3)), *(f"{mark}x{i}" for i in range(own))])
+
+    # Each has 85% of its shingles in common with any other, for a similarity of only 0.74.
+    strays = {doc_id: text(85, 15, doc_id) for doc_id in range(30)}
+    assert still_in_doubt(spark, strays | {-1: text(5, 0, -1)}) == {-1}
+    assert still_in_doubt(spark, strays | {-1: text(80, 0, -1)}) == {-1, *strays}
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = " ".join(words("text", 200))
     near = mutated(text, 2, 0)

@@ -9,7 +9,7 @@ family never meet, so the work grows with the strays times the crowd.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.llm import arrays
@@ -46,7 +46,12 @@ def crowd_links(doubts: DataFrame, documents: DataFrame, similarity: Similarity)
 
 
 def not_ruled_out(documents: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ids of the ``documents`` of which enough shingles occur in some other component."""
+    """The ids of the ``documents`` that, by their shingles, may be linked to another component.
+
+    A partner shares at most those of a document's shingles whose ``smallest`` holder is no larger
+    than itself, and all its other shingles add to the union. That bounds the similarity for each
+    size of partner, which also rules out a family's strays unless they only just miss a link.
+    """
 
     def explode(batches: Batches) -> Batches:
         for batch in arrays.small_batches(batches):
@@ -57,17 +62,18 @@ def not_ruled_out(documents: DataFrame, similarity: Similarity) -> DataFrame:
 
     schema = "doc_id long, component long, size long, shingle long"
     shingles = map_batches(documents.select("doc_id", "component", "text"), explode, schema)
-    shared = (
-        shingles.groupBy("shingle")
-        .agg((F.min("component") != F.max("component")).alias("is_shared"))
-        .where("is_shared")
-    )
+    is_shared = (F.min("component") != F.max("component")).alias("is_shared")
+    holders = shingles.groupBy("shingle").agg(is_shared, F.min("size").alias("smallest"))
+    overlap = F.sum("count").over(Window.partitionBy("doc_id").orderBy("smallest"))
+    union = F.col("size") + F.greatest(F.col("smallest") - F.col("overlap"), F.lit(0))
     return (
-        join_groups(shingles, shared, ["shingle"], "left_semi")
-        .groupBy("doc_id", "size")
+        join_groups(shingles, holders.where("is_shared"), ["shingle"])
+        .groupBy("doc_id", "size", "smallest")
         .count()
-        .where(100 * F.col("count") >= similarity.min_percent * F.col("size"))
+        .withColumn("overlap", overlap)
+        .where(100 * F.col("overlap") >= similarity.min_percent * union)
         .select("doc_id")
+        .distinct()
     )
 
 
