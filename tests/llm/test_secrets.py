@@ -33,9 +33,9 @@ ORDINARY = [
 ]
 
 
-def by_patterns(text):
+def by_patterns(text, group=1):
     spans = [
-        (match.start(1), order, match.end(1), kind)
+        (match.start(group), order, match.end(1), kind)
         for order, (kind, (regex, least)) in enumerate(KINDS.items())
         for match in re.finditer(regex, text or "")
         if len(match[1]) >= least
@@ -107,8 +107,24 @@ def test_the_query_keeps_every_pattern_span_in_one_pass_of_the_jvm(spark, record
     found = rows(result)
     assert [row[0] for row in found] == sorted(texts)
     for doc_id, *counts, digest, spans in found:
-        expected = by_patterns(texts[doc_id])
+        expected = by_patterns(texts[doc_id], group=0)
         listed = ["{kind}:{start}:{end}".format(**span) for span in expected]
         assert counts == [sum(span["kind"] == kind for span in expected) for kind in KINDS]
         assert digest == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(spans.split(","))
+
+
+def test_the_query_reports_an_assignment_from_its_name_to_the_end_of_its_value(spark, tmp_path):
+    draw = random.Random(7)
+    parts = ["token=", "Api_Key' : '", "passwd", "AKIA", "MADEUP0", "0123abcd", "=", " ", "\t"]
+    parts += ["\0", "\r\n", "\x85", "\ufeff", "\ufffd", "e\u0301", "\u0663", "\U0001f381"]
+    texts = [f'\U0001f381 Token = "{"0f" * 8}", password = elevenchars', None, ""]
+    texts += ["".join(draw.choices(parts, k=200)) for _ in range(300)]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    found = rows(secret_spans(spark, str(tmp_path)))
+    assert found[0][1:5] == (1, 0, 1, hashlib.sha256(b"assign:2:27,hex:11:27").hexdigest())
+    for text, (_, *counts, digest, _) in zip(texts, found, strict=True):
+        expected = by_patterns(text, group=0)
+        listed = ",".join("{kind}:{start}:{end}".format(**span) for span in expected)
+        assert counts == [sum(span["kind"] == kind for span in expected) for kind in KINDS]
+        assert digest == hashlib.sha256(listed.encode()).hexdigest()

@@ -86,7 +86,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, where patterns find credentials, and where anything else looks like a key."""
     docs = read_table(spark, data_dir, "documents")
-    scanned = secrets.find_secrets(docs, secrets.train(secrets.labelled_samples(docs)))
+    model = secrets.train(secrets.labelled_samples(docs))
+    scanned = secrets.find_secrets(docs, model, whole_matches=True)
     kinds = [pattern.kind for pattern in secrets.PATTERNS]
 
     def of_kinds(*wanted: str) -> Column:
