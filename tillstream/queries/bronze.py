@@ -26,7 +26,8 @@ from tillstream.streaming.runner import finish
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop every recorded file into a landing folder, load it, and return Bronze as text."""
     with sandbox(spark, data_dir) as box:
-        land_files(box.recorded(ORDER_FILES), box.landing)
+        # A whole history is a backlog. Loose, its files would be listed and tracked one by one.
+        land_files(box.recorded(ORDER_FILES), box.landing, packed=True)
         _load(box)
         return box.namespace.read(BRONZE).select(*ORDER_FIELDS, "_source_file")
 
