@@ -1,17 +1,24 @@
 """Jobs are good guests in a session that someone else has set up."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
+from tests.helpers import rows
 from tillstream.queries.gold import gold_revenue_by_category_5min
+from tillstream.schemas import REGIONS, SILVER
 from tillstream.session import (
     CHECKPOINT_DIR,
     SHUFFLE_PARTITIONS,
     materialize,
+    overridden,
     scratch_folder,
     tuned,
 )
+from tillstream.streaming.gold import start_regions
+from tillstream.streaming.runner import SOURCE_BYTES_PER_PARTITION, default_state_partitions, finish
+from tillstream.tables import Namespace
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
@@ -40,3 +47,22 @@ def test_a_query_leaves_no_setting_stream_or_database_behind(spark, awkward_dir)
     assert (session.conf.getAll, session.catalog.listDatabases()) == before
     assert session.streams.active == []
     assert result.count() > 0
+
+
+def test_small_state_stays_in_few_files_on_a_cluster(spark, namespace, once, monkeypatch):
+    monkeypatch.setattr("tillstream.session._is_local", lambda _: False)
+    session, cores = spark.newSession(), spark.sparkContext.defaultParallelism
+    session.conf.set(SHUFFLE_PARTITIONS, 5 * cores)
+    tables = Namespace(session, namespace.name, namespace.root)
+    orders = session.range(3).selectExpr("'Coast' AS region", "2D AS total_amount")
+    tables.append_table(SILVER).write(orders)
+    finish(start_regions(tables, once))
+    assert rows(tables.read(REGIONS)) == [("Coast", 3, 6.0)]
+    assert len(list(Path(once.checkpoints).rglob("1.delta*"))) == cores
+
+
+def test_state_partitions_grow_with_the_source_up_to_the_sessions_count(spark):
+    cores = spark.sparkContext.defaultParallelism
+    sizes = [factor * cores * SOURCE_BYTES_PER_PARTITION for factor in (0, 2, 9)]
+    with overridden(spark, {SHUFFLE_PARTITIONS: 5 * cores}):
+        assert [default_state_partitions(spark, size) / cores for size in sizes] == [1, 2, 5]

@@ -24,9 +24,17 @@ _APPLICATION_SETTINGS = {
     # Recording the Python line behind each column costs more than a small batch's own work.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-_LOCAL_CHECKPOINT_FILES = (
-    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-)
+
+# For stream checkpoints on a mounted file system.
+MOUNTED_CHECKPOINTS = {
+    # There the default manager starts a process for every rename.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+    # Hadoop keeps checksums of its own there.
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 
 _passing_scratch: ContextVar[Folder | None] = ContextVar("passing_scratch", default=None)
 
@@ -69,10 +77,7 @@ def recommended_settings(spark: SparkSession) -> dict[str, str]:
     if _is_local(spark):
         # Stream state is split this many ways for good, and adaptive execution cannot merge it.
         settings[SHUFFLE_PARTITIONS] = str(cores)
-        # On a local disk the default manager starts a process for every rename.
-        settings["spark.sql.streaming.checkpointFileManagerClass"] = _LOCAL_CHECKPOINT_FILES
-        # The local file system keeps checksums of its own.
-        settings["spark.sql.streaming.checkpoint.fileChecksum.enabled"] = "false"
+        settings |= MOUNTED_CHECKPOINTS
     return settings
 
 

@@ -47,6 +47,7 @@ def follow(
     if not (table := namespace.stored_table(source)):
         return namespace.stream(source), options
     at_start = table.version()
+    options = replace(options, source_bytes=options.source_bytes + at_start.size)
 
     def is_behind() -> bool:
         now = table.version()

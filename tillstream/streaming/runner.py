@@ -9,13 +9,13 @@ from contextlib import suppress
 from dataclasses import dataclass, replace
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.folders import Folder, Location
 from tillstream.functions.names import quoted
-from tillstream.session import SHUFFLE_PARTITIONS, overridden, tuned
+from tillstream.session import MOUNTED_CHECKPOINTS, SHUFFLE_PARTITIONS, overridden, tuned
 from tillstream.tables import BatchTag, Namespace, Table
 
 # For state that grows with the data: keep it on disk, and checkpoint only what a batch changed.
@@ -28,6 +28,9 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A source table that is large when its stream first starts gets a state partition per this much.
+SOURCE_BYTES_PER_PARTITION = 128 << 20
+
 # Results depend on these, so they hold for each output mode whatever the session says.
 _WATERMARK_SETTINGS = {
     # By default Spark judges lateness by a watermark that lags one batch, and catches up in an
@@ -62,13 +65,15 @@ class StreamOptions:
     interval: str | None = None
     """Time between batches, such as ``"10 seconds"``. None handles what is there and exits."""
     state_partitions: int | None = None
-    """How many ways state is split, for good. By default, ``spark.sql.shuffle.partitions``."""
+    """How many ways state is split, for good. See ``default_state_partitions``."""
     edition: int = 0
     """An edition above the target's starts from a new checkpoint and replaces its content."""
     after_write: Callable[[Table, BatchTag], None] | None = None
     """Called when a batch is stored, before Spark records it as done."""
     renew_if: tuple[Callable[[], bool], ...] = ()
     """Asked before each batch is stored; see ``streaming.following``."""
+    source_bytes: int = 0
+    """The size of the stored tables that the stream reads."""
 
     def checkpoint_of(self, place: str) -> str:
         """The checkpoint of the stream that writes the table at this place of its namespace."""
@@ -99,13 +104,18 @@ def start_stream(
     edition = max(options.edition, head.edition if head else 0)
     options = replace(options, edition=edition if starts_over else 0)
     checkpoint = Folder(spark, options.checkpoint_of(target.place))
+    if checkpoint.uri.startswith("file:"):
+        settings = MOUNTED_CHECKPOINTS | dict(settings or {})
+    with _starting, tuned(spark):
+        for_batches = _ADAPTIVE | {SHUFFLE_PARTITIONS: spark.conf.get(SHUFFLE_PARTITIONS)}
+        ways = options.state_partitions or default_state_partitions(spark, options.source_bytes)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if any(is_due() for is_due in options.renew_if):
             raise RenewalDue(f"{target.name} restarts to keep up with its source; nothing is lost")
         # The id lives as long as the checkpoint, and so as long as batch ids keep rising.
         tag = BatchTag(checkpoint.read_json("metadata")["id"], batch_id, edition)
-        with overridden(batch.sparkSession, _ADAPTIVE):
+        with overridden(batch.sparkSession, for_batches):
             if store:
                 store(batch, tag)
             else:
@@ -115,13 +125,21 @@ def start_stream(
 
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(handle).outputMode(mode).trigger(**trigger)
-    fixed = dict(_WATERMARK_SETTINGS[mode])
-    if options.state_partitions:
-        fixed[SHUFFLE_PARTITIONS] = options.state_partitions
+    fixed = _WATERMARK_SETTINGS[mode] | {SHUFFLE_PARTITIONS: ways}
     with _starting, overridden(spark, fixed), tuned(spark, settings):
         return writer.start(queryName=target.name, checkpointLocation=checkpoint.uri)
 
 
+def default_state_partitions(spark: SparkSession, source_bytes: int = 0) -> int:
+    """One per core, or more for a large source, up to ``spark.sql.shuffle.partitions``.
+
+    Adaptive execution cannot merge state partitions, and every run loads and checkpoints each of
+    them, however little it holds. A count that suits the session's largest shuffle is too many.
+    """
+    wanted = max(spark.sparkContext.defaultParallelism, source_bytes // SOURCE_BYTES_PER_PARTITION)
+    return min(wanted, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+
+
 class Streams:
     """Running streams, listed upstream first. As a context manager it stops them at the end."""
 
