@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests import made_up
 from tests.helpers import rows
+from tillstream.functions import json_lines
 from tillstream.sources.parsing import bronze_rows, field_types, new_fields
 from tillstream.sources.schema_store import Field
 
@@ -114,3 +115,22 @@ def test_a_field_gets_the_narrowest_type_of_all_its_values(spark):
 def test_only_whole_objects_bring_new_fields(spark, infer_types):
     texts = ['{"old": 1, "new": null}', '{"trailing": 1} x', "{'quotes': 1}", '{"cut": 1']
     assert rows(new_fields(as_lines(spark, texts), ["old"], infer_types), "field_name") == ["new"]
+
+
+def test_a_line_whose_values_fit_their_types_is_read_once(spark, monkeypatch):
+    tokens = json_lines.tokens
+    refusal = F.raise_error(F.concat(F.lit("read twice: "), "line")).cast("string")
+    monkeypatch.setattr(json_lines, "tokens", lambda _, names: tokens(refusal, names))
+    types = {"n": "bigint", "x": "double", "flag": "boolean", "text": "string"}
+    lines = as_lines(spark, ['{"n": 2, "x": 1.25, "flag": true, "text": "3"}'])
+    bronze = bronze_rows(lines, [Field(name, name, kind, 0) for name, kind in types.items()])
+    assert rows(bronze, *types, "_rescued") == [(2, 1.25, True, "3", None)]
+
+
+def test_a_numeric_string_is_a_misfit_however_its_name_is_spelled(spark):
+    texts = ['{"é.*": 2}', '{"é.*" :\t"2"}', r'{"\u00e9.*": "2"}', '{"é.*": 1, "é.*": "2"}']
+    texts += ['{"é.*": "1", "é.*": 2}', r'{"\u00e9.*": 2}']
+    bronze = bronze_rows(as_lines(spark, texts), [Field("é.*", "n", "bigint", 0)])
+    fit, misfit = (2, None), (None, [("é.*", "2")])
+    found = [row[1:] for row in rows(bronze, "_line_no", "n", "_rescued")]
+    assert found == [fit, misfit, misfit, misfit, fit, fit]

@@ -29,7 +29,10 @@ _SCALAR_MEMBER = rf"{_UP_TO_SCALAR}(?:{_STRING}|([-+.\deE]++))"
 
 # Whole numbers and everyday prices, which from_json spells as they were sent.
 _PLAIN_NUMBER = r"(?:0|-?[1-9]\d*+|-?\d{1,7}\.\d[1-9]?)[\s,}]"
-_RESPELLED_MEMBER = rf'"\s*+:\s*+(?=[\d\[{{-])(?!{_PLAIN_NUMBER})'
+_RESPELLED_VALUE = rf"\s*+:\s*+(?=[\d\[{{-])(?!{_PLAIN_NUMBER})"
+
+# A name that is spelled with an escape could be that of any field.
+_ESCAPED_NAME = r'\\"?[^"\\]*+"\s*+:'
 
 _NESTED_MEMBER = r'"\s*+:\s*+[\[{]'
 _BRACKET_OR_BETWEEN = rf'[\[\]{{}}]|(?:[^"\[\]{{}}]++|{_STRING})++'
@@ -85,9 +88,13 @@ def all_tokens(line: Column) -> Column:
     return all_fields(_with_values_as_tokens(line))
 
 
-def may_be_respelled(line: Column) -> Column:
-    """False if ``decoded`` is sure to spell the line's values as they were sent."""
-    return line.rlike(_RESPELLED_MEMBER)
+def needs_tokens(line: Column, typed: Sequence[str] = ()) -> Column:
+    """False if ``decoded`` is sure to spell all values as sent, with no ``typed`` one a string."""
+    if not typed:
+        return line.rlike(f'"{_RESPELLED_VALUE}')
+    names = "|".join("".join(rf"\x{{{ord(char):x}}}" for char in name) for name in typed)
+    is_escaped = line.contains("\\") & line.rlike(_ESCAPED_NAME)
+    return line.rlike(rf'"(?:{_RESPELLED_VALUE}|(?:{names})"\s*+:\s*+")') | is_escaped
 
 
 def as_sent(content: Column | str, token: Column | str) -> Column:

@@ -60,21 +60,24 @@ def bronze_rows(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     ``_rescued`` has the text of the values that do not fit their column's type.
     """
     line, names = F.col("line"), [field.name for field in fields]
-    is_typed = any(field.type != "string" for field in fields)
-    read_twice = F.isnotnull("decoded") & (is_typed or json_lines.may_be_respelled(line))
+    typed = [field.name for field in fields if field.type != "string"]
+    read_twice = F.isnotnull("decoded") & json_lines.needs_tokens(line, typed)
     parsed = lines.withColumn("decoded", json_lines.decoded(line, names)).withColumn(
         "tokens", F.when(read_twice, json_lines.tokens(line, names))
     )
-    columns, lost = [], []
+    columns, converted, lost = [], {}, []
     for position, field in enumerate(fields):
-        content, token = (f"{part}.{json_lines.slot(position)}" for part in ("decoded", "tokens"))
+        slot = json_lines.slot(position)
+        content, token = F.col(f"decoded.{slot}"), F.col(f"tokens.{slot}")
         value = text = json_lines.as_sent(content, token)
         if field.type != "string":
-            value = json_lines.as_type(F.col(token), field.type)
+            # On a line that was read once, the content of a typed field is its token.
+            token = F.coalesce(token, content)
+            converted[slot], value = json_lines.as_type(token, field.type), F.col(slot)
             misfit = F.isnotnull(token) & F.isnull(value)
             lost.append(F.when(misfit, F.struct(F.lit(field.name), text)))
         columns.append(value.alias(field.column))
-    return parsed.select(
+    return parsed.withColumns(converted).select(
         *columns,
         F.current_timestamp().alias("_ingest_ts"),
         F.col("file_name").alias("_source_file"),
@@ -89,4 +92,4 @@ def _map_or_null(entries: Sequence[Column]) -> Column:
     if not entries:
         return F.lit(None).cast("map<string,string>")
     present = F.array_compact(F.array(*entries))
-    return F.when(F.size(present) > 0, F.map_from_entries(present))
+    return F.when(F.coalesce(*entries).isNotNull(), F.map_from_entries(present))
