@@ -5,6 +5,7 @@ from functools import partial
 
 from tests.helpers import add_bronze, rows, run_with_replay
 from tests.made_up import raw
+from tillstream.operators.dedup import FirstArrivals
 from tillstream.operators.quality import ORDER_EXPECTATIONS, type_orders
 from tillstream.plans.repairs import queue_quantity_repairs
 from tillstream.schemas import BRONZE, QUARANTINE, SILVER
@@ -96,3 +97,20 @@ def test_a_repaired_order_is_added_once_and_then_remembered(namespace, once):
     add_bronze(namespace, raw(6, "fixable"))
     finish(start_accepted(namespace, once))
     assert rows(namespace.read(SILVER), "order_id", "quantity") == [("accepted", 2), ("fixable", 3)]
+
+
+def test_a_batch_is_computed_once_before_its_scans_can_race(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counting(row):
+        computed.add(1)
+        return row
+
+    batch = [("a", (2,), None), ("a", (1,), None), ("a", None, 2), ("b", (3,), None)]
+    batch += [("b", None, 1)]
+    source = spark.sparkContext.parallelize(batch, 2).map(counting)
+    tracked = spark.createDataFrame(source, "key string, row struct<no long>, seen long")
+    with FirstArrivals("id", ["no"]).select(tracked) as firsts:
+        assert computed.value == len(batch)
+        assert rows(firsts) == [1, 3]
+    assert computed.value == len(batch)

@@ -83,6 +83,8 @@ class FirstArrivals:
             return
         # Nearly all keys are seen just once, and their rows need neither a shuffle nor a sort.
         with cached(tracked):
+            # The scans below start together. On an empty cache each would update the state itself.
+            tracked.count()
             contested, single = split_by_keys(tracked, tracked.where("seen > 1").select("key"))
             yield single.where("seen IS NULL").select("row.*").union(self._firsts(contested))
 
