@@ -12,7 +12,7 @@ from tests.made_up import json_lines, sent
 from tillstream.folders import Folder
 from tillstream.queries.bronze import bronze_ingest
 from tillstream.schemas import BRONZE, SILVER
-from tillstream.session import CHECKPOINT_DIR, overridden
+from tillstream.session import overridden
 from tillstream.sources.replay import land_files
 from tillstream.sources.schema_store import SchemaStore
 from tillstream.streaming.bronze import corrupt_lines, start_bronze
@@ -182,14 +182,16 @@ def test_declared_types_survive_loading_and_a_second_set_up(site, load):
     ]
 
 
-def test_a_recorded_backlog_is_loaded_without_a_file_on_disk_for_each_of_its_files(spark, tmp_path):
+def test_a_recorded_backlog_is_loaded_without_a_file_on_disk_for_each_of_its_files(
+    spark, tmp_path, monkeypatch
+):
     files = [
         {"file_name": f"{n}.json", "landed_at": made_up.at(n), "body": json_lines(sent(str(n)))}
         for n in range(100, 600)
     ]
     made_up.frame(spark, files, made_up.FILES).write.parquet(f"{tmp_path}/order_files.parquet")
-    with overridden(spark, {CHECKPOINT_DIR: f"{tmp_path}/scratch"}):
-        bronze = bronze_ingest(spark, str(tmp_path))
+    monkeypatch.setattr("tillstream.session._scratch_root", lambda _: f"{tmp_path}/scratch")
+    bronze = bronze_ingest(spark, str(tmp_path))
     expected = [(f"{n}.json", str(n)) for n in range(100, 600)]
     assert rows(bronze, "_source_file", "order_id") == expected
     assert len(list(Path(tmp_path, "scratch").rglob("*"))) < len(files)
