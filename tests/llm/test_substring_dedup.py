@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -107,3 +108,18 @@ def test_the_query_matches_the_set_of_all_windows(spark, recorded_dir):
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, size, spans, kept in by_windows(corpus.recorded_texts(recorded_dir))
     ]
+
+
+def test_dealing_suffixes_to_blocks_takes_a_few_bytes_for_each():
+    data = np.random.default_rng(1).integers(97, 123, 2 << 20, np.uint8)
+    sorter, starts = SuffixSorter(data), np.arange(len(data))
+    order, filled = np.empty_like(starts), 0
+    tracemalloc.start()
+    for block in sorter.blocks(starts):
+        order[filled : filled + len(block)] = block
+        filled += len(block)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    leading = arrays.eight_bytes(data)[order].byteswap()
+    assert np.all(leading[1:] >= leading[:-1]) and np.array_equal(np.sort(order), starts)
+    assert peak < 10 * len(data)

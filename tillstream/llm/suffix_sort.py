@@ -20,6 +20,7 @@ BLOCK_SUFFIXES = 1 << 15
 
 _PLACE_IN_COVER = np.searchsorted(COVER, np.arange(PERIOD))
 _SAMPLES_PER_BLOCK = 32
+_DEALT_SUFFIXES = 1 << 17
 
 
 class SuffixSorter:
@@ -34,14 +35,13 @@ class SuffixSorter:
         self, starts: np.ndarray, block_suffixes: int = BLOCK_SUFFIXES
     ) -> Iterator[np.ndarray]:
         """The suffix array of ``starts`` in blocks, which end only where 8-byte prefixes differ."""
-        leading = self._bytes_at(starts, 8)
         stride = max(block_suffixes // _SAMPLES_PER_BLOCK, 1)
-        splitters = np.sort(leading[::stride])[:: block_suffixes // stride][1:]
-        buckets = np.searchsorted(splitters, leading, "right")
-        by_bucket = np.argsort(buckets.astype(np.min_scalar_type(len(splitters))), kind="stable")
-        for members in np.split(by_bucket, np.cumsum(np.bincount(buckets))):
-            if len(members):
-                block = self._by_first_period(starts[members])
+        splitters = np.sort(self._bytes_at(starts[::stride], 8))[:: block_suffixes // stride][1:]
+        # Dealt a stretch at a time, so that keys and sort indexes never exist for all at once.
+        stretches = np.split(starts, range(_DEALT_SUFFIXES, len(starts), _DEALT_SUFFIXES))
+        for shares in zip(*(self._dealt(stretch, splitters) for stretch in stretches)):
+            if len(members := np.concatenate(shares, dtype=np.int64)):
+                block = self._by_first_period(members)
                 self._break_ties(block)
                 yield block.order
 
@@ -55,6 +55,13 @@ class SuffixSorter:
         same[agreeing] = True
         return same
 
+    def _dealt(self, starts: np.ndarray, splitters: np.ndarray) -> list[np.ndarray]:
+        """The ``starts`` of each bucket between the ``splitters``, in the narrowest type."""
+        buckets = np.searchsorted(splitters, self._bytes_at(starts, 8), "right")
+        by_bucket = np.argsort(buckets.astype(np.min_scalar_type(len(splitters))), kind="stable")
+        ends = np.cumsum(np.bincount(buckets, minlength=len(splitters) + 1))
+        return np.split(starts[by_bucket].astype(np.min_scalar_type(-self._size)), ends[:-1])
+
     def _rank_cover_sample(self) -> None:
         """Prefix doubling. Whole periods lead from one sampled place to another."""
         sample = (np.arange(0, self._size, PERIOD)[:, None] + COVER).ravel()
