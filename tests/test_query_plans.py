@@ -1,13 +1,15 @@
 """Properties of physical plans that small data cannot show, but large data depends on."""
 
+import re
 from itertools import pairwise
 
 import pytest
 
-from tests.helpers import add_silver
-from tests.made_up import clean
+from tests import made_up
+from tests.helpers import add_silver, rows
+from tests.made_up import at, clean, json_lines, sent
 from tillstream.plans import dashboard
-from tillstream.queries import bronze, gold, quality, sales
+from tillstream.queries import bronze, gold, pipelines, quality, sales
 from tillstream.session import overridden
 
 
@@ -68,3 +70,28 @@ def test_a_small_upsert_neither_rewrites_nor_shuffles_a_large_table(spark, names
     table.write(spark.range(3))
     assert files < set(table.read().inputFiles())
     assert "BroadcastHashJoin LeftAnti" in plan_of(table.read())
+
+
+def test_the_sizes_after_separate_jobs_read_each_appended_batch_once(spark, tmp_path, plan_of):
+    # Made-up files: odd and damaged lines, then a day without a line, then copies of an order.
+    bodies = [
+        json_lines(sent("1", total_amount=None), sent(None)) + "{cut",
+        "",
+        json_lines(sent("1"), sent("2", region=None), sent("2")),
+    ]
+    files = [
+        {"file_name": f"{day}.json", "landed_at": at(day * 24 * 60), "body": body}
+        for day, body in enumerate(bodies)
+    ]
+    made_up.frame(spark, files, made_up.FILES).write.parquet(f"{tmp_path}/order_files.parquet")
+    sizes = pipelines.medallion_separate_jobs(spark, str(tmp_path))
+    scans = re.findall(r"Location: .*/(?:landed|accepted|rejected)/.*", plan_of(sizes))
+    assert scans and len(scans) == len(set(scans))
+
+    found = {(day, job): tuple(figures) for day, job, *figures in rows(sizes)}
+    days = [file["landed_at"].date() for file in files]
+    assert [[found[day, job] for job in pipelines.LAYERS] for day in days] == [
+        [(3, 0, 0, 0, 0), (3, 2, 1, 0, 0), (3, 2, 1, 1, 0)],
+        [(3, 2, 1, 1, 0), (3, 2, 1, 1, 0), (3, 2, 1, 1, 0)],
+        [(6, 2, 1, 1, 0), (6, 2, 2, 1, 0), (6, 2, 2, 2, 10)],
+    ]

@@ -63,6 +63,25 @@ def test_a_replayed_batch_is_stored_once(table, pairs):
     assert rows(table.read()) == [("a", 1), ("c", 3)]
 
 
+def test_reading_since_a_version_gives_each_later_row_once(namespace, log, pairs):
+    log.write(pairs(("a", 1)))
+    second = log.write(pairs((None, None), ("a", 1)))
+    log.rewrite(second, log.read().withColumn("day", F.lit(1)), "day")
+    last = log.write(pairs(("b", 3)))
+    assert rows(namespace.read("things", second.number)) == [(None, None), ("a", 1), ("b", 3)]
+    assert rows(log.read(second.number, since=second.number)) == [(None, None), ("a", 1)]
+    assert rows(namespace.read("things", last.number + 1), "key", "n") == []
+
+    log.write(pairs(("rebuilt", 4)), BatchTag("stream", 0, edition=1))
+    assert rows(namespace.read("things", second.number)) == [("rebuilt", 4)]
+
+
+def test_an_upserted_table_is_only_read_whole(namespace, keyed, pairs):
+    keyed.write(pairs(("a", 1)))
+    with pytest.raises(ValueError, match="append-only"):
+        namespace.read("things", since=1)
+
+
 def test_a_failed_write_leaves_nothing_behind(spark, table, pairs, tmp_path):
     before = table.write(pairs(("a", 1)))
     files = set(tmp_path.rglob("*"))

Count each stored batch once in medallion_separate_jobs

Symptom: medallion_separate_jobs counted every table in full after each of its jobs, so its summary grew with days times rows.
Evidence: At sf0.1 the summary read 691,737 of the query's 898,562 rows. At ten times that size the run was stopped in the summary, at 1,563 MB of driver memory.
Fix: read() takes a version to start from, as stream() does. After each job the query counts only what the tables gained, and a running sum over one row per job gives their sizes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1345 -> 1544 s, shuffle 0.83 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 12.64 -> 8.42 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 138 -> 138 MB; at 6 GB of input CPU 3570 -> 3838 s, shuffle 4.77 -> 4.77 GB, spill 0.00 -> 0.00 GB, read 75.02 -> 49.68 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 344 -> 344 MB; with hot keys, at 1 GB of input CPU 1272 -> 1296 s, shuffle 0.83 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 12.68 -> 8.42 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -1,6 +1,6 @@
 """The whole chain: run once, on a schedule, through failures, as standing streams, or rebuilt."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.folders import Folder
@@ -115,7 +115,7 @@ def medallion_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def medallion_separate_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day, run every layer as a job of its own; return the size of the tables after each."""
     with sandbox(spark, data_dir) as box:
-        states = [empty_frame(spark, _JOB_SUMMARY_SCHEMA)]
+        changes, counted = [empty_frame(spark, _JOB_SUMMARY_SCHEMA)], {}
         for day in box.day_by_day(ORDER_FILES):
             for job in LAYERS:
                 # Like a new process, a job starts with nothing but names and locations.
@@ -123,9 +123,10 @@ def medallion_separate_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
                 checkpoints = f"{box.site.checkpoints}/{job}"
                 site = Site(namespace, box.landing, checkpoints, tables=_OWN_NAMES)
                 medallion(site).only(job).run_once()
-                states.append(_contributions(site).withColumns({"run_day": day, "job": F.lit(job)}))
-        totals = (F.zeroifnull(F.sum(name)).alias(name) for name in states[0].columns[2:])
-        return stacked(states).groupBy("run_day", "job").agg(*totals)
+                change = _contributions(site, counted)
+                changes.append(change.withColumns({"run_day": day, "job": F.lit(job)}))
+                counted = _version_counts(site)
+        return _sizes_by_job(stacked(changes))
 
 
 def medallion_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,8 +204,17 @@ def _all_gold(namespace: Namespace) -> DataFrame:
     return tables.select(*keys, "revenue", "order_count", "units")
 
 
-def _contributions(site: Site) -> DataFrame:
-    """Rows that add up to the size of each table that exists, after one that adds nothing."""
+def _version_counts(site: Site) -> dict[str, int]:
+    """How many versions each table that exists has, which is also the number of its next one."""
+    tables = {name: site.namespace.stored_table(name) for name in site.tables}
+    return {name: table.version().number + 1 for name, table in tables.items() if table}
+
+
+def _contributions(site: Site, counted: dict[str, int]) -> DataFrame:
+    """Rows for the tables with more versions than were ``counted``, after one that adds nothing.
+
+    They add up to what an append-only table has gained, and to the new totals of the regions.
+    """
     names, one = site.tables, F.lit(1).cast("long")
     measures = {
         names.bronze: [one.alias("bronze_rows")],
@@ -215,9 +225,35 @@ def _contributions(site: Site) -> DataFrame:
             F.col("total_revenue").alias("gold_revenue"),
         ],
     }
-    tables = filter(site.namespace.stored_table, measures)
-    rows = (site.namespace.read(table).select(*measures[table]) for table in tables)
-    return stacked([site.namespace.spark.range(1, numPartitions=1).select(), *rows])
+    rows = [site.namespace.spark.range(1, numPartitions=1).select()]
+    versions = _version_counts(site)
+    for table, columns in measures.items():
+        if versions.get(table) != counted.get(table):
+            since = 0 if table == names.regions else counted.get(table, 0)
+            rows.append(site.namespace.read(table, since).select(*columns))
+    return stacked(rows)
+
+
+def _sizes_by_job(changes: DataFrame) -> DataFrame:
+    """The tables after each job: all rows gained so far, and the latest totals of the regions."""
+    gains = ("bronze_rows", "quarantine_rows", "silver_rows")
+    totals = ("gold_orders", "gold_revenue")
+    sums = (F.sum(name).alias(name) for name in gains + totals)
+    # The window sees one row per job.
+    so_far = Window.orderBy("run_day", F.array_position(F.lit(list(LAYERS)), F.col("job")))
+    return (
+        changes.groupBy("run_day", "job")
+        .agg(*sums)
+        .select(
+            "run_day",
+            "job",
+            *(F.zeroifnull(F.sum(name).over(so_far)).alias(name) for name in gains),
+            *(
+                F.zeroifnull(F.last(name, ignorenulls=True).over(so_far)).alias(name)
+                for name in totals
+            ),
+        )
+    )
 
 
 def _run_summary(namespace: Namespace, day: Column) -> DataFrame:

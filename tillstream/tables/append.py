@@ -41,9 +41,11 @@ class AppendTable(Table):
         stored = StructType() if starts_over else head.schema
         return self._commit(rows, head, self._widened(stored, rows.schema), tag)
 
-    def read(self, number: int | None = None) -> DataFrame:
+    def read(self, number: int | None = None, since: int = 0) -> DataFrame:
+        """As for any table; with ``since``, only the rows appended from that version on."""
         version = self.version(number)
-        return self._scan(self._paths(version), version.schema)
+        paths = self._appended(since, version) if since else self._paths(version)
+        return self._scan(paths, version.schema)
 
     def rows_added_by(self, version: Version) -> DataFrame:
         return self._scan([f"{self.location}/{version.generation}/{version.name}"], version.schema)
@@ -111,6 +113,16 @@ class AppendTable(Table):
                         folders += [rewritten] if unused == parts else unused
         return [f"{self.location}/{folder}" for folder in folders]
 
+    def _appended(self, since: int, version: Version) -> list[str]:
+        """The folders of new rows from ``since`` up to ``version``, within its edition."""
+        return [
+            f"{self.location}/{generation}/{name}"
+            for generation in self.location.children()
+            if generation.startswith(f"{version.edition:04d}-")
+            for name in (self.location / generation).children()
+            if name.endswith(NEW_ROWS) and since <= int(name.partition(".")[0]) <= version.number
+        ]
+
     def _partitions(self, version: Version, column: str) -> dict[str, str]:
         folders = (*version.carried, *self._below(f"{version.generation}/{version.first_name}"))
         return {folder.rpartition("=")[2]: folder for folder in folders if f"/{column}=" in folder}

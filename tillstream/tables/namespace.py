@@ -107,9 +107,17 @@ class Namespace:
             self.qualified(name), data.uri, "parquet", schema, recursiveFileLookup="true"
         )
 
-    def read(self, name: str) -> DataFrame:
-        """The content of a stored or attached table as it is now, whatever is written later."""
-        if table := self.stored_table(name):
+    def read(self, name: str, since: int = 0) -> DataFrame:
+        """The content of a stored or attached table as it is now, whatever is written later.
+
+        With ``since``, only the rows that an append-only table gained from that version on.
+        """
+        table = self.stored_table(name)
+        if isinstance(table, AppendTable):
+            return table.read(since=since)
+        if since:
+            raise ValueError(f"{name} is no stored append-only table, so it is only read whole")
+        if table:
             return table.read()
         # Spark caches a table's list of files.
         self.spark.catalog.refreshTable(self.qualified(name))
