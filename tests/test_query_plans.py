@@ -7,9 +7,9 @@ import pytest
 
 from tests import made_up
 from tests.helpers import add_silver, rows
-from tests.made_up import at, clean, json_lines, sent
+from tests.made_up import at, clean, json_lines, raw, sent
 from tillstream.plans import dashboard
-from tillstream.queries import bronze, gold, pipelines, quality, sales
+from tillstream.queries import bronze, gold, pipelines, quality, sales, silver
 from tillstream.session import overridden
 
 
@@ -95,3 +95,17 @@ def test_the_sizes_after_separate_jobs_read_each_appended_batch_once(spark, tmp_
         [(3, 2, 1, 1, 0), (3, 2, 1, 1, 0), (3, 2, 1, 1, 0)],
         [(6, 2, 1, 1, 0), (6, 2, 2, 1, 0), (6, 2, 2, 2, 10)],
     ]
+
+
+@pytest.mark.parametrize("total_amount, expected", [(15, [(3, "b", 3, None)]), (None, [])])
+def test_repaired_orders_are_returned_without_reading_the_rest_of_silver(
+    spark, tmp_path, total_amount, expected
+):
+    faulty = {"quantity": None, "total_amount": total_amount}
+    history = [raw(1, "a")]
+    history += [raw(no, key, **faulty) for no, key in enumerate(["a", "b", "b", None], start=2)]
+    made_up.frame(spark, history, made_up.RAW).write.parquet(f"{tmp_path}/raw_orders.parquet")
+    added = silver.quarantine_repair_merge(spark, str(tmp_path))
+    assert rows(added, "ingest_no", "order_id", "quantity", "raw_quantity") == expected
+    opened = spark.read.schema("order_id string").parquet(*added.inputFiles())
+    assert "a" not in rows(opened)

Return repaired orders from the rows that Silver gained

Symptom: quarantine_repair_merge read all of Silver a second time, with every order column, to pick out the few orders that it had just added.
Evidence: At ten times sf0.1 its last join read 831,135 rows to return 7,168.
Fix: The query notes Silver's version before the repair and reads only the rows appended after it.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 786 -> 625 s, shuffle 0.73 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 20.19 -> 8.78 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3092 -> 3264 s, shuffle 4.63 -> 4.61 GB, spill 0.00 -> 0.00 GB, read 91.38 -> 40.22 GB, longest task 70 -> 74 s, peak JVM execution memory of a task 1510 -> 1510 MB; with hot keys, at 1 GB of input CPU 860 -> 772 s, shuffle 0.74 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 20.24 -> 8.79 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -65,9 +65,10 @@ def quarantine_repair_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     with sandbox(spark, data_dir) as box:
         box.attach(RAW_ORDERS, BRONZE)
         finish(start_accepted(box.namespace, box.once))
+        unrepaired = box.namespace.append_table(SILVER).version()
         repairs = queue_quantity_repairs(box.namespace).select("ingest_no", "raw_quantity")
         finish(start_accepted(box.namespace, box.once))
-        added = box.namespace.read(SILVER).join(repairs, "ingest_no")
+        added = box.namespace.read(SILVER, since=unrepaired.number + 1).join(repairs, "ingest_no")
         return added.select("ingest_no", *ORDER_FIELDS, "raw_quantity")
 
 
