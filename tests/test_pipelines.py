@@ -14,6 +14,7 @@ from tests.comparison import assert_matches_sql
 from tests.helpers import add_bronze, land, of_query, rows
 from tests.made_up import json_lines, raw, sent
 from tillstream.operators.quality import ORDER_RULES
+from tillstream.plans import repairs
 from tillstream.plans.declarative import Dataset, declarative, order_datasets
 from tillstream.plans.medallion import MONITORS, from_bronze, medallion, rebuild
 from tillstream.plans.repairs import queue_quantity_repairs
@@ -22,7 +23,7 @@ from tillstream.queries.drill import FailOnce
 from tillstream.queries.pipelines import stream_progress_metrics
 from tillstream.queries.pipelines_sql import STREAM_INPUTS
 from tillstream.schemas import BRONZE, PRODUCTS, QUARANTINE, REGIONS, REVENUE, SILVER
-from tillstream.session import overridden
+from tillstream.session import materialize, overridden
 from tillstream.streaming.customers import DOUBLE_SUBMITS, SESSIONS
 from tillstream.streaming.gold import CLOSED_WINDOWS
 from tillstream.streaming.monitors import FREQUENT_VALUES, HOURLY_TOP_PRODUCTS
@@ -96,6 +97,38 @@ def test_recovery_restores_drifted_values_once_and_later_runs_carry_on(site, nam
     assert rows(namespace.read(PRODUCTS)) == [("Kettle", "Kitchen", 34.0, 8)]
 
 
+def test_recovery_does_not_total_the_rebuilt_windows_again(site, namespace, monkeypatch, plan_of):
+    plans = []
+
+    def noting_plan(corrections):
+        plans.append(plan_of(corrections))
+        return materialize(corrections)
+
+    monkeypatch.setattr(repairs, "materialize", noting_plan)
+    site.set_up(declare_bronze=True)
+    drifted = sent("2", quantity="3", category=None)
+    before_the_epoch = sent("3", order_timestamp="1969-12-31T23:52:30Z")
+    orders = sent("1", 600), drifted, drifted, before_the_epoch, sent(None, quantity="1")
+    land(site, "a.json", json_lines(*orders))
+    medallion(site, infer_types=True).run_once()
+
+    assert recover_drifted_values(site) == ["quantity"]
+    assert rows(namespace.read(REVENUE), "order_count") == [1, 1, 1]
+    (plan,) = plans
+    assert "LessThan(order_timestamp" in plan and "LessThan(window_start" in plan
+
+
+@pytest.mark.parametrize("layers", [["bronze"], ["bronze", "silver", "gold"]])
+def test_recovery_without_drift_still_brings_in_late_orders(site, namespace, layers):
+    pipeline = medallion(site, infer_types=True)
+    land(site, "a.json", json_lines(sent("1", 20)), minute=0)
+    pipeline.run_once()
+    land(site, "b.json", json_lines(sent("late", 9.99), sent("in time", 10)), minute=1)
+    pipeline.only(*layers).run_once()
+    assert recover_drifted_values(site) == []
+    assert rows(namespace.read(REVENUE), "order_count") == [1, 1, 1]
+
+
 def test_every_batch_is_recorded_however_few_reports_spark_keeps(spark, site, namespace):
     for minute in range(5):
         land(site, f"{minute}.json", json_lines(sent("1")), minute)

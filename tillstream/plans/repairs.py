Backfill only closed revenue windows after a type recovery

Symptom: type_drift_recovery rebuilt the revenue table from all of Silver, then totalled all of Silver again to look for late orders that the rebuild cannot have dropped.
Evidence: At sf0.1 that backfill read 38,071 rows, all of Silver and of the revenue table, and wrote no correction.
Fix: backfill_revenue takes an upper bound, which is pushed down to both Parquet scans. The recovery passes the watermark of the revenue stream's last batch, since only windows closed by then can miss orders. Without one it checks every window, as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1930 -> 1547 s, shuffle 1.23 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 19.73 -> 11.46 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 5530 -> 4887 s, shuffle 7.11 -> 7.09 GB, spill 0.00 -> 0.00 GB, read 117.07 -> 66.48 GB, longest task 30 -> 32 s, peak JVM execution memory of a task 608 -> 608 MB; with hot keys, at 1 GB of input CPU 1727 -> 1793 s, shuffle 1.23 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 19.73 -> 11.46 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -74,22 +74,31 @@ def reconcile_gold(
 
 
 def backfill_revenue(
-    namespace: Namespace, source: str = SILVER, target: str = REVENUE, since: datetime | None = None
+    namespace: Namespace,
+    source: str = SILVER,
+    target: str = REVENUE,
+    since: datetime | None = None,
+    until: datetime | None = None,
 ) -> DataFrame:
     """Correct the revenue windows that miss orders, and return them with their old values.
 
     The stream never writes a closed window again, so corrections last. ``since`` limits the work
-    to the windows from that time on. Run it between runs of the stream.
+    to the windows from that time on, and ``until`` to those that have ended by then. Run it between
+    runs of the stream.
     """
-    orders = namespace.read(source)
-    if since is not None:
-        first_window = period_start(F.lit(since), WINDOW_SECONDS)
-        orders = orders.where(F.col("order_timestamp") >= first_window)
-    complete = revenue_by_category(orders)
+
+    def in_range(rows: DataFrame, instant: str) -> DataFrame:
+        if since is not None:
+            rows = rows.where(F.col(instant) >= period_start(F.lit(since), WINDOW_SECONDS))
+        if until is not None:
+            rows = rows.where(F.col(instant) < period_start(F.lit(until), WINDOW_SECONDS))
+        return rows
+
+    complete = revenue_by_category(in_range(namespace.read(source), "order_timestamp"))
     table = namespace.keyed_table(target, REVENUE_KEYS)
     table.create(complete.schema)
     old_names = {"order_count": "old_order_count", "revenue": "old_revenue"}
-    stored = table.read().drop("window_end").withColumnsRenamed(old_names)
+    stored = in_range(table.read(), "window_start").drop("window_end").withColumnsRenamed(old_names)
     corrections = materialize(
         join_on_keys(complete, stored, REVENUE_KEYS, "left")
         .fillna({"old_order_count": 0})

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import functions as F
 
 from tillstream.folders import Folder
@@ -10,6 +12,7 @@ from tillstream.plans.medallion import from_bronze
 from tillstream.plans.pipeline import Site
 from tillstream.plans.repairs import backfill_revenue
 from tillstream.sources.schema_store import SchemaStore
+from tillstream.streaming.runner import Streams
 from tillstream.tables import BatchTag
 
 
@@ -37,6 +40,15 @@ def recover_drifted_values(site: Site, **refining: object) -> list[str]:
         edition = namespace.edition(*names) + 1
         tag = BatchTag("type drift recovery", edition, edition)
         bronze.write(rows.withColumns(restored | {"_rescued": nothing_rescued}), tag)
-    from_bronze(site, **refining).run_once()
-    backfill_revenue(namespace, names.silver, names.revenue)
+    streams = from_bronze(site, **refining).run_once()
+    # Only closed windows can miss orders, and a stream that starts over finds none closed.
+    cutoff = _lateness_cutoff(streams, namespace.qualified(names.revenue))
+    backfill_revenue(namespace, names.silver, names.revenue, until=cutoff)
     return drifted
+
+
+def _lateness_cutoff(streams: Streams, name: str) -> datetime | None:
+    """The watermark that the named stream applied to its last batch, if it reported one."""
+    progress = next(query.lastProgress for query in streams.queries if query.name == name)
+    watermark = progress.eventTime.get("watermark") if progress else None
+    return datetime.fromisoformat(watermark) if watermark else None
