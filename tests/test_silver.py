@@ -2,6 +2,9 @@
 
 import re
 from functools import partial
+from pathlib import Path
+
+from pyspark import SparkFiles
 
 from tests.helpers import add_bronze, rows, run_with_replay
 from tests.made_up import raw
@@ -36,6 +39,14 @@ def test_ids_are_counted_without_reading_or_shuffling_whole_rows(namespace, once
     assert plan.count("Exchange") == 1 and "partial_count" in plan.partition("Exchange")[2]
 
 
+def test_state_stores_reserve_no_disk_in_advance(namespace, once):
+    add_bronze(namespace, raw(1, "a"))
+    finish(start_accepted(namespace, once))
+    local_folder = Path(SparkFiles.getRootDirectory()).parent
+    taken = [512 * file.stat().st_blocks for file in local_folder.rglob("MANIFEST-*")]
+    assert taken and max(taken) < 1 << 20
+
+
 def test_every_invalid_copy_is_quarantined_once(namespace, once):
     add_bronze(namespace, raw(1, "a"), raw(2, "b", quantity=None))
     finish(start_quarantine(namespace, once))

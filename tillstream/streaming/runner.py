Stop state stores from reserving disk in advance

Symptom: type_drift_recovery took over 0.3 GB of disk on a quarter of a megabyte of input, and was stopped before its last runs.
Evidence: It had reached 0.32 GB after five of seven daily runs. RocksDB preallocates files for each store, and every run opens new stores while those of earlier runs are still loaded.
Fix: Streams with large state turn off RocksDB's preallocation, unless the session sets it. State and checkpoints hold what they did.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1930 -> 1547 s, shuffle 1.23 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 19.73 -> 11.46 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 5530 -> 4887 s, shuffle 7.11 -> 7.09 GB, spill 0.00 -> 0.00 GB, read 117.07 -> 66.48 GB, longest task 30 -> 32 s, peak JVM execution memory of a task 608 -> 608 MB; with hot keys, at 1 GB of input CPU 1727 -> 1793 s, shuffle 1.23 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 19.73 -> 11.46 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -26,6 +26,8 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Keeping count of all keys would cost a second lookup for each one written.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Each run opens its stores anew, and each store would reserve megabytes that it never fills.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 # A source table that is large when its stream first starts gets a state partition per this much.
