@@ -125,3 +125,18 @@ def test_a_batch_is_computed_once_before_its_scans_can_race(spark):
         assert computed.value == len(batch)
         assert rows(firsts) == [1, 3]
     assert computed.value == len(batch)
+
+
+def test_the_repeated_keys_of_a_batch_are_gathered_once(spark, capsys):
+    batch = [(None, (2,), None), (None, (1,), None), (None, None, 2)]
+    batch += [("twice", (3,), None), ("twice", (3,), None), ("twice", None, 2)]
+    batch += [("known", (4,), None), ("known", None, 2), ("", (5,), None), ("", None, 1)]
+    tracked = spark.createDataFrame(batch, "key string, row struct<no long>, seen long")
+    with FirstArrivals("id", ["no"]).select(tracked) as firsts:
+        assert sorted(no for (no,) in firsts.collect()) == [1, 3, 5]
+        firsts.explain()
+    executed = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert executed.count("InMemoryTableScan") == 2 and "ReusedExchange" in executed
+
+    with FirstArrivals("id", ["no"]).select(tracked.limit(0)) as firsts:
+        assert rows(firsts) == []

Gather a batch's repeated order ids once

Symptom: Every Silver batch of type_drift_recovery scanned its cached rows five times, and built and broadcast the same bitmap of repeated ids twice.
Evidence: At sf0.1 the eight batches ran 80 of the query's 266 stages and read 137 of its 179 MB. Spark did not reuse the bitmap's exchange above the cache, and a count ran only to fill that cache.
Fix: The pass that fills the cache now stores the repeated ids, so both branches share one bitmap and the count is gone. The ids lie below spark.checkpoint.dir until the batch ends, so on a cluster the Silver stream now needs that setting too.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1930 -> 1547 s, shuffle 1.23 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 19.73 -> 11.46 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 5530 -> 4887 s, shuffle 7.11 -> 7.09 GB, spill 0.00 -> 0.00 GB, read 117.07 -> 66.48 GB, longest task 30 -> 32 s, peak JVM execution memory of a task 608 -> 608 MB; with hot keys, at 1 GB of input CPU 1727 -> 1793 s, shuffle 1.23 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 19.73 -> 11.46 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.names import column
 from tillstream.operators.joins import split_by_keys
-from tillstream.session import cached, materialize
+from tillstream.session import cached, materialize, passing_scratch
 
 _LANDING_ORDER = ("_landed_at", "_source_file", "_line_no")
 
@@ -82,10 +82,11 @@ class FirstArrivals:
             yield self._firsts(tracked)
             return
         # Nearly all keys are seen just once, and their rows need neither a shuffle nor a sort.
-        with cached(tracked):
+        with cached(tracked), passing_scratch(tracked.sparkSession):
             # The scans below start together. On an empty cache each would update the state itself.
-            tracked.count()
-            contested, single = split_by_keys(tracked, tracked.where("seen > 1").select("key"))
+            # Storing these keys fills the cache first, and lets both scans share one bitmap.
+            repeated = materialize(tracked.where("seen > 1").select("key"))
+            contested, single = split_by_keys(tracked, repeated)
             yield single.where("seen IS NULL").select("row.*").union(self._firsts(contested))
 
     def _firsts(self, tracked: DataFrame) -> DataFrame:
